@@ -41,7 +41,8 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> li
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a table that has too few splits. Large tables pass unchanged."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, unique_key)
+    mostly_idle = 2 * scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores, unique_key) if mostly_idle else scan
 
 
 def with_computed(rows: DataFrame, /, **columns: Column) -> DataFrame:

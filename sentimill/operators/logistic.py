@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 
 from sentimill.operators.scoring import SentimentModel
 from sentimill.operators.stratify import ClassSizes
-from sentimill.operators.tfidf import vector_size
-from sentimill.operators.vocabulary import Vocabulary
-from sentimill.sources.literal_rows import frame_of
+from sentimill.operators.tfidf import FeatureVectors
 
 logger = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 1_000
-TOLERANCE = 1e-6
+TOLERANCE = 1e-5
 
 # Every iteration is a Spark job; with fewer rows than this a task costs more than it computes.
 _ROWS_PER_TASK = 25_000
@@ -38,28 +36,22 @@ class LogisticFit:
     """The outcome of a fit."""
 
     fitted: LogisticRegressionModel
-    vocabulary: Vocabulary
+    vectors: FeatureVectors
     iterations: int
     stopped_by: str
 
     def model(self) -> SentimentModel:
         """The fit as a model that scores text. Its lineage says how the optimisation ended."""
-        terms = self.vocabulary.terms
-        values = enumerate(self.fitted.coefficients.toArray().tolist())
-        coefficients = frame_of(
-            terms.sparkSession,
-            ({"term_index": index, "coef": coef} for index, coef in values),
-            "term_index int, coef double",
-        )
-        with_coef = replace(self.vocabulary, terms=terms.join(coefficients, "term_index"))
+        terms = self.vectors.term_table("coef", "double", self.fitted.coefficients.tolist())
+        with_coef = replace(self.vectors.vocabulary, terms=terms)
         progress = {"iterations": self.iterations, "stopped_by": self.stopped_by}
         return SentimentModel(with_coef, self.fitted.intercept, progress)
 
-    def with_probability(self, vectors: DataFrame) -> DataFrame:
+    def with_probability(self, vectors: FeatureVectors) -> DataFrame:
         """Replace ``features`` by the ``positive_probability``."""
-        keep = [name for name in vectors.columns if name != "features"]
+        keep = [name for name in vectors.rows.columns if name != "features"]
         probability = vector_to_array(F.col("probability"))[1].alias("positive_probability")
-        return self.fitted.transform(vectors).select(*keep, probability)
+        return self.fitted.transform(vectors.rows).select(*keep, probability)
 
 
 def per_class(values: dict[int, float]) -> Column:
@@ -75,8 +67,7 @@ def balanced_weight(sizes: ClassSizes) -> Column:
 
 
 def fit_logistic(
-    vectors: DataFrame,
-    vocabulary: Vocabulary,
+    vectors: FeatureVectors,
     sizes: ClassSizes,
     c: float = 1.0,
     balanced: bool = True,
@@ -85,8 +76,8 @@ def fit_logistic(
     """Fit ``sentiment`` on ``features``. ``sizes`` are the class sizes of these very rows."""
     n_rows = sum(sizes.values())
     weight = balanced_weight(sizes) if balanced else F.lit(1.0)
-    examples = vectors.select("sentiment", "features", weight.alias("weight"))
-    scaling_row = _scaling_row(vectors.sparkSession, vector_size(vocabulary.size), c)
+    examples = vectors.rows.select("sentiment", "features", weight.alias("weight"))
+    scaling_row = _scaling_row(examples.sparkSession, len(vectors.terms), c)
     estimator = LogisticRegression(
         labelCol="sentiment",
         weightCol="weight",
@@ -101,7 +92,7 @@ def fit_logistic(
     iterations = fitted.summary.totalIterations
     stopped_by = "convergence" if iterations < max_iterations else "iteration_limit"
     logger.info("Logistic regression was stopped by %s after %d iterations", stopped_by, iterations)
-    return LogisticFit(fitted, vocabulary, iterations, stopped_by)
+    return LogisticFit(fitted, vectors, iterations, stopped_by)
 
 
 def _scaling_row(spark: SparkSession, n_features: int, c: float) -> DataFrame:

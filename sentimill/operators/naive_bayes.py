@@ -15,25 +15,26 @@ from sentimill.functions.arithmetic import zero_if_null
 from sentimill.operators.logistic import per_class
 from sentimill.operators.scoring import SentimentModel
 from sentimill.operators.stratify import ClassSizes
+from sentimill.operators.tfidf import FeatureVectors
 from sentimill.operators.vocabulary import Vocabulary
 
 
 def naive_bayes_parameters(
-    weights: DataFrame, vocabulary: Vocabulary, sizes: ClassSizes, alpha: float = 1.0
+    vectors: FeatureVectors, sizes: ClassSizes, alpha: float = 1.0
 ) -> DataFrame:
-    """Per class and term: ``weight_sum``, the smoothed ``log_prob`` and the class's ``log_prior``.
-
-    ``weights`` has a ``sentiment``, ``term_index`` and ``weight`` for each term of each document.
-    """
-    sums = weights.groupBy("sentiment", "term_index").agg(F.sum("weight").alias("weight_sum"))
-    classes = F.explode(F.lit(list(sizes)).cast("array<int>")).alias("sentiment")
-    grid = vocabulary.terms.select(classes, "term", "term_index", "idf")
-    filled = grid.join(sums, ["sentiment", "term_index"], "left").withColumn(
-        "weight_sum", zero_if_null("weight_sum")
+    """Per class and term: ``weight_sum``, the smoothed ``log_prob`` and the ``log_prior``."""
+    keys = ["sentiment", "position"]
+    sums = vectors.entries("sentiment").groupBy(*keys).agg(F.sum("weight").alias("weight_sum"))
+    classes = F.explode(F.lit(list(sizes)).cast("array<int>"))
+    positions = vectors.term_table("position", "int", range(len(vectors.terms)))
+    filled = (
+        positions.withColumn("sentiment", classes)
+        .join(sums, keys, "left")
+        .withColumn("weight_sum", zero_if_null("weight_sum"))
     )
     # A class has one row per vocabulary term by now.
     class_sum = F.sum("weight_sum").over(Window.partitionBy("sentiment"))
-    likelihood = (F.col("weight_sum") + alpha) / (class_sum + alpha * vocabulary.size)
+    likelihood = (F.col("weight_sum") + alpha) / (class_sum + alpha * vectors.vocabulary.size)
     priors = {label: math.log(size / sum(sizes.values())) for label, size in sizes.items()}
     return materialize(
         filled.withColumns(

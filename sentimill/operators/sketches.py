@@ -3,17 +3,23 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2^14 HyperLogLog buckets give distinct counts a standard error of about 0.8%.
 HLL_PRECISION = 14
 
-# Each task makes its own sketch. They are merged in this many lanes first, so that the last merge
-# does not receive one from every task.
 _MERGE_LANES = 512
 
 
+def merge_lane() -> Column:
+    """A salt for merging sketches in two steps, so that no task gets one from every other task.
+
+    Any assignment to lanes is right, so it does not matter if a retry makes a different one.
+    """
+    return F.spark_partition_id() % _MERGE_LANES
+
+
 def frequent_items(rows: DataFrame, item: str, by: Sequence[str], min_share: float) -> DataFrame:
     """Per group, the frequent items with their ``estimated_count`` and the exact ``n_rows``.
 
@@ -25,7 +31,7 @@ def frequent_items(rows: DataFrame, item: str, by: Sequence[str], min_share: flo
     most_possible = F.lit(math.ceil(2 / min_share))
 
     in_lanes = (
-        rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        rows.withColumn("lane", merge_lane())
         .groupBy(*by, "lane")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col(item), tracked).alias("sketch"),

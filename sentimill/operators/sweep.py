@@ -28,14 +28,8 @@ from sentimill.operators.stratify import (
     with_split,
 )
 from sentimill.operators.terms import term_statistics
-from sentimill.operators.tfidf import feature_vectors, vector_entries
-from sentimill.operators.vocabulary import (
-    WORDS,
-    WORDS_AND_PAIRS,
-    TermSettings,
-    Vocabulary,
-    choose_vocabulary,
-)
+from sentimill.operators.tfidf import FeatureVectors, feature_vectors
+from sentimill.operators.vocabulary import WORDS, WORDS_AND_PAIRS, TermSettings, choose_vocabulary
 
 MIN_CLASS_SIZE = 5
 
@@ -51,9 +45,9 @@ class Logistic:
         """The settings as the run table and the lineage name them."""
         return {"model_type": "logistic_regression", "C": self.c, **asdict(self.terms)}
 
-    def fit(self, vectors: DataFrame, vocabulary: Vocabulary, sizes: ClassSizes) -> SentimentModel:
+    def fit(self, vectors: FeatureVectors, sizes: ClassSizes) -> SentimentModel:
         """Fit on labelled vectors."""
-        return fit_logistic(vectors, vocabulary, sizes, self.c).model()
+        return fit_logistic(vectors, sizes, self.c).model()
 
 
 @dataclass(frozen=True)
@@ -67,11 +61,10 @@ class NaiveBayes:
         """The settings as the run table and the lineage name them."""
         return {"model_type": "multinomial_nb", "alpha": self.alpha, **asdict(self.terms)}
 
-    def fit(self, vectors: DataFrame, vocabulary: Vocabulary, sizes: ClassSizes) -> SentimentModel:
+    def fit(self, vectors: FeatureVectors, sizes: ClassSizes) -> SentimentModel:
         """Fit on labelled vectors."""
-        weights = vector_entries(vectors, "sentiment")
-        parameters = naive_bayes_parameters(weights, vocabulary, sizes, self.alpha)
-        return naive_bayes_model(parameters, vocabulary, sizes)
+        parameters = naive_bayes_parameters(vectors, sizes, self.alpha)
+        return naive_bayes_model(parameters, vectors.vocabulary, sizes)
 
 
 Experiment = Logistic | NaiveBayes
@@ -102,7 +95,7 @@ def hold_out_sweep(
         raise NotEnoughDataError(f"Each class needs {MIN_CLASS_SIZE} rows; the sizes are {sizes}")
     spark = examples.sparkSession
     split = spread(with_split(examples, "feature_id", sizes), "feature_id")
-    train = stored_documents(split.where(F.col("split_name") == "train"), "feature_id", "sentiment")
+    train = stored_documents(split.where(F.col("split_name") == "train"), "sentiment")
     test = stored_documents(split.where(F.col("split_name") == "test"), "feature_id", "sentiment")
     train_sizes = _without(sizes, held_out_sizes(sizes))
 
@@ -112,8 +105,8 @@ def hold_out_sweep(
     vocabularies = in_parallel(spark, [partial(choose, each) for each in settings])
 
     with feature_vectors(train, vocabularies) as vectors:
-        inputs = dict(zip(settings, zip(vectors, vocabularies)))
-        fits = [partial(each.fit, *inputs[each.terms], train_sizes) for each in experiments.values()]
+        inputs = dict(zip(settings, vectors))
+        fits = [partial(each.fit, inputs[each.terms], train_sizes) for each in experiments.values()]
         models = dict(zip(experiments, in_parallel(spark, fits)))
 
     scored = probabilities_by_model(test, models, "run_name")
@@ -129,7 +122,7 @@ def cross_validate(
     """
     spark = examples.sparkSession
     dealt = spread(with_folds(examples, "feature_id", sizes, folds), "feature_id")
-    documents = stored_documents(dealt, "feature_id", "sentiment", "fold")
+    documents = stored_documents(dealt, "sentiment", "fold")
     train_sizes = [_without(sizes, held_out) for held_out in fold_sizes(sizes, folds)]
 
     settings = _term_settings(grid)
@@ -144,13 +137,13 @@ def cross_validate(
     )
 
     with feature_vectors(documents, vocabularies) as all_vectors:
-        inputs = dict(zip(variants, zip(all_vectors, vocabularies)))
+        inputs = dict(zip(variants, all_vectors))
 
         def score_held_out(setting_no: int, fold: int) -> DataFrame:
             setting = grid[setting_no]
-            vectors, vocabulary = inputs[fold, setting.terms]
+            vectors = inputs[fold, setting.terms]
             held_out = F.col("fold") == fold
-            fit = fit_logistic(vectors.where(~held_out), vocabulary, train_sizes[fold], setting.c)
+            fit = fit_logistic(vectors.where(~held_out), train_sizes[fold], setting.c)
             scored = fit.with_probability(vectors.where(held_out))
             return scored.withColumn("setting_no", F.lit(setting_no))
 

@@ -27,11 +27,9 @@ def with_terms(documents: DataFrame, ngram_max: int) -> DataFrame:
         return documents.withColumnRenamed("words", "terms")
     if ngram_max != 2:
         raise ValueError(f"ngram_max must be 1 or 2, not {ngram_max}")
-    n_pairs = F.greatest(F.size("tokens") - 1, F.lit(0))
-    pairs = F.zip_with(
-        F.slice("tokens", 1, n_pairs),
-        F.slice("tokens", 2, n_pairs),
-        lambda left, right: F.concat_ws(" ", left, right),
+    pairs = F.transform(
+        F.slice("tokens", 2, F.size("tokens")),
+        lambda second, index: F.concat(F.get("tokens", index), F.lit(" "), second),
     )
     return (
         documents.withColumn("tokens", F.filter("words", is_token))
@@ -43,47 +41,43 @@ def with_terms(documents: DataFrame, ngram_max: int) -> DataFrame:
 def term_counts(documents: DataFrame, ngram_max: int = 1) -> DataFrame:
     """One row per document and distinct ``term``, with its ``occurrences`` there.
 
-    The document's other columns are kept. One without words gives a single row with a null term.
+    The document's other columns are kept. One without words gives a single row, in which term and
+    count are null.
     """
-    with_list = with_terms(documents, ngram_max)
-    keep = [name for name in with_list.columns if name != "terms"]
-    # Sorting brings equal terms together, as in "bad,bad,lamp,". A run's length gives the count.
-    listing = F.concat(F.concat_ws(",", F.sort_array("terms")), F.lit(","))
-    runs = F.regexp_extract_all(listing, F.lit(r"([^,]++,)\1*+"), 0)
-    counted = with_list.select(*keep, F.explode_outer(runs).alias("run")).withColumn(
-        "term", F.substring_index("run", ",", 1)
+    listed = with_terms(documents, ngram_max).withColumn("terms", F.sort_array("terms"))
+    keep = [name for name in listed.columns if name != "terms"]
+    # Sorting puts equal terms in a run. The last of each run is kept, with the run's length.
+    return (
+        listed.select("*", F.posexplode_outer("terms").alias("at", "term"))
+        .where(_differs_from(+1))
+        .select(*keep, "term", F.when(F.isnotnull("term"), _run_length()).alias("occurrences"))
     )
-    occurrences = F.octet_length("run") / (F.octet_length("term") + 1)
-    return counted.select(*keep, "term", occurrences.cast("int").alias("occurrences"))
 
 
-def term_mentions(documents: DataFrame, ngram_max: int = 1) -> DataFrame:
-    """Rows from which ``term_totals`` can be taken without counting inside each document.
+def term_totals() -> list[Column]:
+    """Aggregates over ``term_counts``: the total ``occurrences`` and the ``doc_count``."""
+    return [F.sum("occurrences").alias("occurrences"), F.count("*").alias("doc_count")]
 
-    A document gives one row per occurrence of a term, and one more per distinct term that has
-    ``is_occurrence`` false. Single letters are left out.
-    """
-    with_list = with_terms(documents, ngram_max)
-    keep = [name for name in with_list.columns if name != "terms"]
-    listed = with_list.select(
-        *keep,
-        F.size("terms").alias("n_terms"),
-        F.concat("terms", F.array_distinct("terms")).alias("mentions"),
-    )
-    exploded = listed.select(*keep, "n_terms", F.posexplode_outer("mentions").alias("at", "term"))
-    is_occurrence = (F.col("at") < F.col("n_terms")).alias("is_occurrence")
-    return exploded.where(is_token("term")).select(*keep, "term", is_occurrence)
+
+def term_statistics(documents: DataFrame, ngram_max: int = 1, by: Sequence[str] = ()) -> DataFrame:
+    """The ``term_totals`` per group and term. Single letters are left out."""
+    counts = term_counts(documents.select(*by, "words"), ngram_max)
+    return counts.where(is_token("term")).groupBy(*by, "term").agg(*term_totals())
 
 
-def term_totals() -> list[Column]:
-    """Aggregates over ``term_mentions``: total ``occurrences`` and the ``doc_count``."""
-    return [
-        F.count_if("is_occurrence").alias("occurrences"),
-        F.count_if(~F.col("is_occurrence")).alias("doc_count"),
-    ]
+def _differs_from(offset: int) -> Column:
+    return F.coalesce(F.get("terms", F.col("at") + offset) != F.col("term"), F.lit(True))
 
 
-def term_statistics(documents: DataFrame, ngram_max: int = 1, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and term, its total ``occurrences`` and the ``doc_count`` of documents with it."""
-    mentions = term_mentions(documents.select(*by, "words"), ngram_max)
-    return mentions.groupBy(*by, "term").agg(*term_totals())
+def _run_length() -> Column:
+    """The length of the run of equal terms that ends at position ``at``.
+
+    The start is sought in a stretch not much longer than the run, so that a long document does not
+    get searched from its beginning for every repeated word.
+    """
+    so_far = F.col("at") + 1
+    bound = F.when(_differs_from(-16), 16).when(_differs_from(-1024), 1024)
+    reach = F.least(bound, so_far)
+    start = F.array_position(F.slice("terms", so_far - reach + 1, reach), F.col("term"))
+    long_run = (reach - start + 1).cast("int")
+    return F.when(_differs_from(-1), 1).when(_differs_from(-2), 2).otherwise(long_run)

@@ -1,27 +1,61 @@
-"""TF-IDF: a term that occurs c times weighs (1 + ln c) * idf, and documents have unit length.
-
-Besides ``words``, the documents given here should carry only narrow columns, and these must
-identify the document.
-"""
+"""TF-IDF: a term that occurs c times weighs (1 + ln c) * idf, and documents have unit length."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sentimill.operators.terms import term_counts
-from sentimill.operators.vocabulary import Vocabulary, match_terms
+from sentimill.execution import in_parallel
+from sentimill.operators.groups import union_all
+from sentimill.operators.terms import term_counts, with_terms
+from sentimill.operators.vocabulary import Vocabulary
+from sentimill.sources.literal_rows import frame_of
 from sentimill.sources.workspace import scratch_folder
 
 
+@dataclass(frozen=True)
+class FeatureVectors:
+    """Documents with their TF-IDF weights in an MLlib vector ``features``.
+
+    ``terms`` and ``idf`` describe the vector's positions. A position whose idf is 0 belongs to
+    another vocabulary and is 0 in every row.
+    """
+
+    rows: DataFrame
+    vocabulary: Vocabulary
+    terms: Sequence[str]
+    idf: Sequence[float]
+
+    def where(self, condition: Column) -> "FeatureVectors":
+        """Some of the documents."""
+        return replace(self, rows=self.rows.where(condition))
+
+    def entries(self, *keep: str) -> DataFrame:
+        """The kept columns with the ``position`` and ``weight`` of every entry of every vector."""
+        parts = self.rows.select(*keep, F.unwrap_udt("features").alias("vector"))
+        entries = F.arrays_zip("vector.indices", "vector.values")
+        return parts.select(*keep, F.inline(entries).alias("position", "weight"))
+
+    def term_table(self, name: str, kind: str, values: Sequence[float]) -> DataFrame:
+        """The vocabulary's ``term`` and ``idf``, with a column of values given by position."""
+        rows = zip(self.terms, self.idf, values)
+        own = ({"term": term, "idf": idf, name: value} for term, idf, value in rows if idf)
+        return frame_of(self.rows.sparkSession, own, f"term string, idf double, {name} {kind}")
+
+
+def sublinear(count: Column) -> Column:
+    """1 + ln count. Most terms occur once, and for those the logarithm is skipped."""
+    return F.when(count == 1, 1.0).otherwise(1 + F.log(count))
+
+
 def unscaled_weight(idf: str) -> Column:
-    """A term's weight before its document is scaled to unit length."""
-    occurrences = F.col("occurrences")
-    # Most terms occur once, and the logarithm is the dearest step per term.
-    return F.when(occurrences == 1, 1.0).otherwise(1 + F.log(occurrences)) * F.col(idf)
+    """The weight of a row of ``term_counts`` before its document is scaled to unit length."""
+    return sublinear(F.col("occurrences")) * F.col(idf)
 
 
 def term_weights(
@@ -40,58 +74,48 @@ def term_weights(
 @contextmanager
 def feature_vectors(
     documents: DataFrame, vocabularies: Sequence[Vocabulary]
-) -> Iterator[list[DataFrame]]:
-    """For each vocabulary, the documents with an MLlib vector ``features`` in place of ``words``.
+) -> Iterator[list[FeatureVectors]]:
+    """The documents as training input under each vocabulary, without any shuffle.
 
-    The text is read once for all vocabularies. The vectors are kept as a table in the shared
-    folder while the block runs, so a fit that loses an executor only rereads them.
+    Terms are counted once, over all vocabularies together. The counts are kept as a table in the
+    shared folder while the block runs, so a fit that loses an executor only rereads them. Like the
+    coefficients of any MLlib model, the capped vocabularies are collected and sent to the tasks.
     """
-    keys = [field for field in documents.schema if field.name != "words"]
-    key_names = [field.name for field in keys]
-    names = [f"features_{index}" for index in range(len(vocabularies))]
-
-    collected = (
-        match_terms(documents, vocabularies, ["term_index", "idf"])
-        .groupBy(*key_names)
-        .agg(*[_collect_entries(index).alias(name) for index, name in enumerate(names)])
+    spark = documents.sparkSession
+    # The empty term matches nothing. It keeps one position, which MLlib needs, in any case.
+    all_terms = union_all([each.terms.select("term") for each in vocabularies])
+    all_terms = all_terms.union(spark.range(1, numPartitions=1).select(F.lit(""))).coalesce(1)
+    indexer = CountVectorizer(
+        inputCol="terms", outputCol="counts", vocabSize=1 + sum(each.size for each in vocabularies)
     )
-    vectors = collected.withColumns(
-        {name: _sparse_vector(name, each.size) for name, each in zip(names, vocabularies)}
-    )
-    # Parquet stores an MLlib vector as just this struct, so it can be read back as one.
-    schema = StructType(keys + [StructField(name, VectorUDT()) for name in names])
-    with scratch_folder(documents.sparkSession) as folder:
-        vectors.write.parquet(folder.uri)
-        stored = folder.read_parquet(schema)
-        yield [stored.select(*key_names, F.col(name).alias("features")) for name in names]
-
-
-def vector_size(vocabulary_size: int) -> int:
-    """The length of a feature vector. MLlib needs one position even if there are no terms."""
-    return max(vocabulary_size, 1)
-
-
-def vector_entries(vectors: DataFrame, *keep: str) -> DataFrame:
-    """The ``term_index`` and ``weight`` of every entry of the ``features`` vectors."""
-    parts = vectors.select(*keep, F.unwrap_udt("features").alias("vector"))
-    entries = F.arrays_zip("vector.indices", "vector.values")
-    return parts.select(*keep, F.inline(entries).alias("term_index", "weight"))
-
-
-def _collect_entries(index: int) -> Column:
-    weight = unscaled_weight(f"idf_{index}")
-    entry = F.struct(F.col(f"term_index_{index}").alias("index"), weight.alias("weight"))
-    entries = F.collect_list(F.when(F.isnotnull(f"idf_{index}"), entry))
-    return F.struct(
-        F.sort_array(entries).alias("entries"), F.sqrt(F.sum(weight * weight)).alias("length")
-    )
-
-
-def _sparse_vector(collected: str, vocabulary_size: int) -> Column:
-    entries, length = F.col(f"{collected}.entries"), F.col(f"{collected}.length")
-    return F.struct(
-        F.lit(0).cast("tinyint").alias("type"),
-        F.lit(vector_size(vocabulary_size)).alias("size"),
-        entries["index"].alias("indices"),
-        F.transform(entries["weight"], lambda weight: weight / length).alias("values"),
+    counter, *idf_tables = in_parallel(
+        spark,
+        [
+            lambda: indexer.fit(all_terms.select(F.array("term").alias("terms"))),
+            *[each.terms.select("term", "idf").toArrow for each in vocabularies],
+        ],
     )
+    terms = counter.vocabulary
+
+    ngram_max = max(each.ngram_max for each in vocabularies)
+    counted = counter.transform(with_terms(documents, ngram_max)).drop("terms")
+    damped = F.col("counts").withField("values", F.transform("counts.values", sublinear))
+    frequencies = counted.withColumn("counts", F.unwrap_udt("counts")).withColumn("counts", damped)
+    kept = [field for field in documents.schema if field.name != "words"]
+
+    with scratch_folder(spark) as folder:
+        # Parquet stores an MLlib vector as just this struct, so it can be read back as one.
+        frequencies.write.parquet(folder.uri)
+        stored = folder.read_parquet(StructType([*kept, StructField("counts", VectorUDT())]))
+        weighted = []
+        for vocabulary, table in zip(vocabularies, idf_tables):
+            known = dict(zip(table["term"].to_pylist(), table["idf"].to_pylist()))
+            idf = [known.get(term, 0.0) for term in terms]
+            weighted.append(FeatureVectors(_weigh(stored, idf), vocabulary, terms, idf))
+        yield weighted
+
+
+def _weigh(frequencies: DataFrame, idf: Sequence[float]) -> DataFrame:
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="raw")
+    normalizer = Normalizer(inputCol="raw", outputCol="features")
+    return normalizer.transform(scaler.transform(frequencies)).drop("counts", "raw")

@@ -8,8 +8,8 @@ from sentimill.functions.dates import utc_date
 from sentimill.functions.text import is_token, ngram_size
 from sentimill.operators.documents import stored_documents
 from sentimill.operators.groups import top_per_group
-from sentimill.operators.sketches import HLL_PRECISION, frequent_items
-from sentimill.operators.terms import term_mentions, term_totals, with_terms
+from sentimill.operators.sketches import HLL_PRECISION, frequent_items, merge_lane
+from sentimill.operators.terms import term_counts, term_totals, with_terms
 from sentimill.operators.vocabulary import without_known
 from sentimill.sources.model_registry import DEPLOYED, ModelRegistry
 from sentimill.sources.tables import read_table
@@ -21,9 +21,9 @@ def top_unseen_words(spark: SparkSession, data_dir: str, *, limit: int = 20) ->
     Single letters are left out, because no refit could learn them.
     """
     vocabulary = ModelRegistry(spark, data_dir).vocabulary(DEPLOYED)
-    mentions = term_mentions(_logged_documents(spark, data_dir, "traffic_batch", "logged_at"))
+    per_row = term_counts(_logged_documents(spark, data_dir, "traffic_batch", "logged_at"))
     counts = (
-        without_known(mentions, vocabulary)
+        without_known(per_row.where(is_token("term")), vocabulary)
         .groupBy("traffic_batch", F.col("term").alias("word"))
         .agg(*term_totals(), F.min("logged_at").alias("first_seen"))
     )
@@ -46,14 +46,18 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     unseen = F.when(F.isnull("idf"), F.col("term"))
     daily = (
         words.join(vocabulary.lookup("idf"), "term", "left")
-        .groupBy("log_day", "term", "idf")
-        .agg(F.count_if(F.isnull("at") | (F.col("at") == 0)).alias("rows_begun"))
-        .groupBy("log_day")
+        .withColumn("lane", merge_lane())
+        .groupBy("log_day", "lane")
         .agg(
-            F.sum("rows_begun").alias("n_rows"),
+            F.count_if(F.isnull("at") | (F.col("at") == 0)).alias("n_rows"),
             F.hll_sketch_agg("term", HLL_PRECISION).alias("all_words"),
             F.hll_sketch_agg(unseen, HLL_PRECISION).alias("unseen"),
         )
+        .groupBy("log_day")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            *[F.hll_union_agg(name).alias(name) for name in ("all_words", "unseen")],
+        )
     )
     # The window holds one sketch per calendar day.
     so_far = F.hll_union_agg("unseen").over(Window.orderBy("log_day"))

@@ -4,7 +4,6 @@ A two-class model cannot be fitted while a class is absent; its job then returns
 """
 
 import uuid
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +22,10 @@ from sentimill.operators.metrics import (
     with_audited_truth,
 )
 from sentimill.operators.naive_bayes import naive_bayes_model, naive_bayes_parameters
-from sentimill.operators.ordering import number_rows
 from sentimill.operators.scoring import SentimentModel, score, score_with_each
 from sentimill.operators.stratify import SEED, ClassSizes, class_sizes, held_out_sizes, with_split
 from sentimill.operators.sweep import Logistic, NaiveBayes
-from sentimill.operators.tfidf import feature_vectors, term_weights
+from sentimill.operators.tfidf import feature_vectors
 from sentimill.operators.vocabulary import WORDS, WORDS_AND_PAIRS, Vocabulary, fit_vocabulary
 from sentimill.sources.literal_rows import empty_frame, frame_of
 from sentimill.sources.model_registry import CANDIDATE, DEPLOYED, ModelRegistry
@@ -143,7 +141,7 @@ def class_weight_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     vocabulary = fit_vocabulary(documents, sum(sizes.values()), WORDS)
     with feature_vectors(documents, [vocabulary]) as (vectors,):
-        fit = partial(fit_logistic, vectors, vocabulary, sizes)
+        fit = partial(fit_logistic, vectors, sizes)
         balanced, plain = in_parallel(spark, [fit, partial(fit, balanced=False)])
     models = {"balanced": balanced.model(), "none": plain.model()}
 
@@ -185,29 +183,26 @@ def refit_deployed_model(
     if len(sizes) < 2:
         return empty_frame(spark, "term string, old_coef double, new_coef double")
 
-    terms = deployed.vocabulary.terms.withColumnRenamed("coef", "old_coef")
-    term_index = (F.col("term_no") - 1).cast("int")
-    indexed = number_rows(terms, ["term"], "term_no").withColumn("term_index", term_index)
-    vocabulary = replace(deployed.vocabulary, terms=indexed)
-    documents = stored_documents(audited, "log_id", "sentiment")
-    with feature_vectors(documents, [vocabulary]) as (vectors,):
-        refitted = fit_logistic(vectors, vocabulary, sizes).model()
+    documents = stored_documents(audited, "sentiment")
+    with feature_vectors(documents, [deployed.vocabulary]) as (vectors,):
+        refitted = fit_logistic(vectors, sizes).model()
 
     candidate = refitted.described(
         run_name="refit_on_audited_traffic",
         model_type="logistic_regression",
-        ngram_max=vocabulary.ngram_max,
+        ngram_max=deployed.vocabulary.ngram_max,
         refitted_from=deployed.version,
         trained_on="prediction_log with audit_labels",
     )
     _save(spark, output_dir, CANDIDATE, candidate)
-    old_coef = F.coalesce("old_coef", F.lit(deployed.intercept)).alias("old_coef")
-    return _coefficients(refitted).select("term", old_coef, F.col("coef").alias("new_coef"))
+    old = _coefficients(deployed).select("term", F.col("coef").alias("old_coef"))
+    new = _coefficients(refitted).select("term", F.col("coef").alias("new_coef"))
+    return old.join(new, "term")
 
 
 def _training_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, ClassSizes]:
     examples = labelled(read_features(spark, data_dir))
-    documents = stored_documents(spread(examples, "feature_id"), "feature_id", "sentiment")
+    documents = stored_documents(spread(examples, "feature_id"), "sentiment")
     return documents, class_sizes(examples)
 
 
@@ -223,14 +218,14 @@ def _fit_logistic(
 ) -> SentimentModel:
     vocabulary = fit_vocabulary(documents, sum(sizes.values()), experiment.terms)
     with feature_vectors(documents, [vocabulary]) as (vectors,):
-        fit = fit_logistic(vectors, vocabulary, sizes, experiment.c, max_iterations=max_iterations)
+        fit = fit_logistic(vectors, sizes, experiment.c, max_iterations=max_iterations)
     return fit.model()
 
 
 def _fit_naive_bayes(documents: DataFrame, sizes: ClassSizes) -> tuple[DataFrame, Vocabulary]:
     vocabulary = fit_vocabulary(documents, sum(sizes.values()), _NAIVE_BAYES.terms)
-    weights = term_weights(documents, "feature_id", vocabulary, "term_index")
-    return naive_bayes_parameters(weights, vocabulary, sizes, _NAIVE_BAYES.alpha), vocabulary
+    with feature_vectors(documents, [vocabulary]) as (vectors,):
+        return naive_bayes_parameters(vectors, sizes, _NAIVE_BAYES.alpha), vocabulary
 
 
 def _save(spark: SparkSession, output_dir: str | None, name: str, model: SentimentModel) -> None:
