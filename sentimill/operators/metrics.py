@@ -132,11 +132,11 @@ def estimate_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     up_to = F.count_if(is_negative).over(Window.partitionBy(*by).orderBy("point"))
     tied = F.count_if(is_negative).over(Window.partitionBy(*by, "point"))
     beaten = points.withColumn("beaten", (up_to - tied / 2) / _SUMMARY_POINTS)
+    n_positive = F.max(F.when(F.col("is_positive"), F.col("class_size")))
     n_negative = F.max(F.when(is_negative, F.col("class_size")))
+    mean_beaten = F.avg(F.when(F.col("is_positive"), F.col("beaten")))
     return beaten.groupBy(*by).agg(
-        F.max(F.when(F.col("is_positive"), F.col("class_size"))).alias("n_positive"),
+        n_positive.alias("n_positive"),
         n_negative.alias("n_negative"),
-        F.when(n_negative > 0, F.avg(F.when(F.col("is_positive"), F.col("beaten")))).alias(
-            "roc_auc"
-        ),
+        F.when((n_positive > 0) & (n_negative > 0), mean_beaten).alias("roc_auc"),
     )

@@ -24,7 +24,7 @@ from sentimill.plans.log_reports import latency_percentiles, prediction_mix
 from sentimill.sources.literal_rows import frame_of
 from sentimill.sources.location import Location
 from sentimill.sources.model_registry import DEPLOYED, ModelRegistry
-from sentimill.sources.sinks import replace_table, replacing_partitions
+from sentimill.sources.sinks import publish_table
 from sentimill.sources.tables import read_features, read_table
 from sentimill.sources.workspace import output_folder
 
@@ -100,8 +100,8 @@ def baseline_oov_rates(
 ) -> DataFrame:
     """Count each training document's words that the deployed model does not know.
 
-    This is the floor that production is compared with. It is saved to ``oov_baseline`` under the
-    model's version, beside the baselines of earlier versions.
+    This is the floor that production is compared with. It is published in ``oov_baseline``, with
+    the version of the model that it belongs to.
     """
     registry = ModelRegistry(spark, data_dir)
     vocabulary, version = in_parallel(
@@ -120,10 +120,8 @@ def baseline_oov_rates(
             F.lit(version).alias("model_version"),
         )
     )
-    table = output_folder(spark, output_dir) / "oov_baseline"
-    replacing_partitions(rates, "model_version").parquet(table.uri)
-    saved = table.read_parquet(rates.schema)
-    return saved.where(F.col("model_version") == version).drop("model_version")
+    target = output_folder(spark, output_dir) / "oov_baseline"
+    return publish_table(rates, target).drop("model_version")
 
 
 def traffic_batch_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,5 +163,5 @@ def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _save(rows: DataFrame, target: Location, size_column: str) -> list[Row]:
     """Write a table whole, and return its largest groups for the text report."""
-    written = replace_table(rows, target)
+    written = publish_table(rows, target)
     return written.orderBy(F.desc(size_column), written.columns[0]).limit(SHOWN_ROWS).collect()

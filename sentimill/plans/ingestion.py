@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentimill.errors import ConfigurationError
 from sentimill.execution import cached, in_parallel, materialize, spread
 from sentimill.functions.dates import utc_date
 from sentimill.functions.labels import numeric_label
@@ -16,7 +17,7 @@ from sentimill.operators.parsing import (
 )
 from sentimill.sources.location import Location
 from sentimill.sources.review_files import read_lines, read_review_csv
-from sentimill.sources.sinks import append_new, replace_csv, replace_table, replacing_partitions
+from sentimill.sources.sinks import append_new, publish_table, replace_csv
 from sentimill.sources.tables import (
     PROFILE_COLUMNS,
     REQUIRED_COLUMNS,
@@ -26,7 +27,7 @@ from sentimill.sources.tables import (
 )
 from sentimill.sources.workspace import output_folder
 
-# A loaded delivery numbers its rows in a block of its own, so reloading one renumbers no other.
+# A loaded delivery numbers its rows in a block of its own, so no other has to be read for it.
 _ROW_NUMBERS_PER_DELIVERY = 10**12
 
 
@@ -35,23 +36,22 @@ def load_review_delivery(
 ) -> DataFrame:
     """Load CSV files into the data folder's ``raw_reviews`` table as one delivery.
 
-    Loading the same ``data_version`` again replaces that delivery only. Returns its rows.
+    Deliveries never change: a corrected file is loaded under a new ``data_version``. Returns the
+    delivery's rows.
     """
-    first_row = data_version * _ROW_NUMBERS_PER_DELIVERY
-    delivery = read_review_csv(spark, csv_path).select(
-        (F.col("record_no") + first_row).alias("row_no"),
-        F.lit(data_version).alias("data_version"),
-        *REVIEW_COLUMNS,
-    )
-    target = table_location(Location(spark, str(data_dir)), "raw_reviews")
-    replacing_partitions(delivery, "data_version").parquet(target.uri)
+    table = table_location(Location(spark, str(data_dir)), "raw_reviews")
+    target = _vacant(table / f"data_version={data_version}")
+    row_no = F.col("record_no") + data_version * _ROW_NUMBERS_PER_DELIVERY
+    delivery = read_review_csv(spark, csv_path).select(row_no.alias("row_no"), *REVIEW_COLUMNS)
+    delivery.write.mode("append").parquet(target.uri)
     return read_table(spark, data_dir, "raw_reviews").where(F.col("data_version") == data_version)
 
 
 def load_labelled_file(spark: SparkSession, data_dir: str, *, text_path: str) -> DataFrame:
-    """Load headerless tab-separated files as the data folder's ``labelled_lines`` table."""
-    target = table_location(Location(spark, str(data_dir)), "labelled_lines")
-    return replace_table(read_lines(spark, text_path), target)
+    """Load headerless tab-separated files as a data folder's new ``labelled_lines`` table."""
+    target = _vacant(table_location(Location(spark, str(data_dir)), "labelled_lines"))
+    read_lines(spark, text_path).write.mode("append").parquet(target.uri)
+    return read_table(spark, data_dir, "labelled_lines")
 
 
 def upload_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def parse_labelled_lines(
 ) -> DataFrame:
     """Turn the lines of a tab-separated file into a ``review`` and a numeric ``label``.
 
-    Writes and returns ``labelled_reviews``, one row per non-empty line. Lines with more than two
+    Publishes and returns ``labelled_reviews``, one row per non-empty line. Lines with more than two
     fields are marked as malformed there, and kept with their raw text in ``malformed_lines``.
     """
     out = output_folder(spark, output_dir)
@@ -112,8 +112,8 @@ def parse_labelled_lines(
     written, _ = in_parallel(
         spark,
         [
-            lambda: replace_table(parsed, out / "labelled_reviews"),
-            lambda: replace_table(malformed, out / "malformed_lines"),
+            lambda: publish_table(parsed, out / "labelled_reviews"),
+            lambda: publish_table(malformed, out / "malformed_lines"),
         ],
     )
     return written
@@ -131,3 +131,9 @@ def trim_review_file(
     trimmed = materialize(first.select(row_index, "row_no", *REVIEW_COLUMNS))
     replace_csv(trimmed, output_folder(spark, output_dir) / "trimmed_reviews")
     return trimmed
+
+
+def _vacant(target: Location) -> Location:
+    if target.children():
+        raise ConfigurationError(f"{target} has been loaded already")
+    return target

@@ -17,7 +17,7 @@ from sentimill.operators.scoring import SentimentModel, score, score_with_each
 from sentimill.operators.tfidf import term_weights
 from sentimill.sources.literal_rows import frame_of
 from sentimill.sources.model_registry import CANDIDATE, DEPLOYED, ModelRegistry
-from sentimill.sources.sinks import read_partitions, replace_table, replacing_partitions
+from sentimill.sources.sinks import publish_table, read_partitions, replacing_partitions
 from sentimill.sources.tables import read_table
 from sentimill.sources.workspace import output_folder
 
@@ -57,7 +57,7 @@ def evaluate_golden_set(
         "reasons",
     )
     folder = output_folder(spark, output_dir) / "reports" / "golden"
-    tally = _tally(replace_table(outcomes, folder / "cases"))
+    tally = _tally(publish_table(outcomes, folder / "cases"))
     figures = tally.collect()[0].asDict()
     (folder / "summary.json").write_json({**about_model, **figures})
     return frame_of(spark, [figures], tally.schema)

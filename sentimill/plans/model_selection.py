@@ -27,7 +27,7 @@ from sentimill.plans.validation import validate_reviews
 from sentimill.sources.literal_rows import empty_frame, frame_of
 from sentimill.sources.model_registry import CANDIDATE, DEPLOYED, ModelRegistry
 from sentimill.sources.run_table import RunRecord, append_sweep
-from sentimill.sources.sinks import replace_csv
+from sentimill.sources.sinks import publish_csv
 from sentimill.sources.tables import read_features, read_table
 from sentimill.sources.workspace import output_folder
 
@@ -69,8 +69,8 @@ def train_and_select_model(
     """Train the four tracked models, compare them on held-out rows and freeze the best.
 
     Every run is appended to ``run_records`` and its model saved as ``run_<run id>``. The winner is
-    also saved under ``freeze_as``; a model that had this name is archived. The comparison is
-    returned unrounded, and written to ``experiment_comparison`` as CSV.
+    also saved under ``freeze_as``. The comparison is returned unrounded, and published as CSV in
+    ``experiment_comparison``.
     """
     out = output_folder(spark, output_dir)
     examples = labelled(read_features(spark, data_dir))
@@ -96,7 +96,7 @@ def train_and_select_model(
         [
             lambda: ModelRegistry(spark, out).save(saved),
             lambda: append_sweep(out, list(runs.values())),
-            lambda: replace_csv(comparison.withColumns(rounded), out / "experiment_comparison"),
+            lambda: publish_csv(comparison.withColumns(rounded), out / "experiment_comparison"),
         ],
     )
     return comparison.drop("model_type", "ngram_max")

@@ -21,7 +21,7 @@ from sentimill.operators.scoring import SentimentModel
 from sentimill.sources.location import Location
 from sentimill.sources.model_registry import DEPLOYED, ModelRegistry
 from sentimill.sources.prediction_log import PredictionLog
-from sentimill.sources.sinks import append_new, replace_table
+from sentimill.sources.sinks import append_new, publish_table
 from sentimill.sources.tables import read_table
 from sentimill.sources.workspace import output_folder
 
@@ -52,7 +52,7 @@ def request_quarantine(
 ) -> DataFrame:
     """Check the waiting requests without scoring them, and list the refused ones with reasons.
 
-    Each distinct request is written whole to ``request_check/accepted`` or ``refused``.
+    Each distinct request is published whole in ``request_check/accepted`` or ``refused``.
     """
     folder = output_folder(spark, output_dir) / "request_check"
     requests = distinct_requests(read_table(spark, data_dir, "score_requests"))
@@ -61,8 +61,8 @@ def request_quarantine(
         refused, _ = in_parallel(
             spark,
             [
-                lambda: replace_table(checked.where(~is_accepted()), folder / "refused"),
-                lambda: replace_table(accepted, folder / "accepted"),
+                lambda: publish_table(checked.where(~is_accepted()), folder / "refused"),
+                lambda: publish_table(accepted, folder / "accepted"),
             ],
         )
     return refused.select("request_id", "traffic_batch", "reasons", "deliveries")

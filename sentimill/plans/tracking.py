@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.execution import materialize, with_computed
-from sentimill.functions.arithmetic import zero_if_null
 from sentimill.functions.json_text import number_value, parse_object, string_value
 from sentimill.operators.groups import side_by_side, top_per_group
 from sentimill.operators.scoring import UNKNOWN_VERSION
 from sentimill.plans.model_selection import REPORTED_DECIMALS
-from sentimill.sources.model_registry import LINEAGE_SCHEMA, lineage_text
+from sentimill.sources.model_registry import LINEAGE_SCHEMA, ModelRegistry, lineage_text
 from sentimill.sources.run_table import summarize_runs
-from sentimill.sources.sinks import replace_csv
+from sentimill.sources.sinks import publish_csv
 from sentimill.sources.tables import read_table
 from sentimill.sources.workspace import output_folder
 
@@ -34,7 +33,7 @@ def experiment_comparison(
     )
     rounded = {name: F.round(name, REPORTED_DECIMALS) for name in _HEADLINE_METRICS}
     comparison = materialize(runs.withColumns(rounded))
-    replace_csv(comparison, output_folder(spark, output_dir) / "run_history")
+    publish_csv(comparison, output_folder(spark, output_dir) / "run_history")
     return comparison
 
 
@@ -63,7 +62,7 @@ def load_model_lineage(
     ``status`` is "missing" or "corrupt" if the lineage cannot be read. Such models, and those
     without terms, cannot be served; they are written to ``reports/unservable_models``.
     """
-    stored = read_table(spark, data_dir, "model_store")
+    stored = ModelRegistry(spark, data_dir).inventory()
     parsed = with_computed(stored, lineage=parse_object(lineage_text(), LINEAGE_SCHEMA))
     lineage = F.col("lineage")
     status = (
@@ -77,20 +76,17 @@ def load_model_lineage(
         served_version.alias("served_version"),
         *[string_value(lineage[name]).alias(name) for name in _IDENTITY],
         *[number_value(lineage["metrics"][name]).alias(name) for name in _HEADLINE_METRICS],
+        "n_terms",
     )
 
-    terms = read_table(spark, data_dir, "model_terms").groupBy("model_name")
     log = read_table(spark, data_dir, "prediction_log")
-    predictions = log.groupBy(F.col("model_version").alias("served_version"))
-    traced = materialize(
-        models.join(terms.agg(F.count("*").alias("n_terms")), "model_name", "left")
-        .join(predictions.agg(F.count("*").alias("n_predictions")), "served_version", "left")
-        .withColumns({name: zero_if_null(name) for name in ("n_terms", "n_predictions")})
-        .select(*models.columns, "n_terms", "n_predictions")
-    )
+    predictions = log.groupBy(F.col("model_version").alias("served_version")).count()
+    n_predictions = F.coalesce("count", F.lit(0)).alias("n_predictions")
+    joined = models.join(predictions, "served_version", "left")
+    traced = materialize(joined.select(*models.columns, n_predictions))
 
     unservable = traced.where((F.col("status") != "ok") | (F.col("n_terms") == 0))
     target = output_folder(spark, output_dir) / "reports" / "unservable_models"
-    replace_csv(unservable.select("model_name", "status", "n_terms"), target)
+    publish_csv(unservable.select("model_name", "status", "n_terms"), target)
     logger.info("Models that cannot be served are listed in %s", target)
     return traced

@@ -29,7 +29,7 @@ from sentimill.operators.tfidf import feature_vectors
 from sentimill.operators.vocabulary import WORDS, WORDS_AND_PAIRS, Vocabulary, fit_vocabulary
 from sentimill.sources.literal_rows import empty_frame, frame_of
 from sentimill.sources.model_registry import CANDIDATE, DEPLOYED, ModelRegistry
-from sentimill.sources.sinks import replace_table
+from sentimill.sources.sinks import publish_table
 from sentimill.sources.tables import read_features, read_table
 from sentimill.sources.workspace import output_folder
 
@@ -43,7 +43,7 @@ def stratified_split(
 ) -> DataFrame:
     """Split the labelled features 80/20 with the same class ratio on both sides, repeatably.
 
-    Writes ``split/train``, ``split/test`` and ``split/split.json`` with the seed and the sizes.
+    Publishes ``split/train`` and ``split/test``; ``split/split.json`` has the seed and the sizes.
     """
     examples = labelled(read_features(spark, data_dir))
     sizes = class_sizes(examples)
@@ -51,7 +51,7 @@ def stratified_split(
 
     folder = output_folder(spark, output_dir) / "split"
     writes = [
-        partial(replace_table, split.where(F.col("split_name") == name), folder / name)
+        partial(publish_table, split.where(F.col("split_name") == name), folder / name)
         for name in ("train", "test")
     ]
     written = union_all(in_parallel(spark, writes))

@@ -22,7 +22,7 @@ from sentimill.operators.vocabulary import (
     without_known,
 )
 from sentimill.sources.model_registry import CANDIDATE, DEPLOYED, ModelRegistry
-from sentimill.sources.sinks import replace_table
+from sentimill.sources.sinks import publish_table
 from sentimill.sources.tables import read_features, read_table
 from sentimill.sources.workspace import output_folder
 from sentimill.thresholds import HIGH_OOV_RATE
@@ -43,7 +43,7 @@ def unigram_vocabulary(
     """Learn the 5,000 most frequent words of the labelled features, as ``vocabularies/words``."""
     vocabulary = _fit(spark, data_dir, WORDS)
     target = output_folder(spark, output_dir) / "vocabularies" / "words"
-    return replace_table(vocabulary.terms.drop("ngram"), target)
+    return publish_table(vocabulary.terms.drop("ngram"), target)
 
 
 def bigram_vocabulary(
@@ -52,7 +52,7 @@ def bigram_vocabulary(
     """Learn the 20,000 most frequent words and pairs, as ``vocabularies/words_and_pairs``."""
     vocabulary = _fit(spark, data_dir, WORDS_AND_PAIRS)
     target = output_folder(spark, output_dir) / "vocabularies" / "words_and_pairs"
-    return replace_table(vocabulary.terms, target)
+    return publish_table(vocabulary.terms, target)
 
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

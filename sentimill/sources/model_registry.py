@@ -1,6 +1,13 @@
-"""Named models, kept in the tables ``model_store`` (one row each) and ``model_terms``."""
+"""Named models, kept in the tables ``model_store`` (intercept, lineage) and ``model_terms``.
+
+Both tables only grow. Every save stamps its rows with a ``save_id``, and a name means its latest
+save; rows written by other tools have no stamp and count as the earliest. Terms are written before
+the one ``model_store`` row that points at them, so a name switches models in a single step, and a
+job that has loaded a model keeps its terms whatever is saved meanwhile.
+"""
 
 import json
+import time
 from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
 from typing import Any
@@ -9,14 +16,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.errors import MissingInputError
-from sentimill.execution import in_parallel
-from sentimill.operators.groups import union_all
+from sentimill.operators.groups import latest_per_key, union_all
 from sentimill.operators.scoring import SentimentModel, version_of
 from sentimill.operators.vocabulary import Vocabulary
 from sentimill.sources.literal_rows import frame_of
 from sentimill.sources.location import Location
-from sentimill.sources.sinks import replacing_partitions
-from sentimill.sources.tables import SCHEMAS, read_table, table_location
+from sentimill.sources.tables import SCHEMAS, existing_table, table_location
 
 DEPLOYED = "deployed"
 CANDIDATE = "candidate"
@@ -33,13 +38,8 @@ def lineage_text() -> Column:
     return F.coalesce("meta_json", "legacy_meta_json")
 
 
-def archive_name(model: SentimentModel) -> str:
-    """The name under which a stored model is kept once it has been replaced."""
-    return f"archive_{model.frozen_at:%Y%m%dT%H%M%S_%f}"
-
-
 class ModelRegistry:
-    """Loads and saves the models of one data or output folder, for one writer at a time."""
+    """Loads and saves the models of one data or output folder."""
 
     def __init__(self, spark: SparkSession, folder: Location | str) -> None:
         self.spark = spark
@@ -47,39 +47,32 @@ class ModelRegistry:
 
     def has(self, name: str) -> bool:
         """Whether a model of this name is stored."""
-        return name in self._headers([name])
+        return self._header(name) is not None
 
     def lineage(self, name: str) -> dict[str, Any] | None:
         """The named model's lineage; None if the model or its lineage is missing or unreadable."""
-        header = self._headers([name]).get(name)
+        header = self._header(name)
         return _parse(header.lineage) if header else None
 
     def version(self, name: str) -> str:
         """The version that the named model logs its predictions under."""
         return version_of(self.lineage(name))
 
-    def terms(self, name: str) -> DataFrame:
-        """The ``term``, ``idf`` and ``coef`` rows of a model."""
-        stored = read_table(self.spark, self.folder.uri, "model_terms")
-        return stored.where(F.col("model_name") == name).drop("model_name")
-
     def vocabulary(self, name: str) -> Vocabulary:
-        """A model's terms with their size. Fails if it has none."""
-        vocabulary = Vocabulary.of(self.terms(name))
-        if vocabulary.size == 0:
-            raise MissingInputError(f"The model '{name}' has no vocabulary in {self.folder}")
-        return vocabulary
+        """The named model's ``term``, ``idf`` and ``coef`` rows. Fails if it has none."""
+        return self._vocabulary(name, self._header(name))
 
     def load(self, name: str) -> SentimentModel:
         """The named model. Its ``lineage`` is None if that is missing or unreadable."""
-        headers, vocabulary = in_parallel(
-            self.spark, [lambda: self._headers([name]), lambda: self.vocabulary(name)]
-        )
-        if name not in headers:
+        header = self._header(name)
+        if header is None:
             raise MissingInputError(f"There is no model '{name}' in {self.folder}")
-        header = headers[name]
-        lineage = _parse(header.lineage)
-        return SentimentModel(vocabulary, header.intercept, lineage, _frozen_at(header))
+        return SentimentModel(
+            vocabulary=self._vocabulary(name, header),
+            intercept=header.intercept,
+            lineage=_parse(header.lineage),
+            frozen_at=_EPOCH + timedelta(microseconds=header.frozen_micros),
+        )
 
     def load_for_serving(self, name: str) -> SentimentModel:
         """The named model, which must have a lineage so that its predictions can be traced."""
@@ -88,21 +81,21 @@ class ModelRegistry:
             raise MissingInputError(f"The model '{name}' has no readable lineage in {self.folder}")
         return model
 
-    def save(self, models: Mapping[str, SentimentModel]) -> None:
-        """Store the models under their names. A different model that had the name is archived."""
-        replaced = [
-            self.load(name)
-            for name, header in self._headers(list(models)).items()
-            if _frozen_at(header) != models[name].frozen_at
-        ]
-        unkept = {archive_name(old): old for old in replaced if not self.has(archive_name(old))}
-        if unkept:
-            self._write(unkept)
-        self._write(models)
+    def inventory(self) -> DataFrame:
+        """The current ``model_store`` row of every name, with its number of terms ``n_terms``."""
+        keys = ["model_name", "save_id"]
+        store, terms = (
+            self._read(table).fillna({"save_id": 0}) for table in ("model_store", "model_terms")
+        )
+        sizes = terms.groupBy(*keys).agg(F.count("*").alias("n_terms"))
+        current = latest_per_key(store, ["model_name"], ["save_id"])
+        return current.join(sizes, keys, "left").fillna({"n_terms": 0})
 
-    def _write(self, models: Mapping[str, SentimentModel]) -> None:
+    def save(self, models: Mapping[str, SentimentModel]) -> None:
+        """Make each name mean the given model from now on."""
+        save_id = time.time_ns()
         terms = union_all(
-            model.vocabulary.terms.select(F.lit(name).alias("model_name"), "term", "idf", "coef")
+            model.vocabulary.terms.select("term", "idf", "coef", F.lit(name).alias("model_name"))
             for name, model in models.items()
         )
         headers = [
@@ -114,26 +107,31 @@ class ModelRegistry:
             }
             for name, model in models.items()
         ]
-        header_rows = frame_of(self.spark, headers, SCHEMAS["model_store"])
-        # Terms go first, so a new name is never listed before its model is complete.
-        for table, rows in (("model_terms", terms), ("model_store", header_rows)):
-            replacing_partitions(rows, "model_name").parquet(table_location(self.folder, table).uri)
-
-    def _headers(self, names: list[str]) -> dict[str, Row]:
-        if not table_location(self.folder, "model_store").exists():
-            return {}
-        stored = read_table(self.spark, self.folder.uri, "model_store")
-        headers = stored.where(F.col("model_name").isin(names)).select(
-            "model_name",
-            "intercept",
-            F.unix_micros("frozen_at").alias("frozen_micros"),
-            lineage_text().alias("lineage"),
-        )
-        return {header.model_name: header for header in headers.collect()}
+        store = frame_of(self.spark, headers, SCHEMAS["model_store"])
+        for table, rows in (("model_terms", terms), ("model_store", store)):
+            # One file per save: it appears whole, and its statistics let other loads skip it.
+            stamped = rows.withColumn("save_id", F.lit(save_id)).coalesce(1)
+            stamped.write.mode("append").parquet(table_location(self.folder, table).uri)
 
+    def _read(self, table: str) -> DataFrame:
+        location = existing_table(self.spark, self.folder.uri, table)
+        return location.read_parquet(f"{SCHEMAS[table]}, save_id bigint")
 
-def _frozen_at(header: Row) -> datetime:
-    return _EPOCH + timedelta(microseconds=header.frozen_micros)
+    def _header(self, name: str) -> Row | None:
+        if not table_location(self.folder, "model_store").exists():
+            return None
+        saves = self._read("model_store").where(F.col("model_name") == name)
+        frozen_micros = F.unix_micros("frozen_at").alias("frozen_micros")
+        headers = saves.select("save_id", "intercept", frozen_micros, lineage_text().alias("lineage"))
+        return headers.orderBy(F.desc_nulls_last("save_id")).first()
+
+    def _vocabulary(self, name: str, header: Row | None) -> Vocabulary:
+        of_this_save = F.col("save_id").eqNullSafe(header.save_id if header else None)
+        terms = self._read("model_terms").where((F.col("model_name") == name) & of_this_save)
+        vocabulary = Vocabulary.of(terms.select("term", "idf", "coef"))
+        if vocabulary.size == 0:
+            raise MissingInputError(f"The model '{name}' has no vocabulary in {self.folder}")
+        return vocabulary
 
 
 def _parse(lineage: str | None) -> dict[str, Any] | None:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sentimill.functions.text import null_if_missing
 from sentimill.operators.ordering import number_rows
 from sentimill.sources.tables import REQUIRED_COLUMNS, REVIEW_COLUMNS, require_columns
 
 # RFC 4180 input. Quoted line breaks make a file unsplittable, so deliver large data as many files.
-_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
+_CSV_OPTIONS = {"multiLine": True, "escape": '"'}
 
 
 def read_review_csv(spark: SparkSession, path: str, markers_as_null: bool = False) -> DataFrame:
@@ -17,7 +18,10 @@ def read_review_csv(spark: SparkSession, path: str, markers_as_null: bool = Fals
     Blank fields are empty strings and "NA" is text. With ``markers_as_null``, blank fields and
     missing markers are null instead. An optional column that the header lacks is null.
     """
-    records = spark.read.options(**_CSV_OPTIONS).csv(path)
+    header = spark.read.csv(path, **_CSV_OPTIONS).first() or ()
+    schema = StructType([StructField(name or "", StringType()) for name in header])
+    # Without ``enforceSchema``, Spark fails on a file whose header differs from the schema.
+    records = spark.read.csv(path, schema, header=True, enforceSchema=False, **_CSV_OPTIONS)
     require_columns(records, REQUIRED_COLUMNS, path)
 
     fields = []

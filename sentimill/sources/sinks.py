@@ -1,13 +1,18 @@
-"""The ways a job writes a result so that running it again does no harm."""
+"""The ways a job writes a result so that running it again does no harm.
+
+Most results are published as a new version or appended, and nothing earlier is lost. Only jobs
+whose purpose is to replace their result use the ``replac*`` functions, on a folder they name.
+"""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sentimill.sources.literal_rows import empty_frame
 from sentimill.sources.location import Location
+from sentimill.sources.versioned_table import VersionedTable
 
 # RFC 4180 output that leaves values as they are; null and empty both become a blank field.
 _CSV_OPTIONS = {
@@ -19,6 +24,27 @@ _CSV_OPTIONS = {
 }
 
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer of CSV files with a header."""
+    return rows.write.format("csv").options(**_CSV_OPTIONS)
+
+
+def publish_table(rows: DataFrame, target: Location) -> DataFrame:
+    """Write the rows as the newest version of a Parquet table, and return them as written."""
+    table = VersionedTable(target, rows.schema)
+    return table.read(table.publish(rows))
+
+
+def publish_csv(rows: DataFrame, target: Location) -> None:
+    """Write the rows as the newest version of a CSV table."""
+    VersionedTable(target).publish_files(csv_writer(rows).save)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a Parquet table that a job has published."""
+    return VersionedTable(Location(spark, str(path))).read()
+
+
 def replace_table(rows: DataFrame, target: Location) -> DataFrame:
     """Write the rows in place of the job's earlier result, and return them as written."""
     rows.write.mode("overwrite").parquet(target.uri)
@@ -26,8 +52,8 @@ def replace_table(rows: DataFrame, target: Location) -> DataFrame:
 
 
 def replace_csv(rows: DataFrame, target: Location) -> None:
-    """Write the rows as CSV files with a header, in place of the job's earlier result."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(target.uri)
+    """Write the rows as CSV in place of the job's earlier result."""
+    csv_writer(rows).mode("overwrite").save(target.uri)
 
 
 def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
@@ -36,6 +62,25 @@ def replacing_partitions(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return writer.partitionBy(*columns)
 
 
+def append_new(
+    rows: DataFrame, target: Location, keys: Sequence[str], day: str | None = None
+) -> DataFrame:
+    """Append the rows whose key the table lacks, creating it if need be; return the whole table.
+
+    As the table itself is the record of what was written, a rerun also completes an append that
+    was cut short. If rows with equal keys agree on a date column, naming it as ``day`` lets Parquet
+    statistics skip the stored rows of all other days.
+    """
+    fresh = rows
+    if target.exists():
+        stored = target.read_parquet(rows.schema)
+        if day:
+            stored = stored.where(F.col(day).isin(distinct_values(rows, day)))
+        fresh = rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    fresh.write.mode("append").parquet(target.uri)
+    return target.read_parquet(rows.schema)
+
+
 def read_partitions(
     table: Location, schema: StructType | str, column: str, values: Iterable[object]
 ) -> DataFrame:
@@ -50,18 +95,3 @@ def read_partitions(
 def distinct_values(rows: DataFrame, column: str) -> list:
     """The values of a column that has few of them, such as a calendar day."""
     return [row[0] for row in rows.select(column).distinct().collect()]
-
-
-def append_new(rows: DataFrame, target: Location, keys: Sequence[str], day: str) -> DataFrame:
-    """Append the rows whose key the table lacks, creating it if need be; return the whole table.
-
-    Rows with equal keys must agree on the date column ``day``. Only stored rows of the days at
-    hand are then compared, and Parquet statistics skip the others. As the table itself is the
-    record of what was written, a rerun also completes an append that was cut short.
-    """
-    fresh = rows
-    if target.exists():
-        stored = target.read_parquet(rows.schema).where(F.col(day).isin(distinct_values(rows, day)))
-        fresh = rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
-    fresh.write.mode("append").parquet(target.uri)
-    return target.read_parquet(rows.schema)

@@ -52,11 +52,19 @@ def table_location(folder: Location, name: str) -> Location:
     return folder / f"{name}.parquet"
 
 
+def existing_table(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """Where the named table lies. Fails with a clear message if it is not there."""
+    location = table_location(Location(spark, str(data_dir)), name)
+    if not location.exists():
+        raise MissingInputError(f"The table {name} is missing: nothing at {location}")
+    return location
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()
 ) -> DataFrame:
     """The named table with its declared columns. Absent ones are null, unless ``required``."""
-    location = _existing(spark, data_dir, name)
+    location = existing_table(spark, data_dir, name)
     if required:
         require_columns(spark.read.parquet(location.uri), required, location.uri)
     return location.read_parquet(SCHEMAS[name]).select(*column_names(SCHEMAS[name]))
@@ -64,7 +72,7 @@ def read_table(
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The named table as a stream that delivers each of its files once."""
-    location = _existing(spark, data_dir, name)
+    location = existing_table(spark, data_dir, name)
     if location.is_file():
         # The file source takes only folders and patterns; this pattern matches just the file.
         location = Location(spark, str(data_dir)) / f"{{{name}}}.parquet"
@@ -76,7 +84,7 @@ def read_reviews_as_stored(
     spark: SparkSession, data_dir: str, required: Iterable[str]
 ) -> DataFrame:
     """``raw_reviews`` with the columns that its files really have, extra ones included."""
-    location = _existing(spark, data_dir, "raw_reviews")
+    location = existing_table(spark, data_dir, "raw_reviews")
     stored = spark.read.parquet(location.uri)
     require_columns(stored, ["row_no", *required], location.uri)
     fields = [name for name in REVIEW_COLUMNS if name in stored.columns]
@@ -99,11 +107,4 @@ def feature_store(folder: Location, extra_columns: str | None = None) -> Version
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest published features, or else the plain ``review_features`` table."""
     store = feature_store(Location(spark, str(data_dir)))
-    return store.read() if store.versions() else read_table(spark, data_dir, "review_features")
-
-
-def _existing(spark: SparkSession, data_dir: str, name: str) -> Location:
-    location = table_location(Location(spark, str(data_dir)), name)
-    if not location.exists():
-        raise MissingInputError(f"The table {name} is missing: nothing at {location}")
-    return location
+    return store.read() if store.newest() else read_table(spark, data_dir, "review_features")

@@ -1,56 +1,80 @@
-"""A Parquet table that changes by gaining versions, so that readers never see half a write."""
+"""Tables that change by gaining versions, so that readers never see half a write."""
+
+import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from sentimill.errors import MissingInputError
 from sentimill.sources.location import Location, OwnFolder
 
+_FOLDER_NAME = re.compile(r"v(?P<number>[0-9]+)-[0-9a-f]+")
+_MARKER = "_PUBLISHED"
+
 
 class VersionedTable:
     """Numbered, immutable versions of a table, for one writer at a time.
 
-    Rows go to a new folder under ``data``. They become a version only when a small record under
-    ``versions`` points at that folder, which happens after the last file is complete.
+    Rows go to a new folder ``v<number>-<unique suffix>``. It becomes a version only when it gets a
+    marker file, after its last data file is complete. Without a ``schema``, reading infers it.
     """
 
-    def __init__(self, location: Location, schema: str) -> None:
+    def __init__(self, location: Location, schema: StructType | str | None = None) -> None:
         self.location = location
         self.schema = schema
-        self._records = location / "versions"
         self._written: dict[int, OwnFolder] = {}
 
-    def versions(self) -> list[int]:
-        """The published version numbers, oldest first."""
-        return sorted(int(name.removesuffix(".json")) for name in self._records.children())
+    def newest(self) -> int | None:
+        """The highest published version number, if there is any."""
+        return next((number for number, folder in self._attempts() if _is_published(folder)), None)
 
     def has(self, version: int) -> bool:
         """Whether this version has been published."""
-        return (self._records / f"{version}.json").exists()
+        return bool(self._folders({version}))
 
     def publish(self, rows: DataFrame, version: int | None = None) -> int:
-        """Write the rows as a new version, by default the next, and return its number."""
+        """Write the rows as Parquet in a new version, by default the next; return its number."""
+        return self.publish_files(rows.write.parquet, version)
+
+    def publish_files(self, write: Callable[[str], None], version: int | None = None) -> int:
+        """Let ``write`` fill the folder of a new version, and return the version's number."""
         if version is None:
-            version = max(self.versions(), default=0) + 1
-        folder = OwnFolder.claim(self.location / "data", f"v{version}")
+            version = (self.newest() or 0) + 1
+        folder = OwnFolder.claim(self.location, f"v{version}")
         try:
-            rows.write.parquet(folder.uri)
+            write(folder.uri)
         except Exception:
             folder.remove()
             raise
-        self._records.add_record(f"{version}.json", {"folder": folder.uri.rsplit("/", 1)[1]})
+        (folder / _MARKER).write_text("")
         self._written[version] = folder
         return version
 
     def read(self, *versions: int) -> DataFrame:
-        """The rows of the given versions together; by default those of the newest."""
-        wanted = versions or self.versions()[-1:]
-        if not wanted:
-            raise MissingInputError(f"No version has been published at {self.location}")
-        folders = [(self._records / f"{number}.json").read_json()["folder"] for number in wanted]
-        reader = self.location.spark.read.schema(self.schema)
-        return reader.parquet(*[(self.location / "data" / folder).uri for folder in folders])
+        """The rows of the given Parquet versions together; by default those of the newest."""
+        wanted = set(versions or [self.newest()])
+        folders = self._folders(wanted)
+        if len(folders) != len(wanted):
+            raise MissingInputError(f"The wanted version of {self.location} is not there")
+        reader = self.location.spark.read
+        return (reader if self.schema is None else reader.schema(self.schema)).parquet(*folders)
 
     def release_before(self, version: int) -> None:
-        """Free the data of older versions that this very object wrote. Others are left alone."""
+        """Remove the older versions that this very object wrote. Others are left alone."""
         for number in [number for number in self._written if number < version]:
             self._written.pop(number).remove()
+
+    def _attempts(self) -> list[tuple[int, Location]]:
+        """The version folders, published or not, highest number first."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self.location.children()))
+        attempts = [(int(name["number"]), self.location / name.group()) for name in names]
+        return sorted(attempts, key=lambda attempt: -attempt[0])
+
+    def _folders(self, versions: set[int | None]) -> list[str]:
+        candidates = [folder for number, folder in self._attempts() if number in versions]
+        return [folder.uri for folder in candidates if _is_published(folder)]
+
+
+def _is_published(folder: Location) -> bool:
+    return (folder / _MARKER).exists()

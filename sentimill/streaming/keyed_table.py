@@ -44,10 +44,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._table.versions()
-        if not versions:
+        newest = self._table.newest()
+        if newest is None:
             return empty_frame(self._table.location.spark, self._table.schema)
-        parts = self._parts(versions[-1])
+        parts = self._parts(newest)
         rows = self._table.read(*parts)
         return rows if len(parts) == 1 else self._combine(rows)
 

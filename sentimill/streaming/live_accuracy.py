@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentimill.functions.dates import MICROS_PER_HOUR, period_number, utc_date
 from sentimill.functions.labels import is_sentiment_name
 from sentimill.operators.groups import union_all
-from sentimill.sources.sinks import distinct_values, read_partitions, replacing_partitions
+from sentimill.sources.sinks import distinct_values, read_partitions
 from sentimill.sources.tables import read_stream
 from sentimill.sources.workspace import output_folder
 from sentimill.streaming.keyed_table import KeyedTable
@@ -22,7 +22,7 @@ from sentimill.streaming.runner import FILES_PER_BATCH, evaluated_once, run_stre
 MATCH_WINDOW_MICROS = 168 * MICROS_PER_HOUR
 
 _EVENT_SCHEMA = """log_id bigint, micros bigint, is_label boolean, sentiment string,
-    model_version string, week bigint, batch_id bigint"""
+    model_version string, batch_id bigint, week bigint"""
 _ACCURACY_SCHEMA = """log_day date, model_version string, n_predictions bigint, n_labels bigint,
     n_agree bigint, accuracy double"""
 
@@ -45,7 +45,7 @@ def stream_live_accuracy(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("batch_id", F.lit(batch_id))
-        replacing_partitions(stamped, "week", "batch_id").parquet(history.uri)
+        stamped.write.mode("append").partitionBy("week").parquet(history.uri)
         weeks = {week + step for week in distinct_values(batch, "week") for step in (-1, 0, 1)}
         nearby = read_partitions(history, _EVENT_SCHEMA, "week", weeks)
         touched = nearby.join(batch.select("log_id").distinct(), "log_id", "left_semi")
@@ -86,7 +86,8 @@ def _new_matches(events: DataFrame, batch_id: int) -> DataFrame:
         .agg(F.min("batch_id").alias("label_batch"))
     )
     delay = F.col("label_micros") - F.col("micros")
-    matches = events.where(~F.col("is_label")).join(labels, "log_id")
+    # A batch that is repeated after a failure appends its events a second time.
+    matches = events.where(~F.col("is_label")).dropDuplicates(["log_id"]).join(labels, "log_id")
     is_new = F.greatest("batch_id", "label_batch") == batch_id
     log_day = utc_date(F.timestamp_micros("micros")).alias("log_day")
     return (

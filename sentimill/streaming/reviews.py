@@ -10,7 +10,7 @@ from sentimill.operators.documents import newest_versions, review_features
 from sentimill.operators.groups import union_all
 from sentimill.operators.quality import split_by_validity
 from sentimill.sources.location import Location
-from sentimill.sources.sinks import replace_table
+from sentimill.sources.sinks import append_new
 from sentimill.sources.tables import read_stream
 from sentimill.sources.workspace import output_folder
 from sentimill.streaming.keyed_table import KeyedTable
@@ -50,8 +50,8 @@ def stream_validate_reviews(
         in_parallel(
             spark,
             [
-                lambda: replace_table(valid, out / "validated_arrivals" / part),
-                lambda: replace_table(invalid, out / "quarantined_arrivals" / part),
+                lambda: append_new(valid, out / "validated_arrivals" / part, ["row_no"]),
+                lambda: append_new(invalid, out / "quarantined_arrivals" / part, ["row_no"]),
                 lambda: status.merge(_add_up_status(_status_increments(batch)), batch_id),
             ],
         )

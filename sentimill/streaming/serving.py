@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sentimill.plans.scoring import FROM_REQUESTS, SCORE_COLUMNS, Duty, answer_requests, keep_once
 from sentimill.sources.location import Location
-from sentimill.sources.model_registry import CANDIDATE, DEPLOYED, ModelRegistry, archive_name
+from sentimill.sources.model_registry import CANDIDATE, DEPLOYED, ModelRegistry
 from sentimill.sources.prediction_log import PredictionLog
 from sentimill.sources.tables import SCHEMAS, read_stream
 from sentimill.sources.workspace import output_folder
@@ -62,13 +62,14 @@ def promote_model_and_resume(
     candidate = source.load_for_serving(CANDIDATE)
     cutover = candidate.frozen_at
 
-    promotions, record = out / "promotions", f"{cutover:%Y%m%dT%H%M%S_%f}.json"
-    if (promotions / record).exists():
-        replaced = target.load_for_serving((promotions / record).read_json()["replaced_kept_as"])
+    promotion = f"{cutover:%Y%m%dT%H%M%S_%f}"
+    decisions, archive = out / "promotions", f"archive_before_{promotion}"
+    if (decisions / f"{promotion}.json").exists():
+        replaced = target.load_for_serving(archive)
     else:
         replaced = source.load_for_serving(DEPLOYED)
         _serve(requests, [Duty(DEPLOYED, replaced, end=cutover)], log, out)
-        target.save({archive_name(replaced): replaced})
+        target.save({archive: replaced})
         decision = {
             "decided_at": datetime.now(UTC),
             "justification": justification,
@@ -77,15 +78,13 @@ def promote_model_and_resume(
             "promoted_metrics": candidate.lineage.get("metrics"),
             "replaced_version": replaced.version,
             "replaced_metrics": replaced.lineage.get("metrics"),
-            "replaced_kept_as": archive_name(replaced),
+            "replaced_kept_as": archive,
         }
-        promotions.add_record(record, decision)
-        # From here on its terms must come from the archive, as "deployed" is about to change.
-        replaced = target.load_for_serving(archive_name(replaced))
+        decisions.add_record(f"{promotion}.json", decision)
 
-    target.save({DEPLOYED: candidate})
-    promoted = target.load_for_serving(DEPLOYED)
-    duties = [Duty(DEPLOYED, replaced, end=cutover), Duty(CANDIDATE, promoted, start=cutover)]
+    if target.lineage(DEPLOYED) != candidate.lineage:
+        target.save({DEPLOYED: candidate})
+    duties = [Duty(DEPLOYED, replaced, end=cutover), Duty(CANDIDATE, candidate, start=cutover)]
     _serve(requests, duties, log, out, poll_seconds)
     return log.predictions(FROM_REQUESTS).select(
         "request_id", "model_name", "positive_probability", "sentiment"
@@ -104,8 +103,6 @@ def _serve(
     Requests sent after the last duty ends wait in ``held_requests`` for a run that covers them.
     """
     held, horizon = out / "held_requests", duties[-1].end
-    if horizon is None and held.exists():
-        answer_requests(held.read_parquet(SCHEMAS["score_requests"]), duties, log, out)
 
     def on_batch(batch: DataFrame, _: int) -> None:
         if horizon is not None:
@@ -113,4 +110,7 @@ def _serve(
             batch = batch.where(batch["sent_at"] < horizon)
         answer_requests(batch, duties, log, out)
 
+    if horizon is None and held.exists():
+        waiting = out.spark.readStream.schema(SCHEMAS["score_requests"]).parquet(held.uri)
+        run_stream(waiting, on_batch, out, "held_requests")
     run_stream(requests, on_batch, out, "scoring", poll_seconds)

@@ -4,6 +4,7 @@ import pytest
 
 from sentimill.errors import MissingInputError
 from sentimill.plans import drift
+from sentimill.sources.sinks import read_published
 from tests.support.comparison import assert_same_rows
 from tests.support.tables import MODELS, feature, prediction, write_tables
 
@@ -49,7 +50,7 @@ def test_the_report_shows_the_evidence_and_nothing_is_retrained(spark, data, out
     report = (out / "reports" / "drift" / "report.txt").read_text()
     for text in ("retrain (3 of 5 signals)", "oov_high", "mean_probability", "p95_ms", "tag0"):
         assert text in report
-    assert spark.read.parquet(str(out / "reports" / "drift" / "traffic_batches")).count() == 40
+    assert read_published(spark, out / "reports" / "drift" / "traffic_batches").count() == 40
     assert [entry.name for entry in out.iterdir()] == ["reports"]
 
 
@@ -65,5 +66,5 @@ def test_the_baseline_is_saved_once_under_its_model_version(spark, data, out):
     write_tables(data, review_features=BASELINE, **MODELS)
     for _ in range(2):
         drift.baseline_oov_rates(spark, data, out)
-    saved = spark.read.parquet(str(out / "oov_baseline" / "model_version=1.0"))
-    assert_same_rows(saved, [(1, 0, 0, 0.0), (2, 1, 1, 0.25)])
+    saved = read_published(spark, out / "oov_baseline")
+    assert_same_rows(saved, [(1, 0, 0, 0.0, "1.0"), (2, 1, 1, 0.25, "1.0")])

@@ -59,6 +59,14 @@ def test_a_failed_write_leaves_no_version_behind(spark, out):
     doomed = F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("lost"))
     with pytest.raises(Exception, match="lost"):
         table.publish(spark.range(100).select(doomed.alias("id")))
-    assert table.versions() == [1]
-    assert len(list((out / "data").iterdir())) == 1
+    assert table.newest() == 1
+    assert len(list(out.iterdir())) == 1
     assert table.read().count() == 3
+
+
+def test_files_left_by_a_killed_writer_are_no_version(spark, out):
+    table = VersionedTable(Location(spark, str(out)), "id bigint")
+    table.publish(spark.range(3))
+    spark.range(50).write.parquet(str(out / "v2-dead"))
+    assert table.read().count() == 3
+    assert table.read(table.publish(spark.range(4))).count() == 4

@@ -6,9 +6,10 @@ import random
 
 import pytest
 
-from sentimill.errors import MissingInputError
+from sentimill.errors import ConfigurationError, MissingInputError
 from sentimill.plans import ingestion
 from sentimill.sources.review_files import read_review_csv
+from sentimill.sources.sinks import read_published
 from sentimill.sources.tables import REQUIRED_COLUMNS, REVIEW_COLUMNS, read_table
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.tables import at, load_rows, write_tables
@@ -114,7 +115,7 @@ def test_header_check_agrees_with_the_csv_module(spark, large_data, data):
 
 def test_malformed_lines_are_kept_with_their_raw_text(spark, odd_data, out):
     ingestion.parse_labelled_lines(spark, odd_data, out)
-    kept = spark.read.parquet(str(out / "malformed_lines")).select("line_text")
+    kept = read_published(spark, out / "malformed_lines").select("line_text")
     assert_same_rows(kept, [("\t\t",), ("a\t1\textra",)])
 
 
@@ -139,6 +140,17 @@ def test_csv_blanks_and_markers(spark, tmp_path):
     assert_same_rows(nulled.select("title", "sentiment"), [(None, "1"), (None, None)])
 
 
+def test_csv_files_must_agree_on_their_header_apart_from_a_byte_order_mark(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(f"{HEADER}\r\n1,t,b,0\r\n".encode("utf-8-sig"))
+    (tmp_path / "b.csv").write_text(f"{HEADER}\n2,t,b,1\n")
+    both = read_review_csv(spark, str(tmp_path))
+    assert_same_rows(both["record_no", "review_id", "sentiment"], [(1, "1", "0"), (2, "2", "1")])
+
+    (tmp_path / "c.csv").write_text("title,review_id,review_text,sentiment\nt,3,b,0\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_review_csv(spark, str(tmp_path))
+
+
 def test_a_csv_file_without_a_required_column_is_refused(spark, tmp_path):
     file = tmp_path / "reviews.csv"
     file.write_text("review_id,review_text\n1,fine\n")
@@ -146,7 +158,7 @@ def test_a_csv_file_without_a_required_column_is_refused(spark, tmp_path):
         read_review_csv(spark, str(file))
 
 
-def test_reloading_a_delivery_replaces_only_that_delivery(spark, tmp_path, data):
+def test_deliveries_are_numbered_in_order_and_never_replaced(spark, tmp_path, data):
     def load(data_version, *ids):
         file = tmp_path / "delivery.csv"
         file.write_text("\n".join([HEADER, *(f"{review_id},t,b,0" for review_id in ids)]))
@@ -154,9 +166,10 @@ def test_reloading_a_delivery_replaces_only_that_delivery(spark, tmp_path, data)
 
     load(1, "a", "b")
     load(2, "z", "y")
-    load(1, "c")
+    with pytest.raises(ConfigurationError, match="already"):
+        load(1, "c")
     stored = read_table(spark, data, "raw_reviews").orderBy("row_no")
-    assert rows_of(stored.select("data_version", "review_id")) == [(1, "c"), (2, "z"), (2, "y")]
+    assert rows_of(stored["data_version", "review_id"]) == [(1, "a"), (1, "b"), (2, "z"), (2, "y")]
 
 
 def test_lines_are_numbered_in_file_order(spark, tmp_path, data, many_partitions):

@@ -92,7 +92,7 @@ def test_every_run_is_tracked_and_saved(spark, sweep):
     assert runs[best_run_per_sweep(spark, out).first().run_name].is_best
     kinds = read_table(spark, out, "run_records").select("entry_kind").distinct()
     assert sorted(rows_of(kinds)) == [("metric",), ("param",), ("tag",)]
-    table = spark.read.csv(str(out / "experiment_comparison"), header=True)
+    table = spark.read.csv(str(out / "experiment_comparison" / "v1-*"), header=True)
     assert {row.run_name: float(row.roc_auc) for row in table.collect()} == expected
 
 
@@ -170,7 +170,7 @@ def test_the_lifecycle_resumes_at_the_stage_that_failed(spark, sample_data, out,
     accepted = [case_id for case_id, text in texts.items() if brute_force.is_acceptable(*text)]
     assert sorted(row.case_id for row in log) == sorted(accepted)
 
-    known = {row.term for row in ModelRegistry(spark, out).terms("deployed").collect()}
+    known = {row.term for row in ModelRegistry(spark, out).vocabulary("deployed").terms.collect()}
     for row in log:
         words = brute_force.words_of(*texts[row.case_id])
         assert row.n_words == len(words)

@@ -1,7 +1,6 @@
 """Batch scoring, the prediction log and the model registry."""
 
 import json
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,7 +10,9 @@ from sentimill.errors import MissingInputError
 from sentimill.plans import model_analysis, scoring
 from sentimill.plans.features import training_serving_skew_audit
 from sentimill.plans.log_reports import log_output_rule_check, tail_prediction_log
-from sentimill.sources.model_registry import ModelRegistry, archive_name
+from sentimill.plans.tracking import load_model_lineage
+from sentimill.sources.model_registry import ModelRegistry
+from sentimill.sources.sinks import read_published
 from sentimill.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -146,7 +147,7 @@ def test_the_written_log_is_rounded_and_passes_its_own_audits(spark, odd_data, o
 
 def test_each_request_is_either_accepted_or_refused(spark, odd_data, out):
     refused = scoring.request_quarantine(spark, odd_data, out)
-    accepted = spark.read.parquet(str(out / "request_check" / "accepted"))
+    accepted = read_published(spark, out / "request_check" / "accepted")
     all_ids = read_table(spark, odd_data, "score_requests").select("request_id").distinct()
     assert_same_rows(accepted[["request_id"]].union(refused[["request_id"]]), rows_of(all_ids))
     assert accepted.where("title IS NULL").isEmpty()
@@ -167,16 +168,19 @@ def test_an_incomplete_model_is_not_served(spark, data, changes, message):
         scoring.score_reviews_batch(spark, data)
 
 
-def test_saving_over_a_name_archives_the_earlier_model(spark, odd_data, out):
+def test_a_name_means_its_latest_save_and_a_loaded_model_keeps_its_terms(spark, odd_data, out):
     source, registry = ModelRegistry(spark, odd_data), ModelRegistry(spark, out)
-    first, second = source.load("deployed"), replace(source.load("candidate"), frozen_at=None)
+    first, second = source.load("deployed"), source.load("candidate")
     registry.save({"deployed": first})
+    in_use = registry.load("deployed")
     registry.save({"deployed": second})
 
-    assert registry.version("deployed") == "bb"
-    kept = registry.load(archive_name(first))
-    assert (kept.lineage, kept.intercept) == (first.lineage, first.intercept)
-    assert_same_rows(kept.vocabulary.terms, rows_of(first.vocabulary.terms))
+    current = registry.load("deployed")
+    assert (current.version, current.intercept, current.frozen_at) == ("bb", -0.25, second.frozen_at)
+    assert_same_rows(current.vocabulary.terms, rows_of(second.vocabulary.terms))
+    assert_same_rows(in_use.vocabulary.terms, rows_of(first.vocabulary.terms))
+    listed = load_model_lineage(spark, write_tables(out, prediction_log=[]))
+    assert rows_of(listed["model_name", "served_version", "n_terms"]) == [("deployed", "bb", 4)]
 
 
 def test_each_golden_case_is_written_with_its_outcome(spark, data, out):
@@ -184,7 +188,7 @@ def test_each_golden_case_is_written_with_its_outcome(spark, data, out):
     model_analysis.evaluate_golden_set(spark, write_tables(data, golden_reviews=cases, **MODELS), out)
     folder = out / "reports" / "golden"
     assert_same_rows(
-        spark.read.parquet(str(folder / "cases"))["expected_sentiment", "predicted_sentiment"],
+        read_published(spark, folder / "cases")["expected_sentiment", "predicted_sentiment"],
         [("positive", "positive"), ("negative", "positive"), ("negative", None)],
     )
     summary = json.loads((folder / "summary.json").read_text())

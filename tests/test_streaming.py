@@ -14,6 +14,7 @@ from sentimill.sources.location import Location
 from sentimill.sources.model_registry import ModelRegistry
 from sentimill.sources.prediction_log import PredictionLog
 from sentimill.sources.tables import read_table
+from sentimill.sources.versioned_table import VersionedTable
 from sentimill.streaming import live_accuracy, monitoring, reviews, serving
 from sentimill.streaming.keyed_table import KeyedTable
 from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -73,7 +74,7 @@ def test_shuffled_arrivals_with_stops_and_crashes(spark, data, out, monkeypatch,
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, data, out):
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
-        while not (out / "traffic_batch_stats" / "versions" / f"{number}.json").exists():
+        while not VersionedTable(Location(spark, str(out / "traffic_batch_stats"))).has(number):
             assert time.monotonic() < deadline
             time.sleep(0.1)
 
@@ -163,4 +164,4 @@ def test_a_keyed_table_applies_each_batch_once_and_frees_old_versions(spark, out
             table.merge(spark.range(batch_id + 1).withColumn("n", F.col("id")), batch_id)
         expected = [(key, key * (batch_id + 1 - key)) for key in range(batch_id + 1)]
         assert_same_rows(table.read(), expected)
-    assert len(list((out / "data").iterdir())) <= 2 * compact_every
+    assert len(list(out.iterdir())) <= 2 * compact_every

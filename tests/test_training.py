@@ -13,6 +13,7 @@ from sentimill.plans import training
 from sentimill.plans.evaluation_sql import AUDITED
 from sentimill.plans.vocabulary import bigram_vocabulary
 from sentimill.sources.model_registry import ModelRegistry
+from sentimill.sources.sinks import read_published
 from sentimill.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
@@ -118,7 +119,7 @@ def test_a_saved_vocabulary_can_weigh_new_text(spark, data, out):
     rows = [feature(1, "not good", 0), feature(2, "not good", 1)]
     write_tables(data, review_features=rows, golden_reviews=[golden(1, "Not a good one", None)])
     bigram_vocabulary(spark, data, out)
-    saved = Vocabulary.of(spark.read.parquet(str(out / "vocabularies" / "words_and_pairs")))
+    saved = Vocabulary.of(read_published(spark, out / "vocabularies" / "words_and_pairs"))
     cases = review_documents(read_table(spark, data, "golden_reviews"), "case_id")
     weights = term_weights(cases, "case_id", saved).select("term", "weight")
     assert_same_rows(weights, [(term, 3**-0.5) for term in ("not", "good", "not good")])
@@ -153,4 +154,4 @@ def test_the_split_is_written_with_its_seed_and_sizes(spark, odd_data, out):
     assert_same_rows(split.groupBy("split_name").count(), [("train", 8), ("test", 3)])
     sizes = json.loads((out / "split" / "split.json").read_text())
     assert sizes == {"seed": 42, "n_train": 8, "n_test": 3}
-    assert "clean_doc" in spark.read.parquet(str(out / "split" / "test")).columns
+    assert "clean_doc" in read_published(spark, out / "split" / "test").columns
