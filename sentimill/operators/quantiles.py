@@ -36,17 +36,28 @@ def exact_quantiles(
     )
 
 
-def length_statistics(length: str) -> Column:
-    """An aggregate struct that describes a column of text lengths or word counts.
+def length_histogram(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``count`` of each non-null ``text_length`` per group.
 
-    Texts of k different lengths take at least k²/2 characters, so the distinct values that
-    ``percentile`` keeps stay few however large the table is.
+    Texts of k different lengths take about k²/2 characters at least, so a group's histogram stays
+    small enough for ``percentile`` however large the table is.
     """
-    quartiles = F.percentile(length, [0.25, 0.5, 0.75])
-    return F.struct(
-        F.count(length).alias("n_rows"),
-        F.avg(length).alias("mean_value"),
-        F.stddev_samp(length).alias("std_value"),
+    return rows.where(F.isnotnull("text_length")).groupBy(*by, "text_length").count()
+
+
+def describe_lengths(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of a length histogram: size, mean, sample deviation, extremes and quartiles."""
+    length, count = F.col("text_length"), F.col("count")
+    # Whole-number sums, so that the variance loses nothing when two of them are subtracted.
+    exact_count = count.cast("decimal(38, 0)")
+    n, total = F.sum(exact_count), F.sum(exact_count * length)
+    squares = F.sum(exact_count * length * length)
+    variance = F.try_divide((n * squares - total * total).cast("double"), n * (n - 1))
+    quartiles = F.percentile(length, [0.25, 0.5, 0.75], count)
+    return histogram.groupBy(*by).agg(
+        F.sum(count).alias("n_rows"),
+        (total.cast("double") / n).alias("mean_value"),
+        F.sqrt(variance).alias("std_value"),
         F.min(length).alias("min_value"),
         quartiles[0].alias("q1"),
         quartiles[1].alias("median_value"),
@@ -55,11 +66,6 @@ def length_statistics(length: str) -> Column:
     )
 
 
-def length_histogram(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ``count`` of each non-null ``text_length`` per group."""
-    return rows.where(F.isnotnull("text_length")).groupBy(*by, "text_length").count()
-
-
 def length_fences(histogram: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the quartiles of a length histogram and Tukey's fences around them."""
     quartiles = F.percentile("text_length", [0.25, 0.75], F.col("count"))

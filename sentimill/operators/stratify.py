@@ -36,6 +36,12 @@ def held_out_sizes(sizes: ClassSizes) -> dict[int, int]:
     return shares
 
 
+def split_sizes(sizes: ClassSizes) -> dict[str, int]:
+    """The total ``n_train`` and ``n_test`` of the split."""
+    n_test = sum(held_out_sizes(sizes).values())
+    return {"n_train": sum(sizes.values()) - n_test, "n_test": n_test}
+
+
 def fold_sizes(sizes: ClassSizes, folds: int) -> list[dict[int, int]]:
     """The class sizes of each fold. Within a class they differ by at most one."""
     return [

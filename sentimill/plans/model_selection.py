@@ -13,7 +13,7 @@ from sentimill.operators.documents import labelled
 from sentimill.operators.metrics import binary_metrics
 from sentimill.operators.requests import check_reviews, is_accepted
 from sentimill.operators.scoring import SentimentModel, probabilities_by_model
-from sentimill.operators.stratify import HOLD_OUT_ONE_IN, SEED, class_sizes, held_out_sizes
+from sentimill.operators.stratify import HOLD_OUT_ONE_IN, SEED, class_sizes, split_sizes
 from sentimill.operators.sweep import (
     EXPERIMENTS,
     Logistic,
@@ -79,9 +79,10 @@ def train_and_select_model(
     measured = {row.run_name: row for row in metrics.collect()}
     best = max(EXPERIMENTS, key=lambda name: measured[name].roc_auc)
 
-    n_test = sum(held_out_sizes(sizes).values())
-    split = {"n_train": sum(sizes.values()) - n_test, "n_test": n_test}
-    runs = {name: _run_record(name, models[name], measured[name], split, data_dir) for name in models}
+    runs = {
+        name: _run_record(name, model, measured[name], split_sizes(sizes), data_dir)
+        for name, model in models.items()
+    }
     saved = {f"run_{run.run_id}": _with_lineage(models[name], run) for name, run in runs.items()}
     saved[freeze_as] = saved[f"run_{runs[best].run_id}"].described(model_version=model_version)
 

@@ -17,7 +17,6 @@ from sentimill.functions.text import (
     unmarked_review,
 )
 from sentimill.operators.groups import (
-    aggregate_each,
     attach,
     count_duplicates,
     row_count,
@@ -25,7 +24,7 @@ from sentimill.operators.groups import (
     top_per_group,
 )
 from sentimill.operators.ordering import end_rows
-from sentimill.operators.quantiles import length_statistics
+from sentimill.operators.quantiles import describe_lengths, length_histogram
 from sentimill.sources.literal_rows import frame_of
 from sentimill.sources.tables import PROFILE_COLUMNS, read_reviews_as_stored, read_table
 from sentimill.sources.workspace import output_folder
@@ -33,7 +32,11 @@ from sentimill.sources.workspace import output_folder
 TOP_WORDS = 20
 SHOWN_ROWS = 5
 
-# The profile's length columns, and the field of ``length_statistics`` that each one shows.
+_PROFILE_SCHEMA = """n_rows bigint, duplicates bigint, missing_labels bigint, n_negative bigint,
+    n_positive bigint, non_ascii_rows bigint, length_mean double, length_std double, length_min int,
+    length_q1 double, length_median double, length_q3 double, length_max int, top_words string"""
+
+# The profile's length columns, and the column of ``describe_lengths`` that each one shows.
 _LENGTH_COLUMNS = {
     "length_mean": "mean_value",
     "length_std": "std_value",
@@ -55,30 +58,27 @@ def profile_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
     first_rows = _with_statistics(end_rows(stored, "row_no", SHOWN_ROWS))
     with cached(_profile_facts(reviews)) as facts:
         profile = side_by_side([_profile_totals(facts), count_duplicates(facts, ["text", "label"])])
-        (totals,), words, shown = in_parallel(
+        (totals,), lengths, words, shown = in_parallel(
             spark,
             [
                 profile.collect,
+                _describe(facts).collect,
                 _most_frequent_words(reviews, TOP_WORDS).collect,
                 first_rows.select("row_no", "label", "review").orderBy("row_no").collect,
             ],
         )
 
     folder = output_folder(spark, output_dir) / "reports" / "profile"
-    (folder / "summary.txt").write_text(reports.profile_report(totals, words, shown))
+    report = reports.profile_report(totals, sorted(lengths), words, shown)
+    (folder / "summary.txt").write_text(report)
     (folder / "sentiment_counts.csv").write_text(
         f"sentiment,count\nNegative,{totals.n_negative}\nPositive,{totals.n_positive}\n"
     )
-    return frame_of(spark, [totals.asDict(recursive=True)], profile.schema).select(
-        "n_rows",
-        "duplicates",
-        "missing_labels",
-        "n_negative",
-        "n_positive",
-        "non_ascii_rows",
-        *[F.col("lengths")[field].alias(name) for name, field in _LENGTH_COLUMNS.items()],
-        F.lit(" ".join(row.word for row in words)).alias("top_words"),
-    )
+
+    characters = next((row.asDict() for row in lengths if row.metric == "char_length"), {})
+    figures = {name: characters.get(column) for name, column in _LENGTH_COLUMNS.items()}
+    figures["top_words"] = " ".join(row.word for row in words)
+    return frame_of(spark, [totals.asDict() | figures], _PROFILE_SCHEMA)
 
 
 def review_text_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +96,7 @@ def describe_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     segmented = reviews.select(
         "char_length", "word_count", F.explode(F.array(F.lit("all"), by_label)).alias("segment")
     ).where(F.isnotnull("segment"))
-    aggregates = {
-        metric: [length_statistics(metric).alias("statistics")]
-        for metric in ("char_length", "word_count")
-    }
-    described = aggregate_each(segmented, "metric", aggregates, by=["segment"])
-    return described.select("metric", "segment", "statistics.*")
+    return _describe(segmented, "segment")
 
 
 def top_words(spark: SparkSession, data_dir: str, *, limit: int = TOP_WORDS) -> DataFrame:
@@ -192,6 +187,11 @@ def _with_statistics(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _describe(rows: DataFrame, *by: str) -> DataFrame:
+    lengths = rows.unpivot(list(by), ["char_length", "word_count"], "metric", "text_length")
+    return describe_lengths(length_histogram(lengths, ["metric", *by]), ["metric", *by])
+
+
 def _profile_facts(reviews: DataFrame) -> DataFrame:
     is_missing = [null_if_missing(F.col(name)).isNull().alias(name) for name in PROFILE_COLUMNS]
     return _with_statistics(reviews).select(
@@ -212,8 +212,6 @@ def _profile_totals(facts: DataFrame) -> DataFrame:
         *_class_counts(F.col("label")),
         F.count_if("non_ascii").alias("non_ascii_rows"),
         F.struct(*missing).alias("missing"),
-        length_statistics("char_length").alias("lengths"),
-        length_statistics("word_count").alias("word_counts"),
     )
 
 

@@ -23,14 +23,15 @@ from sentimill.operators.metrics import (
 )
 from sentimill.operators.naive_bayes import naive_bayes_model, naive_bayes_parameters
 from sentimill.operators.scoring import SentimentModel, score, score_with_each
-from sentimill.operators.stratify import SEED, ClassSizes, class_sizes, held_out_sizes, with_split
+from sentimill.operators.stratify import SEED, ClassSizes, class_sizes, split_sizes, with_split
 from sentimill.operators.sweep import Logistic, NaiveBayes
 from sentimill.operators.tfidf import feature_vectors
 from sentimill.operators.vocabulary import WORDS, WORDS_AND_PAIRS, Vocabulary, fit_vocabulary
 from sentimill.sources.literal_rows import empty_frame, frame_of
+from sentimill.sources.location import Location
 from sentimill.sources.model_registry import CANDIDATE, DEPLOYED, ModelRegistry
-from sentimill.sources.sinks import publish_table
 from sentimill.sources.tables import read_features, read_table
+from sentimill.sources.versioned_table import VersionedTable
 from sentimill.sources.workspace import output_folder
 
 INTERCEPT_TERM = "(intercept)"
@@ -43,23 +44,19 @@ def stratified_split(
 ) -> DataFrame:
     """Split the labelled features 80/20 with the same class ratio on both sides, repeatably.
 
-    Publishes ``split/train`` and ``split/test``; ``split/split.json`` has the seed and the sizes.
+    Both sets are published together in ``split``, as the partitions "train" and "test", beside a
+    ``_split.json`` with the seed and their sizes.
     """
     examples = labelled(read_features(spark, data_dir))
     sizes = class_sizes(examples)
     split = with_split(examples, "feature_id", sizes, seed)
 
-    folder = output_folder(spark, output_dir) / "split"
-    writes = [
-        partial(publish_table, split.where(F.col("split_name") == name), folder / name)
-        for name in ("train", "test")
-    ]
-    written = union_all(in_parallel(spark, writes))
-    n_test = sum(held_out_sizes(sizes).values())
-    (folder / "split.json").write_json(
-        {"seed": seed, "n_train": sum(sizes.values()) - n_test, "n_test": n_test}
-    )
-    return written.select("feature_id", "sentiment", "split_name")
+    def write(folder: str) -> None:
+        split.write.partitionBy("split_name").parquet(folder)
+        (Location(spark, folder) / "_split.json").write_json({"seed": seed, **split_sizes(sizes)})
+
+    table = VersionedTable(output_folder(spark, output_dir) / "split", split.schema)
+    return table.read(table.publish_files(write)).select("feature_id", "sentiment", "split_name")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,9 @@ def validation_report(source: str, types: Mapping[str, str], issues: Mapping[str
     return layout(f"Validation of {source}", sections)
 
 
-def profile_report(profile: Row, top_words: Sequence[Row], first_rows: Sequence[Row]) -> str:
+def profile_report(
+    profile: Row, lengths: Sequence[Row], top_words: Sequence[Row], first_rows: Sequence[Row]
+) -> str:
     """A first look at a set of reviews."""
     total = profile.n_rows
     labels = {
@@ -107,8 +109,7 @@ def profile_report(profile: Row, top_words: Sequence[Row], first_rows: Sequence[
         "Missing values": _count_lines(profile.missing.asDict(), total),
         "Non-ASCII text": [counted(profile.non_ascii_rows, total)],
         "Labels": _count_lines(labels, total),
-        "Characters per review": table([profile.lengths]),
-        "Words per review": table([profile.word_counts]),
+        "Characters and words per review": table(lengths),
         "Most frequent words": table(top_words),
     }
     return layout("Profile of raw_reviews", sections)

@@ -13,6 +13,8 @@ SETTINGS = {
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job of many steps, or a stream, repeats more plans than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

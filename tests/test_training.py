@@ -152,6 +152,7 @@ def test_one_class_gives_no_rows_but_the_usual_columns(spark, odd_data, data, jo
 def test_the_split_is_written_with_its_seed_and_sizes(spark, odd_data, out):
     split = training.stratified_split(spark, odd_data, out)
     assert_same_rows(split.groupBy("split_name").count(), [("train", 8), ("test", 3)])
-    sizes = json.loads((out / "split" / "split.json").read_text())
+    (version,) = (out / "split").iterdir()
+    sizes = json.loads((version / "_split.json").read_text())
     assert sizes == {"seed": 42, "n_train": 8, "n_test": 3}
-    assert "clean_doc" in read_published(spark, out / "split" / "test").columns
+    assert spark.read.parquet(str(version / "split_name=test")).select("clean_doc").count() == 3
