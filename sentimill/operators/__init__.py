@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of table names or folders."""
+"""Transformations of DataFrames. They neither read input tables nor write results."""

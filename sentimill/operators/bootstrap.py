@@ -59,8 +59,9 @@ def roc_auc_interval(
     )
 
     bounds = F.percentile(F.when(F.col("resample") > 0, F.col("roc_auc")), [0.025, 0.975])
+    exact = ("n_positive", "n_negative", "roc_auc")
     return per_resample.groupBy(*by).agg(
-        *[F.min_by(name, "resample").alias(name) for name in ("n_positive", "n_negative", "roc_auc")],
+        *[F.min_by(name, "resample").alias(name) for name in exact],
         bounds[0].alias("auc_low"),
         bounds[1].alias("auc_high"),
     )

@@ -116,7 +116,8 @@ def weigh_evidence(sums: DataFrame, baseline: DataFrame, by: Sequence[str] = ())
         "top_class_pct": percentage("top_class_rows", "requests"),
     }
     signals = {
-        name: _fires(F.col(measure), side, limit) for name, (measure, side, limit) in SIGNALS.items()
+        name: _fires(F.col(measure), side, limit)
+        for name, (measure, side, limit) in SIGNALS.items()
     }
     decision = F.lit(list(DECISIONS))[F.least("triggered", F.lit(len(DECISIONS) - 1))]
     return (

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SALTS = 1_024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns a frame lacks are null."""
@@ -30,6 +32,16 @@ def attach(rows: DataFrame, aggregate: DataFrame, by: Sequence[str] = ()) -> Dat
     return rows.select("*", F.inline(F.array(only_row)))
 
 
+def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Inner-join rows to their key's single row in ``one``, splitting hot keys by another column.
+
+    That row is copied only for the salts that its key really has, so ordinary keys cost no copies.
+    """
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
+    copies = salted.select(key, "_salt").distinct().join(one, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def row_count(rows: DataFrame) -> Column:
     """The number of rows, as a scalar subquery for use in another DataFrame."""
     return rows.agg(F.count("*")).scalar()

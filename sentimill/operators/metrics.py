@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentimill.functions.arithmetic import ratio_or_zero, zero_if_null
-from sentimill.functions.labels import NEGATIVE, is_sentiment_name
+from sentimill.functions.labels import NEGATIVE, POSITIVE, is_sentiment_name
 from sentimill.functions.scores import predicts_positive
 from sentimill.operators.groups import aggregate_each
 from sentimill.operators.ordering import with_running_totals
@@ -119,22 +119,22 @@ def estimate_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         points = F.percentile_approx(scores, F.expr(f"array({shares})"), SKETCH_ACCURACY)
         return [F.count(scores).alias("class_size"), points.alias("points")]
 
-    classes = {"positive": summary(F.col("is_positive")), "negative": summary(~F.col("is_positive"))}
+    is_positive, is_negative = F.col("is_positive"), ~F.col("is_positive")
+    classes = {POSITIVE: summary(is_positive), NEGATIVE: summary(is_negative)}
     points = aggregate_each(scored, "class", classes, by).select(
         *by,
         "class_size",
-        (F.col("class") == "positive").alias("is_positive"),
+        (F.col("class") == POSITIVE).alias("is_positive"),
         F.explode_outer("points").alias("point"),
     )
 
     # A group has at most 2 * _SUMMARY_POINTS rows from here on.
-    is_negative = ~F.col("is_positive")
     up_to = F.count_if(is_negative).over(Window.partitionBy(*by).orderBy("point"))
     tied = F.count_if(is_negative).over(Window.partitionBy(*by, "point"))
     beaten = points.withColumn("beaten", (up_to - tied / 2) / _SUMMARY_POINTS)
-    n_positive = F.max(F.when(F.col("is_positive"), F.col("class_size")))
+    n_positive = F.max(F.when(is_positive, F.col("class_size")))
     n_negative = F.max(F.when(is_negative, F.col("class_size")))
-    mean_beaten = F.avg(F.when(F.col("is_positive"), F.col("beaten")))
+    mean_beaten = F.avg(F.when(is_positive, F.col("beaten")))
     return beaten.groupBy(*by).agg(
         n_positive.alias("n_positive"),
         n_negative.alias("n_negative"),

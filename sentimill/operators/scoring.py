@@ -20,6 +20,8 @@ from sentimill.functions.text import ngram_size
 from sentimill.operators.tfidf import unscaled_weight
 from sentimill.operators.vocabulary import Vocabulary, match_terms
 
+# The lineage fields that can name a version, in order of preference.
+VERSION_KEYS = ("model_version", "run_id")
 UNKNOWN_VERSION = "unknown"
 
 
@@ -44,7 +46,7 @@ class SentimentModel:
 
 def version_of(lineage: Mapping[str, Any] | None) -> str:
     """A lineage's version label, or else the id of its training run."""
-    labels = [(lineage or {}).get(key) for key in ("model_version", "run_id")]
+    labels = [(lineage or {}).get(key) for key in VERSION_KEYS]
     return next((label for label in labels if label and isinstance(label, str)), UNKNOWN_VERSION)
 
 

@@ -61,10 +61,12 @@ def unscaled_weight(idf: str) -> Column:
 def term_weights(
     documents: DataFrame, unique_key: str, vocabulary: Vocabulary, *columns: str
 ) -> DataFrame:
-    """One row per document and known term, with its ``weight`` and the vocabulary's ``columns``."""
-    # Partitioning whole documents moves far fewer bytes than their exploded terms would, and costs
-    # nothing if they are already partitioned by this key.
-    counts = term_counts(documents.repartition(unique_key), vocabulary.ngram_max)
+    """One row per document and known term, with its ``weight`` and the vocabulary's ``columns``.
+
+    Partition the documents by ``unique_key`` while they are still plain text. This then needs no
+    shuffle of its own, which would move a row per term.
+    """
+    counts = term_counts(documents, vocabulary.ngram_max)
     known = counts.join(vocabulary.lookup("idf", *columns), "term")
     weighed = known.withColumn("weight", unscaled_weight("idf")).drop("idf")
     squares = F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy(unique_key))

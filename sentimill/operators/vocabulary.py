@@ -66,7 +66,7 @@ def most_frequent(statistics: DataFrame, settings: TermSettings) -> DataFrame:
 def choose_vocabulary(
     statistics: DataFrame, n_documents: int, settings: TermSettings
 ) -> Vocabulary:
-    """The vocabulary for these statistics, with smoothed ``idf`` and alphabetical ``term_index``."""
+    """The most frequent terms, with smoothed ``idf`` and an alphabetical ``term_index``."""
     # The window sees only the terms that are left after the limit.
     terms = most_frequent(statistics, settings).select(
         "term",

@@ -51,7 +51,8 @@ def analyze_drift(spark: SparkSession, data_dir: str, output_dir: str | None = N
     def compare_with_baseline() -> tuple[DataFrame, list[Row]]:
         fixed = materialize(baseline)
         weighed = weigh_evidence(traffic_sums(log), fixed)
-        (row,), features = in_parallel(spark, [weighed.collect, compare_features(fixed, log).collect])
+        compared = compare_features(fixed, log)
+        (row,), features = in_parallel(spark, [weighed.collect, compared.collect])
         return frame_of(spark, [row.asDict()], weighed.schema), features
 
     (verdict, features), mix, latency, tags = in_parallel(

@@ -5,7 +5,8 @@ from sentimill.plans.shared_sql import count_where, ratio_or_zero
 AUDITED = """(
     SELECT *, positive_probability AS p, truth = 'positive' AS actual
     FROM prediction_log JOIN (
-        SELECT log_id, first(expected_sentiment ORDER BY labelled_at DESC, expected_sentiment) AS truth
+        SELECT log_id,
+               first(expected_sentiment ORDER BY labelled_at DESC, expected_sentiment) AS truth
         FROM audit_labels WHERE expected_sentiment IN ('positive', 'negative') GROUP BY log_id
     ) USING (log_id))"""
 
@@ -36,7 +37,8 @@ FROM {AUDITED} GROUP BY model_version
 """
 
 ROC_AUC_BY_MODEL = f"""
-SELECT group_key AS model_version, n_positive, n_negative, roc_auc FROM {roc_auc_by("model_version")}
+SELECT group_key AS model_version, n_positive, n_negative, roc_auc
+FROM {roc_auc_by("model_version")}
 UNION ALL
 SELECT NULL, coalesce(max(n_positive), 0), coalesce(max(n_negative), 0), max(roc_auc)
 FROM {roc_auc_by("'all'")}

@@ -114,7 +114,7 @@ def clean_html_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_serving_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find model versions whose logged features differ from what training makes of the same text."""
+    """Find model versions that logged other features than training makes of the same text."""
     log = spread(read_table(spark, data_dir, "prediction_log"), "log_id")
     differs = [(F.col(name) != expected).alias(name) for name, expected in text_features().items()]
     compared = with_review_words(log).select("log_id", "model_version", *differs)

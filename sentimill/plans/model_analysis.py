@@ -67,7 +67,8 @@ def compare_candidate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the waiting requests with both models, to see per tag what a promotion would change."""
     registry = ModelRegistry(spark, data_dir)
     requests = accepted_requests(read_table(spark, data_dir, "score_requests"), "traffic_batch")
-    scored = score_with_each(requests, {name: registry.load(name) for name in (DEPLOYED, CANDIDATE)})
+    models = {name: registry.load(name) for name in (DEPLOYED, CANDIDATE)}
+    scored = score_with_each(requests, models)
     before, after = f"{DEPLOYED}.positive_probability", f"{CANDIDATE}.positive_probability"
     was_positive, is_positive = predicts_positive(before), predicts_positive(after)
     return scored.groupBy("traffic_batch").agg(
@@ -124,7 +125,9 @@ def rescore_prediction_log(
     log = read_table(spark, data_dir, "prediction_log").withColumn("log_day", utc_date("logged_at"))
 
     sizes = dict(log.groupBy("log_day").count().collect())
-    stamps = {day: f"{size} rows by {model.version} of {model.frozen_at}" for day, size in sizes.items()}
+    # A day is finished if the last commit that holds it was made for these rows and this model.
+    scorer = f"model {model.version} of {model.frozen_at}"
+    stamps = {day: f"{size} rows, {scorer}" for day, size in sizes.items()}
     commits = progress.children()
     finished = {day: stamp for name in commits for day, stamp in (progress / name).read_json()}
     finished.pop(redo_day, None)

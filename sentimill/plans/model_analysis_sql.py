@@ -36,7 +36,8 @@ GROUP BY d.traffic_batch
 
 EXPLAIN_PREDICTIONS = f"""
 SELECT id AS request_id,
-       (row_number() OVER (PARTITION BY id ORDER BY abs(weight * coef) DESC, term))::INT AS term_rank,
+       (row_number() OVER (PARTITION BY id ORDER BY abs(weight * coef) DESC, term))::INT
+           AS term_rank,
        term, weight * coef AS contribution
 FROM {weights(ACCEPTED_REQUESTS, terms_of("deployed"))} QUALIFY term_rank <= 3
 """

@@ -161,7 +161,9 @@ def retrain_and_compare(
     )
     if validation.status != "PASSED":
         logger.warning("Retraining although %d rows break the schema", validation.schema_error_rows)
-    train_and_select_model(spark, out.uri, out.uri, freeze_as=CANDIDATE, model_version=model_version)
+    train_and_select_model(
+        spark, out.uri, out.uri, freeze_as=CANDIDATE, model_version=model_version
+    )
     models = {"deployed": deployed, "retrained": ModelRegistry(spark, out).load(CANDIDATE)}
 
     rows = _challenge(spread(read_table(spark, data_dir, "golden_reviews"), "case_id"), models)
@@ -177,7 +179,7 @@ def retrain_and_compare(
 
 def _challenge(golden: DataFrame, models: dict[str, SentimentModel]) -> list[dict[str, Any]]:
     """Each model's metrics on the usable cases. The first is recommended unless it is beaten."""
-    cases = check_reviews(golden.where(is_sentiment_name("expected_sentiment"))).where(is_accepted())
+    cases = check_reviews(golden).where(is_accepted() & is_sentiment_name("expected_sentiment"))
     is_positive = (F.col("expected_sentiment") == POSITIVE).alias("is_positive")
     scored = probabilities_by_model(cases.select("case_id", is_positive, "words"), models, "role")
     n_cases = (F.col("n_positive") + F.col("n_negative")).alias("n_cases")

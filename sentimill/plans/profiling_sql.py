@@ -5,14 +5,14 @@ from sentimill.plans.shared_sql import (
     EXPLORED_REVIEWS,
     SPACE,
     count_where,
+    lowered,
     non_ascii,
     ratio_or_zero,
 )
 
 _PLAIN_WORDS = rf"""(
     SELECT * FROM (SELECT {BINARY_LABEL} AS label,
-                          unnest(regexp_extract_all(
-                              lower(replace(review, chr(304), 'i' || chr(775))), '[\pL\pN_]+')) AS word
+                          unnest(regexp_extract_all({lowered("review")}, '[\pL\pN_]+')) AS word
                    FROM {EXPLORED_REVIEWS})
     WHERE regexp_full_match(word, '[a-z]{{3,}}'))"""
 
@@ -34,7 +34,8 @@ SELECT count(*) AS n_rows, count(*) - count(DISTINCT (review, label)) AS duplica
        avg(n) AS length_mean, stddev_samp(n) AS length_std, min(n) AS length_min,
        quantile_cont(n, 0.25) AS length_q1, quantile_cont(n, 0.5) AS length_median,
        quantile_cont(n, 0.75) AS length_q3, max(n) AS length_max,
-       (SELECT coalesce(string_agg(word, ' ' ORDER BY word_rank), '') FROM ({TOP_WORDS})) AS top_words
+       (SELECT coalesce(string_agg(word, ' ' ORDER BY word_rank), '') FROM ({TOP_WORDS}))
+           AS top_words
 FROM (SELECT *, length(review)::INT AS n FROM {EXPLORED_REVIEWS})
 """
 

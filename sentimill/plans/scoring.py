@@ -79,7 +79,8 @@ def score_reviews_batch(
     out = output_folder(spark, output_dir)
     model = ModelRegistry(spark, data_dir).load_for_serving(DEPLOYED)
     log = PredictionLog(out)
-    answer_requests(read_table(spark, data_dir, "score_requests"), [Duty(DEPLOYED, model)], log, out)
+    requests = read_table(spark, data_dir, "score_requests")
+    answer_requests(requests, [Duty(DEPLOYED, model)], log, out)
     return log.predictions(FROM_REQUESTS).select("request_id", "traffic_batch", *SCORE_COLUMNS)
 
 
@@ -104,13 +105,14 @@ def score_batch_calls(
             spark,
             [
                 lambda: log.score_and_append(prepared, FROM_CALLS, model, DEPLOYED),
-                lambda: keep_once(refused, out / "refused_calls", "call_id"),
+                lambda: _keep_once(refused, out / "refused_calls", "call_id"),
             ],
         )
 
     # Responses are made from the log, so a stop between the two writes loses none of them.
-    responses = keep_once(_responses(log.predictions(FROM_CALLS)), out / "call_responses", "call_id")
-    return responses.select("*", F.inline("results")).select(
+    responses = _responses(log.predictions(FROM_CALLS))
+    written = _keep_once(responses, out / "call_responses", "call_id")
+    return written.select("*", F.inline("results")).select(
         "call_id", "review_no", "traffic_batch", "sentiment", "positive_probability", "result_count"
     )
 
@@ -131,11 +133,11 @@ def answer_requests(
 
         in_parallel(
             out.spark,
-            [log_accepted, lambda: keep_once(refused, out / "refused_requests", "request_id")],
+            [log_accepted, lambda: _keep_once(refused, out / "refused_requests", "request_id")],
         )
 
 
-def keep_once(rows: DataFrame, target: Location, key: str) -> DataFrame:
+def _keep_once(rows: DataFrame, target: Location, key: str) -> DataFrame:
     """Append requests or calls to a table unless it has them already, and return the table."""
     return append_new(rows.withColumn("sent_day", utc_date("sent_at")), target, [key], "sent_day")
 
@@ -143,7 +145,8 @@ def keep_once(rows: DataFrame, target: Location, key: str) -> DataFrame:
 def _responses(predictions: DataFrame) -> DataFrame:
     # An accepted call has at most MAX_REVIEWS_PER_CALL reviews, which bounds the list.
     result = F.struct("review_no", *SCORE_COLUMNS, "model_version")
-    return predictions.groupBy(F.col("request_id").alias("call_id"), "sent_at", "traffic_batch").agg(
+    call_id = F.col("request_id").alias("call_id")
+    return predictions.groupBy(call_id, "sent_at", "traffic_batch").agg(
         F.sort_array(F.collect_list(result)).alias("results"),
         F.count("*").cast("int").alias("result_count"),
     )

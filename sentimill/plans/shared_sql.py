@@ -9,15 +9,20 @@ SPACE = r"\t-\r\x1c-\x20\x85\pZ"
 MARKERS = """('#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
     '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"""
 
-BINARY_LABEL = "CASE WHEN sentiment IN ('0', '0.0') THEN 0 WHEN sentiment IN ('1', '1.0') THEN 1 END"
+BINARY_LABEL = """CASE WHEN sentiment IN ('0', '0.0') THEN 0
+    WHEN sentiment IN ('1', '1.0') THEN 1 END"""
 
 STORED_WORDS = "regexp_extract_all(clean_doc, '[a-z]+')"
 
 
+def lowered(text: str) -> str:
+    """The text in lower case. On its own, DuckDB would drop the dot of U+0130."""
+    return f"lower(replace(coalesce({text}, ''), chr(304), 'i' || chr(775)))"
+
+
 def words_of(text: str) -> str:
-    """The words of a raw text. DuckDB lower-cases U+0130 without its dot, which splits a word."""
-    lowered = f"lower(replace(coalesce({text}, ''), chr(304), 'i' || chr(775)))"
-    return f"regexp_extract_all(regexp_replace({lowered}, '<[^>]+>', ' ', 'g'), '[a-z]+')"
+    """The words of a raw text."""
+    return f"regexp_extract_all(regexp_replace({lowered(text)}, '<[^>]+>', ' ', 'g'), '[a-z]+')"
 
 
 def number_in(text: str) -> str:
@@ -58,8 +63,8 @@ def fences(length: str, window: str = "") -> str:
 
 WORDS = words_of("coalesce(title, '') || ' ' || coalesce(review_text, '')")
 
-TEXT_FEATURES = """coalesce(array_to_string(words, ' '), '') AS clean_doc, len(words)::INT AS n_words,
-    length(coalesce(array_to_string(words, ' '), ''))::INT AS n_chars"""
+TEXT_FEATURES = """coalesce(array_to_string(words, ' '), '') AS clean_doc,
+    len(words)::INT AS n_words, length(coalesce(array_to_string(words, ' '), ''))::INT AS n_chars"""
 
 BREAKS_SCHEMA = f"""(coalesce(review_id, '') = '' OR coalesce(length(title), 0) > 500
     OR coalesce(length(review_text), 0) NOT BETWEEN 1 AND 10000 OR {BINARY_LABEL} IS NULL)"""
@@ -85,7 +90,8 @@ LOGGED_DOCUMENTS = f"(SELECT *, log_id AS id, {STORED_WORDS} AS words FROM predi
 NEWEST_DELIVERED = f"""(
     SELECT review_id, data_version, row_no, {TEXT_FEATURES}, {BINARY_LABEL} AS sentiment
     FROM (SELECT *, {WORDS} AS words FROM raw_reviews WHERE review_id <> '')
-    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY data_version DESC, row_no DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY data_version DESC, row_no DESC) = 1
+)"""
 
 
 def terms_of(model_name: str) -> str:

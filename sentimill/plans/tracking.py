@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sentimill.execution import materialize, with_computed
 from sentimill.functions.json_text import number_value, parse_object, string_value
 from sentimill.operators.groups import side_by_side, top_per_group
-from sentimill.operators.scoring import UNKNOWN_VERSION
+from sentimill.operators.scoring import UNKNOWN_VERSION, VERSION_KEYS
 from sentimill.plans.model_selection import REPORTED_DECIMALS
 from sentimill.sources.model_registry import LINEAGE_SCHEMA, ModelRegistry, lineage_text
 from sentimill.sources.run_table import summarize_runs
@@ -68,7 +68,7 @@ def load_model_lineage(
     status = (
         F.when(lineage_text().isNull(), "missing").when(lineage.isNull(), "corrupt").otherwise("ok")
     )
-    labels = [F.nullif(string_value(lineage[key]), F.lit("")) for key in ("model_version", "run_id")]
+    labels = [F.nullif(string_value(lineage[key]), F.lit("")) for key in VERSION_KEYS]
     served_version = F.when(lineage.isNotNull(), F.coalesce(*labels, F.lit(UNKNOWN_VERSION)))
     models = parsed.select(
         "model_name",

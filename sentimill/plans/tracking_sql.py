@@ -36,8 +36,9 @@ _RUNS = f"""(
                FROM latest GROUP BY sweep_id, run_id) USING (sweep_id, run_id))"""
 
 EXPERIMENT_COMPARISON = f"""
-SELECT sweep_id, run_id, run_name, model_type, ngram_max, vocab_size, round(accuracy, 3) AS accuracy,
-       round(roc_auc, 3) AS roc_auc, round(f1_score, 3) AS f1_score, started_at
+SELECT sweep_id, run_id, run_name, model_type, ngram_max, vocab_size,
+       round(accuracy, 3) AS accuracy, round(roc_auc, 3) AS roc_auc,
+       round(f1_score, 3) AS f1_score, started_at
 FROM {_RUNS}
 """
 

@@ -124,7 +124,8 @@ def bigram_logistic_golden_scores(spark: SparkSession, data_dir: str) -> DataFra
         return empty_frame(spark, "case_id bigint, positive_probability double, sentiment string")
     model = _fit_logistic(documents, sizes, Logistic(WORDS_AND_PAIRS))
     scored = score(review_documents(_golden_reviews(spark, data_dir), "case_id"), model)
-    return scored.select("case_id", "positive_probability", predicted_sentiment().alias("sentiment"))
+    sentiment = predicted_sentiment().alias("sentiment")
+    return scored.select("case_id", "positive_probability", sentiment)
 
 
 def class_weight_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,10 +78,10 @@ def validation_status_by_delivery(
     *,
     data_version: int | None = None,
 ) -> DataFrame:
-    """Judge each delivery on its own rows, so that a bad one does not hold up the good ones.
+    """Validate each delivery on its own, so that a bad one does not hold up the good ones.
 
     Writes one JSON report per delivery under ``reports/validation/deliveries``. With
-    ``data_version``, only that delivery is judged and only its report replaced.
+    ``data_version``, only that delivery is validated and only its report replaced.
     """
     reviews = read_reviews_as_stored(spark, data_dir, ["data_version", *REQUIRED_COLUMNS])
     if data_version is not None:

@@ -14,7 +14,8 @@ _MISSING_CELLS = """6 * count(*) - count(review_id) - count(reviewer_name) - cou
 _CLASS = f"coalesce(({BINARY_LABEL})::VARCHAR, sentiment)"
 
 VALIDATE_REVIEWS = f"""
-WITH classes AS (SELECT count(*) AS n FROM raw_reviews WHERE sentiment IS NOT NULL GROUP BY {_CLASS}),
+WITH classes AS (
+    SELECT count(*) AS n FROM raw_reviews WHERE sentiment IS NOT NULL GROUP BY {_CLASS}),
 counts AS (
     SELECT count(*) AS n_rows,
            {count_where(BREAKS_SCHEMA)} AS schema_error_rows,
@@ -58,7 +59,8 @@ FROM (SELECT data_version, count(*) AS n_rows,
              {count_where(BREAKS_SCHEMA)} AS schema_error_rows,
              {_MISSING_CELLS} AS missing_cells,
              count(*) - count(DISTINCT [review_id]) AS duplicates,
-             {count_where("length(review_text) NOT BETWEEN lower_fence AND upper_fence")} AS outliers
+             {count_where("length(review_text) NOT BETWEEN lower_fence AND upper_fence")}
+                 AS outliers
       FROM (SELECT *, {fences("length(review_text)", "PARTITION BY data_version")} FROM raw_reviews)
       GROUP BY data_version)
 """

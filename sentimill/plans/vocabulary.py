@@ -57,7 +57,8 @@ def bigram_vocabulary(
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the word vocabulary and give every labelled document its weights, one row per term."""
-    documents = stored_documents(labelled(read_features(spark, data_dir)), "feature_id")
+    examples = labelled(read_features(spark, data_dir)).repartition("feature_id")
+    documents = stored_documents(examples, "feature_id")
     weights = term_weights(documents, "feature_id", _fit(spark, data_dir, WORDS))
     return weights.select("feature_id", "term", "weight")
 
@@ -125,7 +126,8 @@ def _known_words_by_cap(words: DataFrame, learnable: DataFrame) -> DataFrame:
     """Per log row: its words, those within each cap, and the learnable ones beyond all caps.
 
     The uncapped vocabulary grows with the data and cannot be broadcast. Its frequent head can, and
-    settles nearly every word. Only the rest, which has no hot keys, meets the tail in a shuffle.
+    settles nearly every word. Only the rest meets the tail in a shuffle, where adaptive execution
+    splits a new word that has become frequent.
     """
     largest = TermSettings(ngram_max=1, max_features=max(COMPARED_CAPS))
     rank = F.row_number().over(Window.orderBy(F.desc("occurrences"), "term"))

@@ -121,8 +121,12 @@ class ModelRegistry:
         if not table_location(self.folder, "model_store").exists():
             return None
         saves = self._read("model_store").where(F.col("model_name") == name)
-        frozen_micros = F.unix_micros("frozen_at").alias("frozen_micros")
-        headers = saves.select("save_id", "intercept", frozen_micros, lineage_text().alias("lineage"))
+        headers = saves.select(
+            "save_id",
+            "intercept",
+            F.unix_micros("frozen_at").alias("frozen_micros"),
+            lineage_text().alias("lineage"),
+        )
         return headers.orderBy(F.desc_nulls_last("save_id")).first()
 
     def _vocabulary(self, name: str, header: Row | None) -> Vocabulary:

@@ -29,12 +29,12 @@ def append_sweep(folder: Location, runs: Sequence[RunRecord]) -> None:
     """Append the runs to the folder's ``run_records`` table as one new sweep."""
     sweep_id = time.time_ns() // 1_000
     now = datetime.now(UTC)
-    rows = [
+    rows = []
+    for position, run in enumerate(runs):
         # Runs are logged a microsecond apart, because ties are settled by which came first.
-        {"sweep_id": sweep_id, "logged_at": now + timedelta(microseconds=position), **entry}
-        for position, run in enumerate(runs)
-        for entry in _entries(run)
-    ]
+        logged_at = now + timedelta(microseconds=position)
+        identity = {"sweep_id": sweep_id, "run_id": run.run_id, "logged_at": logged_at}
+        rows += [identity | entry for entry in _entries(run)]
     records = frame_of(folder.spark, rows, SCHEMAS["run_records"]).coalesce(1)
     records.write.mode("append").parquet(table_location(folder, "run_records").uri)
 
@@ -59,6 +59,6 @@ def summarize_runs(records: DataFrame, params: Sequence[str], metrics: Sequence[
 
 def _entries(run: RunRecord) -> Iterator[dict[str, Any]]:
     for kind, values in (("param", run.params), ("tag", run.tags), ("metric", run.metrics)):
+        column, cast = ("metric_value", float) if kind == "metric" else ("text_value", str)
         for name, value in values.items():
-            cell = {"metric_value": float(value)} if kind == "metric" else {"text_value": str(value)}
-            yield {"run_id": run.run_id, "entry_kind": kind, "entry_name": name, **cell}
+            yield {"entry_kind": kind, "entry_name": name, column: cast(value)}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sentimill.functions.dates import MICROS_PER_HOUR, period_number, utc_date
 from sentimill.functions.labels import is_sentiment_name
-from sentimill.operators.groups import union_all
+from sentimill.operators.groups import salted_join, union_all
 from sentimill.sources.sinks import distinct_values, read_partitions
 from sentimill.sources.tables import read_stream
 from sentimill.sources.workspace import output_folder
@@ -48,8 +48,8 @@ def stream_live_accuracy(
         stamped.write.mode("append").partitionBy("week").parquet(history.uri)
         weeks = {week + step for week in distinct_values(batch, "week") for step in (-1, 0, 1)}
         nearby = read_partitions(history, _EVENT_SCHEMA, "week", weeks)
-        touched = nearby.join(batch.select("log_id").distinct(), "log_id", "left_semi")
-        table.merge(_add_up(_new_matches(touched, batch_id)), batch_id)
+        touched_ids = batch.select("log_id").distinct()
+        table.merge(_add_up(_new_matches(nearby, touched_ids, batch_id)), batch_id)
 
     events = _events(
         read_stream(spark, data_dir, "prediction_log", files_per_batch),
@@ -78,16 +78,19 @@ def _events(log: DataFrame, labels: DataFrame) -> DataFrame:
     return union_all(both).withColumn("week", period_number(F.col("micros"), MATCH_WINDOW_MICROS))
 
 
-def _new_matches(events: DataFrame, batch_id: int) -> DataFrame:
+def _new_matches(events: DataFrame, touched_ids: DataFrame, batch_id: int) -> DataFrame:
     """Per prediction, what this batch adds. A match belongs to the batch that completes it."""
     labels = (
         events.where("is_label")
         .groupBy("log_id", F.col("micros").alias("label_micros"), F.col("sentiment").alias("label"))
         .agg(F.min("batch_id").alias("label_batch"))
     )
-    delay = F.col("label_micros") - F.col("micros")
+    touched = events.where(~F.col("is_label")).join(touched_ids, "log_id", "left_semi")
     # A batch that is repeated after a failure appends its events a second time.
-    matches = events.where(~F.col("is_label")).dropDuplicates(["log_id"]).join(labels, "log_id")
+    predictions = touched.dropDuplicates(["log_id"])
+    matches = salted_join(labels, predictions, "log_id", spread_by="label_micros")
+
+    delay = F.col("label_micros") - F.col("micros")
     is_new = F.greatest("batch_id", "label_batch") == batch_id
     log_day = utc_date(F.timestamp_micros("micros")).alias("log_day")
     return (

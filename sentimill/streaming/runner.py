@@ -1,4 +1,4 @@
-"""Starting streams, and the state that they share in kind."""
+"""Running a stream batch by batch, and recognising rows that it has seen before."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentimill.plans.scoring import FROM_REQUESTS, SCORE_COLUMNS, Duty, answer_requests, keep_once
+from sentimill.plans.scoring import FROM_REQUESTS, SCORE_COLUMNS, Duty, answer_requests
 from sentimill.sources.location import Location
 from sentimill.sources.model_registry import CANDIDATE, DEPLOYED, ModelRegistry
 from sentimill.sources.prediction_log import PredictionLog
@@ -106,7 +106,7 @@ def _serve(
 
     def on_batch(batch: DataFrame, _: int) -> None:
         if horizon is not None:
-            keep_once(batch.where(batch["sent_at"] >= horizon), held, "request_id")
+            batch.where(batch["sent_at"] >= horizon).write.mode("append").parquet(held.uri)
             batch = batch.where(batch["sent_at"] < horizon)
         answer_requests(batch, duties, log, out)
 

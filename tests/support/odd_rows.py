@@ -1,7 +1,5 @@
 """Small tables of edge cases. All of it, the corrupted texts included, is made up for the tests."""
 
-import json
-
 from tests.support.tables import (
     CUTOVER,
     MODELS,
@@ -164,13 +162,13 @@ _ODD_MODELS = [
     stored_model("flat", '{"metrics": 3, "model_version": "", "run_id": "f"}'),
     stored_model(
         "mistyped",
-        json.dumps({"model_version": 3, "run_name": [], "metrics": {"accuracy": "1", "roc_auc": 1}}),
+        '{"model_version": 3, "run_name": [], "metrics": {"accuracy": "1", "roc_auc": 1}}',
     ),
 ]
 
 ODD_TABLES = {
     "raw_reviews": _REVIEWS,
-    "labelled_lines": [{"line_no": 2 * index, "line_text": text} for index, text in enumerate(_LINES)],
+    "labelled_lines": [{"line_no": 2 * n, "line_text": text} for n, text in enumerate(_LINES)],
     "pages": [{"page_id": index, "html": text} for index, (_, text) in enumerate(ODD_TEXTS)],
     "review_uploads": [],
     "batch_calls": [],

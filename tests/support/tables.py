@@ -40,6 +40,11 @@ def load_rows(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
 
+def deployed_terms(folder: str | Path) -> list[dict]:
+    """The ``model_terms`` rows of the deployed model."""
+    return [row for row in load_rows(folder, "model_terms") if row["model_name"] == "deployed"]
+
+
 def review(row_no: int, **fields) -> dict:
     """A valid row of ``raw_reviews``."""
     return {
@@ -101,7 +106,8 @@ def golden(case_id: int, review_text: str | None, label: str | None, **fields) -
 
 def stored_model(name: str, meta_json: str | None, **fields) -> dict:
     """A row of ``model_store``."""
-    return {"model_name": name, "frozen_at": at(-9), "intercept": 0.0, "meta_json": meta_json} | fields
+    row = {"model_name": name, "frozen_at": at(-9), "intercept": 0.0, "meta_json": meta_json}
+    return row | fields
 
 
 CUTOVER = at(10)

@@ -12,7 +12,7 @@ from sentimill.plans.language import approx_distinct_words, approx_frequent_term
 from sentimill.plans.log_reports import approx_latency_percentiles
 from tests.support import brute_force
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
-from tests.support.tables import MODELS, audit, load_rows, prediction, write_tables
+from tests.support.tables import MODELS, audit, deployed_terms, load_rows, prediction, write_tables
 
 ESTIMATES = [
     approx_roc_auc,
@@ -79,7 +79,8 @@ def test_the_bootstrap_interval_agrees_with_the_delong_standard_error(spark, fol
     assert set(found) == {version for version, pairs in wins.items() if min(pairs.shape) >= 30}
     for version, row in found.items():
         pairs = wins[version]
-        error = math.sqrt(sum(pairs.mean(1 - axis).var(ddof=1) / pairs.shape[axis] for axis in (0, 1)))
+        placements = pairs.mean(axis=0), pairs.mean(axis=1)
+        error = math.sqrt(sum(each.var(ddof=1) / len(each) for each in placements))
         assert (row.n_positive, row.n_negative) == pairs.shape
         assert row.roc_auc == pytest.approx(pairs.mean(), abs=1e-12)
         assert 0 <= row.auc_low <= row.auc_high <= 1
@@ -108,8 +109,7 @@ def test_latency_percentiles_per_tag(spark, folder):
 
 
 def test_distinct_words_per_day(spark, folder):
-    terms = load_rows(folder, "model_terms")
-    known = {row["term"] for row in terms if row["model_name"] == "deployed"}
+    known = {row["term"] for row in deployed_terms(folder)}
     log = load_rows(folder, "prediction_log")
     days = grouped((row["logged_at"].date(), row["clean_doc"]) for row in log)
     found = approx_distinct_words(spark, folder).orderBy("log_day").collect()

@@ -22,7 +22,8 @@ def test_a_rebuild_gives_the_same_table_and_reports_dropped_reviews(spark, data,
     write_tables(data, raw_reviews=[review(1), review(2, title="", review_text="123")])
     for _ in range(2):
         build_feature_store(spark, data, out)
-        assert rows_of(read_features(spark, out)) == [(1, "r1", "bad lamp it is not good", 6, 23, 0)]
+        (row,) = rows_of(read_features(spark, out))
+        assert row == (1, "r1", "bad lamp it is not good", 6, 23, 0)
     assert read_report(out, "build") == {"version": 2, "n_features": 1, "n_dropped": 1}
 
 

@@ -58,8 +58,11 @@ def expected_records(upload):
 
 
 def random_file(generator):
+    """A file of awkward fields and ragged records, made up for the test."""
+
     def field():
-        return "".join(generator.choices([*'a ,"\\é😀', "\n", "\r\n", "NA"], k=generator.randrange(5)))
+        parts = [*'a ,"\\é😀', "\n", "\r\n", "NA"]
+        return "".join(generator.choices(parts, k=generator.randrange(5)))
 
     header = [*REQUIRED_COLUMNS, *generator.sample(["rating", "title", "", "extra"], 2)]
     generator.shuffle(header)
@@ -81,7 +84,8 @@ def test_uploads_are_parsed_like_the_csv_module(spark, large_data, data):
 
 def test_a_large_upload_full_of_quotes_is_read_whole(spark, data):
     text = f'{HEADER}\n0,t,"{'a""' * 100_000}",1\n' + '1,"t",b,0\n' * 50_000
-    records = ingestion.ingest_review_uploads(spark, write_tables(data, review_uploads=uploads([text])))
+    write_tables(data, review_uploads=uploads([text]))
+    records = ingestion.ingest_review_uploads(spark, data)
     assert records.count() == 50_001
     assert records.where("record_no = 1").first().review_text == 'a"' * 100_000
 
@@ -125,7 +129,8 @@ def test_the_trimmed_file_holds_the_values_unchanged_and_is_replaced(spark, odd_
     (file,) = (out / "trimmed_reviews").glob("*.csv")
     header, *records = parse_csv(file.read_bytes().decode())
     assert header == trimmed.columns
-    assert records == [["" if cell is None else str(cell) for cell in row] for row in rows_of(trimmed)]
+    as_text = [["" if cell is None else str(cell) for cell in row] for row in rows_of(trimmed)]
+    assert records == as_text
     assert [record[0] for record in records] == [str(index) for index in range(20)]
 
 

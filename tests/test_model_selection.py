@@ -46,7 +46,11 @@ def split(spark, sample_data):
 
 @pytest.mark.parametrize(
     ("run_name", "ngram_max", "c"),
-    [("run1_logreg_baseline", 1, 1), ("run2_logreg_strong_reg", 1, 0.1), ("run3_logreg_baseline", 2, 1)],
+    [
+        ("run1_logreg_baseline", 1, 1.0),
+        ("run2_logreg_strong_reg", 1, 0.1),
+        ("run3_logreg_baseline", 2, 1.0),
+    ],
 )
 def test_held_out_metrics_match_brute_force(sweep, split, run_name, ngram_max, c):
     train, test = (split.where(F.col("split_name") == name).collect() for name in ("train", "test"))
@@ -65,9 +69,9 @@ def test_held_out_metrics_match_brute_force(sweep, split, run_name, ngram_max, c
 
 def test_vocabularies_come_from_the_training_rows_only(sweep, split):
     train = [row.clean_doc.split() for row in split.where("split_name = 'train'").collect()]
-    runs, _ = sweep
-    assert runs["run1_logreg_baseline"].vocab_size == len(brute_force.learn_idf(train, False, 5_000))
-    assert runs["run4_naive_bayes"].vocab_size == len(brute_force.learn_idf(train, True, 20_000))
+    sizes = {name: run.vocab_size for name, run in sweep[0].items()}
+    assert sizes["run1_logreg_baseline"] == len(brute_force.learn_idf(train, False, 5_000))
+    assert sizes["run4_naive_bayes"] == len(brute_force.learn_idf(train, True, 20_000))
 
 
 def test_the_reloaded_winner_scores_like_the_fitted_one(spark, sweep, split):
@@ -105,7 +109,7 @@ def test_a_class_of_four_rows_is_too_small(spark, data):
 
 
 def test_ties_go_to_the_earliest_run_and_the_simplest_setting(spark, data):
-    rows = [feature(number, ["bad lamp", "good lamp"][number % 2], number % 2) for number in range(10)]
+    rows = [feature(n, ["bad lamp", "good lamp"][n % 2], n % 2) for n in range(10)]
     write_tables(data, review_features=rows)
     winner = model_selection.train_and_select_model(spark, data).where("is_best")
     assert rows_of(winner.select("run_name", "roc_auc")) == [("run1_logreg_baseline", 1.0)]

@@ -20,6 +20,7 @@ from tests.support.restated import sql_of
 from tests.support.tables import (
     MODELS,
     at,
+    deployed_terms,
     golden,
     load_rows,
     prediction,
@@ -84,7 +85,7 @@ def test_batch_calls_match_brute_force(spark, large_data, data):
     rows += calls([*SOUND_BODIES, *(body for body, _ in BROKEN_BODIES)])
     write_tables(data, batch_calls=rows, **models)
 
-    terms = [row for row in models["model_terms"] if row["model_name"] == "deployed"]
+    terms = deployed_terms(data)
     (header,) = [row for row in models["model_store"] if row["model_name"] == "deployed"]
     idf, coef = {row["term"]: row["idf"] for row in terms}, np.array([row["coef"] for row in terms])
     expected = []
@@ -94,7 +95,8 @@ def test_batch_calls_match_brute_force(spark, large_data, data):
         scores = brute_force.probabilities(matrix, coef, header["intercept"]).tolist()
         for number, p in enumerate(scores, 1):
             sentiment = "positive" if p > 0.5 else "negative"
-            expected.append((call["call_id"], number, call["traffic_batch"], sentiment, p, len(scores)))
+            key = call["call_id"], number
+            expected.append((*key, call["traffic_batch"], sentiment, p, len(scores)))
     assert_same_rows(scoring.score_batch_calls(spark, data), expected)
 
 
@@ -104,7 +106,8 @@ def test_each_call_is_answered_or_refused_once(spark, data, out):
     for _ in range(2):
         assert scoring.score_batch_calls(spark, data, out).count() == 101
 
-    assert_same_rows(spark.read.parquet(str(out / "refused_calls"))["body_json", "reasons"], BROKEN_BODIES)
+    refused = spark.read.parquet(str(out / "refused_calls"))
+    assert_same_rows(refused.select("body_json", "reasons"), BROKEN_BODIES)
     responses = spark.read.parquet(str(out / "call_responses")).select("results.review_no")
     assert_same_rows(responses, [(list(range(1, 101)),), ([1],)])
     tags = read_table(spark, out, "prediction_log").groupBy("traffic_batch").count()
@@ -139,8 +142,9 @@ def test_the_written_log_is_rounded_and_passes_its_own_audits(spark, odd_data, o
     scores = scoring.score_reviews_batch(spark, odd_data, out)
     log = read_table(spark, out, "prediction_log")
     numbers = ("positive_probability", "confidence", "oov_rate")
-    assert_same_rows(log.select(*numbers), rows_of(scores.select(*[F.round(n, 4) for n in numbers])))
-    assert rows_of(log.select("model_version", F.isnull("logged_at")).distinct()) == [("1.0", False)]
+    rounded = scores.select(*[F.round(name, 4) for name in numbers])
+    assert_same_rows(log.select(*numbers), rows_of(rounded))
+    assert set(rows_of(log.select("model_version", F.isnull("logged_at")))) == {("1.0", False)}
     assert log_output_rule_check(spark, out).where("violations > 0").isEmpty()
     assert training_serving_skew_audit(spark, out).first().skewed_rows == 0
 
@@ -176,7 +180,8 @@ def test_a_name_means_its_latest_save_and_a_loaded_model_keeps_its_terms(spark,
     registry.save({"deployed": second})
 
     current = registry.load("deployed")
-    assert (current.version, current.intercept, current.frozen_at) == ("bb", -0.25, second.frozen_at)
+    assert (current.version, current.intercept) == ("bb", -0.25)
+    assert current.frozen_at == second.frozen_at
     assert_same_rows(current.vocabulary.terms, rows_of(second.vocabulary.terms))
     assert_same_rows(in_use.vocabulary.terms, rows_of(first.vocabulary.terms))
     listed = load_model_lineage(spark, write_tables(out, prediction_log=[]))
@@ -184,8 +189,9 @@ def test_a_name_means_its_latest_save_and_a_loaded_model_keeps_its_terms(spark,
 
 
 def test_each_golden_case_is_written_with_its_outcome(spark, data, out):
-    cases = [golden(1, "good", "positive"), golden(2, "good", "negative"), golden(3, "", "negative")]
-    model_analysis.evaluate_golden_set(spark, write_tables(data, golden_reviews=cases, **MODELS), out)
+    cases = [(1, "good", "positive"), (2, "good", "negative"), (3, "", "negative")]
+    write_tables(data, golden_reviews=[golden(*case) for case in cases], **MODELS)
+    model_analysis.evaluate_golden_set(spark, data, out)
     folder = out / "reports" / "golden"
     assert_same_rows(
         read_published(spark, folder / "cases")["expected_sentiment", "predicted_sentiment"],

@@ -49,7 +49,9 @@ def crash_in(patch, owner, method, after_writing):
 @pytest.mark.parametrize(
     ("job", "tables", "commit"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS]
 )
-def test_shuffled_arrivals_with_stops_and_crashes(spark, data, out, monkeypatch, job, tables, commit):
+def test_shuffled_arrivals_with_stops_and_crashes(
+    spark, data, out, monkeypatch, job, tables, commit
+):
     generator = random.Random(6)
     rows = {name: generator.sample(ODD_TABLES[name], len(ODD_TABLES[name])) for name in tables}
 
@@ -132,8 +134,8 @@ def test_batch_scoring_stream_scoring_and_monitoring_share_one_log(spark, data,
 
 
 def test_a_promotion_in_place_is_recorded_and_keeps_the_old_model(spark, odd_data, data):
-    registry = ModelRegistry(spark, data)
-    registry.save({name: ModelRegistry(spark, odd_data).load(name) for name in ("deployed", "candidate")})
+    source, registry = ModelRegistry(spark, odd_data), ModelRegistry(spark, data)
+    registry.save({name: source.load(name) for name in ("deployed", "candidate")})
     write_tables(data, score_requests=[request(1), request(2, sent_at=CUTOVER)])
     serving.promote_model_and_resume(spark, data, data, justification="Better on pairs")
     write_tables(data, score_requests=[request(3), request(4, sent_at=at(50))])

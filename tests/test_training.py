@@ -17,7 +17,16 @@ from sentimill.sources.sinks import read_published
 from sentimill.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
-from tests.support.tables import MODELS, audit, feature, golden, load_rows, prediction, write_tables
+from tests.support.tables import (
+    MODELS,
+    audit,
+    deployed_terms,
+    feature,
+    golden,
+    load_rows,
+    prediction,
+    write_tables,
+)
 
 
 def training_rows(folder):
@@ -32,7 +41,8 @@ def golden_cases(folder):
 
 
 def assert_minimises(coefficients, documents, labels, idf):
-    problem = brute_force.design_matrix(documents, idf), labels, brute_force.balanced_weights(labels)
+    matrix = brute_force.design_matrix(documents, idf)
+    problem = matrix, labels, brute_force.balanced_weights(labels)
     found = np.array([coefficients[term] for term in idf]), coefficients["(intercept)"]
     minimum = brute_force.objective(*problem, *brute_force.exact_logistic(*problem))
     assert brute_force.objective(*problem, *found) == pytest.approx(minimum, rel=1e-7)
@@ -90,7 +100,7 @@ def test_class_weight_ablation_counts_like_the_exact_minimisers(spark, sample_da
 
 def test_a_refit_keeps_the_vocabulary_and_becomes_the_candidate(spark, sample_data, out):
     audited = rows_of(run_sql(f"SELECT clean_doc, actual::INT FROM {AUDITED}", sample_data))
-    terms = [row for row in load_rows(sample_data, "model_terms") if row["model_name"] == "deployed"]
+    terms = deployed_terms(sample_data)
     result = training.refit_deployed_model(spark, sample_data, out)
 
     assert_minimises(
