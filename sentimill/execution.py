@@ -9,10 +9,14 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentimill.session import default_settings
 from sentimill.sources.workspace import shared_folder
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Without this, a cached result keeps all its shuffle partitions, however few rows they hold.
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, where they outlive any executor."""
@@ -23,7 +27,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once for the actions in the block. Lost partitions are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    with default_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows.select().write.format("noop").mode("append").save()
         yield rows

@@ -138,12 +138,14 @@ def _merge_features(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
         new.select("review_id", "row_no", F.struct(*_FEATURES).alias("new")), "review_id", "full"
     )
 
-    # New reviews are numbered after all stored ones, in order of arrival.
-    highest_id = zero_if_null(stored.agg(F.max("feature_id")).scalar())
-    arrival = F.col("row_no") - deliveries.agg(F.min("row_no")).scalar()
+    # New reviews are numbered after all stored ones, in order of arrival. Ids that leave no room
+    # for that are hashes rather than counters, and a new review then gets a hash as well.
+    first_free = F.try_add(zero_if_null(stored.agg(F.max("feature_id")).scalar()), F.lit(1))
+    arrival = F.try_subtract("row_no", deliveries.agg(F.min("row_no")).scalar())
+    new_id = F.coalesce(F.try_add(first_free, arrival), F.xxhash64("review_id"))
     outcome = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("updated")
     return both.where(F.isnull("new") | (F.col("new.n_words") > 0)).select(
-        F.coalesce("feature_id", highest_id + arrival + 1).alias("feature_id"),
+        F.coalesce("feature_id", new_id).alias("feature_id"),
         "review_id",
         *[F.coalesce("new", "old")[name].alias(name) for name in _FEATURES],
         outcome.alias("outcome"),

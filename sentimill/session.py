@@ -1,6 +1,8 @@
-"""The Spark session used by the command line. Jobs work on any session they are given."""
+"""Session settings. The command line builds its own session; jobs work on any they are given."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -19,8 +21,29 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` override them."""
     options = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session has a local master."""
+    return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a short block, apply those of the settings that the session's owner has left open."""
+    with _SETTINGS_LOCK:
+        open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in open_keys:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in open_keys:
+                spark.conf.unset(key)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from sentimill.errors import ConfigurationError
+from sentimill.session import runs_on_one_machine
 from sentimill.sources.location import Location, OwnFolder
 
 logger = logging.getLogger(__name__)
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not runs_on_one_machine(spark):
             raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sentimill-"))
     return Location(spark, configured or context.getCheckpointDir())

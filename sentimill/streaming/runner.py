@@ -1,12 +1,12 @@
 """Running a stream batch by batch, and recognising rows that it has seen before."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.execution import cached
+from sentimill.session import default_settings, runs_on_one_machine
 from sentimill.sources.location import Location
 
 FILES_PER_BATCH = 1_000
@@ -44,7 +44,14 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-    with _defaults(stream.sparkSession, _LARGE_STATE_SETTINGS if large_state else {}):
+
+    spark = stream.sparkSession
+    settings = dict(_LARGE_STATE_SETTINGS) if large_state else {}
+    if runs_on_one_machine(spark):
+        # Each shuffle partition gets a state store, and these are never merged.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    # A query copies the session's settings when it starts.
+    with default_settings(spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -74,16 +81,3 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     stamped = stream.select(*keys, F.current_timestamp().alias("batch_time"))
     is_new = F.min("batch_time") == F.max("batch_time")
     return stamped.groupBy(*keys).agg(is_new.alias("is_new")).where("is_new").select(*keys)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)

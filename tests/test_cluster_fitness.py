@@ -5,18 +5,21 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from sentimill.errors import ConfigurationError
 from sentimill.execution import materialize, spread
 from sentimill.operators import vocabulary
 from sentimill.operators.documents import review_documents
+from sentimill.operators.groups import salted_join
 from sentimill.operators.scoring import score
 from sentimill.plans import language, log_reports, model_analysis
 from sentimill.plans.validation import validate_reviews
 from sentimill.sources.model_registry import ModelRegistry
 from sentimill.sources.tables import read_table
 from sentimill.sources.workspace import output_folder, scratch_folder, shared_folder
-from tests.support.comparison import assert_matches_sql
+from sentimill.streaming.reviews import stream_validate_reviews
+from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.restated import sql_of
 
 
@@ -90,3 +93,20 @@ def test_a_job_leaves_nothing_cached(spark, small_data):
     before = cached_ids()
     validate_reviews(spark, small_data)
     assert cached_ids() <= before
+
+
+def test_a_stream_leaves_the_session_settings_as_they_were(spark, small_data):
+    before = spark.conf.getAll
+    stream_validate_reviews(spark, small_data)
+    assert spark.conf.getAll == before
+
+
+def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, many_partitions, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    many = spark.range(9_000).withColumn("key", F.least("id", F.lit(100)))
+    one = spark.range(50, 200).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = salted_join(many, one, "key", spread_by="id")
+
+    assert_same_rows(joined, rows_of(many.join(one, "key")))
+    sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert max(sizes.values()) < 9_000 / 4

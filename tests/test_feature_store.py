@@ -11,7 +11,7 @@ from sentimill.sources.location import Location
 from sentimill.sources.tables import feature_store, read_features
 from sentimill.sources.versioned_table import VersionedTable
 from tests.support.comparison import assert_same_rows, rows_of
-from tests.support.tables import review, write_tables
+from tests.support.tables import feature, review, write_tables
 
 
 def read_report(folder, name):
@@ -51,6 +51,13 @@ def test_merging_in_place(spark, data):
     assert_same_rows(read_features(spark, data), after)
 
 
+def test_new_reviews_get_an_id_even_if_the_highest_one_is_taken(spark, data, out):
+    stored = [feature(2**63 - 1, "good lamp", 1)]
+    write_tables(data, review_features=stored, raw_reviews=[review(-(2**63)), review(2**62)])
+    upsert_feature_store(spark, data, out)
+    assert read_features(spark, out).select("feature_id").distinct().dropna().count() == 3
+
+
 def test_a_failed_write_leaves_no_version_behind(spark, out):
     table = VersionedTable(Location(spark, str(out)), "id bigint")
     with pytest.raises(MissingInputError):
