@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sentimill.execution import with_computed
 from sentimill.functions import csv_text
 from sentimill.functions.text import null_if_missing
-from sentimill.sources.tables import REQUIRED_COLUMNS, REVIEW_COLUMNS
+from sentimill.sources.tables import LINE_SCHEMA, REQUIRED_COLUMNS, REVIEW_COLUMNS, column_names
 
 
 def absent_columns(header: str, required: tuple[str, ...] = REQUIRED_COLUMNS) -> Column:
@@ -24,16 +24,15 @@ def with_header(uploads: DataFrame) -> DataFrame:
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by its ``header``, its raw ``records`` and a ``reason``.
+    """Add each file's ``header``, its raw ``records`` and the ``reason`` for rejecting it.
 
-    The reason says why the file is rejected, and is null for a file that can be loaded.
+    A file that can be loaded has no reason, and its ``file_text`` is no longer kept.
     """
-    keep = [name for name in uploads.columns if name != "file_text"]
     text = csv_text.without_byte_order_mark(F.coalesce("file_text", F.lit("")))
     rows = F.when(
         csv_text.is_well_quoted("text"), F.transform(csv_text.records("text"), csv_text.raw_fields)
     )
-    split = with_computed(uploads.select(*keep, text.alias("text")), rows=rows)
+    split = with_computed(uploads.withColumn("text", text), rows=rows)
     named = split.withColumn("header", F.transform(F.get("rows", 0), csv_text.unquoted))
     reason = (
         F.when(F.isnull("rows"), "broken_quoting")
@@ -42,7 +41,11 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         .when(F.exists("rows", lambda row: F.size(row) > F.size("header")), "too_many_fields")
     )
     records = F.slice("rows", 2, F.size("rows")).alias("records")
-    return with_computed(named, reason=reason).select(*keep, "header", records, "reason")
+    return (
+        with_computed(named, reason=reason)
+        .select(*uploads.columns, "header", records, "reason")
+        .withColumn("file_text", F.when(F.isnotnull("reason"), F.col("file_text")))
+    )
 
 
 def upload_records(files: DataFrame, *keep: str) -> DataFrame:
@@ -66,14 +69,15 @@ def split_lines(lines: DataFrame) -> DataFrame:
     A line is malformed if it has more than two fields; both are null then. So is a field that is
     absent, empty or a missing marker.
     """
-    fields = F.split("line_text", "\t", 3)
+    names = column_names(LINE_SCHEMA)
+    fields = F.split("line_text", "\t", len(names) + 1)
     parts = with_computed(lines.where(F.col("line_text") != ""), fields=fields)
-    malformed = F.size("fields") > 2
+    malformed = F.size("fields") > len(names)
     return parts.select(
         *lines.columns,
         *[
             F.when(~malformed, null_if_missing(F.get("fields", index))).alias(name)
-            for index, name in enumerate(("review", "label"))
+            for index, name in enumerate(names)
         ],
         malformed.alias("malformed"),
     )

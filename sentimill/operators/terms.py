@@ -47,6 +47,7 @@ def term_counts(documents: DataFrame, ngram_max: int = 1) -> DataFrame:
     listed = with_terms(documents, ngram_max).withColumn("terms", F.sort_array("terms"))
     keep = [name for name in listed.columns if name != "terms"]
     # Sorting puts equal terms in a run. The last of each run is kept, with the run's length.
+    # These steps fuse into one generated loop, so the sorted list is not copied for each term.
     return (
         listed.select("*", F.posexplode_outer("terms").alias("at", "term"))
         .where(_differs_from(+1))

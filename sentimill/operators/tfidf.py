@@ -3,20 +3,26 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from sentimill.errors import ConfigurationError
 from sentimill.execution import in_parallel
 from sentimill.operators.groups import union_all
 from sentimill.operators.terms import term_counts, with_terms
 from sentimill.operators.vocabulary import Vocabulary
 from sentimill.sources.literal_rows import frame_of
+from sentimill.sources.location import Location
 from sentimill.sources.workspace import scratch_folder
 
+# MLlib sends a dense vector of this many coefficients to every task in every iteration.
+MAX_TRAINING_TERMS = 2_000_000
+
 
 @dataclass(frozen=True)
 class FeatureVectors:
@@ -84,39 +90,52 @@ def feature_vectors(
     coefficients of any MLlib model, the capped vocabularies are collected and sent to the tasks.
     """
     spark = documents.sparkSession
-    # The empty term matches nothing. It keeps one position, which MLlib needs, in any case.
-    all_terms = union_all([each.terms.select("term") for each in vocabularies])
-    all_terms = all_terms.union(spark.range(1, numPartitions=1).select(F.lit(""))).coalesce(1)
-    indexer = CountVectorizer(
-        inputCol="terms", outputCol="counts", vocabSize=1 + sum(each.size for each in vocabularies)
-    )
-    counter, *idf_tables = in_parallel(
-        spark,
-        [
-            lambda: indexer.fit(all_terms.select(F.array("term").alias("terms"))),
-            *[each.terms.select("term", "idf").toArrow for each in vocabularies],
-        ],
-    )
+    n_terms = sum(each.size for each in vocabularies)
+    if n_terms > MAX_TRAINING_TERMS:
+        raise ConfigurationError(f"Cannot train on {n_terms:,} terms; lower the vocabulary caps")
+    collecting = [partial(_collect_idf, each) for each in vocabularies]
+    counter, *idf_maps = in_parallel(spark, [partial(_term_counter, vocabularies), *collecting])
     terms = counter.vocabulary
 
-    ngram_max = max(each.ngram_max for each in vocabularies)
-    counted = counter.transform(with_terms(documents, ngram_max)).drop("terms")
-    damped = F.col("counts").withField("values", F.transform("counts.values", sublinear))
-    frequencies = counted.withColumn("counts", F.unwrap_udt("counts")).withColumn("counts", damped)
-    kept = [field for field in documents.schema if field.name != "words"]
-
+    listed = with_terms(documents, max(each.ngram_max for each in vocabularies))
     with scratch_folder(spark) as folder:
-        # Parquet stores an MLlib vector as just this struct, so it can be read back as one.
-        frequencies.write.parquet(folder.uri)
-        stored = folder.read_parquet(StructType([*kept, StructField("counts", VectorUDT())]))
+        frequencies = _store_sublinear(counter.transform(listed).drop("terms"), folder)
         weighted = []
-        for vocabulary, table in zip(vocabularies, idf_tables):
-            known = dict(zip(table["term"].to_pylist(), table["idf"].to_pylist()))
-            idf = [known.get(term, 0.0) for term in terms]
-            weighted.append(FeatureVectors(_weigh(stored, idf), vocabulary, terms, idf))
+        for vocabulary, idf_map in zip(vocabularies, idf_maps):
+            idf = [idf_map.get(term, 0.0) for term in terms]
+            weighted.append(FeatureVectors(_weigh(frequencies, idf), vocabulary, terms, idf))
         yield weighted
 
 
+def _collect_idf(vocabulary: Vocabulary) -> dict[str, float]:
+    columns = vocabulary.terms.select("term", "idf").toArrow().to_pydict()
+    return dict(zip(columns["term"], columns["idf"]))
+
+
+def _term_counter(vocabularies: Sequence[Vocabulary]) -> CountVectorizerModel:
+    """A transformer from ``terms`` to a vector ``counts`` with a position for each known term."""
+    spark = vocabularies[0].terms.sparkSession
+    # The empty term matches nothing. It keeps one position, which MLlib needs, in any case.
+    filler = frame_of(spark, [{"term": ""}], "term string")
+    known = union_all([filler, *(each.terms.select("term") for each in vocabularies)])
+    room = 1 + sum(each.size for each in vocabularies)
+    indexer = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=room)
+    return indexer.fit(known.select(F.array("term").alias("terms")).coalesce(1))
+
+
+def _store_sublinear(counted: DataFrame, folder: Location) -> DataFrame:
+    """Write the rows with ``sublinear`` applied to their ``counts``, and read them back.
+
+    MLlib cannot map a function over a vector, but SQL can over the struct behind it. Parquet stores
+    a vector as just that struct, so the result can be read as a vector again.
+    """
+    damped = F.col("counts").withField("values", F.transform("counts.values", sublinear))
+    unwrapped = counted.withColumn("counts", F.unwrap_udt("counts"))
+    unwrapped.withColumn("counts", damped).write.parquet(folder.uri)
+    others = counted.drop("counts").schema.fields
+    return folder.read_parquet(StructType([*others, StructField("counts", VectorUDT())]))
+
+
 def _weigh(frequencies: DataFrame, idf: Sequence[float]) -> DataFrame:
     scaler = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="raw")
     normalizer = Normalizer(inputCol="raw", outputCol="features")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.execution import materialize, spread
@@ -43,19 +43,7 @@ def evaluate_golden_set(
     about_model = {"model_version": model.version, "vocab_size": model.vocabulary.size}
     logger.info("Testing %s", about_model)
 
-    cases = check_reviews(spread(read_table(spark, data_dir, "golden_reviews"), "case_id"))
-    scored = score(cases.select("case_id", "expected_sentiment", "reasons", "words"), model)
-    answers = {
-        "predicted_sentiment": predicted_sentiment(),
-        "confidence": confidence(),
-        "oov_rate": F.col("oov_rate"),
-    }
-    outcomes = scored.select(
-        "case_id",
-        "expected_sentiment",
-        *[F.when(is_accepted(), answer).alias(name) for name, answer in answers.items()],
-        "reasons",
-    )
+    outcomes = _case_results(spark, data_dir, model)
     folder = output_folder(spark, output_dir) / "reports" / "golden"
     tally = _tally(publish_table(outcomes, folder / "cases"))
     figures = tally.collect()[0].asDict()
@@ -63,6 +51,14 @@ def evaluate_golden_set(
     return frame_of(spark, [figures], tally.schema)
 
 
+def failing_golden_cases(
+    spark: SparkSession, data_dir: str, *, model_name: str = DEPLOYED
+) -> DataFrame:
+    """List the hand-labelled cases behind a partial result: the misclassified and the refused."""
+    results = _case_results(spark, data_dir, ModelRegistry(spark, data_dir).load(model_name))
+    return results.where(~_has_passed())
+
+
 def compare_candidate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the waiting requests with both models, to see per tag what a promotion would change."""
     registry = ModelRegistry(spark, data_dir)
@@ -146,9 +142,29 @@ def rescore_prediction_log(
     )
 
 
+def _case_results(spark: SparkSession, data_dir: str, model: SentimentModel) -> DataFrame:
+    cases = check_reviews(spread(read_table(spark, data_dir, "golden_reviews"), "case_id"))
+    scored = score(cases.select("case_id", "expected_sentiment", "reasons", "words"), model)
+    answers = {
+        "predicted_sentiment": predicted_sentiment(),
+        "confidence": confidence(),
+        "oov_rate": F.col("oov_rate"),
+    }
+    return scored.select(
+        "case_id",
+        "expected_sentiment",
+        *[F.when(is_accepted(), answer).alias(name) for name, answer in answers.items()],
+        "reasons",
+    )
+
+
+def _has_passed() -> Column:
+    return F.coalesce(F.col("predicted_sentiment") == F.col("expected_sentiment"), F.lit(False))
+
+
 def _tally(outcomes: DataFrame) -> DataFrame:
     total = F.count("*")
-    passed = F.count_if(F.col("predicted_sentiment") == F.col("expected_sentiment"))
+    passed = F.count_if(_has_passed())
     rejected = F.count_if(~is_accepted())
     return outcomes.agg(
         total.alias("total"),

@@ -4,6 +4,7 @@ from sentimill.plans.shared_sql import (
     ACCEPTED,
     ACCEPTED_REQUESTS,
     GOLDEN_CASES,
+    REFUSAL_REASONS,
     WORDS,
     count_where,
     scored,
@@ -22,6 +23,14 @@ SELECT count(*) AS total, {count_where("ok AND predicted = expected_sentiment")}
 FROM (SELECT *, {ACCEPTED} AS ok FROM {scored(GOLDEN_CASES, "deployed")})
 """
 
+FAILING_GOLDEN_CASES = f"""
+SELECT case_id, expected_sentiment, CASE WHEN ok THEN predicted END AS predicted_sentiment,
+       CASE WHEN ok THEN 2 * abs(p - 0.5) END AS confidence, CASE WHEN ok THEN oov END AS oov_rate,
+       CASE WHEN ok THEN '' ELSE {REFUSAL_REASONS} END AS reasons
+FROM (SELECT *, {ACCEPTED} AS ok FROM {scored(GOLDEN_CASES, "deployed")})
+WHERE NOT ok OR predicted IS DISTINCT FROM expected_sentiment
+"""
+
 COMPARE_CANDIDATE_MODEL = f"""
 WITH requests AS {ACCEPTED_REQUESTS}
 SELECT d.traffic_batch, count(*) AS n_requests,

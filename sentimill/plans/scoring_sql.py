@@ -1,16 +1,9 @@
 """The production scoring jobs restated as DuckDB SQL."""
 
-from sentimill.plans.shared_sql import ACCEPTED, ACCEPTED_REQUESTS, SPACE, scored
+from sentimill.plans.shared_sql import ACCEPTED, ACCEPTED_REQUESTS, REFUSAL_REASONS, scored
 
 REQUEST_QUARANTINE = f"""
-SELECT request_id, traffic_batch,
-       coalesce(nullif(concat_ws(',',
-           CASE WHEN review_text IS NULL THEN 'text_missing' END,
-           CASE WHEN regexp_full_match(review_text, '[{SPACE}]*') THEN 'text_blank' END,
-           CASE WHEN length(review_text) > 5000 THEN 'text_too_long' END,
-           CASE WHEN length(title) > 500 THEN 'title_too_long' END), ''), 'no_usable_words')
-           AS reasons,
-       count(*) AS deliveries
+SELECT request_id, traffic_batch, {REFUSAL_REASONS} AS reasons, count(*) AS deliveries
 FROM score_requests WHERE NOT {ACCEPTED} GROUP BY ALL
 """
 

@@ -79,6 +79,12 @@ EXPLORED_REVIEWS = f"""(
 ACCEPTED = f"""coalesce(regexp_matches(review_text, '[^{SPACE}]') AND length(review_text) <= 5000
     AND coalesce(length(title), 0) <= 500 AND len({WORDS}) > 0, false)"""
 
+REFUSAL_REASONS = f"""coalesce(nullif(concat_ws(',',
+    CASE WHEN review_text IS NULL THEN 'text_missing' END,
+    CASE WHEN regexp_full_match(review_text, '[{SPACE}]*') THEN 'text_blank' END,
+    CASE WHEN length(review_text) > 5000 THEN 'text_too_long' END,
+    CASE WHEN length(title) > 500 THEN 'title_too_long' END), ''), 'no_usable_words')"""
+
 # Sets of documents, each with an ``id`` and its ``words``.
 ACCEPTED_REQUESTS = f"""(
     SELECT DISTINCT *, request_id AS id, {WORDS} AS words FROM score_requests WHERE {ACCEPTED})"""

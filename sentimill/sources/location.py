@@ -42,6 +42,11 @@ class Location:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def make_folder(self) -> None:
+        """Create this folder unless it exists."""
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
     def read_parquet(self, schema: StructType | str) -> DataFrame:
         """The Parquet data here, read with a declared schema."""
         return self.spark.read.schema(schema).parquet(self.uri)

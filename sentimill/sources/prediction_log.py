@@ -9,7 +9,6 @@ from sentimill.functions.dates import utc_date
 from sentimill.functions.scores import confidence, predicted_sentiment
 from sentimill.operators.documents import stored_documents
 from sentimill.operators.scoring import SentimentModel, score
-from sentimill.sources.literal_rows import empty_frame
 from sentimill.sources.location import Location
 from sentimill.sources.sinks import distinct_values, read_partitions
 from sentimill.sources.tables import SCHEMAS, column_names, table_location
@@ -33,14 +32,14 @@ class PredictionLog:
     """
 
     def __init__(self, folder: Location) -> None:
+        """Open the folder's log, creating it if it is missing."""
         self.location = table_location(folder, "prediction_log")
+        self.location.make_folder()
         self._next_id = 1
         self._last_written_days: list[date] | None = None
 
     def read(self) -> DataFrame:
-        """The whole log as written; empty if nothing has been logged."""
-        if not self.location.children():
-            return empty_frame(self.location.spark, SCHEMA)
+        """The whole log as written."""
         return self.location.read_parquet(SCHEMA)
 
     def predictions(self, source: str) -> DataFrame:

@@ -36,6 +36,9 @@ SCHEMAS = {
     "model_terms": "model_name string, term string, idf double, coef double",
 }
 
+# The two fields of a labelled line. The label stays text so that a bad one can be reported.
+LINE_SCHEMA = "review string, label string"
+
 # The fields of a delivered review, those that every delivery must have, and those a profile needs.
 REVIEW_COLUMNS = ("review_id", "reviewer_name", "rating", "title", "review_text", "sentiment")
 REQUIRED_COLUMNS = ("review_id", "review_text", "sentiment", "title")
@@ -76,7 +79,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if location.is_file():
         # The file source takes only folders and patterns; this pattern matches just the file.
         location = Location(spark, str(data_dir)) / f"{{{name}}}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # A stream's columns are fixed at its start, when the log may not have any partition yet.
+    schema = SCHEMAS[name] + (", sent_day date" if name == "prediction_log" else "")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(location.uri).select(*column_names(SCHEMAS[name]))
 
 

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sentimill.operators.scoring import SentimentModel
 from sentimill.plans.scoring import FROM_REQUESTS, SCORE_COLUMNS, Duty, answer_requests
 from sentimill.sources.location import Location
 from sentimill.sources.model_registry import CANDIDATE, DEPLOYED, ModelRegistry
@@ -13,8 +14,6 @@ from sentimill.sources.tables import SCHEMAS, read_stream
 from sentimill.sources.workspace import output_folder
 from sentimill.streaming.runner import FILES_PER_BATCH, run_stream
 
-DEFAULT_JUSTIFICATION = "Approved after comparison with the deployed model."
-
 
 def score_reviews_stream(
     spark: SparkSession,
@@ -44,7 +43,7 @@ def promote_model_and_resume(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    justification: str = DEFAULT_JUSTIFICATION,
+    justification: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
@@ -70,17 +69,8 @@ def promote_model_and_resume(
         replaced = source.load_for_serving(DEPLOYED)
         _serve(requests, [Duty(DEPLOYED, replaced, end=cutover)], log, out)
         target.save({archive: replaced})
-        decision = {
-            "decided_at": datetime.now(UTC),
-            "justification": justification,
-            "effective_from": cutover,
-            "promoted_version": candidate.version,
-            "promoted_metrics": candidate.lineage.get("metrics"),
-            "replaced_version": replaced.version,
-            "replaced_metrics": replaced.lineage.get("metrics"),
-            "replaced_kept_as": archive,
-        }
-        decisions.add_record(f"{promotion}.json", decision)
+        decision = _decision(candidate, replaced, justification)
+        decisions.add_record(f"{promotion}.json", decision | {"replaced_kept_as": archive})
 
     if target.lineage(DEPLOYED) != candidate.lineage:
         target.save({DEPLOYED: candidate})
@@ -91,6 +81,20 @@ def promote_model_and_resume(
     )
 
 
+def _decision(
+    promoted: SentimentModel, replaced: SentimentModel, justification: str | None
+) -> dict[str, object]:
+    """The record of a promotion. Without a justification, it cites what the lineages say."""
+    new, old = (model.lineage.get("metrics") for model in (promoted, replaced))
+    return {
+        "decided_at": datetime.now(UTC),
+        "justification": justification or f"Promoted on request, with metrics {new} against {old}.",
+        "effective_from": promoted.frozen_at,
+        "promoted_version": promoted.version,
+        "replaced_version": replaced.version,
+    }
+
+
 def _serve(
     requests: DataFrame,
     duties: Sequence[Duty],

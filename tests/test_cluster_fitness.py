@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from sentimill.errors import ConfigurationError
 from sentimill.execution import materialize, spread
-from sentimill.operators import vocabulary
+from sentimill.operators import tfidf, vocabulary
 from sentimill.operators.documents import review_documents
 from sentimill.operators.groups import salted_join
 from sentimill.operators.scoring import score
-from sentimill.plans import language, log_reports, model_analysis
+from sentimill.plans import language, log_reports, model_analysis, training
 from sentimill.plans.validation import validate_reviews
 from sentimill.sources.model_registry import ModelRegistry
 from sentimill.sources.tables import read_table
@@ -51,6 +51,12 @@ def test_an_oversized_vocabulary_is_joined_by_shuffle(spark, small_data, monkeyp
     assert_matches_sql(result, sql_of(job), small_data)
 
 
+def test_an_oversized_vocabulary_is_never_collected_for_training(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(tfidf, "MAX_TRAINING_TERMS", 4)
+    with pytest.raises(ConfigurationError, match="5 terms"):
+        training.refit_deployed_model(spark, odd_data)
+
+
 def test_top_words_per_tag_are_cut_before_the_shuffle(spark, small_data, plan_of):
     plan = plan_of(language.top_unseen_words(spark, small_data))
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan)

@@ -97,8 +97,8 @@ def test_rejected_files_are_set_aside_and_reruns_add_only_new_ones(spark, data,
 
     write_tables(data, review_uploads=uploads([good], first_id=100))
     assert ingestion.ingest_review_uploads(spark, data, out).count() == 4
-    rejected = spark.read.parquet(str(out / "rejected_uploads")).select("upload_id", "reason")
-    assert_same_rows(rejected, enumerate(reason for _, reason in BROKEN_FILES))
+    rejected = spark.read.parquet(str(out / "rejected_uploads"))
+    assert_same_rows(rejected.select("file_text", "reason"), BROKEN_FILES)
 
 
 def test_header_check_agrees_with_the_csv_module(spark, large_data, data):

@@ -14,7 +14,6 @@ from sentimill.sources.location import Location
 from sentimill.sources.model_registry import ModelRegistry
 from sentimill.sources.prediction_log import PredictionLog
 from sentimill.sources.tables import read_table
-from sentimill.sources.versioned_table import VersionedTable
 from sentimill.streaming import live_accuracy, monitoring, reviews, serving
 from sentimill.streaming.keyed_table import KeyedTable
 from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
@@ -73,24 +72,20 @@ def test_shuffled_arrivals_with_stops_and_crashes(
     assert_matches_sql(job(spark, data, out), sql_of(job), data)
 
 
-def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, data, out):
-    def wait_for_batch(number):
-        deadline = time.monotonic() + 120
-        while not VersionedTable(Location(spark, str(out / "traffic_batch_stats"))).has(number):
-            assert time.monotonic() < deadline
-            time.sleep(0.1)
-
-    write_tables(data, prediction_log=[prediction(1, traffic_batch="feed")])
+def test_a_polling_stream_follows_a_log_that_was_empty_at_its_start(spark, data, out):
+    score_reviews_batch(spark, write_tables(data, score_requests=[], **MODELS), out)
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(monitoring.stream_traffic_batch_stats, spark, data, out, poll_seconds=1)
+        job = pool.submit(monitoring.stream_traffic_batch_stats, spark, out, out, poll_seconds=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
         try:
-            wait_for_batch(0)
-            write_tables(data, prediction_log=[prediction(2, traffic_batch="feed")])
-            wait_for_batch(1)
-        finally:
-            for query in spark.streams.active:
+            for request_id in (1, 2):
+                write_tables(data, score_requests=[request(request_id, traffic_batch="feed")])
+                score_reviews_batch(spark, data, out)
                 query.processAllAvailable()
-                query.stop()
+        finally:
+            query.stop()
     assert rows_of(job.result().select("traffic_batch", "requests")) == [("feed", 2)]
 
 
