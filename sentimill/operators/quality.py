@@ -23,6 +23,10 @@ from sentimill.operators.groups import aggregate_each, count_duplicates, side_by
 from sentimill.operators.quantiles import count_length_outliers, length_histogram
 from sentimill.thresholds import DOMINANT_CLASS_PCT
 
+# Prefixes of the flags per rule and per column. Outside a struct, each takes one bit in a cache.
+_BROKEN = "broken:"
+_NULL = "null:"
+
 
 def review_facts(reviews: DataFrame, *keep: str) -> DataFrame:
     """The facts of delivered reviews. Two rows are duplicates if they share a ``review_id``."""
@@ -92,7 +96,7 @@ def is_dominant(class_rows: str, all_rows: Column) -> Column:
 
 def schema_errors(facts: DataFrame) -> DataFrame:
     """One row per ``position`` and ``rule_name`` that it breaks."""
-    names = [F.when(F.col("broken")[name], name) for name in _fields(facts, "broken")]
+    names = [F.when(broken, name) for name, broken in _flags(facts, _BROKEN).items()]
     errors = facts.where(F.col("invalid") | F.col("malformed"))
     listed = errors.select("position", F.explode(F.array(*names)).alias("rule_name"))
     return listed.where(F.isnotnull("rule_name"))
@@ -132,26 +136,31 @@ def missing_value_counts(text: Column) -> list[Column]:
 
 
 def _facts(rules: Rules, columns: Sequence[str], text: str, label: str) -> list[Column]:
-    broken = [F.coalesce(rule, F.lit(False)).alias(name) for name, rule in rules.items()]
-    quoted = {name: "`" + name.replace("`", "``") + "`" for name in columns}
+    broken = {name: F.coalesce(rule, F.lit(False)) for name, rule in rules.items()}
     return [
-        F.struct(*broken).alias("broken"),
-        F.greatest(*broken).alias("invalid"),
-        F.struct(*[F.isnull(quoted[name]).alias(name) for name in columns]).alias("is_null"),
+        *[flag.alias(_BROKEN + name) for name, flag in broken.items()],
+        *[_column(name).isNull().alias(_NULL + name) for name in columns],
+        F.greatest(*broken.values()).alias("invalid"),
         F.length(text).alias("text_length"),
         has_non_ascii(text).alias("non_ascii"),
         label_class(label).alias("label"),
     ]
 
 
-def _fields(facts: DataFrame, struct: str) -> list[str]:
-    return facts.schema[struct].dataType.names
+def _flags(facts: DataFrame, prefix: str) -> dict[str, Column]:
+    names = [name for name in facts.columns if name.startswith(prefix)]
+    return {name.removeprefix(prefix): _column(name) for name in names}
+
+
+def _column(name: str) -> Column:
+    """A column by its literal name. Those of extra columns may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def _additive_counts(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     sound = ~F.col("malformed")
-    violations = {name: F.count_if(F.col("broken")[name]) for name in _fields(facts, "broken")}
-    nulls = {name: F.count_if(sound & F.col("is_null")[name]) for name in _fields(facts, "is_null")}
+    violations = {name: F.count_if(flag) for name, flag in _flags(facts, _BROKEN).items()}
+    nulls = {name: F.count_if(sound & flag) for name, flag in _flags(facts, _NULL).items()}
 
     def as_map(counts: dict[str, Column]) -> Column:
         return F.map_from_arrays(F.lit(list(counts)), F.array(*counts.values()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sentimill.execution import with_computed
 from sentimill.functions import json_text
 from sentimill.functions.rules import request_faults
-from sentimill.functions.text import title_and_body, words
+from sentimill.functions.text import stored_words, text_features, title_and_body, words
 from sentimill.operators.documents import with_review_words
 from sentimill.thresholds import MAX_REVIEWS_PER_CALL
 
@@ -42,13 +42,14 @@ def accepted_requests(requests: DataFrame, *keep: str) -> DataFrame:
 
 
 def check_calls(calls: DataFrame) -> DataFrame:
-    """Add each call's ``reviews`` (title, text, words) and the ``reasons`` for refusing it.
+    """Add each call's ``reviews`` with their cleaned text, and the ``reasons`` for refusing it.
 
-    A call stands or falls as a whole. The reasons name the first review that is at fault.
+    A call stands or falls as a whole. The reasons name the first review that is at fault. Only a
+    refused call keeps its ``body_json``.
     """
     body = json_text.parse_object(F.col("body_json"), CALL_BODY_SCHEMA)
     parsed = with_computed(calls, body=body)
-    typed = F.transform(F.transform("body.reviews", _typed_review), _with_words)
+    typed = F.transform(F.transform("body.reviews", _typed_review), _with_clean_doc)
     listed = with_computed(parsed, reviews=typed)
 
     faults = F.filter(F.transform("reviews", _review_fault), lambda fault: fault.isNotNull())
@@ -59,16 +60,18 @@ def check_calls(calls: DataFrame) -> DataFrame:
         .when(F.size("reviews") > MAX_REVIEWS_PER_CALL, "too_many_reviews")
         .otherwise(F.coalesce(F.get(faults, 0), F.lit("")))
     )
-    return with_computed(listed, reasons=reasons).drop("body")
+    checked = with_computed(listed, reasons=reasons).drop("body")
+    return checked.withColumn("body_json", F.when(~is_accepted(), F.col("body_json")))
 
 
 def call_reviews(checked_calls: DataFrame, *keep: Column | str) -> DataFrame:
-    """The reviews of the accepted calls, one per row, with ``review_no`` counted from 1."""
+    """The reviews of the accepted calls, one per row, with ``words`` and ``review_no`` from 1."""
     accepted = checked_calls.where(is_accepted()).select(*keep, "reviews")
     names = accepted.columns[:-1]
     exploded = accepted.select(*names, F.posexplode("reviews").alias("index", "review"))
     review_no = (F.col("index") + 1).alias("review_no")
-    return exploded.select(*names, review_no, "review.title", "review.review_text", "review.words")
+    reviews = exploded.select(*names, review_no, "review.*")
+    return reviews.withColumn("words", stored_words()).drop("clean_doc")
 
 
 def _typed_review(entry: Column) -> Column:
@@ -78,11 +81,12 @@ def _typed_review(entry: Column) -> Column:
     return F.struct(title.alias("title"), text.alias("review_text"))
 
 
-def _with_words(review: Column) -> Column:
-    return review.withField("words", words(title_and_body(review["title"], review["review_text"])))
+def _with_clean_doc(review: Column) -> Column:
+    review_words = words(title_and_body(review["title"], review["review_text"]))
+    return review.withField("clean_doc", text_features(review_words)["clean_doc"])
 
 
 def _review_fault(review: Column, index: Column) -> Column:
-    faults = request_faults(review["title"], review["review_text"], F.size(review["words"]) > 0)
+    faults = request_faults(review["title"], review["review_text"], review["clean_doc"] != "")
     fault = F.when(review["title"].isNull(), "title_not_text").when(faults != "", faults)
     return F.concat(F.lit("review "), (index + 1).cast("string"), F.lit(": "), fault)

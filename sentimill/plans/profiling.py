@@ -193,19 +193,18 @@ def _describe(rows: DataFrame, *by: str) -> DataFrame:
 
 
 def _profile_facts(reviews: DataFrame) -> DataFrame:
-    is_missing = [null_if_missing(F.col(name)).isNull().alias(name) for name in PROFILE_COLUMNS]
     return _with_statistics(reviews).select(
         "label",
         "char_length",
         "word_count",
         fingerprint("review").alias("text"),
         has_non_ascii("review").alias("non_ascii"),
-        F.struct(*is_missing).alias("is_missing"),
+        *[null_if_missing(F.col(name)).isNull().alias(f"no_{name}") for name in PROFILE_COLUMNS],
     )
 
 
 def _profile_totals(facts: DataFrame) -> DataFrame:
-    missing = [F.count_if(F.col("is_missing")[name]).alias(name) for name in PROFILE_COLUMNS]
+    missing = [F.count_if(f"no_{name}").alias(name) for name in PROFILE_COLUMNS]
     return facts.agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull("label")).alias("missing_labels"),

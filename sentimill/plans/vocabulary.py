@@ -136,7 +136,7 @@ def _known_words_by_cap(words: DataFrame, learnable: DataFrame) -> DataFrame:
     within = [F.count_if(F.col("rank") <= cap).alias(f"within_{cap}") for cap in COMPARED_CAPS]
     in_head = words.join(head.lookup("rank"), "term", "left")
     rest = without_known(words.where(is_token("term")), head)
-    in_tail = rest.join(learnable.select("term").hint("merge"), "term", "left_semi")
+    in_tail = rest.join(learnable.select("term"), "term", "left_semi")
     return side_by_side(
         [
             in_head.groupBy("log_id").agg(F.count("term").alias("n_words"), *within),
