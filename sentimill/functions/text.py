@@ -24,6 +24,7 @@ WHITE_SPACE = (
 # back. Consuming that rest in one step keeps the search linear on texts full of stray "<".
 _TAG_OR_UNCLOSED_REST = r"<(?:[^>]++>|([^>]*+)\z)"
 
+_NOT_WHITE_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 _WORD_CHARACTER = r"[\p{L}\p{N}_]"
 
 
@@ -66,7 +67,7 @@ def strip(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or all white space."""
-    return ~F.regexp_like(text, F.lit(f"[^{WHITE_SPACE}]"))
+    return ~F.regexp_like(text, F.lit(_NOT_WHITE_SPACE))
 
 
 def has_non_ascii(text: Column | str) -> Column:
@@ -97,7 +98,7 @@ def unmarked_review() -> Column:
 
 def pieces(text: Column | str) -> Column:
     """The parts of a text between white space, punctuation and all."""
-    return F.regexp_extract_all(text, F.lit(r"[^\p{IsWhite_Space}\x1c-\x1f]+"), 0)
+    return F.regexp_extract_all(text, F.lit(f"{_NOT_WHITE_SPACE}+"), 0)
 
 
 def plain_words(text: Column | str) -> Column:

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 
 from sentimill.functions.text import is_token
 
+# For text in which a space precedes every word. The second only looks ahead, so pairs can overlap.
+_SINGLE_LETTER = r" [^ ](?![^ ])"
+_NEXT_TWO_WORDS = r" (?=([^ ]++ [^ ]++))"
+
 
 def each_word(documents: DataFrame) -> DataFrame:
     """One row per word, as ``term``. A document without words gives a single row with null."""
@@ -27,15 +31,11 @@ def with_terms(documents: DataFrame, ngram_max: int) -> DataFrame:
         return documents.withColumnRenamed("words", "terms")
     if ngram_max != 2:
         raise ValueError(f"ngram_max must be 1 or 2, not {ngram_max}")
-    pairs = F.transform(
-        F.slice("tokens", 2, F.size("tokens")),
-        lambda second, index: F.concat(F.get("tokens", index), F.lit(" "), second),
-    )
-    return (
-        documents.withColumn("tokens", F.filter("words", is_token))
-        .withColumn("terms", F.concat("words", pairs))
-        .drop("words", "tokens")
-    )
+    # Patterns rather than array lambdas, which would take this step out of generated code.
+    spaced = F.concat_ws(" ", F.lit(""), "words")
+    tokens = F.regexp_replace(spaced, _SINGLE_LETTER, "")
+    pairs = F.regexp_extract_all(tokens, F.lit(_NEXT_TWO_WORDS), 1)
+    return documents.withColumn("terms", F.concat("words", pairs)).drop("words")
 
 
 def term_counts(documents: DataFrame, ngram_max: int = 1) -> DataFrame:

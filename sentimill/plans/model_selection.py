@@ -1,12 +1,13 @@
 """Choosing among models. ROC-AUC decides, as it depends on neither threshold nor class balance."""
 
 import logging
-from statistics import fmean
+from statistics import mean
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sentimill.errors import ConfigurationError
 from sentimill.execution import in_parallel, spread
 from sentimill.functions.labels import POSITIVE, is_sentiment_name
 from sentimill.operators.documents import labelled
@@ -86,10 +87,7 @@ def train_and_select_model(
     saved = {f"run_{run.run_id}": _with_lineage(models[name], run) for name, run in runs.items()}
     saved[freeze_as] = saved[f"run_{runs[best].run_id}"].described(model_version=model_version)
 
-    rows = [
-        {**run.params, **run.metrics, **measured[name].asDict(), "is_best": name == best}
-        for name, run in runs.items()
-    ]
+    rows = [_comparison_row(run) | {"is_best": name == best} for name, run in runs.items()]
     comparison = frame_of(spark, rows, _COMPARISON_SCHEMA).coalesce(1)
     rounded = {column: F.round(column, REPORTED_DECIMALS) for column in _METRICS.values()}
     in_parallel(
@@ -111,6 +109,8 @@ def cross_validate_grid(
     One row per setting, or none if a class has fewer rows than there are folds. Each setting is
     appended to ``run_records`` with the ROC-AUC of every fold.
     """
+    if folds < 2:
+        raise ConfigurationError("Cross-validation needs at least two folds")
     examples = labelled(read_features(spark, data_dir))
     sizes = class_sizes(examples)
     if not has_enough_of_each_class(sizes, folds):
@@ -118,26 +118,15 @@ def cross_validate_grid(
     trials = cross_validate(examples, sizes, GRID, folds).select("setting_no", "fold", "roc_auc")
     auc = {(number, fold): value for number, fold, value in trials.collect()}
 
-    runs = []
+    rows, runs = [], []
     for number, setting in enumerate(GRID):
-        values = [auc[number, fold] for fold in range(folds)]
-        low, high = min(values), max(values)
-        # Rounding could put the mean of equal values just outside them.
-        mean = min(max(fmean(values), low), high)
-        params = {"run_name": f"cv_ngram{setting.terms.ngram_max}_c{setting.c}", **setting.params()}
-        params |= {"random_state": SEED, "folds": folds, "n_rows": sum(sizes.values())}
-        metrics = {"roc_auc": mean, "min_auc": low, "max_auc": high}
-        metrics |= {f"roc_auc_fold_{fold}": value for fold, value in enumerate(values)}
-        runs.append(RunRecord(params, metrics, _tags(data_dir)))
+        fold_aucs = [auc[number, fold] for fold in range(folds)]
+        rows.append(_grid_row(setting, sum(sizes.values()), fold_aucs))
+        runs.append(_grid_record(setting, fold_aucs, data_dir))
     append_sweep(output_folder(spark, output_dir), runs)
 
-    best = max(runs, key=lambda run: run.metrics["roc_auc"])
-    rows = [
-        {**run.params, **run.metrics}
-        | {"c_value": run.params["C"], "mean_auc": run.metrics["roc_auc"], "is_best": run is best}
-        for run in runs
-    ]
-    return frame_of(spark, rows, _GRID_SCHEMA)
+    best = max(rows, key=lambda row: row["mean_auc"])
+    return frame_of(spark, [row | {"is_best": row is best} for row in rows], _GRID_SCHEMA)
 
 
 def retrain_and_compare(
@@ -208,6 +197,33 @@ def _run_record(
     return RunRecord(params, {"vocab_size": model.vocabulary.size, **metrics}, _tags(data_dir))
 
 
+def _comparison_row(run: RunRecord) -> dict[str, Any]:
+    metrics = {column: run.metrics[name] for name, column in _METRICS.items()}
+    return {**run.params, "vocab_size": run.metrics["vocab_size"], **metrics}
+
+
+def _grid_row(setting: Logistic, n_rows: int, fold_aucs: list[float]) -> dict[str, Any]:
+    return {
+        "ngram_max": setting.terms.ngram_max,
+        "c_value": setting.c,
+        "n_rows": n_rows,
+        "mean_auc": mean(fold_aucs),
+        "min_auc": min(fold_aucs),
+        "max_auc": max(fold_aucs),
+    }
+
+
+def _grid_record(setting: Logistic, fold_aucs: list[float], data_dir: str) -> RunRecord:
+    params = {
+        "run_name": f"cv_ngram{setting.terms.ngram_max}_c{setting.c}",
+        **setting.params(),
+        "random_state": SEED,
+        "folds": len(fold_aucs),
+    }
+    by_fold = {f"roc_auc_fold_{fold}": value for fold, value in enumerate(fold_aucs)}
+    return RunRecord(params, {"roc_auc": mean(fold_aucs), **by_fold}, _tags(data_dir))
+
+
 def _with_lineage(model: SentimentModel, run: RunRecord) -> SentimentModel:
     return model.described(
         run_id=run.run_id,

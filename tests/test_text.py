@@ -70,9 +70,18 @@ def test_fingerprints_keep_fields_and_nulls_apart(spark):
     assert frame.select(text.fingerprint("x", "y")).distinct().count() == len(pairs)
 
 
-def test_pairs_skip_single_letters(spark):
-    documents = spark.range(1).select(F.lit(["not", "a", "gift"]).alias("words"))
-    assert with_terms(documents, 2).first().terms == ["not", "a", "gift", "not gift"]
+@pytest.mark.parametrize(
+    ("document", "pairs"),
+    [
+        ("not a gift", ["not gift"]),
+        ("i a so b c so so x", ["so so", "so so"]),
+        ("a gift", []),
+        ("a b", []),
+    ],
+)
+def test_pairs_skip_single_letters(spark, document, pairs):
+    documents = spark.range(1).select(F.lit(document.split()).alias("words"))
+    assert with_terms(documents, 2).first().terms == document.split() + pairs
 
 
 def test_only_words_and_pairs_are_supported(spark):
