@@ -35,7 +35,8 @@ def plan_of(capsys):
 def test_scoring_cleans_once_and_shuffles_only_partial_sums(spark, small_data, plan_of):
     documents = review_documents(read_table(spark, small_data, "prediction_log"), "log_id")
     plan = plan_of(score(documents, ModelRegistry(spark, small_data).load("candidate")))
-    assert plan.count("regexp_replace") == 1
+    # One replacement cleans the lower-cased text, and one prepares the joined words for pairing.
+    assert sorted(re.findall(r"regexp_replace\((\w+)", plan)) == ["concat_ws", "lower"]
     assert plan.count("Exchange hashpartitioning") == 1
     assert re.search(r"Exchange hashpartitioning\(log_id.*\n.*HashAggregate.*partial_sum", plan)
     assert "BroadcastHashJoin" in plan and "Python" not in plan
