@@ -42,6 +42,16 @@ class Location:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def n_bytes(self) -> int:
+        """The size of the file, or of everything in the folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def qualified(self) -> Location:
+        """The same place as an absolute address with its scheme, for readers other than Spark."""
+        file_system, path = self._resolve()
+        return Location(self.spark, file_system.makeQualified(path).toString())
+
     def make_folder(self) -> None:
         """Create this folder unless it exists."""
         file_system, path = self._resolve()
@@ -60,15 +70,19 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Write a small file, creating its folders."""
         file_system, path = self._resolve()
         stream = file_system.create(path, True)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """Write a small text file."""
+        self.write_bytes(text.encode("utf-8"))
+
     def write_json(self, content: Any) -> None:
         """Write a small JSON file."""
         self.write_text(json.dumps(content, indent=2, default=str) + "\n")
