@@ -1,104 +1,60 @@
-"""A bootstrap interval for ROC-AUC whose cost does not grow with the number of rows.
+"""A Poisson bootstrap interval for ROC-AUC.
 
-In a Poisson bootstrap each row is drawn Poisson(1) times, so n rows that play the same role are
-drawn Poisson(n) times together. Rows play the same role if they share a class and lie in the same
-narrow band of ranks. Each resample therefore needs two draws per band, not one per row.
+Each resample draws every row Poisson(1) times, which needs no knowledge of the other rows. The
+draws are summed per score before they are shuffled, and each resample's AUC is exact.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentimill.functions.arithmetic import ratio_or_zero, zero_if_null
-from sentimill.operators.metrics import ordered_pairs
+from sentimill.operators.metrics import curve_metrics
+from sentimill.operators.ordering import with_running_totals
 from sentimill.operators.stratify import SEED
 
 RESAMPLES = 500
 
-# A band holds a single score, or else at most this fraction of each class.
-_BANDS_PER_CLASS = 32
+# The Poisson(1) distribution function, as far as doubles can tell it from 1.
+_AT_MOST = list(accumulate(1 / (math.e * math.factorial(count)) for count in range(18)))
 
 
 def roc_auc_interval(
-    curve: DataFrame, by: Sequence[str], resamples: int = RESAMPLES, seed: int = SEED
+    scored: DataFrame,
+    unique_key: str,
+    by: Sequence[str],
+    resamples: int = RESAMPLES,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Per group of a ``score_curve``: class sizes, exact ``roc_auc`` and its 95% interval.
-
-    Every group must have rows of both classes.
-    """
-    bands = _rank_bands(curve, by)
-
+    """Per group of scored rows: class sizes, the exact ``roc_auc`` and its 95% interval."""
     # Resample 0 is the data itself and gives the exact figure.
-    def drawn(count: str) -> Column:
-        draw = _poisson(F.col(count), [F.lit(seed), F.lit(count), *by, "band", "resample"])
-        return F.when(F.col("resample") == 0, F.col(count)).otherwise(draw)
-
-    resampled = bands.withColumn(
-        "resample", F.explode(F.sequence(F.lit(0), F.lit(resamples)))
-    ).withColumns({count: drawn(count) for count in ("n_positive", "n_negative")})
-
-    lower_bands = (
-        Window.partitionBy(*by, "resample")
-        .orderBy("band")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    beaten = zero_if_null(F.sum("n_negative").over(lower_bands)) + (
-        F.col("inner_share") * F.col("n_negative")
-    )
-    all_pairs = 1.0 * F.sum("n_positive") * F.sum("n_negative")
-    per_resample = (
-        resampled.withColumn("won", F.col("n_positive") * beaten)
-        .groupBy(*by, "resample")
-        .agg(
-            F.sum("n_positive").alias("n_positive"),
-            F.sum("n_negative").alias("n_negative"),
-            F.try_divide(F.sum("won"), all_pairs).alias("roc_auc"),
-        )
+    copies = scored.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+    draws = _poisson(F.xxhash64(F.lit(seed), unique_key, "resample"))
+    drawn = copies.withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(draws))
+
+    groups, is_positive = [*by, "resample"], F.col("is_positive").cast("int")
+    histogram = drawn.groupBy(*groups, "positive_probability").agg(
+        F.sum(F.col("times") * is_positive).alias("n_positive"),
+        F.sum(F.col("times") * (1 - is_positive)).alias("n_negative"),
     )
+    counts = ["n_positive", "n_negative"]
+    present = histogram.where("n_positive + n_negative > 0")
+    curves = with_running_totals(present, groups, "positive_probability", counts)
 
     bounds = F.percentile(F.when(F.col("resample") > 0, F.col("roc_auc")), [0.025, 0.975])
-    exact = ("n_positive", "n_negative", "roc_auc")
-    return per_resample.groupBy(*by).agg(
-        *[F.min_by(name, "resample").alias(name) for name in exact],
+    return curve_metrics(curves, groups).groupBy(*by).agg(
+        *[F.min_by(name, "resample").alias(name) for name in (*counts, "roc_auc")],
         bounds[0].alias("auc_low"),
         bounds[1].alias("auc_high"),
     )
 
 
-def _rank_bands(curve: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Merge neighbouring scores; ``inner_share`` is the AUC among a band's own rows."""
-    band = F.lit(0)
-    for count in ("n_positive", "n_negative"):
-        through, total = F.col(f"{count}_through"), F.col(f"{count}_total")
-        # Using both ends of a score's rank range gives a heavily tied score a band of its own.
-        for rank in (through - F.col(count), through):
-            band += F.floor(rank / total * _BANDS_PER_CLASS)
-
-    n_positive, n_negative = F.sum("n_positive"), F.sum("n_negative")
-    negatives_below = F.min(F.col("n_negative_through") - F.col("n_negative"))
-    inner_wins = F.sum(ordered_pairs()) - 1.0 * n_positive * negatives_below
-    return curve.groupBy(*by, band.alias("band")).agg(
-        n_positive.alias("n_positive"),
-        n_negative.alias("n_negative"),
-        ratio_or_zero(inner_wins, 1.0 * n_positive * n_negative).alias("inner_share"),
-    )
-
-
-def _poisson(mean: Column, identity: Sequence[Column | str]) -> Column:
-    """A Poisson draw that is fixed by ``identity``, so retries and reruns repeat it.
-
-    A Box-Muller normal is put through the expansion of the inverse Poisson distribution function
-    in Giles, "Algorithm 955" (ACM TOMS, 2016), which is close even for a mean of 1.
-    """
-
-    def uniform(stream: int) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(*identity, F.lit(stream)), 12)
-        return (bits + 0.5) / 2.0**52
-
-    normal = F.sqrt(-2 * F.log(uniform(0))) * F.cos(2 * math.pi * uniform(1))
-    root = F.sqrt(mean)
-    square = normal * normal
-    quantile = mean + root * normal + (2 + square) / 6 * (1 - F.try_divide(normal, 12 * root))
-    return F.greatest(F.floor(quantile), F.lit(0))
+def _poisson(random_bits: Column) -> Column:
+    """A Poisson(1) draw by inversion. Being made of a hash, it is the same in every retry."""
+    uniform = F.shiftrightunsigned(random_bits, 11) / 2.0**53
+    draw = F.when(uniform < _AT_MOST[0], 0)
+    for count, bound in enumerate(_AT_MOST[1:], start=1):
+        draw = draw.when(uniform < bound, count)
+    return draw.otherwise(len(_AT_MOST))

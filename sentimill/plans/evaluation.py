@@ -4,15 +4,21 @@ A prediction's truth is its latest audit label that is exactly "positive" or "ne
 Predictions without one are left out.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentimill.execution import cached, in_parallel
 from sentimill.functions.arithmetic import ratio_or_zero, zero_if_null
 from sentimill.functions.labels import NEGATIVE, POSITIVE
-from sentimill.functions.scores import prediction_warnings
+from sentimill.functions.scores import prediction_warnings, predicts_positive
 from sentimill.operators.bootstrap import RESAMPLES, roc_auc_interval
+from sentimill.operators.documents import review_documents
 from sentimill.operators.groups import union_all
 from sentimill.operators.metrics import (
+    binary_metrics,
     confusion_counts,
     confusion_ratios,
     curve_metrics,
@@ -20,14 +26,23 @@ from sentimill.operators.metrics import (
     score_curve,
     with_audited_truth,
 )
+from sentimill.operators.scoring import SentimentModel, probabilities_by_model
 from sentimill.sources.literal_rows import frame_of
+from sentimill.sources.model_registry import DEPLOYED, ModelRegistry
+from sentimill.sources.prediction_log import LOGGED_DECIMALS
+from sentimill.sources.sinks import distinct_values, publish_csv
 from sentimill.sources.tables import read_table
+from sentimill.sources.workspace import output_folder
 
 CALIBRATION_BINS = 10
 
 # With fewer audited rows of a class than this, a bootstrap interval cannot be trusted.
 MIN_ROWS_FOR_INTERVAL = 30
 
+_SCORE_KEY = ("model_version", "positive_probability")
+_BACKTEST_SCHEMA = """model_name string, n_rows bigint, accuracy double, precision_score double,
+    recall_score double, f1_score double, roc_auc double, is_best boolean"""
+
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each model version's confusion counts, accuracy, precision, recall and F1."""
@@ -112,9 +127,44 @@ def bootstrap_auc_interval(
     spark: SparkSession, data_dir: str, *, resamples: int = RESAMPLES
 ) -> DataFrame:
     """Put a 95% interval on the ROC-AUC of each version with 30 audited rows of both classes."""
-    curve = score_curve(_audited(spark, data_dir), ["model_version"])
-    enough = F.least("n_positive_total", "n_negative_total") >= MIN_ROWS_FOR_INTERVAL
-    return roc_auc_interval(curve.where(enough), ["model_version"], resamples)
+    audited = _audited(spark, data_dir).select("log_id", *_SCORE_KEY, "is_positive")
+    # Rows with the same score meet before they are copied, so that their draws add up in place.
+    by_score = audited.hint("rebalance", *_SCORE_KEY)
+    intervals = roc_auc_interval(by_score, "log_id", ["model_version"], resamples)
+    return intervals.where(F.least("n_positive", "n_negative") >= MIN_ROWS_FOR_INTERVAL)
+
+
+def backtest_stored_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replay all audited traffic through every stored model that has terms, and rank the models.
+
+    ROC-AUC is of the probabilities as they would be logged. On a tie, the deployed model stays the
+    best. The comparison is published as CSV in ``reports/backtest``; nothing is promoted.
+    """
+    registry = ModelRegistry(spark, data_dir)
+    names = distinct_values(registry.inventory().where("n_terms > 0"), "model_name")
+    models = dict(zip(names, in_parallel(spark, [partial(registry.load, name) for name in names])))
+    rows = _backtest(_audited(spark, data_dir), models) if models else []
+
+    def standing(row: Row) -> tuple:
+        return -(row.roc_auc or 0), row.model_name != DEPLOYED, row.model_name
+
+    ranked = sorted(rows, key=standing)
+    marked = [row.asDict() | {"is_best": row is ranked[0]} for row in ranked]
+    comparison = frame_of(spark, marked, _BACKTEST_SCHEMA).coalesce(1)
+    publish_csv(comparison, output_folder(spark, output_dir) / "reports" / "backtest")
+    return comparison
+
+
+def _backtest(audited: DataFrame, models: Mapping[str, SentimentModel]) -> list[Row]:
+    documents = review_documents(audited, "log_id", "is_positive")
+    by, as_logged = ["model_name"], F.round("positive_probability", LOGGED_DECIMALS)
+    with cached(probabilities_by_model(documents, models, *by)) as scored:
+        counts = F.count("*").alias("n_rows"), *confusion_counts(predicts_positive())
+        decided = scored.groupBy(*by).agg(*counts).withColumns(confusion_ratios())
+        ranked = binary_metrics(scored.withColumn("positive_probability", as_logged), by)
+        return decided.join(ranked.select(*by, "roc_auc"), by).collect()
 
 
 def _audited(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from sentimill.plans.evaluation import approx_roc_auc, bootstrap_auc_interval
@@ -88,6 +89,26 @@ def test_the_bootstrap_interval_agrees_with_the_delong_standard_error(spark, fol
         assert (row.auc_low, row.auc_high) == pytest.approx(expected, abs=0.6 * error + 1e-9)
 
 
+def test_the_interval_is_as_wide_as_a_plain_bootstrap_on_well_separated_scores(spark, data):
+    generator = np.random.default_rng(8)
+    truth = np.arange(4_000) % 2 == 0
+    scores = generator.normal(5 * truth, 1)
+    log = [prediction(key, score) for key, score in enumerate(scores)]
+    labels = [audit(key, "positive" if value else "negative") for key, value in enumerate(truth)]
+    write_tables(data, prediction_log=log, audit_labels=labels)
+
+    def auc(rows):
+        negatives, positives = (
+            np.sort(scores[rows[truth[rows] == side]]) for side in (False, True)
+        )
+        return negatives.searchsorted(positives).mean() / len(negatives)
+
+    resampled = [auc(generator.integers(4_000, size=4_000)) for _ in range(4_000)]
+    found = bootstrap_auc_interval(spark, data).first()
+    width = np.ptp(np.percentile(resampled, [2.5, 97.5]))
+    assert found.auc_high - found.auc_low == pytest.approx(width, rel=0.1)
+
+
 def test_the_bootstrap_is_repeatable_whatever_the_partitioning(spark, sample_data, configure):
     first = rows_of(bootstrap_auc_interval(spark, sample_data))
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
