@@ -5,7 +5,9 @@ by the totals of the ranges before it.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from sentimill.operators.groups import union_all
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
 
+_BUCKETS_PER_ROW = 4
+_MAX_RANGES = 64
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in the given order."""
@@ -69,17 +74,29 @@ def with_running_totals(
 def end_rows(rows: DataFrame, unique_key: str, limit: int, highest: bool = False) -> DataFrame:
     """The ``limit`` rows with the lowest or highest keys, with their ``position`` by rising key.
 
-    The cut-off is found on the key column alone and then pushed into the scan, so wide columns
-    are read only from the row groups that hold a result.
+    A bound is found on the key column alone and then pushed into the scan, so wide columns are read
+    only from the row groups near the result. For that, keys are hashed into a few buckets per
+    wanted row: the best keys of ``limit`` buckets are ``limit`` rows, and no task has to see more.
     """
     key = F.col(unique_key)
-    keys = rows.select(key).orderBy(key.desc() if highest else key).limit(limit)
-    if highest:
-        chosen = rows.where(key >= keys.agg(F.min(key)).scalar())
-    else:
-        chosen = rows.where(key <= keys.agg(F.max(key)).scalar())
-    position = F.row_number().over(Window.orderBy(key))
-    return chosen.orderBy(key).limit(limit).withColumn("position", position)
+    best, worst, order = (F.max, F.min, key.desc()) if highest else (F.min, F.max, key.asc())
+    bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS_PER_ROW * limit + 1))
+    leaders = rows.groupBy(bucket).agg(best(key).alias(unique_key)).orderBy(order).limit(limit)
+    bound = leaders.agg(worst(key)).scalar()
+    chosen = rows.where(key >= bound if highest else key <= bound).orderBy(order).limit(limit)
+    return chosen.withColumn("position", F.row_number().over(Window.orderBy(key)))
+
+
+def covering_ranges(rows: DataFrame, column: str) -> Column:
+    """A condition that all values of an integer column meet, made of a few short ranges.
+
+    Unlike a join, it can be pushed into a scan, which then skips the stored rows in between.
+    """
+    shifts = range(4, 64, 4)
+    counts = rows.agg(*[F.approx_count_distinct(F.shiftright(column, shift)) for shift in shifts])
+    shift = next(shift for shift, count in zip(shifts, counts.first()) if count <= _MAX_RANGES)
+    ranges = rows.groupBy(F.shiftright(column, shift)).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False))
 
 
 def _fix_ranges(partitioned: DataFrame) -> DataFrame:

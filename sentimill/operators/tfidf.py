@@ -1,18 +1,24 @@
 """TF-IDF: a term that occurs c times weighs (1 + ln c) * idf, and documents have unit length."""
 
+import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import (
+    CountVectorizer,
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    VectorSlicer,
+)
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sentimill.errors import ConfigurationError
-from sentimill.execution import in_parallel
+from sentimill.execution import in_parallel, with_computed
 from sentimill.operators.groups import union_all
 from sentimill.operators.terms import term_counts, with_terms
 from sentimill.operators.vocabulary import Vocabulary
@@ -20,16 +26,15 @@ from sentimill.sources.literal_rows import frame_of
 from sentimill.sources.location import Location
 from sentimill.sources.workspace import scratch_folder
 
-# MLlib sends a dense vector of this many coefficients to every task in every iteration.
-MAX_TRAINING_TERMS = 2_000_000
+# A term that matches nothing. It gives an empty vocabulary the one position that MLlib needs.
+_FILLER = ""
 
 
 @dataclass(frozen=True)
 class FeatureVectors:
     """Documents with their TF-IDF weights in an MLlib vector ``features``.
 
-    ``terms`` and ``idf`` describe the vector's positions. A position whose idf is 0 belongs to
-    another vocabulary and is 0 in every row.
+    ``terms`` and ``idf`` describe the vector's positions, one for each term of the vocabulary.
     """
 
     rows: DataFrame
@@ -50,7 +55,7 @@ class FeatureVectors:
     def term_table(self, name: str, kind: str, values: Sequence[float]) -> DataFrame:
         """The vocabulary's ``term`` and ``idf``, with a column of values given by position."""
         rows = zip(self.terms, self.idf, values)
-        own = ({"term": term, "idf": idf, name: value} for term, idf, value in rows if idf)
+        own = ({"term": term, "idf": idf, name: value} for term, idf, value in rows if term)
         return frame_of(self.rows.sparkSession, own, f"term string, idf double, {name} {kind}")
 
 
@@ -69,8 +74,8 @@ def term_weights(
 ) -> DataFrame:
     """One row per document and known term, with its ``weight`` and the vocabulary's ``columns``.
 
-    Partition the documents by ``unique_key`` while they are still plain text. This then needs no
-    shuffle of its own, which would move a row per term.
+    This is for stored vocabularies of any size. Partition the documents by ``unique_key`` while
+    they are still plain text; it then needs no shuffle of its own, which would move a row per term.
     """
     counts = term_counts(documents, vocabulary.ngram_max)
     known = counts.join(vocabulary.lookup("idf", *columns), "term")
@@ -79,6 +84,36 @@ def term_weights(
     return weighed.withColumn("weight", F.col("weight") / F.sqrt(squares))
 
 
+def term_weights_in_place(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like ``term_weights``, but each document is scaled inside its row, and nothing is shuffled.
+
+    This is for a capped vocabulary, as it is collected and sent to the tasks.
+    """
+    counter, idf_by_term = in_parallel(
+        documents.sparkSession,
+        [partial(_term_counter, [vocabulary]), partial(_collect_idf, vocabulary)],
+    )
+    terms = counter.vocabulary
+    known = [{"term": term, "idf": idf_by_term.get(term)} for term in terms]
+    by_position = F.from_json(F.lit(json.dumps(known)), "array<struct<term string, idf double>>")
+
+    listed = with_terms(documents, vocabulary.ngram_max)
+    keep = listed.drop("terms").columns
+    counted = with_computed(counter.transform(listed), vector=F.unwrap_udt("counts"))
+    weights = F.zip_with(
+        "vector.indices", "vector.values", lambda at, n: sublinear(n) * by_position[at]["idf"]
+    )
+    weighed = with_computed(counted, weights=weights)
+    squares = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight * weight)
+    entries = F.inline(F.arrays_zip("vector.indices", "weights")).alias("position", "weight")
+    exploded = with_computed(weighed, length=F.sqrt(squares)).select(*keep, "length", entries)
+    return exploded.select(
+        *keep,
+        by_position[F.col("position")]["term"].alias("term"),
+        (F.col("weight") / F.col("length")).alias("weight"),
+    )
+
+
 @contextmanager
 def feature_vectors(
     documents: DataFrame, vocabularies: Sequence[Vocabulary]
@@ -87,12 +122,9 @@ def feature_vectors(
 
     Terms are counted once, over all vocabularies together. The counts are kept as a table in the
     shared folder while the block runs, so a fit that loses an executor only rereads them. Like the
-    coefficients of any MLlib model, the capped vocabularies are collected and sent to the tasks.
+    coefficients of any MLlib model, the vocabularies are collected and sent to the tasks.
     """
     spark = documents.sparkSession
-    n_terms = sum(each.size for each in vocabularies)
-    if n_terms > MAX_TRAINING_TERMS:
-        raise ConfigurationError(f"Cannot train on {n_terms:,} terms; lower the vocabulary caps")
     collecting = [partial(_collect_idf, each) for each in vocabularies]
     counter, *idf_maps = in_parallel(spark, [partial(_term_counter, vocabularies), *collecting])
     terms = counter.vocabulary
@@ -100,11 +132,7 @@ def feature_vectors(
     listed = with_terms(documents, max(each.ngram_max for each in vocabularies))
     with scratch_folder(spark) as folder:
         frequencies = _store_sublinear(counter.transform(listed).drop("terms"), folder)
-        weighted = []
-        for vocabulary, idf_map in zip(vocabularies, idf_maps):
-            idf = [idf_map.get(term, 0.0) for term in terms]
-            weighted.append(FeatureVectors(_weigh(frequencies, idf), vocabulary, terms, idf))
-        yield weighted
+        yield [_weigh(frequencies, terms, *each) for each in zip(vocabularies, idf_maps)]
 
 
 def _collect_idf(vocabulary: Vocabulary) -> dict[str, float]:
@@ -115,10 +143,10 @@ def _collect_idf(vocabulary: Vocabulary) -> dict[str, float]:
 def _term_counter(vocabularies: Sequence[Vocabulary]) -> CountVectorizerModel:
     """A transformer from ``terms`` to a vector ``counts`` with a position for each known term."""
     spark = vocabularies[0].terms.sparkSession
-    # The empty term matches nothing. It keeps one position, which MLlib needs, in any case.
-    filler = frame_of(spark, [{"term": ""}], "term string")
-    known = union_all([filler, *(each.terms.select("term") for each in vocabularies)])
-    room = 1 + sum(each.size for each in vocabularies)
+    tables = [each.terms.select("term") for each in vocabularies]
+    if not all(each.size for each in vocabularies):
+        tables.append(frame_of(spark, [{"term": _FILLER}], "term string"))
+    known, room = union_all(tables), 1 + sum(each.size for each in vocabularies)
     indexer = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=room)
     return indexer.fit(known.select(F.array("term").alias("terms")).coalesce(1))
 
@@ -136,7 +164,20 @@ def _store_sublinear(counted: DataFrame, folder: Location) -> DataFrame:
     return folder.read_parquet(StructType([*others, StructField("counts", VectorUDT())]))
 
 
-def _weigh(frequencies: DataFrame, idf: Sequence[float]) -> DataFrame:
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="counts", outputCol="raw")
-    normalizer = Normalizer(inputCol="raw", outputCol="features")
-    return normalizer.transform(scaler.transform(frequencies)).drop("counts", "raw")
+def _weigh(
+    frequencies: DataFrame, terms: Sequence[str], vocabulary: Vocabulary, idf_map: dict[str, float]
+) -> FeatureVectors:
+    """Cut the shared counts down to one vocabulary's positions, and weigh and scale them."""
+    idf_map = idf_map or {_FILLER: 1.0}
+    positions = [position for position, term in enumerate(terms) if term in idf_map]
+    if len(positions) < len(terms):
+        slicer = VectorSlicer(inputCol="counts", outputCol="own", indices=positions)
+        own = slicer.transform(frequencies)
+    else:
+        own = frequencies.withColumnRenamed("counts", "own")
+
+    own_terms = [terms[position] for position in positions]
+    idf = [idf_map[term] for term in own_terms]
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="own", outputCol="raw")
+    scaled = Normalizer(inputCol="raw", outputCol="features").transform(scaler.transform(own))
+    return FeatureVectors(scaled.drop("counts", "own", "raw"), vocabulary, own_terms, idf)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentimill.execution import materialize
-from sentimill.functions.arithmetic import ratio_or_zero
+from sentimill.functions.arithmetic import ratio_or_zero, zero_if_null
 from sentimill.functions.text import ngram_size
 from sentimill.operators.groups import side_by_side
 from sentimill.operators.terms import each_word, term_counts, term_statistics
@@ -56,11 +56,20 @@ class Vocabulary:
 
 
 def most_frequent(statistics: DataFrame, settings: TermSettings) -> DataFrame:
-    """The rows of ``term_statistics`` that the settings keep. Ties go to the earlier term."""
+    """The rows of ``term_statistics`` that the settings keep. Ties go to the earlier term.
+
+    A histogram of the counts gives the lowest one that makes the cut, so that only the terms that
+    reach it are sorted. The statistics are read twice and should be stored.
+    """
     eligible = statistics.where(
         (F.col("doc_count") >= settings.min_df) & (ngram_size() <= settings.ngram_max)
     )
-    return eligible.orderBy(F.desc("occurrences"), "term").limit(settings.max_features)
+    # Terms with k different counts take about k²/2 words, so the histogram stays small.
+    at_least = F.sum("count").over(Window.orderBy(F.desc("occurrences")))
+    histogram = eligible.groupBy("occurrences").count().withColumn("at_least", at_least)
+    cut = histogram.where(F.col("at_least") >= settings.max_features).agg(F.max("occurrences"))
+    contenders = eligible.where(F.col("occurrences") >= zero_if_null(cut.scalar()))
+    return contenders.orderBy(F.desc("occurrences"), "term").limit(settings.max_features)
 
 
 def choose_vocabulary(
@@ -81,7 +90,9 @@ def choose_vocabulary(
 
 def fit_vocabulary(documents: DataFrame, n_documents: int, settings: TermSettings) -> Vocabulary:
     """Learn a vocabulary from the documents."""
-    return choose_vocabulary(term_statistics(documents, settings.ngram_max), n_documents, settings)
+    statistics = term_statistics(documents, settings.ngram_max)
+    repeated = materialize(statistics.where(F.col("doc_count") >= settings.min_df))
+    return choose_vocabulary(repeated, n_documents, settings)
 
 
 def match_terms(

@@ -92,6 +92,30 @@ def train_logistic_regression(
     return _coefficients(model).select("term", "idf", "coef")
 
 
+def train_candidate(features: DataFrame, source: str, out: Location) -> DataFrame:
+    """Fit the class-balanced word model on the features of ``source`` and save it as the candidate.
+
+    Returns its terms and the intercept, with the number of training rows that hold each term.
+    """
+    examples = labelled(features)
+    sizes = class_sizes(examples)
+    if len(sizes) < 2:
+        schema = "term string, n_train bigint, doc_count bigint, idf double, coef double"
+        return empty_frame(out.spark, schema)
+
+    documents = stored_documents(spread(examples, "feature_id"), "sentiment")
+    n_train = sum(sizes.values())
+    vocabulary = fit_vocabulary(documents, n_train, WORDS)
+    with feature_vectors(documents, [vocabulary]) as (vectors,):
+        model = fit_logistic(vectors, sizes).model()
+    candidate = model.described(**Logistic(WORDS).params(), trained_on=source, n_train=n_train)
+    _save(out.spark, out.uri, CANDIDATE, candidate)
+
+    counted = _coefficients(model).join(vocabulary.terms["term", "doc_count"], "term", "left")
+    size = F.lit(n_train).cast("bigint").alias("n_train")
+    return counted.select("term", size, "doc_count", "idf", "coef")
+
+
 def train_naive_bayes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from sentimill.operators.documents import labelled, review_documents, stored_doc
 from sentimill.operators.groups import aggregate_each, side_by_side
 from sentimill.operators.requests import accepted_requests
 from sentimill.operators.terms import each_word, term_counts, term_statistics
-from sentimill.operators.tfidf import term_weights
+from sentimill.operators.tfidf import term_weights, term_weights_in_place
 from sentimill.operators.vocabulary import (
     WORDS,
     WORDS_AND_PAIRS,
@@ -57,10 +57,9 @@ def bigram_vocabulary(
 
 def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the word vocabulary and give every labelled document its weights, one row per term."""
-    examples = labelled(read_features(spark, data_dir)).repartition("feature_id")
+    examples = spread(labelled(read_features(spark, data_dir)), "feature_id")
     documents = stored_documents(examples, "feature_id")
-    weights = term_weights(documents, "feature_id", _fit(spark, data_dir, WORDS))
-    return weights.select("feature_id", "term", "weight")
+    return term_weights_in_place(documents, _fit(spark, data_dir, WORDS))
 
 
 def vectorize_requests(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from sentimill.errors import ConfigurationError
 from sentimill.execution import materialize, spread
 from sentimill.operators import tfidf, vocabulary
-from sentimill.operators.documents import review_documents
+from sentimill.operators.documents import review_documents, stored_documents
 from sentimill.operators.groups import salted_join
 from sentimill.operators.scoring import score
-from sentimill.plans import language, log_reports, model_analysis, training
+from sentimill.plans import language, log_reports, model_analysis
 from sentimill.plans.validation import validate_reviews
 from sentimill.sources.model_registry import ModelRegistry
 from sentimill.sources.tables import read_table
@@ -52,10 +52,34 @@ def test_an_oversized_vocabulary_is_joined_by_shuffle(spark, small_data, monkeyp
     assert_matches_sql(result, sql_of(job), small_data)
 
 
-def test_an_oversized_vocabulary_is_never_collected_for_training(spark, odd_data, monkeypatch):
-    monkeypatch.setattr(tfidf, "MAX_TRAINING_TERMS", 4)
-    with pytest.raises(ConfigurationError, match="5 terms"):
-        training.refit_deployed_model(spark, odd_data)
+def test_each_fit_gets_vectors_of_its_own_width_without_zeros(spark, small_data):
+    documents = stored_documents(read_table(spark, small_data, "review_features"))
+    settings = [vocabulary.TermSettings(1, 30), vocabulary.TermSettings(2, 200)]
+    vocabularies = [vocabulary.fit_vocabulary(documents, 130, each) for each in settings]
+    with tfidf.feature_vectors(documents, vocabularies) as inputs:
+        for vectors, width in zip(inputs, (30, 200)):
+            found = [row.features for row in vectors.rows.collect()]
+            assert {vector.size for vector in found} == {width}
+            assert all(vector.values.all() for vector in found)
+
+
+@pytest.mark.parametrize("cap", [1, 25, 30, 500])
+def test_a_vocabulary_is_filtered_before_its_final_sort(spark, plan_of, cap):
+    statistics = spark.range(100).selectExpr(
+        "concat('t', 100 + id) AS term", "id div 10 AS occurrences", "2 AS doc_count"
+    )
+    kept = vocabulary.most_frequent(statistics, vocabulary.TermSettings(1, cap))
+    assert re.search(r"TakeOrdered.*\n(.*\n)?.*Filter .* >= .*Subquery", plan_of(kept))
+    assert_same_rows(kept, sorted(rows_of(statistics), key=lambda row: -row[1])[:cap])
+
+
+def test_documents_are_weighed_without_a_shuffle(spark, small_data, plan_of):
+    documents = stored_documents(read_table(spark, small_data, "review_features"), "feature_id")
+    known = ModelRegistry(spark, small_data).vocabulary("deployed")
+    weights = tfidf.term_weights_in_place(documents, known)
+    assert "Exchange" not in plan_of(weights)
+    by_join = tfidf.term_weights(documents, "feature_id", known)
+    assert_same_rows(weights, rows_of(by_join[weights.columns]))
 
 
 def test_top_words_per_tag_are_cut_before_the_shuffle(spark, small_data, plan_of):

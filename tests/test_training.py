@@ -4,7 +4,10 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
+from sentimill.operators import logistic
 from sentimill.operators.documents import review_documents
 from sentimill.operators.scoring import score
 from sentimill.operators.tfidf import term_weights
@@ -62,6 +65,28 @@ def test_logistic_regression_reaches_the_minimum(spark, request, folder, out):
     assert_same_rows(saved.vocabulary.terms, rows_of(result.where("idf IS NOT NULL")))
 
 
+@pytest.mark.parametrize("scaled", [True, False], ids=["with the scaling row", "without"])
+def test_a_fit_over_several_tasks_reaches_the_minimum(spark, small_data, monkeypatch, scaled):
+    n_tasks = []
+
+    def count_tasks(estimator, examples, fit=LogisticRegression.fit):
+        n_tasks.append(examples.select(F.spark_partition_id()).distinct().count())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(LogisticRegression, "fit", count_tasks)
+    monkeypatch.setattr(logistic, "_ROWS_PER_TASK", 30)
+    if not scaled:
+        scaling_row = logistic._scaling_row
+        monkeypatch.setattr(logistic, "_scaling_row", lambda *given: scaling_row(*given).limit(0))
+        monkeypatch.setattr(logistic, "TOLERANCE", 1e-9)
+
+    result = training.train_logistic_regression(spark, small_data)
+    documents, labels = training_rows(small_data)
+    idf = brute_force.learn_idf(documents, pairs=False, cap=5_000)
+    assert n_tasks[0] > 1
+    assert_minimises(dict(rows_of(result.select("term", "coef"))), documents, labels, idf)
+
+
 def test_hitting_the_iteration_limit_is_reported(spark, small_data, out):
     training.train_logistic_regression(spark, small_data, out, max_iterations=2)
     lineage = ModelRegistry(spark, out).lineage("logistic_regression")
