@@ -13,5 +13,9 @@ class MissingInputError(JobError):
     """A table, column or model that the job needs does not exist."""
 
 
+class MalformedFileError(JobError):
+    """A delivered file cannot be read without losing or garbling some of it."""
+
+
 class NotEnoughDataError(JobError):
     """The input exists but holds too few rows for a meaningful result."""

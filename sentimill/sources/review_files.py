@@ -1,25 +1,71 @@
 """Review files as they are delivered: CSV with a header, or tab-separated lines without one."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sentimill.errors import MalformedFileError
+from sentimill.functions import csv_text
 from sentimill.functions.text import null_if_missing
 from sentimill.operators.ordering import number_rows
 from sentimill.sources.tables import REQUIRED_COLUMNS, REVIEW_COLUMNS, require_columns
 
+# Holds the text of a record whose number of fields differs from the header's.
+_RAGGED = "_ragged_record"
+
 # RFC 4180 input. Quoted line breaks make a file unsplittable, so deliver large data as many files.
-_CSV_OPTIONS = {"multiLine": True, "escape": '"'}
+_CSV_OPTIONS = {
+    "multiLine": True,
+    "escape": '"',
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "columnNameOfCorruptRecord": _RAGGED,
+}
 
 
 def read_review_csv(spark: SparkSession, path: str, markers_as_null: bool = False) -> DataFrame:
     """The records of CSV files that share a header, as text, with ``record_no`` in file order.
 
     Blank fields are empty strings and "NA" is text. With ``markers_as_null``, blank fields and
-    missing markers are null instead. An optional column that the header lacks is null.
+    missing markers are null instead. An optional column that the header lacks is null, and the
+    fields that a short record lacks are blank. Broken quoting, or a record with more fields than
+    the header, would lose text, so nothing is read then and the error says where the fault is. In a
+    file with CRLF record ends, Spark reads a CRLF inside a field as LF.
     """
+    _require_closed_quotes(spark, path)
+    try:
+        records = _numbered_records(spark, path, markers_as_null)
+    except Py4JJavaError as error:
+        if "TextParsingException" not in str(error):
+            raise
+        reason = "broken_quoting: a quoted field goes on after its closing quote"
+        raise MalformedFileError(f"Cannot read {path} ({reason})") from error
+
+    overlong = records.where(F.isnotnull("overlong_in"))
+    if first := overlong.agg(F.min(F.struct("record_no", "overlong_in"))).first()[0]:
+        reason = f"too_many_fields: record {first.record_no} of the delivery"
+        raise MalformedFileError(f"Cannot read {first.overlong_in} ({reason})")
+    return records.drop("overlong_in")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line_text`` of text files with LF or CRLF line ends, with ``line_no`` in file order."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    text = F.regexp_replace("value", r"\r\z", "").alias("line_text")
+    return _in_file_order(lines.select(text, "_metadata"), "line_no")
+
+
+def _require_closed_quotes(spark: SparkSession, path: str) -> None:
+    """The CSV parser lets an open quote run to the end of its file, and reports nothing."""
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(n_quotes).alias("n"))
+    if file := files.where("n % 2 = 1").agg(F.min("file_path")).first()[0]:
+        raise MalformedFileError(f"Cannot read {file} (broken_quoting: a quote is never closed)")
+
+
+def _numbered_records(spark: SparkSession, path: str, markers_as_null: bool) -> DataFrame:
     header = spark.read.csv(path, **_CSV_OPTIONS).first() or ()
-    schema = StructType([StructField(name or "", StringType()) for name in header])
+    schema = StructType([StructField(name or "", StringType()) for name in (*header, _RAGGED)])
     # Without ``enforceSchema``, Spark fails on a file whose header differs from the schema.
     records = spark.read.csv(path, schema, header=True, enforceSchema=False, **_CSV_OPTIONS)
     require_columns(records, REQUIRED_COLUMNS, path)
@@ -32,14 +78,9 @@ def read_review_csv(spark: SparkSession, path: str, markers_as_null: bool = Fals
             fields.append(null_if_missing(records[name]).alias(name))
         else:
             fields.append(F.coalesce(records[name], F.lit("")).alias(name))
-    return _in_file_order(records.select(*fields, "_metadata"), "record_no")
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of text files with LF or CRLF line ends, with ``line_no`` in file order."""
-    lines = spark.read.option("lineSep", "\n").text(path)
-    text = F.regexp_replace("value", r"\r\z", "").alias("line_text")
-    return _in_file_order(lines.select(text, "_metadata"), "line_no")
+    n_fields = F.size(csv_text.raw_fields(F.btrim(_RAGGED, F.lit("\r\n"))))
+    overlong_in = F.when(n_fields > len(header), F.col("_metadata.file_path")).alias("overlong_in")
+    return _in_file_order(records.select(*fields, overlong_in, "_metadata"), "record_no")
 
 
 def _in_file_order(scan: DataFrame, number: str) -> DataFrame:

@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from sentimill.errors import ConfigurationError, MissingInputError
+from sentimill.errors import ConfigurationError, MalformedFileError, MissingInputError
+from sentimill.functions.text import MISSING_MARKERS
 from sentimill.plans import ingestion
 from sentimill.sources.review_files import read_review_csv
 from sentimill.sources.sinks import read_published
@@ -156,6 +157,50 @@ def test_csv_files_must_agree_on_their_header_apart_from_a_byte_order_mark(spark
         read_review_csv(spark, str(tmp_path))
 
 
+# Deliberately malformed records, made up for the test.
+@pytest.mark.parametrize(
+    ("records", "reason"),
+    [
+        ("1,t,fine,0\n2,t,good at first, then it broke,0\n", "too_many_fields: record 2"),
+        ('1,t,"two\r\nlines",0,\r\n', "too_many_fields: record 1"),
+        ('1,t,a,0\n2,t,"open,0\n3,t,c,0\n4,t,d,0\n', "broken_quoting"),
+        ('1,t,a,"0\n2,t,b,0\n', "broken_quoting"),
+        ('1,t,"open,0\n2,t,"open too,0\n', "broken_quoting"),
+        ('1,t,"closed" early,0\n', "broken_quoting"),
+    ],
+)
+def test_a_malformed_csv_file_is_refused_whole(spark, tmp_path, data, records, reason):
+    file = tmp_path / "reviews.csv"
+    file.write_text(f"{HEADER}\n{records}", newline="")
+    with pytest.raises(MalformedFileError, match=rf"reviews.csv \({reason}"):
+        ingestion.load_review_delivery(spark, data, csv_path=str(file), data_version=1)
+    assert not data.exists()
+
+
+def test_a_short_csv_record_is_filled_with_blanks(spark, tmp_path):
+    file = tmp_path / "reviews.csv"
+    file.write_text(f'{HEADER}\n1,"a,b,c,d"\n2,t,b,0')
+    records = read_review_csv(spark, str(file))
+    assert_same_rows(records["title", "sentiment"], [("a,b,c,d", ""), ("t", "0")])
+
+
+@pytest.mark.parametrize("markers_as_null", [False, True])
+def test_reviews_written_by_the_csv_module_are_read_back(
+    spark, sample_data, tmp_path, markers_as_null
+):
+    rows = load_rows(sample_data, "raw_reviews")
+    records = [[row[name] or "" for name in REVIEW_COLUMNS] for row in rows]
+    with open(tmp_path / "reviews.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([REVIEW_COLUMNS, *records])
+
+    missing = ("", *MISSING_MARKERS) if markers_as_null else ()
+    expected = [
+        (number, *(None if field in missing else field for field in record))
+        for number, record in enumerate(records, 1)
+    ]
+    assert_same_rows(read_review_csv(spark, str(tmp_path), markers_as_null), expected)
+
+
 def test_a_csv_file_without_a_required_column_is_refused(spark, tmp_path):
     file = tmp_path / "reviews.csv"
     file.write_text("review_id,review_text\n1,fine\n")
