@@ -25,9 +25,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once for the actions in the block. Lost partitions are recomputed."""
-    with default_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Compute the rows once for the actions in the block. Lost partitions are recomputed.
+
+    Small partitions are merged, unless later joins are to reuse the partitioning.
+    """
+    with default_settings(rows.sparkSession, {} if keep_partitioning else _MERGE_SMALL_PARTITIONS):
         rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows.select().write.format("noop").mode("append").save()
@@ -43,6 +46,15 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> li
         return [action.result() for action in running]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], Any]) -> Iterator[None]:
+    """Run a Spark action beside the block. Both have ended when the block is left."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(action))
+        yield
+        running.result()
+
+
 def spread(scan: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a table that has too few splits. Large tables pass unchanged."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -41,3 +41,8 @@ def number_value(leaf: Column) -> Column:
     """The leaf if it is a JSON number, else null."""
     is_number = F.schema_of_variant(leaf).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     return F.when(is_number, leaf.try_cast("double"))
+
+
+def integer_value(leaf: Column) -> Column:
+    """The leaf if it is a 64-bit integer written without fraction or exponent, else null."""
+    return F.when(F.schema_of_variant(leaf) == "BIGINT", leaf.try_cast("bigint"))

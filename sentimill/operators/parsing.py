@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from sentimill.execution import with_computed
 from sentimill.functions import csv_text
 from sentimill.functions.text import null_if_missing
-from sentimill.sources.tables import LINE_SCHEMA, REQUIRED_COLUMNS, REVIEW_COLUMNS, column_names
+from sentimill.sources.stored_table import column_names
+from sentimill.sources.tables import LINE_SCHEMA, REQUIRED_COLUMNS, REVIEW_COLUMNS
 
 
 def absent_columns(header: str, required: tuple[str, ...] = REQUIRED_COLUMNS) -> Column:

@@ -15,7 +15,14 @@ from sentimill.operators.documents import (
     with_review_words,
 )
 from sentimill.operators.groups import latest_per_key, side_by_side
-from sentimill.sources.tables import REQUIRED_COLUMNS, feature_store, read_features, read_table
+from sentimill.sources.tables import (
+    RAW_REVIEWS,
+    REQUIRED_COLUMNS,
+    feature_store,
+    read_features,
+    read_reviews_as_stored,
+    read_table,
+)
 from sentimill.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -24,15 +31,17 @@ _FEATURES = ("clean_doc", "n_words", "n_chars", "sentiment")
 
 
 def build_feature_store(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source: str = RAW_REVIEWS
 ) -> DataFrame:
-    """Clean all raw reviews into a new version of the feature table, and return its rows.
+    """Clean all reviews into a new version of the feature table, and return its rows.
 
-    Reviews without a word would be all-zero vectors, so they are dropped, and counted in
-    ``reports/features/build.json``. The new version replaces the old one whole.
+    ``source`` is "raw_reviews", or "valid_reviews" or "cleaned_reviews" as the validation jobs
+    write them. Reviews without a word would be all-zero vectors, so they are dropped, and counted
+    in ``reports/features/build.json``. The new version replaces the old one whole.
     """
     out = output_folder(spark, output_dir)
-    reviews = read_table(spark, data_dir, "raw_reviews", required=REQUIRED_COLUMNS)
+    stored = read_reviews_as_stored(spark, data_dir, REQUIRED_COLUMNS, source)
+    reviews = stored.select("row_no", *REQUIRED_COLUMNS)
     feature_id = F.col("row_no").alias("feature_id")
     features = review_features(spread(reviews, "row_no"), feature_id, "review_id")
 

@@ -7,7 +7,7 @@ from sentimill.errors import ConfigurationError
 from sentimill.execution import cached, in_parallel, materialize, spread
 from sentimill.functions.dates import utc_date
 from sentimill.functions.labels import numeric_label
-from sentimill.operators.ordering import end_rows
+from sentimill.operators.ordering import end_rows, number_rows
 from sentimill.operators.parsing import (
     absent_columns,
     parse_uploads,
@@ -20,16 +20,19 @@ from sentimill.sources.review_files import read_lines, read_review_csv
 from sentimill.sources.sinks import append_new, publish_table, replace_csv
 from sentimill.sources.tables import (
     PROFILE_COLUMNS,
+    RAW_REVIEWS,
     REQUIRED_COLUMNS,
     REVIEW_COLUMNS,
     read_table,
-    table_location,
+    stored_table,
 )
 from sentimill.sources.workspace import output_folder
 
 # A loaded delivery numbers its rows in a block of its own, so no other has to be read for it.
 _ROW_NUMBERS_PER_DELIVERY = 10**12
 
+_RECORD_KEY = ["upload_id", "record_no"]
+
 
 def load_review_delivery(
     spark: SparkSession, data_dir: str, *, csv_path: str, data_version: int
@@ -39,19 +42,34 @@ def load_review_delivery(
     Deliveries never change: a corrected file is loaded under a new ``data_version``. Returns the
     delivery's rows.
     """
-    table = table_location(Location(spark, str(data_dir)), "raw_reviews")
-    target = _vacant(table / f"data_version={data_version}")
-    row_no = F.col("record_no") + data_version * _ROW_NUMBERS_PER_DELIVERY
-    delivery = read_review_csv(spark, csv_path).select(row_no.alias("row_no"), *REVIEW_COLUMNS)
-    delivery.write.mode("append").parquet(target.uri)
-    return read_table(spark, data_dir, "raw_reviews").where(F.col("data_version") == data_version)
+    table = stored_table(Location(spark, str(data_dir)), RAW_REVIEWS)
+    if not table.read_where("data_version", [data_version]).isEmpty():
+        raise ConfigurationError(f"Delivery {data_version} has been loaded already")
+    table.append(_as_delivery(read_review_csv(spark, csv_path), "record_no", data_version))
+    return table.read_where("data_version", [data_version])
 
 
 def load_labelled_file(spark: SparkSession, data_dir: str, *, text_path: str) -> DataFrame:
     """Load headerless tab-separated files as a data folder's new ``labelled_lines`` table."""
-    target = _vacant(table_location(Location(spark, str(data_dir)), "labelled_lines"))
-    read_lines(spark, text_path).write.mode("append").parquet(target.uri)
-    return read_table(spark, data_dir, "labelled_lines")
+    table = stored_table(Location(spark, str(data_dir)), "labelled_lines")
+    if any(part.children() for part in table.parts()):
+        raise ConfigurationError(f"The labelled lines of {data_dir} have been loaded already")
+    table.append(read_lines(spark, text_path))
+    return table.read()
+
+
+def deliver_uploads(records: DataFrame, folder: Location) -> DataFrame:
+    """Add the ingested records that the folder's ``raw_reviews`` lacks, as its next delivery.
+
+    Returns all its rows that came from uploads, with their ``upload_id`` and ``record_no``.
+    """
+    table = stored_table(folder, RAW_REVIEWS, "upload_id bigint, record_no int")
+    table.create()
+    stored = table.read()
+    data_version = (stored.agg(F.max("data_version")).first()[0] or 0) + 1
+    fresh = number_rows(records.join(stored, _RECORD_KEY, "left_anti"), _RECORD_KEY, "number")
+    table.append(_as_delivery(fresh, "number", data_version))
+    return table.read().where(F.isnotnull("upload_id"))
 
 
 def upload_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +104,10 @@ def ingest_review_uploads(
     with cached(parse_uploads(uploads.withColumn("upload_day", utc_date("uploaded_at")))) as files:
         records = upload_records(files, "upload_id", "upload_day")
         rejected = files.where(F.isnotnull("reason")).drop("records")
-        record_key = ["upload_id", "record_no"]
         reviews, _ = in_parallel(
             spark,
             [
-                lambda: append_new(records, out / "uploaded_reviews", record_key, "upload_day"),
+                lambda: append_new(records, out / "uploaded_reviews", _RECORD_KEY, "upload_day"),
                 lambda: append_new(rejected, out / "rejected_uploads", ["upload_id"], "upload_day"),
             ],
         )
@@ -133,7 +150,7 @@ def trim_review_file(
     return trimmed
 
 
-def _vacant(target: Location) -> Location:
-    if target.children():
-        raise ConfigurationError(f"{target} has been loaded already")
-    return target
+def _as_delivery(records: DataFrame, number: str, data_version: int) -> DataFrame:
+    row_no = F.col(number) + data_version * _ROW_NUMBERS_PER_DELIVERY
+    keys = row_no.alias("row_no"), F.lit(data_version).alias("data_version")
+    return records.select(*keys, *records.drop(number).columns)

@@ -1,25 +1,34 @@
-"""All stages in one job, from raw deliveries to a retraining recommendation."""
+"""Several stages in one job, from raw input to a frozen model or a retraining recommendation."""
 
 import logging
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.errors import ConfigurationError
-from sentimill.execution import cached, spread
+from sentimill.execution import cached, in_parallel, spread
+from sentimill.functions.rules import broken_rules, quarantine_rules
 from sentimill.functions.text import text_features
+from sentimill.operators.documents import stored_documents
+from sentimill.operators.groups import union_all
 from sentimill.operators.requests import check_reviews, is_accepted
+from sentimill.operators.scoring import score
+from sentimill.operators.stratify import class_sizes, with_split
+from sentimill.operators.sweep import has_enough_of_each_class
 from sentimill.plans.drift import analyze_drift
 from sentimill.plans.features import build_feature_store
+from sentimill.plans.ingestion import deliver_uploads, ingest_review_uploads
 from sentimill.plans.model_selection import train_and_select_model
 from sentimill.plans.profiling import profile_reviews
-from sentimill.plans.validation import validate_reviews
+from sentimill.plans.validation import quarantine_invalid_reviews, validate_reviews
+from sentimill.sources.literal_rows import empty_frame
 from sentimill.sources.location import Location
 from sentimill.sources.model_registry import DEPLOYED, ModelRegistry
-from sentimill.sources.prediction_log import PredictionLog
-from sentimill.sources.tables import read_table
+from sentimill.sources.prediction_log import PredictionLog, ScoringTask
+from sentimill.sources.tables import VALID_REVIEWS, read_features, read_table
 from sentimill.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -67,6 +76,51 @@ def run_review_lifecycle(
     )
 
 
+def train_from_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, freeze_as: str = DEPLOYED
+) -> DataFrame:
+    """Take uploaded CSV files through to a frozen model, and account for every record.
+
+    New records become the next delivery of the output folder's ``raw_reviews``. That table is
+    validated, profiled and split by validity, and its valid rows become the features on which the
+    four tracked models compete. A record's ``outcome`` is "quarantined", "no_words" or "featured".
+    With fewer than five features of a class, nothing is trained and no record has a score.
+    """
+    out = output_folder(spark, output_dir)
+    records = deliver_uploads(ingest_review_uploads(spark, data_dir, out.uri), out)
+    checks = (validate_reviews, profile_reviews, quarantine_invalid_reviews)
+    in_parallel(spark, [partial(check, spark, out.uri, out.uri) for check in checks])
+    build_feature_store(spark, out.uri, out.uri, source=VALID_REVIEWS)
+
+    featured = _train_and_score(out, freeze_as).withColumnRenamed("feature_id", "row_no")
+    outcome = (
+        F.when(F.col("invalid"), "quarantined")
+        .when(F.isnull("n_words"), "no_words")
+        .otherwise("featured")
+    )
+    keys = ("upload_id", "record_no", "row_no")
+    judged = records.select(*keys, (broken_rules(quarantine_rules()) != "").alias("invalid"))
+    return judged.join(featured, "row_no", "left").select(
+        *keys, outcome.alias("outcome"), "n_words", "split_name", "run_name", "positive_probability"
+    )
+
+
+def _train_and_score(out: Location, freeze_as: str) -> DataFrame:
+    """Each of the folder's features with its part in the split and the winner's score for it."""
+    features = read_features(out.spark, out.uri)
+    sizes = class_sizes(features)
+    if not has_enough_of_each_class(sizes):
+        logger.warning("Too few features to train on; the class sizes are %s", sizes)
+        absent = "split_name string, run_name string, positive_probability double"
+        return union_all([features, empty_frame(out.spark, absent)])
+
+    train_and_select_model(out.spark, out.uri, out.uri, freeze_as=freeze_as)
+    winner = ModelRegistry(out.spark, out).load_for_serving(freeze_as)
+    split = with_split(features, "feature_id", sizes)
+    scored = score(stored_documents(split, "feature_id", "n_words", "split_name"), winner)
+    return scored.withColumn("run_name", F.lit(winner.lineage["run_name"]))
+
+
 def _unfinished(stages: list[str], journal: list[str]) -> list[str]:
     """The stages from the first one that has not finished since the stage before it did."""
     last_finished = {entry.split(".")[1]: position for position, entry in enumerate(journal)}
@@ -88,11 +142,10 @@ def _score_test_cases(spark: SparkSession, data_dir: str, out: Location) -> None
     cases = check_reviews(spread(read_table(spark, data_dir, "golden_reviews"), "case_id"))
     as_request = {
         "request_id": F.col("case_id"),
-        "review_no": F.lit(1),
         "sent_at": F.lit(winner.frozen_at),
         "traffic_batch": F.lit(GOLDEN_TAG),
     }
     accepted = cases.where(is_accepted()).withColumns(text_features() | as_request).drop("words")
     with cached(accepted) as reviews:
         source = _source(winner.lineage["run_id"])
-        PredictionLog(out).score_and_append(reviews, source, winner, DEPLOYED)
+        PredictionLog(out).score_and_append(ScoringTask(reviews, source, winner, DEPLOYED))

@@ -1,13 +1,15 @@
 """Scoring in production. Every prediction is logged, and every refused input is kept."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentimill.execution import cached, in_parallel, spread
+from sentimill.execution import cached, in_parallel, meanwhile, spread
 from sentimill.functions.dates import utc_date
 from sentimill.functions.text import text_features
 from sentimill.operators.requests import (
@@ -20,8 +22,8 @@ from sentimill.operators.requests import (
 from sentimill.operators.scoring import SentimentModel
 from sentimill.sources.location import Location
 from sentimill.sources.model_registry import DEPLOYED, ModelRegistry
-from sentimill.sources.prediction_log import PredictionLog
-from sentimill.sources.sinks import append_new, publish_table
+from sentimill.sources.prediction_log import PredictionLog, ScoringTask
+from sentimill.sources.sinks import append_new, distinct_values, publish_table
 from sentimill.sources.tables import read_table
 from sentimill.sources.workspace import output_folder
 
@@ -41,10 +43,13 @@ class Duty:
     start: datetime | None = None
     end: datetime | None = None
 
-    def covers(self) -> Column:
-        """Whether a request falls to this model."""
-        from_start = F.col("sent_at") >= self.start if self.start else F.lit(True)
-        return from_start & (F.col("sent_at") < self.end) if self.end else from_start
+    def task(self, requests: DataFrame) -> ScoringTask:
+        """The scoring of those requests that fall to this model."""
+        if self.start:
+            requests = requests.where(F.col("sent_at") >= self.start)
+        if self.end:
+            requests = requests.where(F.col("sent_at") < self.end)
+        return ScoringTask(requests, FROM_REQUESTS, self.model, self.model_name)
 
 
 def request_quarantine(
@@ -95,46 +100,88 @@ def score_batch_calls(
     out = output_folder(spark, output_dir)
     model = ModelRegistry(spark, data_dir).load_for_serving(DEPLOYED)
     log = PredictionLog(out)
-    calls = spread(read_table(spark, data_dir, "batch_calls"), "call_id")
-    with cached(check_calls(calls)) as checked:
-        request_id = F.col("call_id").alias("request_id")
-        reviews = call_reviews(checked, request_id, "sent_at", "traffic_batch")
-        prepared = reviews.withColumns(text_features()).drop("words")
-        refused = checked.where(~is_accepted()).drop("reviews")
-        in_parallel(
-            spark,
-            [
-                lambda: log.score_and_append(prepared, FROM_CALLS, model, DEPLOYED),
-                lambda: _keep_once(refused, out / "refused_calls", "call_id"),
-            ],
-        )
-
-    # Responses are made from the log, so a stop between the two writes loses none of them.
-    responses = _responses(log.predictions(FROM_CALLS))
-    written = _keep_once(responses, out / "call_responses", "call_id")
-    return written.select("*", F.inline("results")).select(
+    calls = read_table(spark, data_dir, "batch_calls")
+    with _accepted_calls(calls, out) as reviews:
+        log.score_and_append(ScoringTask(reviews, FROM_CALLS, model, DEPLOYED))
+    return _respond_to_calls(calls, log, out).select("*", F.inline("results")).select(
         "call_id", "review_no", "traffic_batch", "sentiment", "positive_probability", "result_count"
     )
 
 
+def extend_prediction_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Serve the waiting requests and calls into one existing log, and return that whole log.
+
+    In another output folder, the log starts as a copy of the data folder's. New predictions
+    continue its ids in the order of sending, and each has its share of the scoring time as latency.
+    Refusals and responses are written as by ``score_reviews_batch`` and ``score_batch_calls``.
+    """
+    out = output_folder(spark, output_dir)
+    model = ModelRegistry(spark, data_dir).load_for_serving(DEPLOYED)
+    log = PredictionLog(out)
+    log.start_from(Location(spark, str(data_dir)))
+    calls = read_table(spark, data_dir, "batch_calls")
+    with (
+        _accepted_requests(read_table(spark, data_dir, "score_requests"), out) as requests,
+        _accepted_calls(calls, out) as reviews,
+    ):
+        log.score_and_append(
+            ScoringTask(requests, FROM_REQUESTS, model, DEPLOYED),
+            ScoringTask(reviews, FROM_CALLS, model, DEPLOYED),
+        )
+    _respond_to_calls(calls, log, out)
+
+    source, latency = F.col("source"), F.col("latency_ms")
+    origin = F.when(source == FROM_REQUESTS, "request").when(source == FROM_CALLS, "call")
+    return log.read().select(
+        "log_id",
+        origin.otherwise("history").alias("origin"),
+        F.when(origin.isNotNull(), F.col("request_id")).alias("source_id"),
+        F.when(origin.isNotNull(), F.col("review_no")).alias("review_no"),
+        "traffic_batch",
+        "model_version",
+        "sentiment",
+        "positive_probability",
+        F.coalesce((latency >= 0) & (latency < math.inf), F.lit(False)).alias("latency_valid"),
+    )
+
+
 def answer_requests(
     requests: DataFrame, duties: Sequence[Duty], log: PredictionLog, out: Location
 ) -> None:
     """Log or refuse each request. Doing so again for the same requests changes nothing."""
-    checked = check_reviews(distinct_requests(requests))
-    with cached(checked.withColumns(text_features()).drop("words")) as prepared:
+    with _accepted_requests(requests, out) as accepted:
+        log.score_and_append(*[duty.task(accepted) for duty in duties])
+
+
+@contextmanager
+def _accepted_requests(requests: DataFrame, out: Location) -> Iterator[DataFrame]:
+    """The distinct requests that can be scored. Meanwhile the others go to ``refused_requests``."""
+    checked = check_reviews(distinct_requests(requests)).withColumns(text_features())
+    with cached(checked.drop("words"), keep_partitioning=True) as prepared:
         refused = prepared.where(~is_accepted()).select(*requests.columns, "reasons")
-        accepted = prepared.where(is_accepted()).withColumn("review_no", F.lit(1))
+        quarantine = out / "refused_requests"
+        with meanwhile(out.spark, lambda: _keep_once(refused, quarantine, "request_id")):
+            yield prepared.where(is_accepted())
 
-        def log_accepted() -> None:
-            for duty in duties:
-                share = accepted.where(duty.covers())
-                log.score_and_append(share, FROM_REQUESTS, duty.model, duty.model_name)
 
-        in_parallel(
-            out.spark,
-            [log_accepted, lambda: _keep_once(refused, out / "refused_requests", "request_id")],
-        )
+@contextmanager
+def _accepted_calls(calls: DataFrame, out: Location) -> Iterator[DataFrame]:
+    """The reviews of the calls that can be scored. Meanwhile the others go to ``refused_calls``."""
+    with cached(check_calls(spread(calls, "call_id"))) as checked:
+        request_id = F.col("call_id").alias("request_id")
+        reviews = call_reviews(checked, request_id, "sent_at", "traffic_batch")
+        refused = checked.where(~is_accepted()).drop("reviews")
+        with meanwhile(out.spark, lambda: _keep_once(refused, out / "refused_calls", "call_id")):
+            yield reviews.withColumns(text_features()).drop("words")
+
+
+def _respond_to_calls(calls: DataFrame, log: PredictionLog, out: Location) -> DataFrame:
+    # Responses are made from the log, so a stop between the two writes loses none of them.
+    days = distinct_values(calls.select(utc_date("sent_at").alias("day")), "day")
+    responses = _responses(log.predictions(FROM_CALLS, days))
+    return _keep_once(responses, out / "call_responses", "call_id")
 
 
 def _keep_once(rows: DataFrame, target: Location, key: str) -> DataFrame:
@@ -144,9 +191,10 @@ def _keep_once(rows: DataFrame, target: Location, key: str) -> DataFrame:
 
 def _responses(predictions: DataFrame) -> DataFrame:
     # An accepted call has at most MAX_REVIEWS_PER_CALL reviews, which bounds the list.
-    result = F.struct("review_no", *SCORE_COLUMNS, "model_version")
+    result = F.struct("review_no", *SCORE_COLUMNS, "model_version", "latency_ms")
     call_id = F.col("request_id").alias("call_id")
     return predictions.groupBy(call_id, "sent_at", "traffic_batch").agg(
         F.sort_array(F.collect_list(result)).alias("results"),
         F.count("*").cast("int").alias("result_count"),
+        F.sum("latency_ms").alias("total_latency_ms"),
     )

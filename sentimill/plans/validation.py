@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sentimill import reports
 from sentimill.execution import cached, in_parallel, materialize
+from sentimill.functions.rules import broken_rules, quarantine_rules
 from sentimill.operators.parsing import split_lines
 from sentimill.operators.quality import (
     line_facts,
@@ -17,13 +18,22 @@ from sentimill.operators.quality import (
 )
 from sentimill.sources.literal_rows import frame_of
 from sentimill.sources.location import Location
-from sentimill.sources.sinks import replace_table, replacing_partitions
-from sentimill.sources.tables import REQUIRED_COLUMNS, read_reviews_as_stored, read_table
+from sentimill.sources.sinks import publish_table, replace_table, replacing_partitions
+from sentimill.sources.tables import (
+    CLEANED_REVIEWS,
+    RAW_REVIEWS,
+    REQUIRED_COLUMNS,
+    VALID_REVIEWS,
+    read_reviews_as_stored,
+    read_table,
+)
 from sentimill.sources.workspace import output_folder
 
 LISTED_ERRORS = 10
 LISTED_EXAMPLES = 5
 
+SUPERSEDED = "superseded"
+
 _ISSUE_COUNTS = (
     "schema_error_rows",
     "missing_cells",
@@ -44,13 +54,7 @@ def validate_reviews(
     recommend a manual review. The details go to ``reports/validation/raw_reviews``.
     """
     reviews = read_reviews_as_stored(spark, data_dir, REQUIRED_COLUMNS)
-    return _validate(
-        review_facts(reviews),
-        source="raw_reviews",
-        types=dict(reviews.dtypes),
-        out=output_folder(spark, output_dir),
-        columns=["n_rows", *_ISSUE_COUNTS, "n_classes", "imbalanced", *_VERDICT],
-    )
+    return _validate_reviews(reviews, RAW_REVIEWS, output_folder(spark, output_dir))
 
 
 def validate_labelled_text(
@@ -108,13 +112,58 @@ def quarantine_invalid_reviews(
         spark,
         [
             lambda: replace_table(invalid, out / "quarantined_reviews"),
-            lambda: replace_table(valid, out / "valid_reviews"),
+            lambda: replace_table(valid, out / VALID_REVIEWS),
         ],
     )
     n_reasons = F.size(F.split("reasons", ",")).alias("n_reasons")
     return quarantined.select("row_no", "data_version", "review_id", "reasons", n_reasons)
 
 
+def clean_and_revalidate_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Remove invalid and superseded reviews, and validate the data before and after, one row each.
+
+    Of the valid rows with one id, the newest stays, unchanged. Those rows are published as a new
+    version of ``cleaned_reviews``, and all others with their reasons as one of ``removed_reviews``.
+    Each stage has its own folder under ``reports/validation``.
+    """
+    out = output_folder(spark, output_dir)
+    reviews = read_reviews_as_stored(spark, data_dir, ["data_version", *REQUIRED_COLUMNS])
+    reasons = broken_rules(quarantine_rules())
+    newest = F.max_by(F.struct("*"), F.struct("data_version", "row_no")).alias("row")
+    current = reviews.where(reasons == "").groupBy("review_id").agg(newest).select("row.*")
+    cleaned = publish_table(current, out / CLEANED_REVIEWS)
+
+    others = reviews.join(cleaned.select("row_no"), "row_no", "left_anti")
+    explained = others.withColumn("reasons", F.when(reasons == "", SUPERSEDED).otherwise(reasons))
+    removed, before, after = in_parallel(
+        spark,
+        [
+            lambda: publish_table(explained, out / "removed_reviews"),
+            lambda: _validate_reviews(reviews, RAW_REVIEWS, out),
+            lambda: _validate_reviews(cleaned, CLEANED_REVIEWS, out),
+        ],
+    )
+    superseded = F.col("reasons") == SUPERSEDED
+    n_removed = removed.agg(F.count_if(~superseded), F.count_if(superseded)).first()
+    return _as_stage(before, "before", 0, 0).unionByName(_as_stage(after, "after", *n_removed))
+
+
+def _as_stage(verdict: DataFrame, stage: str, n_invalid: int, n_superseded: int) -> DataFrame:
+    return verdict.select(
+        F.lit(stage).alias("stage"),
+        F.lit(n_invalid).cast("bigint").alias("n_invalid"),
+        F.lit(n_superseded).cast("bigint").alias("n_superseded"),
+        "*",
+    )
+
+
+def _validate_reviews(reviews: DataFrame, source: str, out: Location) -> DataFrame:
+    columns = ["n_rows", *_ISSUE_COUNTS, "n_classes", "imbalanced", *_VERDICT]
+    return _validate(review_facts(reviews), source, dict(reviews.dtypes), out, columns)
+
+
 def _validate(
     row_facts: DataFrame,
     source: str,

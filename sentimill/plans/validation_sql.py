@@ -13,9 +13,11 @@ _MISSING_CELLS = """6 * count(*) - count(review_id) - count(reviewer_name) - cou
     - count(title) - count(review_text) - count(sentiment)"""
 _CLASS = f"coalesce(({BINARY_LABEL})::VARCHAR, sentiment)"
 
-VALIDATE_REVIEWS = f"""
+
+def _verdict_on(reviews: str) -> str:
+    return f"""
 WITH classes AS (
-    SELECT count(*) AS n FROM raw_reviews WHERE sentiment IS NOT NULL GROUP BY {_CLASS}),
+    SELECT count(*) AS n FROM {reviews} WHERE sentiment IS NOT NULL GROUP BY {_CLASS}),
 counts AS (
     SELECT count(*) AS n_rows,
            {count_where(BREAKS_SCHEMA)} AS schema_error_rows,
@@ -24,7 +26,7 @@ counts AS (
            {count_where(non_ascii("review_text"))} AS non_ascii_rows,
            {count_where("length(review_text) < lower_fence")} AS short_outliers,
            {count_where("length(review_text) > upper_fence")} AS long_outliers
-    FROM (SELECT *, {fences("length(review_text)")} FROM raw_reviews))
+    FROM (SELECT *, {fences("length(review_text)")} FROM {reviews}))
 SELECT *, (SELECT count(*) FROM classes) AS n_classes,
        coalesce((SELECT max(n) FROM classes), 0) * 5 > n_rows * 4 AS imbalanced,
        CASE WHEN schema_error_rows > 0 THEN 'FAILED' ELSE 'PASSED' END AS status,
@@ -32,6 +34,21 @@ SELECT *, (SELECT count(*) FROM classes) AS n_classes,
 FROM counts
 """
 
+
+VALIDATE_REVIEWS = _verdict_on("raw_reviews")
+
+CLEAN_AND_REVALIDATE_REVIEWS = f"""
+WITH sound AS (SELECT * FROM raw_reviews WHERE NOT {BREAKS_SCHEMA}),
+cleaned AS (
+    SELECT * FROM sound
+    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY data_version DESC, row_no DESC) = 1)
+SELECT 'before' AS stage, 0 AS n_invalid, 0 AS n_superseded, * FROM ({VALIDATE_REVIEWS})
+UNION ALL
+SELECT 'after', (SELECT count(*) FROM raw_reviews WHERE {BREAKS_SCHEMA}),
+       (SELECT count(*) FROM sound) - n_rows, *
+FROM ({_verdict_on("cleaned")})
+"""
+
 VALIDATE_LABELLED_TEXT = f"""
 WITH sound AS (SELECT review, label AS sentiment FROM {SPLIT_LINES} WHERE NOT malformed),
 classes AS (SELECT count(*) AS n FROM sound WHERE sentiment IS NOT NULL GROUP BY {_CLASS}),

@@ -21,14 +21,16 @@ from sentimill.operators.scoring import SentimentModel, version_of
 from sentimill.operators.vocabulary import Vocabulary
 from sentimill.sources.literal_rows import frame_of
 from sentimill.sources.location import Location
-from sentimill.sources.tables import SCHEMAS, existing_table, table_location
+from sentimill.sources.tables import SCHEMAS, stored_table
 
 DEPLOYED = "deployed"
 CANDIDATE = "candidate"
 
 # The leaves are variants so that a value of the wrong JSON type can be told from a right one.
 LINEAGE_SCHEMA = """run_id variant, run_name variant, model_type variant, model_version variant,
-    metrics struct<accuracy variant, roc_auc variant, f1_score variant>"""
+    experiment_name variant, trained_on variant, vocab_size variant, ngram_max variant,
+    max_features variant, random_state variant, metrics struct<accuracy variant, roc_auc variant,
+    f1_score variant, precision variant, recall variant>"""
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -111,14 +113,13 @@ class ModelRegistry:
         for table, rows in (("model_terms", terms), ("model_store", store)):
             # One file per save: it appears whole, and its statistics let other loads skip it.
             stamped = rows.withColumn("save_id", F.lit(save_id)).coalesce(1)
-            stamped.write.mode("append").parquet(table_location(self.folder, table).uri)
+            stored_table(self.folder, table).append(stamped)
 
     def _read(self, table: str) -> DataFrame:
-        location = existing_table(self.spark, self.folder.uri, table)
-        return location.read_parquet(f"{SCHEMAS[table]}, save_id bigint")
+        return stored_table(self.folder, table, "save_id bigint").read()
 
     def _header(self, name: str) -> Row | None:
-        if not table_location(self.folder, "model_store").exists():
+        if not stored_table(self.folder, "model_store").parts():
             return None
         saves = self._read("model_store").where(F.col("model_name") == name)
         headers = saves.select(

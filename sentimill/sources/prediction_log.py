@@ -1,17 +1,26 @@
 """The append-only audit log of predictions."""
 
+import json
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sentimill.errors import ConfigurationError
+from sentimill.execution import materialize
 from sentimill.functions.dates import utc_date
 from sentimill.functions.scores import confidence, predicted_sentiment
 from sentimill.operators.documents import stored_documents
+from sentimill.operators.groups import union_all
+from sentimill.operators.ordering import number_rows
 from sentimill.operators.scoring import SentimentModel, score
 from sentimill.sources.location import Location
-from sentimill.sources.sinks import distinct_values, read_partitions
-from sentimill.sources.tables import SCHEMAS, column_names, table_location
+from sentimill.sources.sinks import distinct_values
+from sentimill.sources.stored_table import StoredTable, column_names
+from sentimill.sources.tables import SCHEMAS
 
 # The columns that monitoring reads, then where a prediction came from and its unrounded scores.
 SCHEMA = f"""{SCHEMAS["prediction_log"]}, source string, request_id bigint, review_no int,
@@ -20,81 +29,131 @@ SCHEMA = f"""{SCHEMAS["prediction_log"]}, source string, request_id bigint, revi
 
 LOGGED_DECIMALS = 4
 
-_KEY = ["request_id", "review_no"]
+_REQUEST_ORDER = ["sent_at", "source", "request_id", "review_no"]
+
+
+@dataclass(frozen=True)
+class ScoringTask:
+    """Distinct, accepted reviews of one source, and the model that is to answer them.
+
+    The reviews need ``request_id``, ``sent_at``, ``traffic_batch``, their raw text and their text
+    features, and a ``review_no`` if a request can have several. They are read more than once, so
+    they should be cached; if they are partitioned by their key, scoring does not move their text.
+    """
+
+    reviews: DataFrame
+    source: str
+    model: SentimentModel
+    model_name: str
 
 
 class PredictionLog:
-    """Scores reviews and logs each one exactly once, for one writer at a time.
+    """Scores reviews and logs each one exactly once. All appends must go through one such writer.
 
-    A review is known by its source, ``request_id`` and ``review_no``. The log is partitioned by
+    A review is known by its source, ``request_id`` and ``review_no``. A new log is partitioned by
     the day on which requests were sent. Copies of a request share that day however late they come,
-    so only the keys of a few partitions have to be read to recognise them.
+    so only the keys of a few days have to be read to recognise them.
     """
 
     def __init__(self, folder: Location) -> None:
         """Open the folder's log, creating it if it is missing."""
-        self.location = table_location(folder, "prediction_log")
-        self.location.make_folder()
-        self._next_id = 1
-        self._last_written_days: list[date] | None = None
+        self._table = StoredTable(folder, "prediction_log", SCHEMA)
+        self._table.create()
+        self._id_record = folder / "prediction_log.state" / "ids.json"
+        self._copy_record = folder / "prediction_log.state" / "copied_from.json"
 
     def read(self) -> DataFrame:
         """The whole log as written."""
-        return self.location.read_parquet(SCHEMA)
+        return self._table.read()
 
-    def predictions(self, source: str) -> DataFrame:
-        """The rows of one source, with their scores unrounded."""
+    def predictions(self, source: str, days: Sequence[date] | None = None) -> DataFrame:
+        """The rows of one source, of all days or those given, with their scores unrounded."""
+        rows = self.read() if days is None else self._table.read_where("sent_day", days)
         exact = {
             "positive_probability": F.col("exact_probability"),
             "confidence": confidence("exact_probability"),
             "oov_rate": F.col("exact_oov_rate"),
         }
-        return self.read().where(F.col("source") == source).withColumns(exact)
+        return rows.where(F.col("source") == source).withColumns(exact)
 
-    def score_and_append(
-        self, reviews: DataFrame, source: str, model: SentimentModel, model_name: str
-    ) -> None:
-        """Score and log those of the distinct, accepted reviews that are not in the log yet.
-
-        They need the key, ``sent_at``, ``traffic_batch``, their raw text and their text features.
-        They are read several times, so the caller should cache them.
+    def start_from(self, folder: Location) -> None:
+        """Begin with a copy of another folder's log, unless that has been done before."""
+        if folder.qualified() == self._table.folder.qualified() or self._copy_record.exists():
+            return
+        if self._id_record.exists():
+            raise ConfigurationError(f"{self._table.folder} has a prediction log of its own")
+        history = StoredTable(folder, "prediction_log", SCHEMA).read()
+        if not self.read().isEmpty():
+            history = history.join(self.read(), "log_id", "left_anti")
+        self._table.append(history, "sent_day")
+        self._copy_record.write_json({"folder": folder})
+
+    def score_and_append(self, *tasks: ScoringTask) -> None:
+        """Score the reviews that are not in the log yet, and log them in the order they were sent.
+
+        Their ids continue those of the log without gaps.
         """
-        dated = reviews.withColumn("sent_day", utc_date("sent_at"))
-        days = distinct_values(dated, "sent_day")
-        if not days:
+        frames, days, n_rows = [], set(), 0
+        for task in tasks:
+            dated = task.reviews.withColumn("sent_day", utc_date("sent_at"))
+            if own_days := distinct_values(dated, "sent_day"):
+                rows, n_scored = _log_rows(self._unlogged(dated, task.source, own_days), task)
+                frames, days, n_rows = [*frames, rows], days.union(own_days), n_rows + n_scored
+        if not n_rows:
             return
-        logged = read_partitions(self.location, SCHEMA, "sent_day", days)
-        fresh = dated.join(logged.where(F.col("source") == source).select(*_KEY), _KEY, "left_anti")
-        scored = fresh.join(score(stored_documents(fresh, *_KEY), model), _KEY)
-
-        rows = scored.withColumns(
-            {
-                "logged_at": F.current_timestamp(),
-                "source": F.lit(source),
-                "model_name": F.lit(model_name),
-                "model_version": F.lit(model.version),
-                "sentiment": predicted_sentiment(),
-                "exact_probability": F.col("positive_probability"),
-                "exact_oov_rate": F.col("oov_rate"),
-                "positive_probability": F.round("positive_probability", LOGGED_DECIMALS),
-                "confidence": F.round(confidence(), LOGGED_DECIMALS),
-                "oov_rate": F.round("oov_rate", LOGGED_DECIMALS),
-                # Reviews are scored in bulk, so no single one has a latency.
-                "latency_ms": F.lit(None).cast("double"),
-            }
-        )
-        log_id = self._first_free_id() + F.monotonically_increasing_id()
-        numbered = rows.hint("rebalance", "sent_day").withColumn("log_id", log_id)
-        writer = numbered.select(*column_names(SCHEMA)).write
-        writer.mode("append").partitionBy("sent_day").parquet(self.location.uri)
-        self._last_written_days = days
-
-    def _first_free_id(self) -> int:
-        """An id above all logged ones. Only this object's first append has to search every day."""
-        if self.location.children():
-            days = self._last_written_days
-            rows = read_partitions(self.location, SCHEMA, "sent_day", days) if days else self.read()
-            highest = rows.agg(F.max("log_id")).collect()[0][0]
-            self._next_id = max(self._next_id, (highest or 0) + 1)
-        self._last_written_days = None
-        return self._next_id
+
+        last_id = self._last_id()
+        numbered = number_rows(union_all(frames), _REQUEST_ORDER, "number")
+        rows = numbered.withColumn("log_id", last_id + F.col("number"))
+        self._record_ids(last_id, pending_days=sorted(days))
+        self._table.append(rows.select(*column_names(SCHEMA)), "sent_day")
+        self._record_ids(last_id + n_rows)
+
+    def _unlogged(self, reviews: DataFrame, source: str, days: Sequence[date]) -> DataFrame:
+        return reviews.join(self.predictions(source, days), _key_of(reviews), "left_anti")
+
+    def _record_ids(self, last_id: int, pending_days: Sequence[date] = ()) -> None:
+        """Note that any higher id belongs to an unfinished append, and lies in one of its days."""
+        self._id_record.write_json({"last_id": last_id, "pending_days": pending_days})
+
+    def _last_id(self) -> int:
+        """The highest id in use. Only a log without a readable record has to be searched whole."""
+        try:
+            record = self._id_record.read_json() if self._id_record.exists() else None
+        except json.JSONDecodeError:
+            record = None
+        if record is None:
+            return self.read().agg(F.max("log_id")).first()[0] or 0
+        if days := [date.fromisoformat(day) for day in record["pending_days"]]:
+            highest = F.greatest(F.max("log_id"), F.lit(record["last_id"]))
+            return self._table.read_where("sent_day", days).agg(highest).first()[0]
+        return record["last_id"]
+
+
+def _key_of(reviews: DataFrame) -> list[str]:
+    return [name for name in ("request_id", "review_no") if name in reviews.columns]
+
+
+def _log_rows(reviews: DataFrame, task: ScoringTask) -> tuple[DataFrame, int]:
+    """The reviews as log rows without id, and their number. They share the time of scoring."""
+    key, started = _key_of(reviews), time.perf_counter()
+    scores = materialize(score(stored_documents(reviews, *key), task.model))
+    elapsed_ms, n_rows = 1_000 * (time.perf_counter() - started), scores.count()
+
+    rows = reviews.join(scores, key).withColumns(
+        {
+            "review_no": F.col("review_no") if "review_no" in key else F.lit(1),
+            "logged_at": F.current_timestamp(),
+            "source": F.lit(task.source),
+            "model_name": F.lit(task.model_name),
+            "model_version": F.lit(task.model.version),
+            "sentiment": predicted_sentiment(),
+            "exact_probability": F.col("positive_probability"),
+            "exact_oov_rate": F.col("oov_rate"),
+            "positive_probability": F.round("positive_probability", LOGGED_DECIMALS),
+            "confidence": F.round(confidence(), LOGGED_DECIMALS),
+            "oov_rate": F.round("oov_rate", LOGGED_DECIMALS),
+            "latency_ms": F.lit(elapsed_ms / max(n_rows, 1)),
+        }
+    )
+    return rows.select(*[name for name in column_names(SCHEMA) if name != "log_id"]), n_rows

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sentimill.sources.literal_rows import frame_of
 from sentimill.sources.location import Location
-from sentimill.sources.tables import SCHEMAS, table_location
+from sentimill.sources.tables import SCHEMAS, stored_table
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ def append_sweep(folder: Location, runs: Sequence[RunRecord]) -> None:
         identity = {"sweep_id": sweep_id, "run_id": run.run_id, "logged_at": logged_at}
         rows += [identity | entry for entry in _entries(run)]
     records = frame_of(folder.spark, rows, SCHEMAS["run_records"]).coalesce(1)
-    records.write.mode("append").parquet(table_location(folder, "run_records").uri)
+    stored_table(folder, "run_records").append(records)
 
 
 def summarize_runs(records: DataFrame, params: Sequence[str], metrics: Sequence[str]) -> DataFrame:

@@ -4,12 +4,16 @@ A data folder holds each table as ``<name>.parquet``, a single file or a folder
 write their tables in the same layout, so one folder can serve as both input and output.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from sentimill.errors import MissingInputError
+from sentimill.errors import ConfigurationError, MissingInputError
+from sentimill.operators.groups import union_all
 from sentimill.sources.location import Location
+from sentimill.sources.stored_table import StoredTable, column_names
 from sentimill.sources.versioned_table import VersionedTable
 
 SCHEMAS = {
@@ -44,56 +48,49 @@ REVIEW_COLUMNS = ("review_id", "reviewer_name", "rating", "title", "review_text"
 REQUIRED_COLUMNS = ("review_id", "review_text", "sentiment", "title")
 PROFILE_COLUMNS = ("review_text", "sentiment", "title")
 
+# The tables of reviews that features can be built from: as delivered, and after two kinds of check.
+RAW_REVIEWS, VALID_REVIEWS, CLEANED_REVIEWS = "raw_reviews", "valid_reviews", "cleaned_reviews"
 
-def column_names(schema: str) -> list[str]:
-    """The column names of a flat schema, in order."""
-    return [field.split()[0] for field in schema.split(",")]
-
-
-def table_location(folder: Location, name: str) -> Location:
-    """Where the named table lies in a data or output folder."""
-    return folder / f"{name}.parquet"
+# By type, a value beyond all real ones, as SQL.
+_IMPOSSIBLE_VALUES = {
+    "string": "'\U0010ffff\U0010ffff absent'",
+    "int": str(-(2**31)),
+    "bigint": str(-(2**63)),
+}
 
 
-def existing_table(spark: SparkSession, data_dir: str, name: str) -> Location:
-    """Where the named table lies. Fails with a clear message if it is not there."""
-    location = table_location(Location(spark, str(data_dir)), name)
-    if not location.exists():
-        raise MissingInputError(f"The table {name} is missing: nothing at {location}")
-    return location
+def stored_table(folder: Location, name: str, extra_columns: str | None = None) -> StoredTable:
+    """The named table of a data or output folder, with its declared columns and any others."""
+    return StoredTable(folder, name, _with_columns(SCHEMAS[name], extra_columns))
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()
-) -> DataFrame:
-    """The named table with its declared columns. Absent ones are null, unless ``required``."""
-    location = existing_table(spark, data_dir, name)
-    if required:
-        require_columns(spark.read.parquet(location.uri), required, location.uri)
-    return location.read_parquet(SCHEMAS[name]).select(*column_names(SCHEMAS[name]))
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named table with its declared columns. Absent ones are null."""
+    return stored_table(Location(spark, str(data_dir)), name).read()
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The named table as a stream that delivers each of its files once."""
-    location = existing_table(spark, data_dir, name)
-    if location.is_file():
-        # The file source takes only folders and patterns; this pattern matches just the file.
-        location = Location(spark, str(data_dir)) / f"{{{name}}}.parquet"
     # A stream's columns are fixed at its start, when the log may not have any partition yet.
-    schema = SCHEMAS[name] + (", sent_day date" if name == "prediction_log" else "")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location.uri).select(*column_names(SCHEMAS[name]))
+    partition = "sent_day date" if name == "prediction_log" else None
+    table = stored_table(Location(spark, str(data_dir)), name, partition)
+    return table.read_stream(files_per_batch).select(*column_names(SCHEMAS[name]))
 
 
 def read_reviews_as_stored(
-    spark: SparkSession, data_dir: str, required: Iterable[str]
+    spark: SparkSession, data_dir: str, required: Iterable[str], source: str = RAW_REVIEWS
 ) -> DataFrame:
-    """``raw_reviews`` with the columns that its files really have, extra ones included."""
-    location = existing_table(spark, data_dir, "raw_reviews")
-    stored = spark.read.parquet(location.uri)
-    require_columns(stored, ["row_no", *required], location.uri)
-    fields = [name for name in REVIEW_COLUMNS if name in stored.columns]
-    return stored.withColumns({name: stored[name].cast("string") for name in fields})
+    """Reviews with the columns that their files really have. Every file needs the required ones."""
+    folder = Location(spark, str(data_dir))
+    if source == RAW_REVIEWS:
+        parts = stored_table(folder, source).existing_parts()
+    elif source == CLEANED_REVIEWS:
+        parts = [VersionedTable(folder / source).folder()]
+    elif source == VALID_REVIEWS and (folder / source).exists():
+        parts = [folder / source]
+    else:
+        raise ConfigurationError(f"There is no table of reviews named '{source}' in {folder}")
+    return union_all(_as_text(part, ["row_no", *required]) for part in parts)
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> None:
@@ -105,7 +102,7 @@ def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> No
 
 def feature_store(folder: Location, extra_columns: str | None = None) -> VersionedTable:
     """The versioned feature table of a data or output folder."""
-    schema = ", ".join(filter(None, [SCHEMAS["review_features"], extra_columns]))
+    schema = _with_columns(SCHEMAS["review_features"], extra_columns)
     return VersionedTable(folder / "review_features", schema)
 
 
@@ -113,3 +110,36 @@ def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest published features, or else the plain ``review_features`` table."""
     store = feature_store(Location(spark, str(data_dir)))
     return store.read() if store.newest() else read_table(spark, data_dir, "review_features")
+
+
+def _with_columns(schema: str, extra_columns: str | None) -> str:
+    return ", ".join(filter(None, [schema, extra_columns]))
+
+
+def _as_text(part: Location, required: list[str]) -> DataFrame:
+    stored = part.spark.read.parquet(part.uri)
+    require_columns(stored, required, part.uri)
+    if not part.is_file():
+        _require_in_every_file(part, [stored.schema[name] for name in required])
+    fields = [name for name in REVIEW_COLUMNS if name in stored.columns]
+    return stored.withColumns({name: stored[name].cast("string") for name in fields})
+
+
+def _require_in_every_file(part: Location, fields: list[StructField]) -> None:
+    """Spark takes a folder's schema from one file, and reads what the others lack as null.
+
+    Here an absent column gets an impossible default instead. In files that have the columns, the
+    statistics rule that value out, so the search reads nothing but their footers.
+    """
+    defaults = {
+        field.name: _IMPOSSIBLE_VALUES.get(field.dataType.simpleString(), "NULL")
+        for field in fields
+    }
+    schema = StructType()
+    for field in fields:
+        schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": defaults[field.name]})
+    absent = {name: f"`{name}` = {default}" for name, default in sorted(defaults.items())}
+    names = F.concat_ws(", ", *[F.when(F.expr(test), name) for name, test in absent.items()])
+    lacking = part.read_parquet(schema).where(" OR ".join(absent.values()))
+    if found := lacking.agg(F.min(F.struct("_metadata.file_path", names))).first()[0]:
+        raise MissingInputError(f"{found[0]} lacks the required columns {found[1]}")

@@ -1,7 +1,7 @@
 """Tables that change by gaining versions, so that readers never see half a write."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -60,9 +60,16 @@ class VersionedTable:
         reader = self.location.spark.read
         return (reader if self.schema is None else reader.schema(self.schema)).parquet(*folders)
 
-    def release_before(self, version: int) -> None:
-        """Remove the older versions that this very object wrote. Others are left alone."""
-        for number in [number for number in self._written if number < version]:
+    def folder(self, version: int | None = None) -> Location:
+        """Where a version lies; by default the newest."""
+        folders = self._folders({self.newest() if version is None else version})
+        if not folders:
+            raise MissingInputError(f"The wanted version of {self.location} is not there")
+        return Location(self.location.spark, folders[0])
+
+    def release_except(self, versions: Collection[int]) -> None:
+        """Remove the other versions that this very object wrote. The rest are left alone."""
+        for number in self._written.keys() - set(versions):
             self._written.pop(number).remove()
 
     def _attempts(self) -> list[tuple[int, Location]]:

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,17 @@ def test_a_missing_table_or_column_is_an_error(spark, odd_data, data, job):
         job(spark, data)
 
 
+@pytest.mark.parametrize("file_name", ["a-first.parquet", "z-last.parquet"])
+def test_every_file_needs_the_required_columns(spark, data, file_name):
+    write_tables(data, raw_reviews=[review(1, title=None)])
+    assert validation.validate_reviews(spark, data).first().status == "PASSED"
+
+    table = data / "raw_reviews.parquet"
+    pq.write_table(pq.read_table(table).drop_columns(["title", "rating"]), table / file_name)
+    with pytest.raises(MissingInputError, match="required columns title$"):
+        validation.validate_reviews(spark, data)
+
+
 def test_extra_columns_are_allowed_and_their_nulls_counted(spark, tmp_path, data):
     reviews = read_table(spark, write_tables(tmp_path, raw_reviews=[review(1)]), "raw_reviews")
     changed = reviews.drop("rating").withColumn("shop.region", F.lit(None).cast("int"))
