@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sentimill.sources.tables import column_names, existing_table
+from sentimill.sources.location import Location
+from sentimill.sources.stored_table import StoredTable
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -17,14 +18,15 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table with its declared columns."""
-    location = existing_table(spark, data_dir, name)
-    return location.read_parquet(SCHEMAS[name]).select(*column_names(SCHEMAS[name]))
+    return _table(spark, data_dir, name).read()
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents. A table too small to give every core a split is dealt out to them."""
-    documents = read_corpus_table(spark, data_dir, "documents")
-    cores = spark.sparkContext.defaultParallelism
-    if existing_table(spark, data_dir, "documents").n_bytes() < cores * _SMALLEST_SPLIT_BYTES:
-        return documents.repartition(cores, "doc_id")
-    return documents
+    table, cores = _table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_small = sum(part.n_bytes() for part in table.parts()) < cores * _SMALLEST_SPLIT_BYTES
+    return table.read().repartition(cores, "doc_id") if is_small else table.read()
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
+    return StoredTable(Location(spark, str(data_dir)), name, SCHEMAS[name])
