@@ -1,56 +1,111 @@
 """An output table with one current row per key, kept up to date from micro-batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sentimill.execution import cached
 from sentimill.sources.literal_rows import empty_frame
 from sentimill.sources.location import Location
 from sentimill.sources.versioned_table import VersionedTable
 
+# Each run of a bucket has at least this many times the rows of the next newer one.
+_RUN_RATIO = 4
+_MANIFEST = "_runs.json"
+
+
+class _Run(NamedTuple):
+    """The rows that one batch wrote for one bucket."""
+
+    version: int
+    path: str
+    n_rows: int
+
 
 class KeyedTable:
     """Merges each batch's changes exactly once, as the table version of the same number.
 
     ``combine`` reduces several rows of a key to one, for instance by adding them up or by keeping
-    the newest. By default every version is the whole table. For a table that is too large to
-    rewrite so often, only every ``compact_every``-th version is; those in between hold just their
-    batch's changes, which ``read`` applies.
+    the newest. Keys are hashed into buckets, and a batch writes its changes as a new run of each
+    bucket that it touches. An older run is rewritten only once the changes since are a fair part of
+    it, so a batch costs in proportion to its own size, times a logarithm, and not to the table's.
     """
 
     def __init__(
         self,
         location: Location,
         schema: str,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        compact_every: int = 1,
+        n_buckets: int = 1,
     ) -> None:
         self._table = VersionedTable(location, schema)
+        self._keys = list(keys)
         self._combine = combine
-        self._compact_every = compact_every
+        self._n_buckets = n_buckets
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply a batch's changes, one row per key, unless that batch has been applied before."""
         if self._table.has(batch_id):
             return
-        if batch_id == 0 or batch_id % self._compact_every:
-            self._table.publish(changes, batch_id)
-            return
-        earlier = self._parts(batch_id - 1)
-        combined = self._combine(self._table.read(*earlier).unionByName(changes))
-        self._table.publish(combined, batch_id)
-        # The generation just replaced stays for readers that are still at work on it.
-        self._table.release_before(earlier[0])
+        before = self._runs()
+        with cached(changes) as rows:
+            self._table.publish_files(lambda to: self._write(rows, before, batch_id, to), batch_id)
+        # The runs just replaced stay for one more batch, for readers that are still at work.
+        in_use = {run.version for runs in before.values() for run in runs}
+        self._table.release_except(in_use | {batch_id})
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        newest = self._table.newest()
-        if newest is None:
-            return empty_frame(self._table.location.spark, self._table.schema)
-        parts = self._parts(newest)
-        rows = self._table.read(*parts)
-        return rows if len(parts) == 1 else self._combine(rows)
-
-    def _parts(self, version: int) -> range:
-        """The last whole version up to this one, and the changes since."""
-        return range(version - version % self._compact_every, version + 1)
+        """The current rows. Those of a bucket's oldest run pass unchanged unless they have news."""
+        buckets = self._runs().values()
+        oldest = self._read_runs(runs[0] for runs in buckets)
+        if all(len(runs) == 1 for runs in buckets):
+            return oldest
+        newer = self._read_runs(run for runs in buckets for run in runs[1:])
+        key = F.struct(*self._keys).alias("key")
+        keyed, changed_keys = oldest.select("*", key), newer.select(key)
+        changed = keyed.join(changed_keys, "key", "left_semi").drop("key")
+        unchanged = keyed.join(changed_keys, "key", "left_anti").drop("key")
+        return unchanged.unionByName(self._combine(changed.unionByName(newer)))
+
+    def _write(
+        self, changes: DataFrame, before: dict[int, list[_Run]], version: int, uri: str
+    ) -> None:
+        folder = Location(self._table.location.spark, uri)
+        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(self._n_buckets)).alias("bucket")
+        sizes = dict(changes.groupBy(bucket).count().collect())
+        kept = {at: self._runs_to_keep(at, before.get(at, []), n) for at, n in sizes.items()}
+        folded = [run for at in kept for run in before.get(at, [])[len(kept[at]) :]]
+
+        rows = self._combine(self._read_runs(folded).unionByName(changes)) if folded else changes
+        rows.select("*", bucket).write.partitionBy("bucket").parquet(uri)
+        if folded:
+            sizes = dict(folder.spark.read.parquet(uri).groupBy("bucket").count().collect())
+        name = uri.rpartition("/")[2]
+        after = {
+            at: [*kept[at], _Run(version, f"{name}/bucket={at}", n)] for at, n in sizes.items()
+        }
+        (folder / _MANIFEST).write_json(before | after)
+
+    def _runs_to_keep(self, bucket: int, runs: list[_Run], n_rows: int) -> list[_Run]:
+        # Buckets fill at the same pace. Different ratios keep them from all being due at once.
+        ratio, kept = _RUN_RATIO * (1 + bucket / self._n_buckets), list(runs)
+        while kept and kept[-1].n_rows < ratio * n_rows:
+            n_rows += kept.pop().n_rows
+        return kept
+
+    def _runs(self) -> dict[int, list[_Run]]:
+        """The runs of each bucket, oldest first."""
+        if self._table.newest() is None:
+            return {}
+        manifest = (self._table.folder() / _MANIFEST).read_json()
+        return {int(bucket): [_Run(*run) for run in runs] for bucket, runs in manifest.items()}
+
+    def _read_runs(self, runs: Iterable[_Run]) -> DataFrame:
+        table = self._table.location
+        paths = [(table / run.path).uri for run in runs]
+        if not paths:
+            return empty_frame(table.spark, self._table.schema)
+        return table.spark.read.schema(self._table.schema).parquet(*paths)

@@ -2,16 +2,20 @@
 
 A stream-stream join would either drop late rows at its watermark or hold the whole log in executor
 state for good. Instead, the few columns needed for matching are appended to a table partitioned by
-week. A batch reads only the weeks next to its own rows, so its cost does not grow with history, and
-no row can be too late.
+week and sorted by ``log_id``. A batch opens only the weeks next to its own rows, and in those reads
+only the stretches of ids that it touches. So its cost does not grow with history, and no row can be
+too late.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sentimill.execution import cached
 from sentimill.functions.dates import MICROS_PER_HOUR, period_number, utc_date
 from sentimill.functions.labels import is_sentiment_name
 from sentimill.operators.groups import salted_join, union_all
+from sentimill.operators.ordering import covering_ranges
+from sentimill.sources.location import Location
 from sentimill.sources.sinks import distinct_values, read_partitions
 from sentimill.sources.tables import read_stream
 from sentimill.sources.workspace import output_folder
@@ -25,6 +29,7 @@ _EVENT_SCHEMA = """log_id bigint, micros bigint, is_label boolean, sentiment str
     model_version string, batch_id bigint, week bigint"""
 _ACCURACY_SCHEMA = """log_day date, model_version string, n_predictions bigint, n_labels bigint,
     n_agree bigint, accuracy double"""
+_GROUP = ("log_day", "model_version")
 
 
 def stream_live_accuracy(
@@ -41,15 +46,14 @@ def stream_live_accuracy(
     """
     out = output_folder(spark, output_dir)
     history = out / "accuracy_events"
-    table = KeyedTable(out / "live_accuracy", _ACCURACY_SCHEMA, _add_up)
+    table = KeyedTable(out / "live_accuracy", _ACCURACY_SCHEMA, _GROUP, _add_up)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("batch_id", F.lit(batch_id))
-        stamped.write.mode("append").partitionBy("week").parquet(history.uri)
-        weeks = {week + step for week in distinct_values(batch, "week") for step in (-1, 0, 1)}
-        nearby = read_partitions(history, _EVENT_SCHEMA, "week", weeks)
-        touched_ids = batch.select("log_id").distinct()
-        table.merge(_add_up(_new_matches(nearby, touched_ids, batch_id)), batch_id)
+        ordered = stamped.sortWithinPartitions("week", "log_id")
+        ordered.write.mode("append").partitionBy("week").parquet(history.uri)
+        with cached(_events_of_same_ids(history, batch)) as related:
+            table.merge(_add_up(_new_matches(related, batch_id)), batch_id)
 
     events = _events(
         read_stream(spark, data_dir, "prediction_log", files_per_batch),
@@ -78,16 +82,22 @@ def _events(log: DataFrame, labels: DataFrame) -> DataFrame:
     return union_all(both).withColumn("week", period_number(F.col("micros"), MATCH_WINDOW_MICROS))
 
 
-def _new_matches(events: DataFrame, touched_ids: DataFrame, batch_id: int) -> DataFrame:
+def _events_of_same_ids(history: Location, batch: DataFrame) -> DataFrame:
+    weeks = {week + step for week in distinct_values(batch, "week") for step in (-1, 0, 1)}
+    nearby = read_partitions(history, _EVENT_SCHEMA, "week", weeks)
+    touched_ids = batch.select("log_id").distinct()
+    return nearby.where(covering_ranges(batch, "log_id")).join(touched_ids, "log_id", "left_semi")
+
+
+def _new_matches(events: DataFrame, batch_id: int) -> DataFrame:
     """Per prediction, what this batch adds. A match belongs to the batch that completes it."""
     labels = (
         events.where("is_label")
         .groupBy("log_id", F.col("micros").alias("label_micros"), F.col("sentiment").alias("label"))
         .agg(F.min("batch_id").alias("label_batch"))
     )
-    touched = events.where(~F.col("is_label")).join(touched_ids, "log_id", "left_semi")
     # A batch that is repeated after a failure appends its events a second time.
-    predictions = touched.dropDuplicates(["log_id"])
+    predictions = events.where(~F.col("is_label")).dropDuplicates(["log_id"])
     matches = salted_join(labels, predictions, "log_id", spread_by="label_micros")
 
     delay = F.col("label_micros") - F.col("micros")
@@ -107,5 +117,5 @@ def _new_matches(events: DataFrame, touched_ids: DataFrame, batch_id: int) -> Da
 
 def _add_up(rows: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("n_predictions", "n_labels", "n_agree")]
-    totals = rows.groupBy("log_day", "model_version").agg(*sums)
+    totals = rows.groupBy(*_GROUP).agg(*sums)
     return totals.withColumn("accuracy", F.col("n_agree") / F.col("n_labels"))

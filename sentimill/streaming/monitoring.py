@@ -9,9 +9,9 @@ from sentimill.functions.dates import utc_hour_start
 from sentimill.functions.scores import sentiment_counts, settled
 from sentimill.functions.text import is_token
 from sentimill.operators.drift import tagged_traffic_statistics
-from sentimill.operators.groups import latest_per_key
+from sentimill.operators.groups import latest_per_key, union_all
 from sentimill.operators.quality import is_dominant
-from sentimill.operators.requests import check_reviews, is_accepted
+from sentimill.operators.requests import accepted_requests
 from sentimill.operators.terms import term_counts
 from sentimill.operators.vocabulary import without_known
 from sentimill.sources.location import Location
@@ -24,6 +24,7 @@ from sentimill.thresholds import HIGH_OOV_RATE, LOW_MEAN_CONFIDENCE
 
 _REGISTER_SCHEMA = """word string, occurrences bigint, n_requests bigint, first_seen timestamp,
     last_seen timestamp"""
+_REGISTER_BUCKETS = 8
 
 
 def stream_traffic_batch_stats(
@@ -84,27 +85,32 @@ def stream_unseen_words(
     """Keep the register ``unseen_words`` of words that the deployed model lacks, and return it.
 
     Each accepted request counts once, however often it is delivered. To that end the stream
-    remembers the unknown words of each request, and nothing of its text besides.
+    remembers each request's id. A batch writes only the words that it has seen.
     """
     out = output_folder(spark, output_dir)
-    register = KeyedTable(out / "unseen_words", _REGISTER_SCHEMA, _add_up_words)
-    vocabulary = ModelRegistry(spark, data_dir).vocabulary(DEPLOYED)
-    requests = check_reviews(read_stream(spark, data_dir, "score_requests", files_per_batch))
-    counts = term_counts(requests.where(is_accepted()).select("request_id", "sent_at", "words"))
-    unseen = without_known(counts.where(is_token("term")), vocabulary)
-    sightings = first_arrivals(unseen, unseen.columns).select(
-        F.col("term").alias("word"),
-        "occurrences",
-        F.lit(1).alias("n_requests"),
-        F.col("sent_at").alias("first_seen"),
-        F.col("sent_at").alias("last_seen"),
+    register = KeyedTable(
+        out / "unseen_words", _REGISTER_SCHEMA, ["word"], _add_up_words, _REGISTER_BUCKETS
     )
+    vocabulary = ModelRegistry(spark, data_dir).vocabulary(DEPLOYED)
+    requests = read_stream(spark, data_dir, "score_requests", files_per_batch)
+    # A batch holds the arriving requests, and a row without ``sent_at`` for each id that is new.
+    events = union_all([requests, first_arrivals(requests, ["request_id"])])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        register.merge(_add_up_words(batch), batch_id)
+        new_ids = batch.where(F.isnull("sent_at")).select("request_id")
+        arrived = accepted_requests(batch.where(F.isnotnull("sent_at")), "sent_at")
+        counts = term_counts(arrived.join(new_ids, "request_id", "left_semi"))
+        sightings = without_known(counts.where(is_token("term")), vocabulary).select(
+            F.col("term").alias("word"),
+            "occurrences",
+            F.lit(1).alias("n_requests"),
+            F.col("sent_at").alias("first_seen"),
+            F.col("sent_at").alias("last_seen"),
+        )
+        register.merge(_add_up_words(sightings), batch_id)
 
     handler = evaluated_once(on_batch)
-    run_stream(sightings, handler, out, "unseen_words", poll_seconds, large_state=True)
+    run_stream(events, handler, out, "unseen_words", poll_seconds, large_state=True)
     return register.read()
 
 
@@ -113,7 +119,7 @@ def _keep_current(
 ) -> DataFrame:
     """Mirror a streaming aggregation in a table: each key's row from the latest batch wins."""
     newest = partial(latest_per_key, keys=[key], order=["batch_id"])
-    table = KeyedTable(out / name, f"{aggregate.schema.toDDL()}, batch_id bigint", newest)
+    table = KeyedTable(out / name, f"{aggregate.schema.toDDL()}, batch_id bigint", [key], newest)
 
     def on_batch(updated: DataFrame, batch_id: int) -> None:
         table.merge(updated.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)

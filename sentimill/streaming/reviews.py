@@ -9,9 +9,10 @@ from sentimill.functions.text import has_non_ascii
 from sentimill.operators.documents import newest_versions, review_features
 from sentimill.operators.groups import union_all
 from sentimill.operators.quality import split_by_validity
+from sentimill.plans.training import train_candidate
 from sentimill.sources.location import Location
 from sentimill.sources.sinks import append_new
-from sentimill.sources.tables import read_stream
+from sentimill.sources.tables import feature_store, read_stream
 from sentimill.sources.workspace import output_folder
 from sentimill.streaming.keyed_table import KeyedTable
 from sentimill.streaming.runner import FILES_PER_BATCH, evaluated_once, first_arrivals, run_stream
@@ -20,9 +21,12 @@ _STATUS_SCHEMA = """data_version int, n_rows bigint, valid_rows bigint, quaranti
     duplicates bigint, non_ascii_rows bigint, status string"""
 _STATUS_COUNTS = ("n_rows", "valid_rows", "quarantined_rows", "duplicates", "non_ascii_rows")
 
-_FEATURE_SCHEMA = """review_id string, data_version int, row_no bigint, clean_doc string,
-    n_words int, n_chars int, sentiment int"""
-_BATCHES_PER_COMPACTION = 64
+_FEATURE_SCHEMA = """feature_id bigint, review_id string, data_version int, row_no bigint,
+    clean_doc string, n_words int, n_chars int, sentiment int"""
+_FEATURE_BUCKETS = 16
+
+# The live feature tables: of all identified reviews, and of those that break no rule.
+LIVE_FEATURES, LIVE_VALID_FEATURES = "live_features", "live_valid_features"
 
 
 def stream_validate_reviews(
@@ -39,7 +43,7 @@ def stream_validate_reviews(
     To count repeats however far apart they come, the stream remembers each delivery's ids.
     """
     out = output_folder(spark, output_dir)
-    status = KeyedTable(out / "delivery_status", _STATUS_SCHEMA, _add_up_status)
+    status = KeyedTable(out / "delivery_status", _STATUS_SCHEMA, ["data_version"], _add_up_status)
     reviews = read_stream(spark, data_dir, "raw_reviews", files_per_batch)
     # A batch holds the arriving reviews, and a row without ``row_no`` for each id that is new.
     events = union_all([reviews, first_arrivals(reviews, ["data_version", "review_id"])])
@@ -74,26 +78,68 @@ def stream_feature_upserts(
     newest version has no words.
     """
     out = output_folder(spark, output_dir)
-    table = _live_features(out)
+    table = _live_features(out, LIVE_FEATURES)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = review_features(newest_versions(batch), "review_id", "data_version", "row_no")
-        table.merge(changes, batch_id)
+        table.merge(_feature_changes(batch), batch_id)
 
     reviews = read_stream(spark, data_dir, "raw_reviews", files_per_batch)
     run_stream(reviews, on_batch, out, "feature_upserts", poll_seconds)
-    return read_live_features(spark, out.uri)
+    return read_live_features(spark, out.uri).drop("feature_id")
+
+
+def train_from_review_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Take in the arrived reviews, and fit the word model on a snapshot of the valid ones.
+
+    Invalid rows go to ``quarantined_versions`` with their reasons and displace nothing. The others
+    keep ``live_valid_features`` current. The model is saved as the candidate, and its lineage names
+    the snapshot and says how the fit ended. Returns its terms; none while a class is absent.
+    """
+    out = output_folder(spark, output_dir)
+    table = _live_features(out, LIVE_VALID_FEATURES)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        _, invalid = split_by_validity(batch)
+        append_new(invalid, out / "quarantined_versions" / f"batch_id={batch_id}", ["row_no"])
+        valid = batch.where(broken_rules(quarantine_rules()) == "")
+        table.merge(_feature_changes(valid), batch_id)
+
+    reviews = read_stream(spark, data_dir, "raw_reviews", files_per_batch)
+    run_stream(reviews, on_batch, out, "valid_features")
+    snapshot = snapshot_live_features(spark, out.uri, table=LIVE_VALID_FEATURES)
+    return train_candidate(snapshot, feature_store(out).folder().uri, out)
 
 
-def read_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current rows of the table that ``stream_feature_upserts`` keeps in this folder."""
+def read_live_features(
+    spark: SparkSession, data_dir: str, *, table: str = LIVE_FEATURES
+) -> DataFrame:
+    """The current rows of a feature table that a stream keeps in this folder."""
     # Versions without words stay in the table, where they outrank older ones that come late.
-    return _live_features(Location(spark, str(data_dir))).read().where(F.col("n_words") > 0)
+    return _live_features(Location(spark, str(data_dir)), table).read().where("n_words > 0")
+
+
+def snapshot_live_features(
+    spark: SparkSession, data_dir: str, *, table: str = LIVE_FEATURES
+) -> DataFrame:
+    """Publish a stream's current features as the new version of the store that training reads."""
+    store = feature_store(Location(spark, str(data_dir)))
+    return store.read(store.publish(read_live_features(spark, data_dir, table=table)))
+
+
+def _live_features(folder: Location, name: str) -> KeyedTable:
+    keys = ["review_id"]
+    return KeyedTable(folder / name, _FEATURE_SCHEMA, keys, newest_versions, _FEATURE_BUCKETS)
 
 
-def _live_features(folder: Location) -> KeyedTable:
-    location = folder / "live_features"
-    return KeyedTable(location, _FEATURE_SCHEMA, newest_versions, _BATCHES_PER_COMPACTION)
+def _feature_changes(reviews: DataFrame) -> DataFrame:
+    keys = F.col("row_no").alias("feature_id"), "review_id", "data_version", "row_no"
+    return review_features(newest_versions(reviews), *keys)
 
 
 def _status_increments(events: DataFrame) -> DataFrame:

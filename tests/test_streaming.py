@@ -3,8 +3,10 @@
 import json
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -19,7 +21,17 @@ from sentimill.streaming.keyed_table import KeyedTable
 from tests.support.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.odd_rows import ODD_TABLES
 from tests.support.restated import sql_of
-from tests.support.tables import CUTOVER, MODELS, at, audit, prediction, request, write_tables
+from tests.support.tables import (
+    CUTOVER,
+    MODELS,
+    at,
+    audit,
+    prediction,
+    request,
+    review,
+    write_tables,
+)
+from tests.support.work import recorded_work
 
 # Each stream with the tables it reads and the method through which it commits a batch.
 STREAMS = [
@@ -149,16 +161,84 @@ def test_a_promotion_in_place_is_recorded_and_keeps_the_old_model(spark, odd_dat
     assert registry.version(decision["replaced_kept_as"]) == "1.0"
 
 
-@pytest.mark.parametrize("compact_every", [1, 3])
-def test_a_keyed_table_applies_each_batch_once_and_frees_old_versions(spark, out, compact_every):
-    def add_up(rows):
-        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def stored_rows(folder):
+    """The number of rows in each Parquet file below a folder."""
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+
 
-    table = KeyedTable(Location(spark, str(out)), "id bigint, n bigint", add_up, compact_every)
+def rows_written(folder, before):
+    return sum(n_rows for file, n_rows in stored_rows(folder).items() if file not in before)
+
+
+@pytest.mark.parametrize("n_buckets", [1, 3])
+def test_a_keyed_table_applies_each_batch_once_and_frees_old_versions(spark, out, n_buckets):
+    table = KeyedTable(Location(spark, str(out)), "id bigint, n bigint", ["id"], add_up, n_buckets)
     assert table.read().isEmpty()
     for batch_id in range(8):
         for _ in range(2):
             table.merge(spark.range(batch_id + 1).withColumn("n", F.col("id")), batch_id)
         expected = [(key, key * (batch_id + 1 - key)) for key in range(batch_id + 1)]
         assert_same_rows(table.read(), expected)
-    assert len(list(out.iterdir())) <= 2 * compact_every
+    assert len(list(out.iterdir())) <= 2 * n_buckets
+
+
+def test_a_keyed_table_rewrites_old_rows_only_once_changes_have_piled_up(spark, out):
+    table = KeyedTable(Location(spark, str(out)), "id bigint, n bigint", ["id"], add_up, 2)
+    expected, written = Counter(), []
+    for batch_id, keys in enumerate([range(5_000), range(9), range(4_990, 5_005), range(2_000)]):
+        before = stored_rows(out)
+        table.merge(spark.range(keys.start, keys.stop).selectExpr("id", "1L AS n"), batch_id)
+        written.append(rows_written(out, before))
+        expected.update(keys)
+        assert_same_rows(table.read(), expected.items())
+    assert written[0] == 5_000 and max(written[1:3]) <= 24 and written[3] == 5_005
+
+
+def spelled(number):
+    """A different word for every number."""
+    return "word" + "".join(chr(ord("a") + int(digit)) for digit in str(number))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (
+            reviews.stream_feature_upserts,
+            "raw_reviews",
+            lambda n: review(n, review_id=f"r{n % 5_001}"),
+        ),
+        (
+            monitoring.stream_unseen_words,
+            "score_requests",
+            lambda n: request(n, spelled(n % 5_001)),
+        ),
+    ],
+    ids=["features", "unseen words"],
+)
+def test_a_small_batch_leaves_a_long_history_alone(spark, data, out, job, table, row):
+    job(spark, write_tables(data, **{table: list(map(row, range(5_000)))}, **MODELS), out)
+    before = stored_rows(out)
+    with recorded_work(spark) as work:
+        result = job(spark, write_tables(data, **{table: [row(5_000), row(5_001)]}), out)
+    assert rows_written(out, before) == 2 and work.rows_read() < 200
+    assert result.count() == 5_001
+
+
+def test_scattered_late_labels_read_little_of_a_long_history(spark, data, out):
+    n_rows = 400_000
+    log = spark.range(n_rows).withColumnsRenamed({"id": "log_id"})
+    constants = {"logged_at": at(), "sentiment": "negative", "model_version": "1.0"}
+    log.withColumns({name: F.lit(value) for name, value in constants.items()}).write.parquet(
+        str(data / "prediction_log.parquet")
+    )
+    live_accuracy.stream_live_accuracy(spark, write_tables(data, audit_labels=[]), out)
+
+    write_tables(data, audit_labels=[audit(3, "negative"), audit(n_rows - 3, "positive")])
+    with recorded_work(spark) as work:
+        result = live_accuracy.stream_live_accuracy(spark, data, out)
+    assert work.rows_read() < n_rows / 4
+    assert rows_of(result) == [(at().date(), "1.0", 2, 2, 1, 0.5)]
