@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 from sentimill.functions.labels import NEGATIVE, POSITIVE
 from sentimill.thresholds import HIGH_OOV_RATE, LOW_CONFIDENCE
 
+# The logged columns that describe a group of predictions, with the name of each one's mean.
+TRAFFIC_MEANS = {
+    "n_words": "mean_words",
+    "oov_rate": "mean_oov",
+    "confidence": "mean_confidence",
+    "positive_probability": "mean_p_positive",
+}
+
 
 def logistic(decision_score: Column) -> Column:
     """The probability that a linear model's decision score stands for."""
@@ -42,13 +50,8 @@ def settled(mean: Column | str) -> Column:
 
 def traffic_means() -> list[Column]:
     """Aggregates that describe a group of logged predictions."""
-    return [
-        F.count("*").alias("requests"),
-        F.avg("n_words").alias("mean_words"),
-        F.avg("oov_rate").alias("mean_oov"),
-        F.avg("confidence").alias("mean_confidence"),
-        F.avg("positive_probability").alias("mean_p_positive"),
-    ]
+    means = [F.avg(name).alias(mean) for name, mean in TRAFFIC_MEANS.items()]
+    return [F.count("*").alias("requests"), *means]
 
 
 def sentiment_counts() -> list[Column]:

@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentimill.execution import materialize
 from sentimill.functions.arithmetic import percentage
-from sentimill.functions.scores import settled, traffic_means
+from sentimill.functions.scores import TRAFFIC_MEANS, settled, traffic_means
 from sentimill.operators.documents import stored_documents
-from sentimill.operators.groups import attach
+from sentimill.operators.groups import attach, union_all
+from sentimill.operators.ordering import number_rows
+from sentimill.operators.quality import is_dominant
 from sentimill.operators.vocabulary import Vocabulary, unknown_word_rates
 from sentimill.thresholds import (
     DOMINANT_CLASS_PCT,
@@ -36,7 +39,7 @@ SIGNALS = {
 # The recommendation for no, one, two, and three or more signals.
 DECISIONS = ("no_retrain", "monitor", "collect_more_data", "retrain")
 
-_SUMMED = (*SHIFT_NAMES, "confidence")
+_SUMMED = (*SHIFT_NAMES, "confidence", "positive_probability")
 
 
 def feature_moments(rows: DataFrame, side: str) -> DataFrame:
@@ -44,7 +47,7 @@ def feature_moments(rows: DataFrame, side: str) -> DataFrame:
     return rows.agg(
         *[F.avg(name).alias(f"{side}_mean_{name}") for name in SHIFT_NAMES],
         *[F.stddev_samp(name).alias(f"{side}_std_{name}") for name in SHIFT_NAMES],
-        F.count("*").alias(f"n_{side}"),
+        F.count("n_words").alias(f"n_{side}"),
     )
 
 
@@ -64,8 +67,8 @@ def shift(feature: str) -> Column:
     return distance / (F.col(f"train_std_{feature}") + 1e-9)
 
 
-def compare_features(baseline: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per feature with the mean and spread of both sides and the shift between them."""
+def compare_features(baseline: DataFrame, production: DataFrame) -> DataFrame:
+    """From both sides' moments, one row per feature with those and the shift between them."""
     comparisons = [
         F.struct(
             F.lit(name).alias("feature"),
@@ -79,7 +82,7 @@ def compare_features(baseline: DataFrame, log: DataFrame) -> DataFrame:
         )
         for name in SHIFT_NAMES
     ]
-    return attach(feature_moments(log, "prod"), baseline).select(F.inline(F.array(*comparisons)))
+    return attach(production, baseline).select(F.inline(F.array(*comparisons)))
 
 
 def tagged_traffic_statistics(log: DataFrame) -> DataFrame:
@@ -88,20 +91,78 @@ def tagged_traffic_statistics(log: DataFrame) -> DataFrame:
     return tagged.agg(*traffic_means(), F.max("logged_at").alias("last_logged_at"))
 
 
-def traffic_sums(log: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+def traffic_sums(log: DataFrame, by: Sequence[Column | str] = (), *more: Column) -> DataFrame:
     """Per group and predicted sentiment, the sums from which all signals follow.
 
     Being sums, they can be regrouped, such as days into weeks, without reading the log again.
     """
     return log.groupBy(*by, "sentiment").agg(
-        F.count("*").alias("requests"), *[F.sum(name).alias(name) for name in _SUMMED]
+        F.count("*").alias("requests"), *[F.sum(name).alias(name) for name in _SUMMED], *more
     )
 
 
-def weigh_evidence(sums: DataFrame, baseline: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+class TrafficSummary:
+    """All that a drift report says of the log, apart from latency, gathered in one pass."""
+
+    def __init__(self, log: DataFrame) -> None:
+        spreads = [F.var_pop(name).alias(f"{name}_variance") for name in SHIFT_NAMES]
+        latest = F.max("logged_at").alias("last_logged_at")
+        self._groups = materialize(traffic_sums(log, ["traffic_batch"], latest, *spreads))
+
+    def sums(self) -> DataFrame:
+        """Rows that add up to the ``traffic_sums`` of the whole log."""
+        return self._groups.select("sentiment", "requests", *_SUMMED)
+
+    def tagged_statistics(self) -> DataFrame:
+        """The ``tagged_traffic_statistics``."""
+        tagged = self._groups.where(F.isnotnull("traffic_batch")).groupBy("traffic_batch")
+        return tagged.agg(
+            F.sum("requests").alias("requests"),
+            *[
+                (F.sum(name) / F.sum("requests")).alias(mean)
+                for name, mean in TRAFFIC_MEANS.items()
+            ],
+            F.max("last_logged_at").alias("last_logged_at"),
+        )
+
+    def moments(self) -> DataFrame:
+        """The ``feature_moments``: the variance is that within the groups plus that among them."""
+        n_rows, means, spreads = F.sum("requests"), [], []
+        for name in SHIFT_NAMES:
+            means.append((F.sum(name) / n_rows).alias(f"prod_mean_{name}"))
+            offset = F.col(name) / F.col("requests") - F.col(f"prod_mean_{name}")
+            squares = F.sum(F.col("requests") * (F.col(f"{name}_variance") + offset * offset))
+            spreads.append(F.sqrt(F.try_divide(squares, n_rows - 1)).alias(f"prod_std_{name}"))
+        return attach(self._groups, self._groups.agg(*means)).agg(*spreads, *means)
+
+
+def class_mix(sums: DataFrame) -> DataFrame:
+    """From ``traffic_sums``, each sentiment's rank, share and means, and a null one for all."""
+    totals = [
+        F.sum(name).alias(name) for name in ("requests", "confidence", "positive_probability")
+    ]
+    per_class = sums.groupBy("sentiment").agg(*totals)
+    classes = number_rows(per_class, [F.desc("requests"), "sentiment"], "class_rank")
+    whole = classes.agg(*totals)
+    all_rows = whole.select("requests").scalar()
+    return union_all([classes, whole.where(F.col("requests") > 0)]).select(
+        "sentiment",
+        F.col("class_rank").cast("int"),
+        F.col("requests").alias("n_rows"),
+        percentage("requests", all_rows).alias("pct"),
+        (F.col("confidence") / F.col("requests")).alias("mean_confidence"),
+        (F.col("positive_probability") / F.col("requests")).alias("mean_probability"),
+        (F.isnotnull("class_rank") & is_dominant("requests", all_rows)).alias("dominant"),
+    )
+
+
+def weigh_evidence(
+    sums: DataFrame, baseline: DataFrame, by: Sequence[str] = (), rounded: bool = False
+) -> DataFrame:
     """Per group of ``traffic_sums``: measures, signals, how many fire, and the ``decision``.
 
-    Any further numeric columns of ``sums`` are added up as well.
+    Any further numeric columns of ``sums`` are added up as well. Small groups often lie exactly on
+    a limit; with ``rounded``, the order of summing cannot push them over it.
     """
     totals = [
         F.sum(name).alias(name) for name in sums.columns if name not in (*by, "sentiment")
@@ -116,7 +177,7 @@ def weigh_evidence(sums: DataFrame, baseline: DataFrame, by: Sequence[str] = ())
         "top_class_pct": percentage("top_class_rows", "requests"),
     }
     signals = {
-        name: _fires(F.col(measure), side, limit)
+        name: _fires(settled(measure) if rounded else F.col(measure), side, limit)
         for name, (measure, side, limit) in SIGNALS.items()
     }
     decision = F.lit(list(DECISIONS))[F.least("triggered", F.lit(len(DECISIONS) - 1))]
@@ -146,5 +207,4 @@ def evidence_rows(verdicts: DataFrame) -> DataFrame:
 
 
 def _fires(measure: Column, side: str, limit: float) -> Column:
-    beyond = settled(measure) > limit if side == "above" else settled(measure) < limit
-    return F.coalesce(beyond, F.lit(False))
+    return F.coalesce(measure > limit if side == "above" else measure < limit, F.lit(False))

@@ -1,5 +1,7 @@
 """Comparing logged traffic with the training data. These jobs advise; they never retrain."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +14,26 @@ from sentimill.operators.documents import stored_documents
 from sentimill.operators.drift import (
     SHIFT_NAMES,
     SIGNALS,
+    TrafficSummary,
+    class_mix,
     compare_features,
     evidence_rows,
+    feature_moments,
     tagged_traffic_statistics,
     traffic_sums,
     training_baseline,
     weigh_evidence,
 )
+from sentimill.operators.groups import union_all
 from sentimill.operators.terms import term_counts
-from sentimill.plans.log_reports import latency_percentiles, prediction_mix
+from sentimill.operators.vocabulary import Vocabulary
+from sentimill.plans.log_reports import latency_percentiles
 from sentimill.sources.literal_rows import frame_of
 from sentimill.sources.location import Location
 from sentimill.sources.model_registry import DEPLOYED, ModelRegistry
 from sentimill.sources.sinks import publish_table
 from sentimill.sources.tables import read_features, read_table
+from sentimill.sources.versioned_table import VersionedTable
 from sentimill.sources.workspace import output_folder
 
 WEEK_DAYS = 7
@@ -34,6 +42,8 @@ WEEK_DAYS = 7
 SHOWN_ROWS = 25
 
 _VERDICT = ("triggered", "decision")
+_SAVED_BASELINE = "oov_baseline"
+_INPUTS = "_inputs.json"
 
 
 def analyze_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,27 +53,30 @@ def analyze_drift(spark: SparkSession, data_dir: str, output_dir: str | None = N
     mix, latency percentiles and statistics per traffic tag. An empty log is an error.
     """
     log = read_table(spark, data_dir, "prediction_log")
-    baseline = _baseline(spark, data_dir)
-    if log.isEmpty():
+    baseline, traffic, latencies = in_parallel(
+        spark,
+        [
+            lambda: materialize(_baseline(spark, data_dir)),
+            lambda: TrafficSummary(log),
+            lambda: latency_percentiles(spark, data_dir),
+        ],
+    )
+    if traffic.sums().isEmpty():
         raise NotEnoughDataError("The prediction log is empty; score some traffic first")
-    folder = output_folder(spark, output_dir) / "reports" / "drift"
 
-    def compare_with_baseline() -> tuple[DataFrame, list[Row]]:
-        fixed = materialize(baseline)
-        weighed = weigh_evidence(traffic_sums(log), fixed)
-        compared = compare_features(fixed, log)
-        (row,), features = in_parallel(spark, [weighed.collect, compared.collect])
-        return frame_of(spark, [row.asDict()], weighed.schema), features
-
-    (verdict, features), mix, latency, tags = in_parallel(
+    folder = output_folder(spark, output_dir) / "reports" / "drift"
+    weighed = weigh_evidence(traffic.sums(), baseline)
+    (measured,), features, mix, latency, tags = in_parallel(
         spark,
         [
-            compare_with_baseline,
-            lambda: _save(prediction_mix(spark, data_dir), folder / "class_mix", "n_rows"),
-            lambda: _save(latency_percentiles(spark, data_dir), folder / "latency", "n_rows"),
-            lambda: _save(tagged_traffic_statistics(log), folder / "traffic_batches", "requests"),
+            weighed.collect,
+            lambda: compare_features(baseline, traffic.moments()).collect(),
+            lambda: _save(class_mix(traffic.sums()), folder / "class_mix", "n_rows"),
+            lambda: _save(latencies, folder / "latency", "n_rows"),
+            lambda: _save(traffic.tagged_statistics(), folder / "traffic_batches", "requests"),
         ],
     )
+    verdict = frame_of(spark, [measured.asDict()], weighed.schema)
     tables = {
         "Evidence": evidence_rows(verdict).collect(),
         "Training against production": features,
@@ -71,7 +84,7 @@ def analyze_drift(spark: SparkSession, data_dir: str, output_dir: str | None = N
         "Latency in ms (- is the whole log)": latency,
         "Largest traffic batches": tags,
     }
-    (folder / "report.txt").write_text(reports.drift_report(verdict.first(), tables))
+    (folder / "report.txt").write_text(reports.drift_report(measured, tables))
     return verdict.select(
         "n_train",
         F.col("requests").alias("n_logged"),
@@ -93,7 +106,7 @@ def retraining_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean and spread of length and unseen-word rate between training and production."""
     log = read_table(spark, data_dir, "prediction_log")
-    return compare_features(_baseline(spark, data_dir), log)
+    return compare_features(_baseline(spark, data_dir), feature_moments(log, "prod"))
 
 
 def baseline_oov_rates(
@@ -102,13 +115,15 @@ def baseline_oov_rates(
     """Count each training document's words that the deployed model does not know.
 
     This is the floor that production is compared with. It is published in ``oov_baseline``, with
-    the version of the model that it belongs to.
+    the version of the model that it belongs to. The drift jobs on that folder then use it, and do
+    not read the training text again, for as long as features and vocabulary stay the same.
     """
     registry = ModelRegistry(spark, data_dir)
     vocabulary, version = in_parallel(
         spark, [lambda: registry.vocabulary(DEPLOYED), lambda: registry.version(DEPLOYED)]
     )
-    documents = stored_documents(spread(read_features(spark, data_dir), "feature_id"), "feature_id")
+    features = read_features(spark, data_dir)
+    documents = stored_documents(spread(features, "feature_id"), "feature_id")
     unknown = F.when(F.isnull("idf"), F.col("occurrences"))
     rates = (
         term_counts(documents)
@@ -121,8 +136,13 @@ def baseline_oov_rates(
             F.lit(version).alias("model_version"),
         )
     )
-    target = output_folder(spark, output_dir) / "oov_baseline"
-    return publish_table(rates, target).drop("model_version")
+
+    def write(folder: str) -> None:
+        rates.write.parquet(folder)
+        (Location(spark, folder) / _INPUTS).write_json(_describe_inputs(features, vocabulary))
+
+    table = VersionedTable(output_folder(spark, output_dir) / _SAVED_BASELINE, rates.schema)
+    return table.read(table.publish_files(write)).drop("model_version")
 
 
 def traffic_batch_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +154,8 @@ def drift_by_traffic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the retraining evidence for each traffic tag, to find which source is drifting."""
     by = ["traffic_batch"]
     tagged = read_table(spark, data_dir, "prediction_log").where(F.isnotnull("traffic_batch"))
-    return weigh_evidence(traffic_sums(tagged, by), _baseline(spark, data_dir), by).select(
+    weighed = weigh_evidence(traffic_sums(tagged, by), _baseline(spark, data_dir), by, rounded=True)
+    return weighed.select(
         *by, "requests", "mean_oov", "mean_confidence", "oov_shift", "words_shift", *_VERDICT
     )
 
@@ -150,7 +171,7 @@ def daily_drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("day_rows", F.when(F.col("age") == 0, F.col("requests")))
         .drop("day", "age")
     )
-    weighed = weigh_evidence(weekly, _baseline(spark, data_dir), ["log_day"])
+    weighed = weigh_evidence(weekly, _baseline(spark, data_dir), ["log_day"], rounded=True)
     week_rows = F.col("requests").alias("week_rows")
     return weighed.where(F.col("day_rows") > 0).select(
         "log_day", "day_rows", week_rows, "mean_oov", "oov_shift", *_VERDICT
@@ -158,8 +179,23 @@ def daily_drift_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = spread(read_features(spark, data_dir), "feature_id")
-    return training_baseline(features, ModelRegistry(spark, data_dir).vocabulary(DEPLOYED))
+    features = read_features(spark, data_dir)
+    vocabulary = ModelRegistry(spark, data_dir).vocabulary(DEPLOYED)
+    saved = VersionedTable(Location(spark, str(data_dir)) / _SAVED_BASELINE, "oov_rate double")
+    if saved.newest() and (inputs := saved.folder() / _INPUTS).exists():
+        if inputs.read_json() == _describe_inputs(features, vocabulary):
+            return feature_moments(union_all([features, saved.read()]), "train")
+    return training_baseline(spread(features, "feature_id"), vocabulary)
+
+
+def _describe_inputs(features: DataFrame, vocabulary: Vocabulary) -> dict[str, object]:
+    """Checksums of what a baseline depends on. None of them needs the text."""
+    sizes = F.bit_xor(F.xxhash64("feature_id", "n_words", "n_chars"))
+    return {
+        "feature_files": sha256("\n".join(sorted(features.inputFiles())).encode()).hexdigest(),
+        "feature_sizes": features.agg(sizes).first()[0],
+        "terms": vocabulary.terms.agg(F.bit_xor(F.xxhash64("term"))).first()[0],
+    }
 
 
 def _save(rows: DataFrame, target: Location, size_column: str) -> list[Row]:

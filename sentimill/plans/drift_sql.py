@@ -17,13 +17,14 @@ def _shift(feature: str) -> str:
         / ((SELECT stddev_samp({feature}) FROM baseline) + 1e-9)"""
 
 
-def _evidence(production: str) -> str:
+def _evidence(production: str, compared: str = "round({}, 9)") -> str:
     """Measures, signals and the decision for each ``group_key`` of the production rows."""
     return f"""(
-    SELECT *, coalesce(round(oov_shift, 9) > 1, false) AS oov_shifted,
-           round(mean_oov, 9) > 0.35 AS oov_high,
-           coalesce(round(words_shift, 9) > 1, false) AS length_shifted,
-           round(mean_confidence, 9) < 0.5 AS confidence_low, top_class_pct > 80 AS mix_skewed,
+    SELECT *, coalesce({compared.format("oov_shift")} > 1, false) AS oov_shifted,
+           {compared.format("mean_oov")} > 0.35 AS oov_high,
+           coalesce({compared.format("words_shift")} > 1, false) AS length_shifted,
+           {compared.format("mean_confidence")} < 0.5 AS confidence_low,
+           top_class_pct > 80 AS mix_skewed,
            oov_shifted::INT + oov_high::INT + length_shifted::INT + confidence_low::INT
                + mix_skewed::INT AS triggered,
            CASE triggered WHEN 0 THEN 'no_retrain' WHEN 1 THEN 'monitor'
@@ -37,7 +38,7 @@ def _evidence(production: str) -> str:
           GROUP BY group_key))"""
 
 
-_OVERALL = _evidence("SELECT *, 'all' AS group_key FROM prediction_log")
+_OVERALL = _evidence("SELECT *, 'all' AS group_key FROM prediction_log", compared="{}")
 
 ANALYZE_DRIFT = f"""{_WITH_BASELINE}
 SELECT (SELECT count(*) FROM baseline) AS n_train, requests AS n_logged,

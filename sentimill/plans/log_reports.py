@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentimill.execution import materialize
@@ -10,9 +10,10 @@ from sentimill.functions.arithmetic import percentage, zero_if_null
 from sentimill.functions.labels import POSITIVE
 from sentimill.functions.rules import prediction_rules
 from sentimill.functions.scores import prediction_warnings, sentiment_counts, traffic_means
-from sentimill.operators.groups import row_count, union_all
+from sentimill.operators.drift import class_mix, traffic_sums
+from sentimill.operators.groups import row_count
 from sentimill.operators.ordering import end_rows, number_rows
-from sentimill.operators.quality import count_violations, is_dominant
+from sentimill.operators.quality import count_violations
 from sentimill.operators.quantiles import SKETCH_ACCURACY, exact_quantiles
 from sentimill.sources.tables import read_table
 
@@ -84,40 +85,39 @@ def log_output_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_violations(log, prediction_rules(), "log_id", by=["model_version"])
 
 
-def prediction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_mix(
+    spark: SparkSession, data_dir: str, *, traffic_batch: str | None = None
+) -> DataFrame:
     """Show the share of each predicted class, to catch scores collapsing toward one of them.
 
-    A further row with a null ``sentiment`` describes the whole log.
+    A further row with a null ``sentiment`` describes the whole log, or the one tag.
     """
-    summed = ("confidence", "positive_probability")
-    per_class = (
-        _read_log(spark, data_dir)
-        .groupBy("sentiment")
-        .agg(F.count("*").alias("n_rows"), *[F.sum(name).alias(name) for name in summed])
-    )
-    classes = number_rows(per_class, [F.desc("n_rows"), "sentiment"], "class_rank")
-    whole = classes.agg(*[F.sum(name).alias(name) for name in ("n_rows", *summed)])
-    all_rows = whole.select("n_rows").scalar()
-    return union_all([classes, whole.where(F.col("n_rows") > 0)]).select(
+    return class_mix(traffic_sums(_read_log(spark, data_dir, traffic_batch)))
+
+
+def sentiment_mix_by_tag(
+    spark: SparkSession, data_dir: str, *, traffic_batch: str | None = None
+) -> DataFrame:
+    """Rank the predicted labels within each traffic tag, or none, unexpected labels included."""
+    pairs = _read_log(spark, data_dir, traffic_batch).groupBy("traffic_batch", "sentiment").count()
+    # A tag has one row per distinct label by now.
+    tag = Window.partitionBy("traffic_batch")
+    return pairs.select(
+        "traffic_batch",
         "sentiment",
-        F.col("class_rank").cast("int"),
-        "n_rows",
-        percentage("n_rows", all_rows).alias("pct"),
-        (F.col("confidence") / F.col("n_rows")).alias("mean_confidence"),
-        (F.col("positive_probability") / F.col("n_rows")).alias("mean_probability"),
-        (F.isnotnull("class_rank") & is_dominant("n_rows", all_rows)).alias("dominant"),
+        F.row_number().over(tag.orderBy(F.desc("count"), "sentiment")).alias("class_rank"),
+        F.col("count").alias("n_rows"),
+        percentage("count", F.sum("count").over(tag)).alias("pct"),
     )
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report exact median, 95th percentile and maximum latency per version, and overall (null).
 
-    Percentiles rather than a mean, which a few cold starts would drag up. Predictions that were
-    made in bulk have no latency and are left out.
+    Percentiles rather than a mean, which a few cold starts would drag up.
     """
-    timed = _timed_predictions(spark, data_dir)
     keys = ["model_version", "latency_ms"]
-    histogram = timed.groupingSets([keys, ["latency_ms"]], *keys).count()
+    histogram = _read_log(spark, data_dir).groupingSets([keys, ["latency_ms"]], *keys).count()
     quantiles = {"median_ms": 0.5, "p95_ms": 0.95, "max_ms": 1.0}
     return exact_quantiles(histogram, ["model_version"], "latency_ms", quantiles)
 
@@ -126,7 +126,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate median and 95th percentile latency per traffic tag, within 0.1% in rank."""
     estimates = F.percentile_approx("latency_ms", [0.5, 0.95], SKETCH_ACCURACY)
     return (
-        _timed_predictions(spark, data_dir)
+        _read_log(spark, data_dir)
         .groupBy("traffic_batch")
         .agg(
             F.count("*").alias("n_rows"),
@@ -140,7 +140,3 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_log(spark: SparkSession, data_dir: str, traffic_batch: str | None = None) -> DataFrame:
     log = read_table(spark, data_dir, "prediction_log")
     return log if traffic_batch is None else log.where(F.col("traffic_batch") == traffic_batch)
-
-
-def _timed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read_log(spark, data_dir).where(F.isnotnull("latency_ms"))

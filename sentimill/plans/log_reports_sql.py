@@ -57,6 +57,14 @@ FROM (SELECT sentiment, count(*) AS n_rows, avg(confidence) AS mean_confidence,
       FROM prediction_log GROUP BY ROLLUP (sentiment) HAVING count(*) > 0)
 """
 
+SENTIMENT_MIX_BY_TAG = """
+SELECT traffic_batch, sentiment,
+       row_number() OVER (PARTITION BY traffic_batch ORDER BY count(*) DESC, sentiment)::INT
+           AS class_rank,
+       count(*) AS n_rows, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY traffic_batch) AS pct
+FROM prediction_log GROUP BY traffic_batch, sentiment
+"""
+
 LATENCY_PERCENTILES = """
 SELECT model_version, count(*) AS n_rows, quantile_cont(latency_ms, 0.5) AS median_ms,
        quantile_cont(latency_ms, 0.95) AS p95_ms, max(latency_ms) AS max_ms

@@ -1,6 +1,6 @@
 """Exploration of the raw reviews as people wrote them, before any cleaning."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentimill import reports
@@ -26,11 +26,14 @@ from sentimill.operators.groups import (
 from sentimill.operators.ordering import end_rows
 from sentimill.operators.quantiles import describe_lengths, length_histogram
 from sentimill.sources.literal_rows import frame_of
+from sentimill.sources.location import Location
+from sentimill.sources.sinks import publish_table
 from sentimill.sources.tables import PROFILE_COLUMNS, read_reviews_as_stored, read_table
 from sentimill.sources.workspace import output_folder
 
 TOP_WORDS = 20
 SHOWN_ROWS = 5
+SHOWN_LABELS = 25
 
 _PROFILE_SCHEMA = """n_rows bigint, duplicates bigint, missing_labels bigint, n_negative bigint,
     n_positive bigint, non_ascii_rows bigint, length_mean double, length_std double, length_min int,
@@ -51,25 +54,27 @@ _LENGTH_COLUMNS = {
 def profile_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the raw reviews in one row: size, duplicates, labels, lengths and frequent words.
 
-    A fuller ``summary.txt``, and the class counts as chart data, go to ``reports/profile``.
+    ``reports/profile`` gets a fuller ``summary.txt``, the two class counts as chart data, and the
+    count of every numeric label.
     """
     stored = read_reviews_as_stored(spark, data_dir, PROFILE_COLUMNS)
     reviews = spread(stored, "row_no")
     first_rows = _with_statistics(end_rows(stored, "row_no", SHOWN_ROWS))
+    folder = output_folder(spark, output_dir) / "reports" / "profile"
     with cached(_profile_facts(reviews)) as facts:
         profile = side_by_side([_profile_totals(facts), count_duplicates(facts, ["text", "label"])])
-        (totals,), lengths, words, shown = in_parallel(
+        (totals,), labels, lengths, words, shown = in_parallel(
             spark,
             [
                 profile.collect,
+                lambda: _count_labels(facts, folder / "label_counts"),
                 _describe(facts).collect,
                 _most_frequent_words(reviews, TOP_WORDS).collect,
                 first_rows.select("row_no", "label", "review").orderBy("row_no").collect,
             ],
         )
 
-    folder = output_folder(spark, output_dir) / "reports" / "profile"
-    report = reports.profile_report(totals, sorted(lengths), words, shown)
+    report = reports.profile_report(totals, stored.columns, labels, sorted(lengths), words, shown)
     (folder / "summary.txt").write_text(report)
     (folder / "sentiment_counts.csv").write_text(
         f"sentiment,count\nNegative,{totals.n_negative}\nPositive,{totals.n_positive}\n"
@@ -192,6 +197,12 @@ def _describe(rows: DataFrame, *by: str) -> DataFrame:
     return describe_lengths(length_histogram(lengths, ["metric", *by]), ["metric", *by])
 
 
+def _count_labels(facts: DataFrame, target: Location) -> list[Row]:
+    """Publish the count of each label, and return the largest for the text report."""
+    counts = publish_table(facts.where(F.isnotnull("label")).groupBy("label").count(), target)
+    return sorted(counts.orderBy(F.desc("count"), "label").limit(SHOWN_LABELS).collect())
+
+
 def _profile_facts(reviews: DataFrame) -> DataFrame:
     return _with_statistics(reviews).select(
         "label",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentimill.execution import materialize, with_computed
-from sentimill.functions.json_text import number_value, parse_object, string_value
+from sentimill.functions.json_text import integer_value, number_value, parse_object, string_value
 from sentimill.operators.groups import side_by_side, top_per_group
 from sentimill.operators.scoring import UNKNOWN_VERSION, VERSION_KEYS
 from sentimill.plans.model_selection import REPORTED_DECIMALS
@@ -62,17 +62,12 @@ def load_model_lineage(
     ``status`` is "missing" or "corrupt" if the lineage cannot be read. Such models, and those
     without terms, cannot be served; they are written to ``reports/unservable_models``.
     """
-    stored = ModelRegistry(spark, data_dir).inventory()
-    parsed = with_computed(stored, lineage=parse_object(lineage_text(), LINEAGE_SCHEMA))
     lineage = F.col("lineage")
-    status = (
-        F.when(lineage_text().isNull(), "missing").when(lineage.isNull(), "corrupt").otherwise("ok")
-    )
     labels = [F.nullif(string_value(lineage[key]), F.lit("")) for key in VERSION_KEYS]
     served_version = F.when(lineage.isNotNull(), F.coalesce(*labels, F.lit(UNKNOWN_VERSION)))
-    models = parsed.select(
+    models = _stored_models(spark, data_dir).select(
         "model_name",
-        status.alias("status"),
+        "status",
         served_version.alias("served_version"),
         *[string_value(lineage[name]).alias(name) for name in _IDENTITY],
         *[number_value(lineage["metrics"][name]).alias(name) for name in _HEADLINE_METRICS],
@@ -90,3 +85,30 @@ def load_model_lineage(
     publish_csv(unservable.select("model_name", "status", "n_terms"), target)
     logger.info("Models that cannot be served are listed in %s", target)
     return traced
+
+
+def describe_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each stored model was made, and whether it has as many terms as its lineage says.
+
+    A fact that the lineage lacks, or holds as another kind of value, is null.
+    """
+    lineage = F.col("lineage")
+    settings = ("vocab_size", "ngram_max", "max_features", "random_state")
+    described = _stored_models(spark, data_dir).select(
+        "model_name",
+        "status",
+        *[string_value(lineage[name]).alias(name) for name in ("experiment_name", "trained_on")],
+        *[integer_value(lineage[name]).alias(name) for name in settings],
+        number_value(lineage["metrics"]["precision"]).alias("precision_score"),
+        number_value(lineage["metrics"]["recall"]).alias("recall_score"),
+        "n_terms",
+    )
+    return described.withColumn("vocab_matches", F.col("vocab_size") == F.col("n_terms"))
+
+
+def _stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inventory with each model's parsed ``lineage``, and the ``status`` of that."""
+    stored = ModelRegistry(spark, data_dir).inventory()
+    parsed = with_computed(stored, lineage=parse_object(lineage_text(), LINEAGE_SCHEMA))
+    unreadable = F.when(lineage_text().isNull(), "missing").when(F.isnull("lineage"), "corrupt")
+    return parsed.withColumn("status", unreadable.otherwise("ok"))

@@ -18,6 +18,19 @@ def _number(path: str) -> str:
         THEN (lineage ->> '{path}')::DOUBLE END"""
 
 
+def _integer(path: str) -> str:
+    return f"""CASE WHEN json_type(lineage, '{path}') IN ('BIGINT', 'UBIGINT')
+        THEN TRY_CAST(lineage ->> '{path}' AS BIGINT) END"""
+
+
+_PARSED_MODELS = """(
+    SELECT model_name, coalesce(meta_json, legacy_meta_json) AS chosen,
+           CASE WHEN json_valid(chosen) THEN CASE WHEN json_type(chosen) = 'OBJECT' THEN chosen END
+           END AS lineage,
+           CASE WHEN chosen IS NULL THEN 'missing' WHEN lineage IS NULL THEN 'corrupt' ELSE 'ok' END
+               AS status
+    FROM model_store)"""
+
 _RUNS = f"""(
     WITH latest AS (
         SELECT * FROM run_records
@@ -54,23 +67,28 @@ QUALIFY row_number() OVER ranking = 1
 """
 
 LOAD_MODEL_LINEAGE = f"""
-WITH parsed AS (
-    SELECT model_name, coalesce(meta_json, legacy_meta_json) AS chosen,
-           CASE WHEN json_valid(chosen) THEN CASE WHEN json_type(chosen) = 'OBJECT' THEN chosen END
-           END AS lineage
-    FROM model_store),
-models AS (
-    SELECT model_name,
-           CASE WHEN chosen IS NULL THEN 'missing' WHEN lineage IS NULL THEN 'corrupt' ELSE 'ok' END
-               AS status,
+WITH models AS (
+    SELECT model_name, status,
            CASE WHEN lineage IS NOT NULL
                 THEN coalesce(nullif({_string("$.model_version")}, ''),
                               nullif({_string("$.run_id")}, ''), 'unknown') END AS served_version,
            {_string("$.run_id")} AS run_id, {_string("$.run_name")} AS run_name,
            {_string("$.model_type")} AS model_type, {_number("$.metrics.accuracy")} AS accuracy,
            {_number("$.metrics.roc_auc")} AS roc_auc, {_number("$.metrics.f1_score")} AS f1_score
-    FROM parsed)
+    FROM {_PARSED_MODELS})
 SELECT *, (SELECT count(*) FROM model_terms t WHERE t.model_name = m.model_name) AS n_terms,
        (SELECT count(*) FROM prediction_log WHERE model_version = served_version) AS n_predictions
 FROM models m
 """
+
+DESCRIBE_STORED_MODELS = f"""
+SELECT *, vocab_size = n_terms AS vocab_matches
+FROM (SELECT model_name, status, {_string("$.experiment_name")} AS experiment_name,
+             {_string("$.trained_on")} AS trained_on, {_integer("$.vocab_size")} AS vocab_size,
+             {_integer("$.ngram_max")} AS ngram_max, {_integer("$.max_features")} AS max_features,
+             {_integer("$.random_state")} AS random_state,
+             {_number("$.metrics.precision")} AS precision_score,
+             {_number("$.metrics.recall")} AS recall_score,
+             (SELECT count(*) FROM model_terms t WHERE t.model_name = m.model_name) AS n_terms
+      FROM {_PARSED_MODELS} m)
+"""

@@ -14,6 +14,15 @@ _ADVICE = {
     "retrain": "Several signals agree. If a person approves, run retrain_and_compare.",
 }
 
+# What it suggests when a signal fires.
+_MEANINGS = {
+    "oov_shifted": "The share of unknown words is unlike that in training: wording has changed.",
+    "oov_high": "The model ignores much of each review; top_unseen_words shows what it misses.",
+    "length_shifted": "Reviews are far longer or shorter than in training; look for a new source.",
+    "confidence_low": "Scores crowd around the boundary, where small changes flip the label.",
+    "mix_skewed": "One label dominates: either opinion is one-sided, or scores have collapsed.",
+}
+
 
 def layout(title: str, sections: Sections) -> str:
     """A plain-text report: a title, then headed sections of indented lines."""
@@ -92,7 +101,12 @@ def validation_report(source: str, types: Mapping[str, str], issues: Mapping[str
 
 
 def profile_report(
-    profile: Row, lengths: Sequence[Row], top_words: Sequence[Row], first_rows: Sequence[Row]
+    profile: Row,
+    columns: Sequence[str],
+    label_counts: Sequence[Row],
+    lengths: Sequence[Row],
+    top_words: Sequence[Row],
+    first_rows: Sequence[Row],
 ) -> str:
     """A first look at a set of reviews."""
     total = profile.n_rows
@@ -103,12 +117,13 @@ def profile_report(
         "missing": profile.missing_labels,
     }
     sections = {
-        "Size": [f"{total:,} rows"],
+        "Size": [f"{total:,} rows", f"{len(columns)} columns: {', '.join(columns)}"],
         "First rows": table(first_rows),
         "Duplicates": [counted(profile.duplicates, total)],
         "Missing values": _count_lines(profile.missing.asDict(), total),
         "Non-ASCII text": [counted(profile.non_ascii_rows, total)],
         "Labels": _count_lines(labels, total),
+        "Rows by label": [f"{label:g}: {counted(count, total)}" for label, count in label_counts],
         "Characters and words per review": table(lengths),
         "Most frequent words": table(top_words),
     }
@@ -123,6 +138,9 @@ def drift_report(verdict: Row, tables: Mapping[str, Sequence[Row]]) -> str:
             _ADVICE[verdict.decision],
             "The signals use no true labels, so they cannot show that predictions are wrong.",
         ],
+        "Signals that fired": [
+            f"{name}: {text}" for name, text in _MEANINGS.items() if verdict[name]
+        ],
         "Size": [f"{verdict.n_train:,} training rows", f"{verdict.requests:,} logged predictions"],
         **{heading: table(rows) for heading, rows in tables.items()},
     }

@@ -2,11 +2,13 @@
 
 import pytest
 
+from sentimill import reports
 from sentimill.errors import MissingInputError
 from sentimill.plans import drift
 from sentimill.sources.sinks import read_published
-from tests.support.comparison import assert_same_rows
-from tests.support.tables import MODELS, feature, prediction, write_tables
+from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.tables import MODELS, feature, load_rows, prediction, write_tables
+from tests.support.work import recorded_work
 
 # Word counts of 2 and 4, and unseen-word rates of 0 and 0.25.
 BASELINE = [feature(1, "bad lamp", 0), feature(2, "good good good thing", 1)]
@@ -50,6 +52,7 @@ def test_the_report_shows_the_evidence_and_nothing_is_retrained(spark, data, out
     report = (out / "reports" / "drift" / "report.txt").read_text()
     for text in ("retrain (3 of 5 signals)", "oov_high", "mean_probability", "p95_ms", "tag0"):
         assert text in report
+    assert "confidence_low: Scores crowd" in report and "mix_skewed: " not in report
     assert read_published(spark, out / "reports" / "drift" / "traffic_batches").count() == 40
     assert [entry.name for entry in out.iterdir()] == ["reports"]
 
@@ -68,3 +71,41 @@ def test_the_baseline_is_saved_once_under_its_model_version(spark, data, out):
         drift.baseline_oov_rates(spark, data, out)
     saved = read_published(spark, out / "oov_baseline")
     assert_same_rows(saved, [(1, 0, 0, 0.0, "1.0"), (2, 1, 1, 0.25, "1.0")])
+
+
+def test_only_the_report_per_tag_rounds_before_comparing(spark, data):
+    log = traffic("feed", 0, oov_rate=0.3500000004)
+    write_tables(data, review_features=BASELINE, prediction_log=log, **MODELS)
+    overall, tagged = drift.analyze_drift(spark, data), drift.drift_by_traffic_batch(spark, data)
+    assert rows_of(overall["oov_high", "triggered"]) == [(True, 2)]
+    assert tagged.first().triggered == 1
+
+
+def test_the_analysis_scans_the_log_twice_and_reports_the_same_moments(spark, sample_data, out):
+    with recorded_work(spark) as work:
+        drift.analyze_drift(spark, sample_data, out)
+    assert work.rows_scanned("prediction_log") == 2 * len(load_rows(sample_data, "prediction_log"))
+
+    report = (out / "reports" / "drift" / "report.txt").read_text()
+    assert all(
+        line in report for line in reports.table(drift.numeric_drift(spark, sample_data).collect())
+    )
+    saved = read_published(spark, out / "reports" / "drift" / "traffic_batches")
+    assert_same_rows(saved, rows_of(drift.traffic_batch_statistics(spark, sample_data)))
+
+
+def test_a_saved_baseline_is_used_until_the_features_or_the_vocabulary_change(spark, data):
+    def baseline_and_whether_text_was_read():
+        with recorded_work(spark) as work:
+            compared = drift.numeric_drift(spark, data).where("feature = 'oov_rate'").first()
+        return compared.train_mean, work.rows_scanned("clean_doc") > 0
+
+    write_tables(data, review_features=BASELINE, prediction_log=traffic("calm", 0), **MODELS)
+    drift.baseline_oov_rates(spark, data, data)
+    assert baseline_and_whether_text_was_read() == (0.125, False)
+    write_tables(data, model_terms=[{"model_name": "deployed", "term": "thing", "idf": 1.0}])
+    assert baseline_and_whether_text_was_read() == (0.0, True)
+
+    drift.baseline_oov_rates(spark, data, data)
+    write_tables(data, review_features=[feature(3, "so new", 0), feature(4, "so new", 0)])
+    assert baseline_and_whether_text_was_read() == (0.5, True)
