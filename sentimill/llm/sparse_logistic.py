@@ -1,4 +1,9 @@
-"""A logistic model that picks a few of many sparse features, for a sample that fits in memory."""
+"""Penalised logistic regression on sparse features, for a sample that fits in memory.
+
+A feature is penalised less the more exclusively it occurs in positive rows (after Wang and Manning,
+2012), and can only speak for the label. Rare but telling terms so get weight, and terms that merely
+shared a few texts with them get none.
+"""
 
 from __future__ import annotations
 
@@ -6,95 +11,96 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_RIDGE = 0.002
-_MAX_FEATURES = 96
-_FEATURES_PER_STEP = 3
-# A feature is taken up if it promises to lower twice the log-loss by this much.
-_MIN_GAIN = 10.0
-_NEWTON_STEPS = 30
+_LASSO = 5e-3
+_RIDGE = 1e-4
+_STEPS = 300
+
+# A feature counts only if it is this many times as common in positive rows as in negative ones.
+_MIN_LIFT = 3
+# Imagined rows with each feature, which keep a couple of sightings from looking exclusive.
+_PRIOR_POSITIVE, _PRIOR_NEGATIVE = 1, 3
+_MIN_CURVATURE = 2e-3
 
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A matrix of ``shape`` with ``values`` at ``rows`` and ``columns``; equal places add up."""
+    """A matrix of ``shape`` with the non-negative ``values`` at ``rows`` and ``columns``."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
     shape: tuple[int, int]
 
-    def dense(self, wanted: np.ndarray) -> np.ndarray:
-        """The wanted columns, in that order."""
-        places = np.full(self.shape[1], -1)
-        places[wanted] = np.arange(len(wanted))
-        found = np.flatnonzero(places[self.columns] >= 0)
-        result = np.zeros((self.shape[0], len(wanted)))
-        np.add.at(result, (self.rows[found], places[self.columns[found]]), self.values[found])
-        return result
+    def beside(self, dense: np.ndarray) -> SparseRows:
+        """The matrix with these columns added on the right."""
+        rows, columns = np.indices(dense.shape).reshape(2, -1)
+        return SparseRows(
+            np.append(self.rows, rows),
+            np.append(self.columns, self.shape[1] + columns),
+            np.append(self.values, dense),
+            (self.shape[0], self.shape[1] + dense.shape[1]),
+        )
 
-    def column_sums(self, row_weights: np.ndarray, power: int = 1) -> np.ndarray:
-        """For each column, the weighted sum of a power of its values."""
-        return np.bincount(self.columns, row_weights[self.rows] * self.values**power, self.shape[1])
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's weighted sum."""
+        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        """Each column's weighted sum."""
+        return np.bincount(self.columns, self.values * row_weights[self.rows], self.shape[1])
 
 
 @dataclass(frozen=True)
 class SparseLogistic:
-    """``weights`` are for the intercept, all dense inputs, and the ``chosen`` sparse features."""
+    """Weights for the sparse features, and for dense inputs that may speak either way."""
 
-    chosen: np.ndarray
-    weights: np.ndarray
+    sparse_weights: np.ndarray
+    dense_weights: np.ndarray
+    intercept: float
 
     @classmethod
     def fit(
-        cls, sparse: SparseRows, dense: np.ndarray, labels: np.ndarray, used: np.ndarray
+        cls, sparse: SparseRows, dense: np.ndarray, positive: np.ndarray, used: np.ndarray
     ) -> SparseLogistic:
-        """Fit on the ``used`` rows, adding the features that best explain the remaining errors."""
-        chosen, weights = np.zeros(0, np.int64), np.zeros(1 + dense.shape[1])
-        while True:
-            design = _design(sparse, dense, chosen)
-            weights = _newton(design[used], labels[used], weights)
-            probabilities = _sigmoid(design @ weights)
-            gradient = sparse.column_sums(np.where(used, labels - probabilities, 0))
-            # A quarter bounds the curvature, so that a few badly missed rows promise only so much.
-            curvature = sparse.column_sums(used / 4, power=2) + _RIDGE
-            gains = np.maximum(gradient, 0) ** 2 / curvature
-            gains[chosen] = 0
-
-            best = np.argsort(-gains, kind="stable")[:_FEATURES_PER_STEP]
-            best = best[gains[best] >= _MIN_GAIN]
-            if not len(best) or len(chosen) >= _MAX_FEATURES:
-                return cls(chosen, weights)
-            chosen, weights = np.append(chosen, best), np.pad(weights, (0, len(best)))
+        """Fit on the ``used`` rows. Without a positive one, the probability is always 0."""
+        if not (positive & used).any():
+            return cls(np.zeros(sparse.shape[1]), np.zeros(dense.shape[1]), -np.inf)
+        design = sparse.beside(np.column_stack([dense, np.ones(len(dense))]))
+        is_sparse = np.arange(design.shape[1]) < sparse.shape[1]
+        scale = np.ones(design.shape[1])
+        scale[is_sparse] = _exclusiveness(sparse, positive & used, ~positive & used)
+
+        # Accelerated projected gradient steps, each weight's divided by a bound on its curvature.
+        weights = ahead = np.zeros(design.shape[1])
+        row_sizes = design.times(scale)
+        for step in range(_STEPS):
+            errors = used * (_sigmoid(design.times(scale * ahead)) - positive)
+            gradient = scale * design.column_sums(errors) + _LASSO * is_sparse + _RIDGE * ahead
+            bending = used * row_sizes * np.maximum(np.abs(errors), _MIN_CURVATURE)
+            moved = ahead - gradient / (scale * design.column_sums(bending) + _RIDGE)
+            moved[is_sparse & (moved < 0)] = 0
+            weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+
+        weights *= scale
+        return cls(weights[is_sparse], weights[~is_sparse][:-1], weights[-1])
 
     def predict(self, sparse: SparseRows, dense: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row."""
-        return _sigmoid(_design(sparse, dense, self.chosen) @ self.weights)
+        """The probability of being positive for each row."""
+        scores = sparse.times(self.sparse_weights) + dense @ self.dense_weights
+        return _sigmoid(scores + self.intercept)
 
 
-def _design(sparse: SparseRows, dense: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    return np.hstack([np.ones((len(dense), 1)), dense, sparse.dense(chosen)])
+def _exclusiveness(sparse: SparseRows, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
+    """From 0 to 1, by the log of how much more common each feature is in positive rows."""
 
+    def share(rows: np.ndarray, prior: int) -> np.ndarray:
+        holders = np.bincount(sparse.columns[rows[sparse.rows]], minlength=sparse.shape[1])
+        return (holders + prior) / max(rows.sum(), 1)
 
-def _sigmoid(scores: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(scores / 2)
+    lift = share(positive, _PRIOR_POSITIVE) / share(negative, _PRIOR_NEGATIVE)
+    excess = np.maximum(np.log(lift / _MIN_LIFT), 0)
+    return excess / excess.max(initial=1)
 
 
-def _newton(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Minimise the ridge-penalised log-loss from these weights on, halving steps that overshoot."""
-
-    def loss(trial: np.ndarray) -> float:
-        scores = design @ trial
-        return np.logaddexp(0, scores).sum() - labels @ scores + _RIDGE / 2 * trial @ trial
-
-    current = loss(weights)
-    for _ in range(_NEWTON_STEPS):
-        probabilities = _sigmoid(design @ weights)
-        gradient = design.T @ (probabilities - labels) + _RIDGE * weights
-        hessian = (design.T * (probabilities * (1 - probabilities))) @ design
-        step = np.linalg.solve(hessian + _RIDGE * np.eye(len(weights)), gradient)
-        if gradient @ step < 1e-3:
-            break
-        while (reached := loss(weights - step)) > current:
-            step /= 2
-        weights, current = weights - step, reached
-    return weights
+def _sigmoid(scores: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(scores / 2)

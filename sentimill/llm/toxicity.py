@@ -5,7 +5,7 @@ before it (Read et al., 2011). In training, those probabilities come from models
 the row, so later models learn how far the earlier ones can be trusted on new text.
 
 Terms are lower-cased words and their beginnings, which lets a stem stand for its inflections. A
-term's value is its count over the square root of the text's length in words.
+term that occurs c times has the value 1 + ln c, over the square root of the text's length in words.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -102,7 +102,7 @@ def fit_chain(
     folds = np.arange(len(labels)) % _FOLDS
     models, earlier = {}, np.zeros((len(labels), 0))
     for category, target in zip(categories, labels.T):
-        fit = partial(_fit_link, features, earlier, target)
+        fit = partial(SparseLogistic.fit, features, earlier, target > 0)
         models[category] = fit(target >= 0)
         out_of_fold = np.zeros(len(target))
         for fold in range(_FOLDS) if len(models) < len(categories) else ():
@@ -110,12 +110,12 @@ def fit_chain(
             out_of_fold[unseen] = fit((target >= 0) & ~unseen).predict(features, earlier)[unseen]
         earlier = np.column_stack([earlier, out_of_fold])
 
-    needed = np.unique(np.concatenate([model.chosen for model in models.values()]))
-    renumbered = {
-        category: replace(model, chosen=needed.searchsorted(model.chosen))
+    needed = np.flatnonzero(sum(model.sparse_weights for model in models.values()))
+    trimmed = {
+        category: replace(model, sparse_weights=model.sparse_weights[needed])
         for category, model in models.items()
     }
-    return ClassifierChain(terms.take(needed), renumbered)
+    return ClassifierChain(terms.take(needed), trimmed)
 
 
 def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
@@ -137,14 +137,6 @@ def _probabilities(docs: DataFrame, chain: ClassifierChain) -> Column:
     return text_function(docs.sparkSession, chain.predict, f"struct<{fields}>")("text")
 
 
-def _fit_link(
-    features: SparseRows, earlier: np.ndarray, target: np.ndarray, used: np.ndarray
-) -> SparseLogistic:
-    if not (target[used] > 0).any():
-        return SparseLogistic(np.zeros(0, np.int64), np.append(-np.inf, np.zeros(earlier.shape[1])))
-    return SparseLogistic.fit(features, earlier, (target > 0).astype(float), used)
-
-
 class _Terms:
     """The words of some texts, as ``entries`` into their distinct words, and those words' terms."""
 
@@ -156,7 +148,7 @@ class _Terms:
         self._distinct = pc.utf8_lower(encoded.dictionary).cast(pa.string())
 
     def by_kind(self) -> Iterator[pa.Array]:
-        """For the whole word and each stem length, the term of each distinct word, if it has one."""
+        """For the whole word and each stem length, the term of each distinct word, if any."""
         yield pc.binary_join_element_wise(self._distinct, "", _WORD_END)
         lengths = pc.utf8_length(self._distinct)
         for length in _STEM_LENGTHS:
@@ -175,7 +167,7 @@ def _features(texts: pa.Array, terms: pa.Array) -> SparseRows:
     found = _Terms(texts)
     by_kind = [found.count(pc.index_in(kind, terms)) for kind in found.by_kind()]
     rows, columns, counts = map(np.concatenate, zip(*by_kind))
-    values = counts / np.sqrt(found.n_words[rows] + _LENGTH_PRIOR)
+    values = (1 + np.log(counts)) / np.sqrt(found.n_words[rows] + _LENGTH_PRIOR)
     return SparseRows(rows, columns, values, (len(texts), len(terms)))
 
 
@@ -189,7 +181,9 @@ def _candidate_terms(examples: DataFrame, n_categories: int) -> pa.Array:
         for kind in map(pc.dictionary_encode, found.by_kind()):
             rows, terms, _ = found.count(kind.indices)
             holders = {"texts": terms, **{n: terms[y[rows]] for n, y in zip(positives, labels)}}
-            sums = {n: np.bincount(held, minlength=len(kind.dictionary)) for n, held in holders.items()}
+            sums = {
+                n: np.bincount(held, minlength=len(kind.dictionary)) for n, held in holders.items()
+            }
             tables.append(pa.record_batch({"term": kind.dictionary, **sums}))
         return dict(zip(tables[0].column_names, pa.concat_batches(tables).columns))
 
@@ -231,4 +225,5 @@ def _collect_features(
     labels, columns, values = (
         pc.list_flatten(table[name]).to_numpy() for name in ("labels", "columns", "values")
     )
-    return SparseRows(rows, columns, values, (len(table), len(terms))), labels.reshape(-1, n_categories)
+    features = SparseRows(rows, columns, values, (len(table), len(terms)))
+    return features, labels.reshape(-1, n_categories)
