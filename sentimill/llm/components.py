@@ -40,5 +40,7 @@ def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
     ends = edges.select(F.posexplode(F.array("lower", "node")).alias("is_higher", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_higher").alias("is_higher"), F.count("*").alias("n"))
+    degrees = ends.groupBy("end").agg(
+        F.max("is_higher").alias("is_higher"), F.count("*").alias("n")
+    )
     return degrees.where("is_higher = 1 AND n > 1").count() == 0

@@ -8,7 +8,7 @@ larger than the benchmark's text.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import takewhile
+from itertools import pairwise, takewhile
 from math import ceil
 
 import ahocorasick
@@ -87,7 +87,7 @@ class BenchmarkMatcher:
         # Read as Latin-1, text has one character per byte, so that a match gives a byte position.
         all_words = words.spaced.decode("latin-1").split(" ")
         surroundings = defaultdict(lambda: defaultdict(set))
-        for item_id, first, end in zip(items["item_id"].to_pylist(), words.bounds, words.bounds[1:]):
+        for item_id, (first, end) in zip(items["item_id"].to_pylist(), pairwise(words.bounds)):
             for tile, surrounding in _tiles(tuple(all_words[first:end]), window):
                 surroundings[tile][surrounding].add(item_id)
 
@@ -102,7 +102,7 @@ class BenchmarkMatcher:
         words = Words(texts, LOWER_ALPHANUMERIC)
         spaced = " " + words.spaced.decode("latin-1")
         results = []
-        for index, (first, end) in enumerate(zip(words.bounds, words.bounds[1:])):
+        for index, (first, end) in enumerate(pairwise(words.bounds)):
             gaps = words.spaced_starts[first : end + 1]
             hit, item_ids = np.zeros(end - first, bool), set()
             for run, found in self._occurrences(spaced[gaps[0] : gaps[-1] + 1], gaps - gaps[0]):

@@ -40,7 +40,7 @@ class GrayIndex:
             ones, zeros = all_ones, all_zeros
 
     def close_pairs(self, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs ``i < j`` of positions in ``codes`` within the distance, in bounded portions."""
+        """All pairs ``i < j`` of positions in ``codes`` within the distance, in portions."""
         queries = np.arange(len(self.codes))
         at_root = (0, queries, np.zeros_like(queries), np.zeros(len(queries), np.uint8))
         pending = [at_root] if self._levels else []

@@ -102,13 +102,17 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
     """The distance in bits between two histograms, or null if either is null or empty."""
 
     def shares(histogram: Column) -> Column:
-        return let(_total(histogram), lambda n: F.transform(histogram, lambda c: F.try_divide(c, n)))
+        return let(
+            _total(histogram), lambda n: F.transform(histogram, lambda c: F.try_divide(c, n))
+        )
 
     def information(p: Column, q: Column) -> Column:
         return F.when(p == 0, 0.0).otherwise(p * F.log2(2 * p / (p + q)))
 
     terms = F.zip_with(
-        let(counts, shares), let(reference, shares), lambda p, q: information(p, q) + information(q, p)
+        let(counts, shares),
+        let(reference, shares),
+        lambda p, q: information(p, q) + information(q, p),
     )
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)) / 2)
 

@@ -127,7 +127,9 @@ def repeated_passage_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     shortened = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
     sizes = F.transform("removed_spans", lambda span: span["end"] - span["start"])
     n_removed = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    kept = shortened.select("doc_id", n_removed.alias("n_removed"), split_words("text").alias("rest"))
+    kept = shortened.select(
+        "doc_id", n_removed.alias("n_removed"), split_words("text").alias("rest")
+    )
     return kept.select(
         "doc_id",
         (F.size("rest") + F.col("n_removed")).alias("n_words"),
@@ -162,7 +164,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("piece", "formatted", "loss_spans")))
     whole = chat.format_conversations(turns).groupBy("conv_id").agg(in_order.alias("pieces"))
     formatted = F.concat_ws("", "pieces.formatted")
-    masked = F.transform("pieces", lambda one: chat.masked_text(one["formatted"], one["loss_spans"]))
+    masked = F.transform(
+        "pieces", lambda one: chat.masked_text(one["formatted"], one["loss_spans"])
+    )
     read_back = whole.select(
         "conv_id",
         chat.parse_turns(formatted).alias("turns"),

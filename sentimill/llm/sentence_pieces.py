@@ -91,7 +91,9 @@ class PrefixTableEncoder:
             or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self._ids)
             or self.encode(pa.array(trials)).to_pylist() != self._processor.encode(trials)
         ):
-            raise ConfigurationError("Expected a BPE model with byte fallback that splits at spaces")
+            raise ConfigurationError(
+                "Expected a BPE model with byte fallback that splits at spaces"
+            )
 
     def _encode_word(self, word: str) -> list[int]:
         # ``last[n]`` ends the encoding of ``word[:n]``: a single character, unless a piece fits.

@@ -85,7 +85,8 @@ class ShardTree:
         def draw(child: Column) -> Column:
             bits = F.shiftrightunsigned(F.xxhash64(key, child["name"]), 64 - _UNIFORM_BITS)
             uniform = (bits + 1) / float(1 << _UNIFORM_BITS)
-            return F.struct((-F.ln(uniform) / child["weight"]).alias("draw"), child["node"].alias("node"))
+            exponential = -F.ln(uniform) / child["weight"]
+            return F.struct(exponential.alias("draw"), child["node"].alias("node"))
 
         node = F.lit(0)
         for level in self._levels():
@@ -94,7 +95,7 @@ class ShardTree:
         return node
 
     def _levels(self) -> list[list[list[dict]]]:
-        """By level and parent, the children. ``node`` is a position on the next level, or a shard."""
+        """By level and parent, the children. ``node`` is a place on the next level, or a shard."""
         levels, parents = [], [[shard for shard in self.shards if shard.weight > 0]]
         for depth, is_last in enumerate([False, False, True]):
             level, nodes = [], []

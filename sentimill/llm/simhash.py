@@ -74,7 +74,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The first document of each of the ``near_duplicate_groups``, once and with all its columns."""
+    """The first document of each of the ``near_duplicate_groups``, once and unchanged."""
     firsts = near_duplicate_groups(docs, **options).where("is_first")
     # Inside a struct, a null id equals itself.
     key = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")

@@ -63,7 +63,8 @@ def remove_repeated_passages(docs: DataFrame, **options) -> DataFrame:
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
     cut = text_function(docs.sparkSession, _without_spans, "string")
     joined = keyed.join(spans, ["doc_id", "text_key"], "left")
-    shortened = joined.withColumn("rest", cut(F.when(F.isnotnull("spans"), F.col("row.text")), "spans"))
+    affected = F.when(F.isnotnull("spans"), F.col("row.text"))
+    shortened = joined.withColumn("rest", cut(affected, "spans"))
     row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
     row = row.withField("removed_spans", F.coalesce("spans", F.array().cast(_SPANS)))
     return shortened.select(row.alias("row")).select("row.*")

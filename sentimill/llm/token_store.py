@@ -5,9 +5,11 @@ A store is a folder with ``tokens/``, files of directly addressable segments (se
 file of its own and the index is written last, so files of failed attempts are never referred to.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import accumulate, batched
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +81,8 @@ class TokenStore:
 
         Each request is cut to its document. Those with a null or an unknown id are left out.
         """
-        found = self.index().join(requests.select("doc_id", "position", "length").dropna(), "doc_id")
+        complete = requests.select("doc_id", "position", "length").dropna()
+        found = self.index().join(complete, "doc_id")
         first = F.least(F.greatest("position", F.lit(0)), "n_tokens")
         end = F.least(F.greatest(F.col("position") + F.col("length"), first), "n_tokens")
         moved = {name: F.col(name) + first for name in ("start", "segment_start")}
@@ -126,6 +129,11 @@ def text_encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
     return encode_by_word if encode_by_word(trial) == encode_whole(trial) else encode_whole
 
 
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Hadoop leaves special characters in addresses as they are, and has its own name for S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))
+
+
 def _write_file(
     batches: Iterator[pa.RecordBatch],
     folder: str,
@@ -133,7 +141,7 @@ def _write_file(
     end_id: int,
 ) -> Iterator[Columns]:
     """Write a partition's ids and yield its index entries, with ``start`` counted in this file."""
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _open_folder(folder)
     name = f"part-{TaskContext.get().partitionId():09d}-{uuid.uuid4().hex}.dac"
     n_written = 0
     with file_system.open_output_stream(f"{path}/{name}") as file:
@@ -168,7 +176,7 @@ def _count_across_files(entries: DataFrame) -> DataFrame:
 
 def _read_batch(ranges: pa.RecordBatch, folder: str) -> Iterator[Columns]:
     """Read the ids of index entries. Entries that follow each other in a segment share a read."""
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _open_folder(folder)
     firsts, sizes = ranges["segment_start"].to_numpy(), ranges["n_tokens"].to_numpy()
     files = ranges["file"].dictionary_encode().indices.to_numpy()
     gaps = firsts - running_total(sizes)[:-1]
