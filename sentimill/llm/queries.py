@@ -12,7 +12,7 @@ from sentimill.llm.decontamination import find_contamination
 from sentimill.llm.expressions import or_empty, split_words
 from sentimill.llm.language_model import fit_language_model, score_documents
 from sentimill.llm.quality import assess_quality
-from sentimill.llm.sentence_pieces import decode_pieces, encode_pieces
+from sentimill.llm.sentence_pieces import encode_pieces
 from sentimill.llm.sharding import ShardTree, assign_shards
 from sentimill.llm.simhash import near_duplicate_groups
 from sentimill.llm.substring_dedup import remove_repeated_passages
@@ -108,7 +108,7 @@ def stored_token_digests(
 def piece_round_trip(docs: DataFrame) -> DataFrame:
     """Each document's SentencePiece ``ids``, with digests of them and of what they decode to."""
     model = tokenizer_path(PIECE_MODEL)
-    return decode_pieces(encode_pieces(docs.select("doc_id", "text"), model), model).select(
+    return encode_pieces(docs.select("doc_id", "text"), model, also_decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _digest(F.col("ids").cast("array<string>"), ",").alias("ids_sha256"),

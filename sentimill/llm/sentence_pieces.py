@@ -13,13 +13,14 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from sentimill.errors import ConfigurationError
 from sentimill.llm.tokenizer_files import broadcast_file
 from sentimill.llm.word_cache import CACHED_SLICE_BYTES, IDS_TYPE, WordCache
 from sentimill.llm.words import string_array, string_buffers
-from sentimill.llm.workers import column_function, once_per_worker, text_function
+from sentimill.llm.workers import once_per_worker, text_function
 
 SPACE_MARK = "▁"
 
@@ -27,32 +28,38 @@ _REMEMBERED_PAIRS = 1 << 18
 _PIECES_TRIED = 2_000
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, also_decode: bool = False) -> DataFrame:
     """Add ``ids``: what the SentencePiece library gives for ``text``, without begin or end ids.
 
+    ``also_decode`` adds what ``decode_pieces`` would, in the same pass and the same worker.
+
     A null or empty text has no ids. Texts of any length are encoded whole, repeated rows each on
     their own, and nothing is shuffled. The model must be of the BPE type with byte fallback.
     """
     model = broadcast_file(docs.sparkSession, model_path)
     PrefixTableEncoder(model.value).require_supported_model()
     encoder = once_per_worker(lambda: PrefixTableEncoder(model.value))
-    encode = text_function(
-        docs.sparkSession, lambda texts: encoder().encode(texts), "array<int>", CACHED_SLICE_BYTES
-    )
-    return docs.withColumn("ids", encode("text"))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = encoder().encode(texts)
+        decoded = encoder().decode(ids) if also_decode else pa.nulls(len(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    result_type = "struct<ids: array<int>, decoded: string>"
+    pieces = text_function(docs.sparkSession, encode, result_type, CACHED_SLICE_BYTES)("text")
+    encoded = docs.select(F.struct("*").alias("row"), pieces.alias("pieces"))
+    row = F.col("row").withField("ids", F.col("pieces.ids"))
+    if also_decode:
+        row = row.withField("decoded", F.col("pieces.decoded"))
+    return encoded.select(row.alias("row")).select("row.*")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Add ``decoded``, the text that ``ids`` stand for. Null or no ids give the empty text."""
     model = broadcast_file(encoded.sparkSession, model_path)
-
-    def decode(ids: pa.Array) -> pa.Array:
-        processor = SentencePieceProcessor(model_proto=model.value)
-        rows = (row.values.to_numpy().tolist() if row.is_valid else [] for row in ids)
-        return pa.array((processor.decode(row) if row else "" for row in rows), pa.string())
-
-    decoded = column_function(encoded.sparkSession, decode, "string")
-    return encoded.withColumn("decoded", decoded("ids"))
+    encoder = once_per_worker(lambda: PrefixTableEncoder(model.value))
+    decode = text_function(encoded.sparkSession, lambda ids: encoder().decode(ids), "string")
+    return encoded.withColumn("decoded", decode("ids"))
 
 
 class PrefixTableEncoder:
@@ -79,9 +86,14 @@ class PrefixTableEncoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
-        normalised = [self._processor.normalize(text or "") for text in texts.to_pylist()]
+        normalised = (self._processor.normalize(text.as_py() or "") for text in texts)
         return self._cache.encode_texts(*_split_at_marks(pa.array(normalised, pa.large_string())))
 
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of ids."""
+        rows = (row.values.to_numpy().tolist() if row.is_valid else [] for row in ids)
+        return pa.array((self._processor.decode(row) if row else "" for row in rows), pa.string())
+
     def require_supported_model(self) -> None:
         """Fail for a model that does not merge pairs inside words, or cannot spell every text."""
         trials = list(self._ids)[:_PIECES_TRIED]

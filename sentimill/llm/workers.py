@@ -1,9 +1,11 @@
 """Running numpy code over Arrow batches of text in Spark's Python workers."""
 
+import gc
 import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -11,6 +13,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -25,7 +28,7 @@ SLICE_BYTES = 4 << 20
 Columns = dict[str, Any]
 
 _applications_with_package: set[str] = set()
-_built_in_this_worker: dict[str, Any] = {}
+_built_for_stage: dict[int, dict[str, Any]] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -44,14 +47,18 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def once_per_worker[T](build: Callable[[], T]) -> Callable[[], T]:
-    """Share a costly object among the tasks that a worker runs. A worker holds one at a time."""
+    """Share a costly object among the tasks of one stage that a worker runs."""
     key = uuid.uuid4().hex
     return lambda: _built(key, build)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut texts into even runs of about ``max_bytes`` at most. A text is never cut."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
+    """Cut texts, or lists of ids, into even runs of about ``max_bytes`` at most. None is split."""
+    if pa.types.is_list(texts.type):
+        sizes = pc.multiply(texts.value_lengths(), texts.type.value_type.byte_width)
+    else:
+        sizes = pc.binary_length(texts)
+    ends = np.cumsum(sizes.fill_null(0).to_numpy() + 1, dtype=np.int64)
     if len(ends):
         marks = np.linspace(0, ends[-1], ends[-1] // max_bytes + 2)
         for first, end in pairwise(np.unique(np.searchsorted(ends, marks, "right")).tolist()):
@@ -67,32 +74,30 @@ def text_function(
     """A column function that gives ``compute`` slices of a text column and of further columns."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        results = [
-            pa.array(compute(*[column[part] for column in columns]), arrow_type)
-            for part in slices(columns[0], max_bytes)
-        ]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
-
-    return column_function(spark, apply, result_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with _task_memory():
+            for columns in map(pa.StructArray.flatten, batches):
+                for part in slices(columns[0], max_bytes):
+                    yield pa.array(compute(*[column[part] for column in columns]), arrow_type)
 
-
-def column_function(
-    spark: SparkSession, compute: Callable[..., pa.Array], result_type: str
-) -> Callable[..., Column]:
-    """A column function over Arrow arrays that is evaluated once, however often it is used."""
     ship_package(spark)
     # Catalyst may copy a deterministic function into each expression that reads its result.
-    return F.arrow_udf(lambda *columns: compute(*columns), result_type).asNondeterministic()
+    function = F.arrow_udf(apply, result_type).asNondeterministic()
+    return lambda *columns: function(F.struct(*columns))
 
 
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's batches into new ones, which ``compute`` yields as columns by name."""
-    ship_package(rows.sparkSession)
     as_batch = batch_builder(schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, compute(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _task_memory():
+            yield from map(as_batch, compute(batches))
+
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
 
 def map_slices(
@@ -127,7 +132,17 @@ def batch_builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
 
 
 def _built[T](key: str, build: Callable[[], T]) -> T:
-    if key not in _built_in_this_worker:
-        _built_in_this_worker.clear()
-        _built_in_this_worker[key] = build()
-    return _built_in_this_worker[key]
+    objects = _built_for_stage.setdefault(TaskContext.get().stageId(), {})
+    if key not in objects:
+        objects[key] = build()
+    return objects[key]
+
+
+@contextmanager
+def _task_memory() -> Iterator[None]:
+    """Workers outlive their tasks. Drop what other stages left, and hand free memory back."""
+    for stage in _built_for_stage.keys() - {TaskContext.get().stageId()}:
+        del _built_for_stage[stage]
+        gc.collect()
+    yield
+    pa.default_memory_pool().release_unused()
