@@ -7,13 +7,14 @@ shared a few texts with them get none.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _LASSO = 5e-3
 _RIDGE = 1e-4
 _STEPS = 300
+_STEPS_PER_REVIEW = 15
 
 # A feature counts only if it is this many times as common in positive rows as in negative ones.
 _MIN_LIFT = 3
@@ -41,6 +42,11 @@ class SparseRows:
             (self.shape[0], self.shape[1] + dense.shape[1]),
         )
 
+    def only(self, wanted: np.ndarray) -> SparseRows:
+        """The matrix with zeros in all columns but the ``wanted`` ones."""
+        kept = np.flatnonzero(wanted[self.columns])
+        return SparseRows(self.rows[kept], self.columns[kept], self.values[kept], self.shape)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
@@ -69,19 +75,8 @@ class SparseLogistic:
         is_sparse = np.arange(design.shape[1]) < sparse.shape[1]
         scale = np.ones(design.shape[1])
         scale[is_sparse] = _exclusiveness(sparse, positive & used, ~positive & used)
-
-        # Accelerated projected gradient steps, each weight's divided by a bound on its curvature.
-        weights = ahead = np.zeros(design.shape[1])
-        row_sizes = design.times(scale)
-        for step in range(_STEPS):
-            errors = used * (_sigmoid(design.times(scale * ahead)) - positive)
-            gradient = scale * design.column_sums(errors) + _LASSO * is_sparse + _RIDGE * ahead
-            bending = used * row_sizes * np.maximum(np.abs(errors), _MIN_CURVATURE)
-            moved = ahead - gradient / (scale * design.column_sums(bending) + _RIDGE)
-            moved[is_sparse & (moved < 0)] = 0
-            weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
-
-        weights *= scale
+        scaled = replace(design, values=design.values * scale[design.columns]).only(scale > 0)
+        weights = scale * _minimise(scaled, is_sparse, positive, used)
         return cls(weights[is_sparse], weights[~is_sparse][:-1], weights[-1])
 
     def predict(self, sparse: SparseRows, dense: np.ndarray) -> np.ndarray:
@@ -90,6 +85,31 @@ class SparseLogistic:
         return _sigmoid(scores + self.intercept)
 
 
+def _minimise(
+    design: SparseRows, is_sparse: np.ndarray, positive: np.ndarray, used: np.ndarray
+) -> np.ndarray:
+    """Accelerated projected gradient steps, each weight's divided by a bound on its curvature.
+
+    Most weights stay at zero. Steps leave those out, and a regular review lets them back in.
+    """
+
+    def slope(matrix: SparseRows, errors: np.ndarray) -> np.ndarray:
+        return matrix.column_sums(errors) + _LASSO * is_sparse
+
+    weights = ahead = np.zeros(design.shape[1])
+    active = design
+    for step in range(_STEPS):
+        errors = used * (_sigmoid(active.times(ahead)) - positive)
+        if step % _STEPS_PER_REVIEW == 0:
+            active = design.only(~is_sparse | (ahead != 0) | (slope(design, errors) < 0))
+            row_sizes = used * active.times(np.ones(design.shape[1]))
+        bending = active.column_sums(row_sizes * np.maximum(np.abs(errors), _MIN_CURVATURE))
+        moved = ahead - (slope(active, errors) + _RIDGE * ahead) / (bending + _RIDGE)
+        moved[is_sparse & (moved < 0)] = 0
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    return weights
+
+
 def _exclusiveness(sparse: SparseRows, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
     """From 0 to 1, by the log of how much more common each feature is in positive rows."""
 
