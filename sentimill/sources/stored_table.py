@@ -78,9 +78,10 @@ class StoredTable:
 
         It should be a helper column: streams do not get its values from the appended part.
         """
-        layout = _partition_columns(self._main)
-        target = self._main
-        if self._main.is_file() or not set(layout or ()) <= set(rows.columns):
+        target, layout = self._main, _partition_columns(self._main)
+        # In a folder name, the empty text would turn into null.
+        usable = {name for name, kind in rows.dtypes if kind != "string"}
+        if self._main.is_file() or not usable.issuperset(layout or ()):
             target, layout = self._appended, _partition_columns(self._appended)
         if layout is None:
             layout = [partition] if partition else []

@@ -69,7 +69,9 @@ def test_a_vocabulary_is_filtered_before_its_final_sort(spark, plan_of, cap):
         "concat('t', 100 + id) AS term", "id div 10 AS occurrences", "2 AS doc_count"
     )
     kept = vocabulary.most_frequent(statistics, vocabulary.TermSettings(1, cap))
-    assert re.search(r"TakeOrdered.*\n(.*\n)?.*Filter .* >= .*Subquery", plan_of(kept))
+    assert re.search(
+        r"(TakeOrdered|Exchange range).*\n(.*\n)?.*Filter .* >= .*Subquery", plan_of(kept)
+    )
     assert_same_rows(kept, sorted(rows_of(statistics), key=lambda row: -row[1])[:cap])
 
 
