@@ -1,5 +1,7 @@
 """From raw documents to training tokens, in five stages that each read what the last one wrote."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from sentimill.llm.simhash import drop_near_duplicates
 from sentimill.llm.substring_dedup import remove_repeated_passages
 from sentimill.llm.tables import read_corpus_table, read_documents
 from sentimill.llm.toxicity import drop_toxic
+from sentimill.session import build_session
 from sentimill.sources.workspace import output_folder
 
 
@@ -75,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(table.uri)
         docs = table.read_parquet(result.schema)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the table of each stage")
+    options = parser.parse_args()
+    tokens = run(build_session("sentimill corpus pipeline"), options.data, options.output)
+    tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
