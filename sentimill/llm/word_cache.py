@@ -13,10 +13,10 @@ IDS_TYPE = pa.list_(pa.int32())
 
 
 class WordCache:
-    """Encodes each distinct word once. At ``capacity`` it forgets the less recently used half."""
+    """Encodes each distinct word once. At ``max_bytes`` it forgets the less recently used half."""
 
-    def __init__(self, encode: Callable[[list[str]], pa.Array], capacity: int = 2_000_000) -> None:
-        self._encode, self._capacity = encode, capacity
+    def __init__(self, encode: Callable[[list[str]], pa.Array], max_bytes: int = 96 << 20) -> None:
+        self._encode, self._max_bytes = encode, max_bytes
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], IDS_TYPE)
         self._last_used, self._clock = np.zeros(0, np.int32), 0
 
@@ -27,8 +27,8 @@ class WordCache:
         return pa.ListArray.from_arrays(by_word.offsets.take(bounds), by_word.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self._words) > self._capacity:
-            self._keep(np.argsort(-self._last_used, kind="stable")[: self._capacity // 2])
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._keep(np.argsort(-self._last_used, kind="stable")[: len(self._words) // 2])
 
         wanted_as = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         cached = np.flatnonzero(wanted_as >= 0)

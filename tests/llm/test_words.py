@@ -38,7 +38,7 @@ def test_the_cache_keeps_recent_words_and_forgets_old_ones():
         asked.extend(words)
         return pa.array([list(word.encode()) for word in words], IDS_TYPE)
 
-    cache = WordCache(encode, capacity=6)
+    cache = WordCache(encode, max_bytes=120)
     for rare in [*"abcdefghij", "a"]:
         words = pa.array(["the", rare, "the"], pa.large_string())
         encoded = cache.encode_texts(words, np.array([0, 0, 2, 3]))
