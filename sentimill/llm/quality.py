@@ -26,6 +26,7 @@ _MARKED_CLASSES = (r"#*$%&|<>", r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\"()\-", r"!?"
 _PLAIN_OR_SPACE = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 
 _REPEAT_WINDOW = 3
+_POSITION_BITS = 30
 
 
 @dataclass(frozen=True)
@@ -161,10 +162,33 @@ def _n_dup_lines() -> Column:
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
+def _suspected_repeats(words: Column) -> Column:
+    """Where the windows begin that share a hash with another. Numbers sort faster than words."""
+
+    def key(window: Column, first: Column) -> Column:
+        return F.shiftleft(F.xxhash64(window), _POSITION_BITS).bitwiseOR(first)
+
+    def same_hash(pair: Column) -> Column:
+        return F.shiftrightunsigned(pair["0"].bitwiseXOR(pair["1"]), _POSITION_BITS) == 0
+
+    def positions(pairs: Column) -> Column:
+        keys = F.array_union(pairs["0"], pairs["1"])
+        return F.transform(keys, lambda own: own.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int"))
+
+    ordered = F.sort_array(F.transform(_neighbours(words, _REPEAT_WINDOW), key))
+    return let(F.filter(let(ordered, lambda keys: _neighbours(keys, 2)), same_hash), positions)
+
+
+def _neighbours(values: Column, size: int) -> Column:
+    """Every run of ``size`` values, as a struct with the fields "0", "1" and so on."""
+    n_runs = F.greatest(F.size(values) - size + 1, F.lit(0))
+    return F.arrays_zip(*[F.slice(values, offset + 1, n_runs) for offset in range(size)])
+
+
 def _n_repeat_words(words: Column) -> Column:
     """Sorting the windows brings equal ones together, so a long text costs no quadratic search."""
 
-    def window(_: Column, first: Column) -> Column:
+    def window(first: Column) -> Column:
         phrase = F.concat_ws(" ", *[words[first + step] for step in range(_REPEAT_WINDOW)])
         return F.struct(phrase.alias("phrase"), first.alias("first"))
 
@@ -177,8 +201,7 @@ def _n_repeat_words(words: Column) -> Column:
         places = F.transform(firsts, lambda first: F.sequence(first, first + _REPEAT_WINDOW - 1))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    windows = F.transform(F.slice(words, _REPEAT_WINDOW, F.size(words)), window)
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(F.transform(_suspected_repeats(words), window)), covered)
 
 
 def _measures(words: Column) -> Column:
