@@ -16,9 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentimill.execution import materialize
 from sentimill.llm.expressions import let, or_empty
+from sentimill.operators.ordering import number_rows
 
 TURNS_PER_PIECE = 1_024
+MAX_BROADCAST_IDS = 500_000
 
 _OPEN_BLOCK, _CLOSE_BLOCK = "<turn>", "</turn>\n"
 _AFTER_ROLE = "\n"
@@ -34,27 +37,31 @@ def format_conversations(
     loss_roles: Sequence[str] = ("assistant",),
     turns_per_piece: int = TURNS_PER_PIECE,
 ) -> DataFrame:
-    """From ``conv_id``, ``turn``, ``role``, ``text`` to ``piece``, ``formatted``, ``loss_spans``.
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to ``formatted`` conversations.
 
-    A piece holds ``turns_per_piece`` consecutive turn numbers, so most conversations are the single
-    piece 0, and an endless one is continued in further rows and never gathered in one task.
-    ``loss_spans`` are the code point offsets in ``formatted`` of the texts of the ``loss_roles``.
+    ``loss_spans`` are the code point offsets in ``formatted`` of the texts of the ``loss_roles``. A
+    conversation of over ``turns_per_piece`` turns is never gathered in one task: it ``is_split``
+    into rows of so many turns, whose ``piece`` counts from 0.
 
-    A null role or text is empty. A null turn number comes before turn 0, and equal numbers are
-    ordered by role and text; repeated rows are repeated turns. Rows without ``conv_id`` are one
-    conversation. Long texts stay whole, no rows give no rows, and other columns are ignored.
+    A null role or text is empty. A null turn number comes first, and equal numbers are ordered by
+    role and text; repeated rows are repeated turns. Rows without ``conv_id`` are one conversation.
+    Long texts stay whole, no rows give no rows, and other columns are ignored.
     """
-    piece = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_piece).alias("piece")
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    narrow = turns.select("conv_id", piece, turn.alias("turn"))
-    ordered = F.sort_array(F.collect_list("turn"))
-    blocks = F.aggregate(ordered, F.array().cast(_BLOCKS), _add_turn)
-    return narrow.groupBy("conv_id", "piece").agg(blocks.alias("blocks")).select(
-        "conv_id",
-        "piece",
-        F.array_join(F.transform("blocks", _render), "").alias("formatted"),
-        _loss_spans(F.col("blocks"), loss_roles).alias("loss_spans"),
-    )
+    # Inside a struct, a null id equals itself.
+    rows = turns.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
+    counted = rows.groupBy("key").count()
+    long_ones = materialize(counted.where(F.col("count") > turns_per_piece).select("key"))
+    n_long = long_ones.count()
+    if n_long <= MAX_BROADCAST_IDS:
+        long_ones = F.broadcast(long_ones)
+
+    short = rows.join(long_ones, "key", "left_anti").withColumn("piece", F.lit(0).cast("bigint"))
+    whole = _format_pieces(short, loss_roles).withColumn("is_split", F.lit(False))
+    if not n_long:
+        return whole
+    pieces = _cut_into_pieces(rows.join(long_ones, "key", "left_semi"), turns_per_piece)
+    return whole.union(_format_pieces(pieces, loss_roles).withColumn("is_split", F.lit(True)))
 
 
 def parse_turns(formatted: Column | str) -> Column:
@@ -82,6 +89,24 @@ def masked_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     return _unescape(F.array_join(F.transform(loss_spans, under), ""))
 
 
+def _cut_into_pieces(rows: DataFrame, turns_per_piece: int) -> DataFrame:
+    numbered = number_rows(rows, ["key", "turn"], "number")
+    firsts = materialize(numbered.groupBy("key").agg(F.min("number").alias("first")))
+    piece = F.floor((F.col("number") - F.col("first")) / turns_per_piece)
+    return numbered.join(firsts, "key").withColumn("piece", piece)
+
+
+def _format_pieces(rows: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+    ordered = F.sort_array(F.collect_list("turn"))
+    blocks = F.aggregate(ordered, F.array().cast(_BLOCKS), _add_turn)
+    return rows.groupBy("key", "piece").agg(blocks.alias("blocks")).select(
+        "key.conv_id",
+        "piece",
+        F.array_join(F.transform("blocks", _render), "").alias("formatted"),
+        _loss_spans(F.col("blocks"), loss_roles).alias("loss_spans"),
+    )
+
+
 def _add_turn(blocks: Column, turn: Column) -> Column:
     last, text = F.try_element_at(blocks, F.lit(-1)), _escape(turn["text"])
     extended = last.withField("texts", F.array_append(last["texts"], text))

@@ -161,8 +161,11 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     def spell_out(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    in_order = F.sort_array(F.collect_list(F.struct("piece", "formatted", "loss_spans")))
-    whole = chat.format_conversations(turns).groupBy("conv_id").agg(in_order.alias("pieces"))
+    rows, piece = chat.format_conversations(turns), F.struct("piece", "formatted", "loss_spans")
+    rejoined = rows.where("is_split").groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)))
+    whole = rows.where("NOT is_split").select(
+        "conv_id", F.array(piece).alias("pieces")
+    ).union(rejoined)
     formatted = F.concat_ws("", "pieces.formatted")
     masked = F.transform(
         "pieces", lambda one: chat.masked_text(one["formatted"], one["loss_spans"])

@@ -4,6 +4,8 @@ import random
 import re
 from itertools import groupby
 
+from pyspark.sql import functions as F
+
 from sentimill.llm.chat import format_conversations, masked_text, parse_turns
 from sentimill.llm.queries import conversation_digests
 from sentimill.llm.tables import SCHEMAS, read_corpus_table
@@ -89,10 +91,20 @@ def test_an_endless_conversation_is_continued_in_bounded_pieces(spark):
     assert_same_rows(result.drop("formatted_chars"), expected_digests(turns))
 
 
+def test_a_flood_of_rows_with_one_turn_number_and_no_id_is_split_too(spark, many_partitions):
+    turns = [*[(None, 0, "user", "again")] * 250, (1, -5, "user", "a"), (1, 10**12, "user", "b")]
+    rows = format_conversations(conversations(spark, turns), turns_per_piece=100)
+    assert_same_rows(
+        rows.select("conv_id", "piece", "is_split", F.size(parse_turns("formatted"))),
+        [(None, 0, True, 100), (None, 1, True, 100), (None, 2, True, 50), (1, 0, False, 2)],
+    )
+
+
 def test_the_sample_conversations_need_one_shuffle_and_no_python(spark, sample_data, capsys):
     table = read_corpus_table(spark, sample_data, "conversations")
     turns = sorted(tuple(row.values()) for row in load_rows(sample_data, "conversations"))
     assert_same_rows(conversation_digests(table).drop("formatted_chars"), expected_digests(turns))
 
-    format_conversations(table).explain()
-    assert re.findall("Exchange|Python|Arrow|Pandas", capsys.readouterr().out) == ["Exchange"]
+    conversation_digests(table).explain()
+    costly = re.findall("Exchange hash|Exchange range|Python|Arrow|Pandas", capsys.readouterr().out)
+    assert costly == ["Exchange hash"]
