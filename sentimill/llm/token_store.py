@@ -8,7 +8,7 @@ file of its own and the index is written last, so files of failed attempts are n
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import accumulate, batched
+from itertools import accumulate
 from urllib.parse import quote
 
 import numpy as np
@@ -17,14 +17,14 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from sentimill.errors import ConfigurationError
 from sentimill.llm.dac import Segment, encode_segment
 from sentimill.llm.scratch import scratch_tables
+from sentimill.llm.text_encoding import text_encoder
 from sentimill.llm.tokenizer_files import broadcast_file
-from sentimill.llm.word_cache import CACHED_SLICE_BYTES, IDS_TYPE, WordCache
-from sentimill.llm.words import Words, run_bounds, running_total
+from sentimill.llm.word_cache import CACHED_SLICE_BYTES
+from sentimill.llm.words import run_bounds, running_total
 from sentimill.llm.workers import Columns, map_partitions, once_per_worker, text_slices
 from sentimill.sources.literal_rows import frame_of
 from sentimill.sources.location import Location
@@ -32,9 +32,6 @@ from sentimill.sources.location import Location
 INDEX_SCHEMA = """doc_id bigint, start bigint, n_tokens bigint, file string, segment_at bigint,
     segment_start bigint"""
 
-_WORDS_PER_CALL = 512
-_WHITE_SPACE_TRIAL = " It's 12 o'clock:\ttwo  words,\r\n\nthen\x0bmore\x0c... é ́x "
-
 
 class TokenStore:
     """The store in a folder that Spark and Arrow can both reach, such as on HDFS or S3."""
@@ -98,37 +95,6 @@ class TokenStore:
         )
 
 
-def text_encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
-    """A function from texts to their ids, for a tokenizer of the ``tokenizers`` library.
-
-    If the tokenizer drops white space, words do not affect each other and their ids are cached.
-    """
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        encodings = (tokenizer.encode(text or "", None, False, False) for text in texts.to_pylist())
-        return pa.array((encoding.ids for encoding in encodings), IDS_TYPE)
-
-    def encode_words(words: list[str]) -> pa.Array:
-        ids, sizes = [], []
-        for some in batched(words, _WORDS_PER_CALL):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(running_total(np.concatenate(sizes)), np.concatenate(ids))
-
-    cache = WordCache(encode_words)
-
-    def encode_by_word(texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        return cache.encode_texts(words.as_array(), words.bounds)
-
-    trial = pa.array([_WHITE_SPACE_TRIAL])
-    return encode_by_word if encode_by_word(trial) == encode_whole(trial) else encode_whole
-
-
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
     """Hadoop leaves special characters in addresses as they are, and has its own name for S3."""
     return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@"))

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from sentimill.errors import ConfigurationError, MissingInputError
 from sentimill.llm.dac import Segment, encode_segment
 from sentimill.llm.queries import WORD_TOKENIZER, stored_token_digests
-from sentimill.llm.token_store import TokenStore, text_encoder
+from sentimill.llm.text_encoding import text_encoder
+from sentimill.llm.token_store import TokenStore
 from sentimill.llm.tokenizer_files import tokenizer_path
 from tests.llm.rows import ODD_DOCS, documents, load_documents, with_clashing_columns
 from tests.support.comparison import assert_same_rows, rows_of
@@ -74,10 +75,12 @@ def test_reading_outside_a_segment_fails():
 def test_texts_are_encoded_as_by_the_library_whether_or_not_it_drops_white_space(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     encode = text_encoder(tokenizer.to_str().encode())
-    parts = st.sampled_from([*" \t\n\x0b\x85\xa0'sΣİé​1.", "'ll", "<|endoftext|>"])
+    awkward = [*" \t\n\x0b\x85\xa0'sΣİé\u0301\u200b1.", "'ll", "<|endoftext|>"]
+    latin = st.text(st.characters(max_codepoint=255), max_size=6)
+    parts = st.sampled_from(awkward) | latin | st.text(max_size=4)
 
-    @settings(deadline=None, database=None)
-    @given(st.lists(st.lists(parts | st.text(max_size=4)).map("".join), min_size=1, max_size=4))
+    @settings(deadline=None, database=None, max_examples=400)
+    @given(st.lists(st.lists(parts).map("".join), min_size=1, max_size=4))
     def check(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert encode(pa.array(texts)).to_pylist() == expected
