@@ -161,19 +161,18 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     def spell_out(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
+    def under_mask(piece: Column) -> Column:
+        return chat.masked_text(piece["formatted"], piece["loss_spans"])
+
     rows, piece = chat.format_conversations(turns), F.struct("piece", "formatted", "loss_spans")
     rejoined = rows.where("is_split").groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)))
-    whole = rows.where("NOT is_split").select(
-        "conv_id", F.array(piece).alias("pieces")
-    ).union(rejoined)
+    unsplit = rows.where("NOT is_split").select("conv_id", F.array(piece).alias("pieces"))
+
     formatted = F.concat_ws("", "pieces.formatted")
-    masked = F.transform(
-        "pieces", lambda one: chat.masked_text(one["formatted"], one["loss_spans"])
-    )
-    read_back = whole.select(
+    read_back = unsplit.union(rejoined).select(
         "conv_id",
         chat.parse_turns(formatted).alias("turns"),
-        F.concat_ws("", masked).alias("loss"),
+        F.concat_ws("", F.transform("pieces", under_mask)).alias("loss"),
         F.length(formatted).cast("bigint").alias("formatted_chars"),
     )
     return read_back.select(
