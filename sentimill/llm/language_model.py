@@ -9,6 +9,7 @@ have a fixed size and are broadcast. The exact token counts grow with the corpus
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from math import ceil, log10
 
 import numpy as np
@@ -22,7 +23,7 @@ from sentimill.execution import materialize
 from sentimill.llm.maxent import N_SYMBOLS, MaxentWeights
 from sentimill.llm.scratch import scratch_tables
 from sentimill.llm.words import LOWER_CASE, Words, running_total
-from sentimill.llm.workers import Columns, map_partitions, text_slices
+from sentimill.llm.workers import SLICE_BYTES, Columns, map_partitions, text_slices
 
 # Every token, and one unseen token per ending, counts half an occurrence more than it has.
 PSEUDO_COUNT = 0.5
@@ -38,8 +39,7 @@ _BLOCK_BYTES = 16 << 20
 _TOKENS_PER_GRADIENT = 16_000_000
 _GRADIENT_PARTS = 64
 
-_BLOCK_ROWS = """block bigint, doc_id bigint, entries binary, symbol_score double, entry int,
-    token string"""
+_BLOCK_ROWS = "block bigint, doc_id bigint, entries binary, symbol_score double, dictionary string"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, count_score double, symbol_score double"
 
 
@@ -57,10 +57,15 @@ class Symbols:
         by_ending = pc.add(ending.fill_null(len(self.endings)), len(self.tokens))
         return pc.coalesce(pc.index_in(tokens, self.tokens), by_ending).to_numpy().astype(np.int16)
 
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The symbols of all tokens of the texts, and how many each text has."""
+        words, end = Words(texts, LOWER_CASE), self.of(pa.array([_END], pa.large_string()))
+        return np.insert(self.of(words.as_array()), words.bounds[1:], end), words.counts + 1
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has each training ``token`` and its ``count``: ``n_types`` rows, ``n_tokens`` all."""
+    """``counts`` has the ``count`` of each of ``n_types`` tokens; they sum to ``n_tokens``."""
 
     counts: DataFrame
     n_tokens: int
@@ -106,10 +111,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     with scratch_tables(spark) as store:
         texts = docs.select("doc_id", "text")
         rows = store(map_partitions(texts, partial(_score_symbols, shared=shared), _BLOCK_ROWS))
-        requests = rows.where(F.isnotnull("token")).select("block", "entry", "token")
-        answers = requests.join(model.counts, "token").drop("token")
-        encoded = rows.where(F.isnotnull("entries")).drop("entry", "token")
-        blocks = encoded.groupBy("block").cogroup(store(answers).groupBy("block"))
+        listed = F.posexplode(F.split("dictionary", " ")).alias("entry", "token")
+        answers = rows.select("block", listed).join(model.counts.hint("shuffle_hash"), "token")
+        encoded = rows.where(F.isnotnull("entries")).drop("dictionary")
+        by_block = answers.select(F.col("block").alias("asker"), "entry", "count").groupBy("asker")
+        blocks = encoded.groupBy("block").cogroup(by_block)
         scores = materialize(blocks.applyInArrow(_score_counts, _SCORES))
 
     unigram_mass = log10(model.n_tokens + PSEUDO_COUNT * (model.n_types + 1))
@@ -168,13 +174,15 @@ def _feature_counts(texts: DataFrame, symbols: Symbols, weights: MaxentWeights)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         known, current = shared.value
         totals = np.zeros(shape)
-        for batch in text_slices(batches):
-            block = _Block(batch["text"])
-            current.add_counts(totals, known.of(block.dictionary)[block.entries], block.bounds)
+        for some in batched(text_slices(batches), _BLOCK_BYTES // SLICE_BYTES):
+            sequence, sizes = map(np.concatenate, zip(*(known.of_texts(b["text"]) for b in some)))
+            current.add_counts(totals, sequence, running_total(sizes))
         yield _as_parts(totals)
 
     by_task = map_partitions(texts.select("text"), count, schema).repartition("part")
-    summed = map_partitions(by_task, lambda batches: [_as_parts(_sum_parts(batches, shape))], schema)
+    summed = map_partitions(
+        by_task, lambda batches: [_as_parts(_sum_parts(batches, shape))], schema
+    )
     try:
         return _sum_parts(summed.toArrow().to_batches(), shape)
     finally:
@@ -188,15 +196,15 @@ def _as_parts(counts: np.ndarray) -> Columns:
 
 
 def _sum_parts(batches: Iterator[pa.RecordBatch], shape: tuple[int, ...]) -> np.ndarray:
-    totals = np.zeros(shape)
+    totals = np.zeros(shape).reshape(_GRADIENT_PARTS, -1)
     for batch in batches:
         for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-            totals.reshape(_GRADIENT_PARTS, -1)[part] += np.frombuffer(counts.as_buffer(), np.float32)
-    return totals
+            totals[part] += np.frombuffer(counts.as_buffer(), np.float32)
+    return totals.reshape(shape)
 
 
 def _score_symbols(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[Columns]:
-    """Per block, a row for each document with all that needs no count, and one for each token."""
+    """Per block, a row for each document with all that needs no count, and one of its tokens."""
     symbols, weights = shared.value
     for number, batch in enumerate(text_slices(batches, _BLOCK_BYTES)):
         block, block_id = _Block(batch["text"]), TaskContext.get().partitionId() << 32 | number
@@ -209,11 +217,10 @@ def _score_symbols(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iter
             "entries": [own.tobytes() for own in np.split(block.entries, block.bounds[1:-1])],
             "symbol_score": np.add.reduceat(scores, block.bounds[:-1]),
         }
-        yield {
-            "block": pa.repeat(block_id, len(block.dictionary)),
-            "entry": np.arange(len(block.dictionary)),
-            "token": block.dictionary,
-        }
+        tokens = pa.ListArray.from_arrays(
+            [0, len(block.dictionary)], block.dictionary.cast("string")
+        )
+        yield {"block": [block_id], "dictionary": pc.binary_join(tokens, " ")}
 
 
 def _score_counts(documents: pa.Table, answers: pa.Table) -> pa.Table:

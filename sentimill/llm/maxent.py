@@ -10,26 +10,51 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
-from sentimill.llm.words import runs
+from sentimill.llm.words import run_bounds, runs
 
 WIDTH = 32
 N_SYMBOLS = WIDTH * WIDTH
 
-# How far back the symbols of each feature lie: a bigram, a trigram and two skip-grams.
+# How far back the symbols of each feature lie: a bigram, a trigram and two skip-grams. Only the
+# last one looks as far as ``_REACH``.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
+_REACH = 3
 _BEFORE_TEXT = N_SYMBOLS
+_SYMBOL_BITS = _BEFORE_TEXT.bit_length()
+_POSITION_BITS = 22
+_CONTEXTS_PER_BATCH = 1 << 12
 _FIBONACCI_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SYMBOLS_PER_BATCH = 1 << 15
 _IMPOSSIBLE = 1e-20
 
 
+class _Batch(NamedTuple):
+    """Distinct contexts in sorted order, with their unnormalised probabilities ``odds``.
+
+    Each of the ``positions`` has one of the ``contexts``. Contexts that differ only in their
+    furthest symbol share a ``stem``, and all features but the last have their rows by stem.
+    """
+
+    softmax: int
+    positions: np.ndarray
+    contexts: np.ndarray
+    outcomes: np.ndarray
+    odds: np.ndarray
+    stems: np.ndarray
+    feature_rows: list[np.ndarray]
+
+
 @dataclass(frozen=True)
 class MaxentWeights:
-    """``prior`` has a row for the classes, then one per class. ``hashed`` is by softmax, feature."""
+    """The fixed log shares and the learnt weights.
+
+    ``prior`` has a row for the classes, then one for the members of each class. ``hashed`` has a
+    table of rows for each softmax and feature.
+    """
 
     prior: np.ndarray
     hashed: np.ndarray
@@ -45,8 +70,9 @@ class MaxentWeights:
     def log10_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each symbol, given those before it in its text ``bounds[i]:bounds[i + 1]``."""
         result = np.zeros(len(symbols))
-        for batch, _, _, chosen, probabilities in self._predictions(symbols, bounds):
-            result[batch] += np.log10(probabilities[np.arange(len(chosen)), chosen])
+        for batch in self._batches(symbols, bounds):
+            own = batch.odds.take(batch.contexts * WIDTH + batch.outcomes)
+            result[batch.positions] += np.log10(own / _row_sums(batch.odds)[batch.contexts])
         return result
 
     def add_counts(self, counts: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> None:
@@ -54,14 +80,21 @@ class MaxentWeights:
 
         The difference of the two is the gradient of the log-likelihood.
         """
-        observed, expected = counts
-        n_rows = self.hashed.shape[2]
-        for _, softmax, feature_rows, chosen, probabilities in self._predictions(symbols, bounds):
-            by_outcome = probabilities.T.astype(np.float64, order="C")
-            for feature, rows in enumerate(feature_rows):
-                np.add.at(observed[softmax, feature].ravel(), rows * WIDTH + chosen, 1.0)
-                sums = [np.bincount(rows, outcome, n_rows) for outcome in by_outcome]
-                expected[softmax, feature] += np.transpose(sums)
+        observed, expected = counts[0], np.zeros_like(self.hashed)
+        for batch in self._batches(symbols, bounds):
+            *stem_rows, last_rows = batch.feature_rows
+            by_context = [*(rows[batch.stems] for rows in stem_rows), last_rows]
+            for table, rows in zip(observed[batch.softmax], by_context):
+                np.add.at(table.ravel(), rows[batch.contexts] * WIDTH + batch.outcomes, 1.0)
+
+            scale = np.bincount(batch.contexts).astype(np.float32) / _row_sums(batch.odds)
+            shares = batch.odds * scale[:, None]
+            by_stem = np.zeros((len(stem_rows[0]), WIDTH), np.float32)
+            _add_rows(by_stem, batch.stems, shares)
+            _add_rows(expected[batch.softmax, -1], last_rows, shares)
+            for table, rows in zip(expected[batch.softmax], stem_rows):
+                _add_rows(table, rows, by_stem)
+        counts[1] += expected
 
     def updated(self, counts: np.ndarray, rate: float, damping: float) -> MaxentWeights:
         """One step up the gradient, divided per weight by an estimate of the curvature.
@@ -72,32 +105,63 @@ class MaxentWeights:
         step = rate * (observed - expected) / ((observed + expected) / 2 + damping)
         return replace(self, hashed=self.hashed + step.astype(np.float32))
 
-    def _predictions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """By batch and softmax: the features' rows, the true outcomes and all probabilities."""
-        _, places = runs(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
-        earlier = {
-            back: np.where(places >= back, np.roll(symbols, back), _BEFORE_TEXT).astype(np.uint16)
-            for back in set().union(*FEATURES)
-        }
-        for first in range(0, len(symbols), _SYMBOLS_PER_BATCH):
-            batch = slice(first, first + _SYMBOLS_PER_BATCH)
-            classes, members = np.divmod(symbols[batch], WIDTH)
-            outcomes = (np.zeros_like(classes), classes), (classes + 1, members)
-            for softmax, (given, chosen) in enumerate(outcomes):
-                feature_rows = [
-                    self._hash(given, [earlier[back][batch] for back in feature])
-                    for feature in FEATURES
-                ]
-                scores = self.prior.take(given, axis=0)
-                for table, rows in zip(self.hashed[softmax], feature_rows):
-                    scores += table.take(rows, axis=0)
-                np.exp(scores, out=scores)
-                scores /= np.einsum("ij->i", scores)[:, None]
-                yield batch, softmax, feature_rows, chosen, scores
-
-    def _hash(self, given: np.ndarray, context: list[np.ndarray]) -> np.ndarray:
-        key = given.astype(np.uint64)
-        for symbols in context:
-            key = key * (N_SYMBOLS + 1) + symbols
+    def _batches(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[_Batch]:
+        """Both softmaxes for every position. Equal contexts are worked out once."""
+        history = _histories(symbols, bounds)
+        factors, prior = np.exp(self.hashed), np.exp(self.prior)
+        classes, members = np.divmod(symbols, WIDTH)
+        for softmax, outcomes in enumerate([classes, members]):
+            # The row of the prior leads the key, so that a member's weights depend on its class.
+            given = softmax * (classes.astype(np.int64) + 1) << _REACH * _SYMBOL_BITS
+            for keys, positions, contexts in _distinct(given | history):
+                firsts, lasts = run_bounds(keys >> _SYMBOL_BITS)
+                stems = np.repeat(np.arange(len(firsts)), lasts - firsts + 1)
+                rows = [self._hash(keys[firsts], feature) for feature in FEATURES[:-1]]
+                odds = prior.take(keys[firsts] >> _REACH * _SYMBOL_BITS, axis=0)
+                for table, own_rows in zip(factors[softmax], rows):
+                    odds *= table.take(own_rows, axis=0)
+
+                rows.append(self._hash(keys, FEATURES[-1]))
+                odds = odds.take(stems, axis=0)
+                odds *= factors[softmax, -1].take(rows[-1], axis=0)
+                yield _Batch(softmax, positions, contexts, outcomes[positions], odds, stems, rows)
+
+    def _hash(self, keys: np.ndarray, feature: tuple[int, ...]) -> np.ndarray:
+        unused = set(range(1, _REACH + 1)) - set(feature)
+        ignored = sum((1 << _SYMBOL_BITS) - 1 << (_REACH - back) * _SYMBOL_BITS for back in unused)
         hash_bits = self.hashed.shape[2].bit_length() - 1
-        return (key * _FIBONACCI_MULTIPLIER >> 64 - hash_bits).view(np.int64)
+        mixed = (keys & ~ignored).view(np.uint64) * _FIBONACCI_MULTIPLIER
+        return ((mixed ^ mixed >> 32) * _FIBONACCI_MULTIPLIER >> 64 - hash_bits).view(np.int64)
+
+
+def _histories(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The symbols before each position as one number, the nearest in the highest bits."""
+    _, places = runs(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
+    history = np.zeros(len(symbols), np.int64)
+    for back in range(1, _REACH + 1):
+        history <<= _SYMBOL_BITS
+        history |= np.where(places >= back, np.roll(symbols, back), _BEFORE_TEXT)
+    return history
+
+
+def _distinct(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of sorted distinct keys, with the positions that have them and which one each has."""
+    for start in range(0, len(keys), 1 << _POSITION_BITS):
+        packed = keys[start : start + (1 << _POSITION_BITS)] << _POSITION_BITS
+        packed |= np.arange(len(packed))
+        packed.sort()
+        firsts, _ = run_bounds(packed >> _POSITION_BITS)
+        for batch in np.split(packed, firsts[_CONTEXTS_PER_BATCH::_CONTEXTS_PER_BATCH]):
+            own_keys, positions = batch >> _POSITION_BITS, batch & (1 << _POSITION_BITS) - 1
+            is_new = np.diff(own_keys, prepend=-1) != 0
+            yield own_keys[is_new], start + positions, np.cumsum(is_new) - 1
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return values @ np.ones(WIDTH, np.float32)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values`` where rows may repeat. As complex numbers, two go in one step."""
+    for column, added in zip(table.view(np.complex64).T, values.view(np.complex64).T):
+        np.add.at(column, rows, added)
