@@ -76,10 +76,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The first document of each of the ``near_duplicate_groups``, once and unchanged."""
     firsts = near_duplicate_groups(docs, **options).where("is_first")
-    # Inside a struct, a null id equals itself.
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key")
-    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    kept = rows.join(firsts.select(F.struct("doc_id", "text_key").alias("key")), "key", "left_semi")
+    # With the same plain columns as keys, merging repeated rows and the join share one shuffle.
+    any_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("any_id")
+    key = ["any_id", "text_key"]
+    rows = docs.select(any_id, F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    kept = rows.dropDuplicates(key).join(firsts.select(any_id, "text_key").distinct(), key)
     return kept.select("row.*")
 
 

@@ -54,6 +54,16 @@ def kept_clashing_columns(rows):
     return all(set(table[name].to_pylist()) == {name} for name in CLASHING)
 
 
+def noisy_documents(spark, folder, ending=""):
+    """Stored texts that do not compress, so that each shuffle of them shows, and their size."""
+    generator = random.Random(1)
+    docs = [
+        (n, f"{generator.randbytes(50_000).hex()} {prose(n, 40)} {ending}") for n in range(10, 30)
+    ]
+    documents(spark, docs).write.parquet(str(folder))
+    return spark.read.parquet(str(folder)), sum(len(text) for _, text in docs)
+
+
 def load_documents(folder):
     """The (id, text) pairs of a data folder."""
     return [(row["doc_id"], row["text"]) for row in load_rows(folder, "documents")]

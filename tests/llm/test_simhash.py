@@ -18,10 +18,12 @@ from tests.llm.rows import (
     documents,
     kept_clashing_columns,
     load_documents,
+    noisy_documents,
     prose,
     with_clashing_columns,
 )
 from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.work import recorded_work
 
 
 def clustered_codes(seed, n_codes, n_centres=6):
@@ -91,11 +93,11 @@ def test_a_long_chain_and_a_hub_each_become_one_component(spark):
     assert found == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 300), 999], 100)
 
 
-def test_the_sample_corpus_matches_brute_force(spark, sample_data):
-    expected = brute_force.near_duplicates(load_documents(sample_data))
+def test_the_large_corpus_matches_brute_force(spark, large_data):
+    expected = brute_force.near_duplicates(load_documents(large_data))
     assert len({group for _, _, group in expected}) < len({code for _, code, _ in expected})
     in_hex = [(doc_id, f"{code:016x}", group) for doc_id, code, group in expected]
-    assert_same_rows(near_duplicate_components(spark, sample_data), in_hex)
+    assert_same_rows(near_duplicate_components(spark, large_data), in_hex)
 
 
 @pytest.mark.parametrize("docs", [ODD_DOCS, ODD_DOCS[:3], []], ids=["odd", "wordless", "none"])
@@ -112,3 +114,11 @@ def test_one_document_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert_same_rows(kept[["doc_id"]], [(key,) for key in (-3, 1, 4, 5, 6, 7, 8, 9, 9, None)])
     assert kept.columns == docs.columns and kept_clashing_columns(kept)
+
+
+def test_dropping_moves_the_texts_once(spark, data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs, n_bytes = noisy_documents(spark, data)
+    with recorded_work(spark) as work:
+        assert len(drop_near_duplicates(docs).collect()) == docs.count()
+    assert work.shuffled_bytes() < 1.3 * n_bytes
