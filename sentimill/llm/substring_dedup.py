@@ -84,14 +84,18 @@ def repeated_spans(
     repeats within one document, or among rows with equal ids, do not count. Rows without id or
     with fewer words, such as null texts, take no part. Long texts are searched whole.
     """
-    passages = docs.where(F.isnotnull("doc_id")).select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.lit(0).alias("start"), "text"
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").dropna()
+    # Repeated rows are merged only where the texts have to be shuffled anyway.
+    passages, distinct = (
+        rows.withColumn("start", F.lit(0))
+        for rows in (texts, texts.dropDuplicates(["doc_id", "text_key"]))
     )
     outcomes = [empty_frame(docs.sparkSession, _OUTCOMES)]
     with scratch_tables(docs.sparkSession) as store:
         for attempt in count():
             phrase = window if attempt else (window + 1) // 2
-            routed = _route(passages, window, phrase, attempt, store)
+            claimed = distinct.join(_claims(passages, window, phrase, attempt, store), _PASSAGE)
+            routed = store(map_slices(claimed, partial(_cut_by_owner, window=window), _ROUTED))
             is_reference = F.col("doc_id") == F.col("owner")
             reference_words = routed.where(is_reference).agg(F.sum("n_words")).first()[0]
             if not reference_words:
@@ -106,7 +110,7 @@ def repeated_spans(
             else:
                 streamed = _stream_in_lanes(later, automata, window, shard_words, store)
             outcomes.append(store(streamed))
-            passages = outcomes[-1].where(F.isnotnull("text")).drop("end")
+            passages = distinct = outcomes[-1].where(F.isnotnull("text")).drop("end")
             if passages.isEmpty():
                 break
 
@@ -115,8 +119,8 @@ def repeated_spans(
         return materialize(matches.groupBy("doc_id", "text_key").agg(spans.alias("spans")))
 
 
-def _route(passages: DataFrame, window: int, phrase: int, seed: int, store: Store) -> DataFrame:
-    """The parts of the passages whose anchors several documents have, each with its ``owner``."""
+def _claims(passages: DataFrame, window: int, phrase: int, seed: int, store: Store) -> DataFrame:
+    """Per passage, the runs of windows whose anchor several documents have, and its ``owner``."""
     find_anchors = partial(_anchors, window=window, phrase=phrase, seed=seed)
     anchors = store(map_slices(passages, find_anchors, _ANCHORS))
     holders = anchors.groupBy("anchor").agg(
@@ -126,9 +130,7 @@ def _route(passages: DataFrame, window: int, phrase: int, seed: int, store: Stor
 
     claim = F.struct("first", "last", "owner")
     shared = anchors.join(owners, "anchor").groupBy(*_PASSAGE)
-    claims = shared.agg(F.sort_array(F.collect_set(claim)).alias("claims"))
-    claimed = passages.dropDuplicates(_PASSAGE).join(claims, _PASSAGE)
-    return store(map_slices(claimed, partial(_cut_by_owner, window=window), _ROUTED))
+    return shared.agg(F.sort_array(F.collect_set(claim)).alias("claims"))
 
 
 def _build_automata(references: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sentimill.llm.queries import repeated_passage_removals
-from sentimill.llm.substring_dedup import remove_repeated_passages
+from sentimill.llm.substring_dedup import remove_repeated_passages, repeated_spans
 from sentimill.llm.suffix_automaton import SuffixAutomaton
 from sentimill.llm.words import Words
 from tests.llm import brute_force
@@ -17,10 +17,12 @@ from tests.llm.rows import (
     documents,
     kept_clashing_columns,
     load_documents,
+    noisy_documents,
     prose,
     with_clashing_columns,
 )
 from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.work import recorded_work
 
 
 def assert_cuts_like_brute_force(result, docs, window=50):
@@ -102,3 +104,11 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_data):
     ]
     assert any(0 < n_removed < n_words for _, n_words, n_removed, _ in expected)
     assert_same_rows(repeated_passage_removals(spark, sample_data), expected)
+
+
+def test_the_search_moves_the_texts_once(spark, data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs, n_bytes = noisy_documents(spark, data, ending=prose(1, 50))
+    with recorded_work(spark) as work:
+        assert repeated_spans(docs).count() == docs.count() - 1
+    assert work.shuffled_bytes() < 1.5 * n_bytes
