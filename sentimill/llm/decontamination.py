@@ -51,7 +51,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side, and long ones are scanned whole. An item
     without id causes hits but is not listed. Repeated items count once; repeated documents each
-    keep their row. An empty benchmark hits nothing.
+    keep their row. An empty benchmark hits nothing, and no documents give no rows. Other columns
+    are kept whatever their names, except that an earlier ``contamination`` is replaced.
 
     The documents are scanned once and not shuffled. Only a benchmark whose measured size exceeds
     ``max_automaton_text_bytes`` is cut into parts, each of which takes a further scan.

@@ -104,7 +104,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the
     smoothed unigram model, for comparison. ``n_known`` counts the tokens seen in training. A null
     or empty text is just an end token. Rows with null or repeated ids are each scored on their own.
-    Other columns are ignored.
+    No rows give no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast((model.symbols, model.weights))

@@ -83,6 +83,7 @@ def assess_quality(
     Null and empty texts have no words, null distances, and fail. Without a large enough reference,
     distances are null and only the base rules apply. Ties among common words go to the first by
     code point. Long texts count whole, and repeated rows count and are judged each on their own.
+    No rows give no rows. Other columns are kept, except that an earlier ``quality`` is replaced.
     """
     usable = _total(F.col("word_counts")) >= limits.min_reference_words
     references = language_references(docs) if references is None else references

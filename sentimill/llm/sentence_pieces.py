@@ -35,6 +35,7 @@ def encode_pieces(docs: DataFrame, model_path: str, also_decode: bool = False) -
 
     A null or empty text has no ids. Texts of any length are encoded whole, repeated rows each on
     their own, and nothing is shuffled. The model must be of the BPE type with byte fallback.
+    No rows give no rows. Other columns are kept, except that those added here replace namesakes.
     """
     model = broadcast_file(docs.sparkSession, model_path)
     PrefixTableEncoder(model.value).require_supported_model()

@@ -121,7 +121,8 @@ def assign_shards(
 
     Slots follow the key, nulls first, and then the ``tie_breakers``. Rows with equal keys share a
     shard, and each has a slot of its own. No rows give no rows. A shard is numbered by as many
-    tasks as its size calls for.
+    tasks as its size calls for. Other columns, texts among them, are kept as they are, except that
+    an earlier ``shard`` or ``slot`` is replaced.
     """
     placed = rows.select(tree.locate(key).alias("shard"), F.struct("*").alias("row"))
     order = ["shard", *[F.col("row")[name] for name in (key, *tie_breakers)]]

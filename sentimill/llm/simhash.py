@@ -46,7 +46,8 @@ def near_duplicate_groups(
 
     A text of fewer than ``shingle_words`` words is one shingle. Null and blank texts have the
     fingerprint 0, which links like any other. Long texts count whole. Repeated rows stay repeated.
-    Null ids come last, so a group's id is null only if all are. Other columns are ignored.
+    Null ids come last, so a group's id is null only if all are. No rows give no rows, and other
+    columns are ignored.
     """
     spark = docs.sparkSession
     fingerprint = text_function(spark, lambda texts: fingerprints(texts, shingle_words), "bigint")

@@ -57,7 +57,8 @@ def remove_repeated_passages(docs: DataFrame, **options) -> DataFrame:
     """Cut the ``repeated_spans`` out of each ``text`` and list them in ``removed_spans``.
 
     The white space between the remaining words is kept. Texts that lose nothing, null and empty
-    ones included, are unchanged, and every input row stays.
+    ones included, are unchanged, and every input row stays; no rows give no rows. Other columns are
+    kept whatever their names, except that an earlier ``removed_spans`` is replaced.
     """
     spans = repeated_spans(docs, **options)
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))

@@ -122,7 +122,8 @@ def score_toxicity(docs: DataFrame, chain: ClassifierChain) -> DataFrame:
     """Add ``toxicity``, a struct of each category's probability. Nothing is shuffled.
 
     Null and empty texts have no terms and get the models' base rates. Long texts count whole, and
-    repeated rows are each scored.
+    repeated rows are each scored. No rows give no rows. Other columns are kept whatever their
+    names, except that an earlier ``toxicity`` is replaced.
     """
     return docs.withColumn("toxicity", _probabilities(docs, chain))
 
