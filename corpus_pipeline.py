@@ -1,4 +1,9 @@
-"""From raw documents to training tokens, in five stages that each read what the last one wrote."""
+"""From raw documents to training tokens, in five stages that each read what the last one wrote.
+
+Every stage takes texts of any length whole, and makes an empty table of an empty one. All but the
+last hand on every column, whatever its name and whether or not it is null. Only the near-duplicate
+stage merges repeated rows; the others treat each of them alike.
+"""
 
 import argparse
 
