@@ -64,7 +64,8 @@ def find_contamination(
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
 
     hits = _scan(items.where(part == 0), window)
-    scanned = docs.select(F.struct("*").alias("doc"), hits.alias("hits"))
+    # Spark garbles the output of ``inline`` if a field of ``doc`` is replaced and so goes unread.
+    scanned = docs.drop("contamination").select(F.struct("*").alias("doc"), hits.alias("hits"))
     if n_parts > 1:
         further = (_scan(items.where(part == index), window) for index in range(1, n_parts))
         scanned = _add_hits(scanned, docs, further)

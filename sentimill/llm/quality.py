@@ -91,7 +91,8 @@ def assess_quality(
     if references.count() <= MAX_BROADCAST_LANGUAGES:
         references = F.broadcast(references)
 
-    rows = docs.select(
+    # Spark garbles the output of ``inline`` if a field of ``row`` is replaced and so goes unread.
+    rows = docs.drop("quality").select(
         or_empty("lang").alias("lang"), or_empty("text").alias("text"), F.struct("*").alias("row")
     )
     measures = let(split_words("text"), _measures)
