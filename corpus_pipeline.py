@@ -41,7 +41,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays, if need be with an empty text. Rows without id or text are unchanged.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    without_text = F.struct("*").withField("text", F.lit(""))
+    cut = remove_repeated_passages(docs.select("doc_id", "text", without_text.alias("row")))
     n_chars = F.when(F.size("removed_spans") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
     return cut.select(row.alias("row")).select("row.*")
