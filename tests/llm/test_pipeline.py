@@ -3,7 +3,7 @@
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, cut_repeated_passages, run
 from sentimill.llm.queries import PIECE_MODEL
 from sentimill.llm.tables import read_corpus_table
 from sentimill.llm.tokenizer_files import tokenizer_path
@@ -11,11 +11,13 @@ from tests.llm.rows import (
     ODD_DOCS,
     documents,
     kept_clashing_columns,
+    noisy_documents,
     prose,
     with_clashing_columns,
     write_corpus,
 )
 from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.work import recorded_work
 
 CLEAN = {key: prose(key, 100 + 20 * key) for key in range(100, 160)}
 TOXIC = {key: f"{prose(key, 90)} you idiot, you utter idiot" for key in range(200, 230)}
@@ -68,5 +70,13 @@ def test_each_stage_takes_odd_rows(spark, corpus, name, stage):
         assert result.dtypes == docs.dtypes and kept_clashing_columns(result)
 
 
+def test_texts_are_shuffled_once_to_find_passages_and_once_to_cut_them(spark, data, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs, n_bytes = noisy_documents(spark, data, ending=prose(1, 60))
+    with recorded_work(spark) as work:
+        cut_repeated_passages(spark, docs, data).write.format("noop").mode("append").save()
+    assert work.shuffled_bytes() / n_bytes < 2.3
+
+
 def test_empty_tables_give_an_empty_result(spark, data):
     assert run(spark, write_corpus(spark, data)).isEmpty()
