@@ -1,81 +1,79 @@
 """Scoring documents with a hashed maximum-entropy language model that is trained on the corpus.
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. The
-model (see ``maxent``) predicts *symbols*: a frequent token is a symbol, and the other tokens share
-one for their ending. Within a symbol, tokens have their smoothed share of its count. The weights
-have a fixed size and are broadcast. The exact token counts grow with the corpus and stay in Spark.
+Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. Every
+token of the training texts has an id of its own, as which the model (see ``maxent``) predicts it
+and sees it in a context. The vocabulary grows with the corpus and stays in Spark, where texts are
+joined with it. Only the weights and the outline of the classes are broadcast.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
 from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.execution import materialize
-from sentimill.llm.maxent import N_SYMBOLS, MaxentWeights
+from sentimill.llm.maxent import ClassTree, MaxentWeights, weight_steps
 from sentimill.llm.scratch import scratch_tables
 from sentimill.llm.words import LOWER_CASE, Words, running_total
-from sentimill.llm.workers import SLICE_BYTES, Columns, map_partitions, text_slices
+from sentimill.llm.workers import Columns, map_partitions, slices, text_slices
+from sentimill.operators.ordering import number_rows
 
 # Every token, and one unseen token per ending, counts half an occurrence more than it has.
 PSEUDO_COUNT = 0.5
 
 _END = ""
 _ENDING_CHARS = 2
-_N_ENDINGS = 383
-_N_FREQUENT = N_SYMBOLS - _N_ENDINGS - 1
+_N_ENDING_GROUPS = 383
+_N_SINGLE_GROUPS = 640
 
-# Counts are sent and fetched once per distinct token of a block of text, not per occurrence.
+# Counts are sent and ids fetched once per distinct token of a block of text, not per occurrence.
 _BLOCK_BYTES = 16 << 20
 # A gradient is as large as the weights, so each task should have enough text to be worth it.
 _TOKENS_PER_GRADIENT = 16_000_000
 _GRADIENT_PARTS = 64
 
-_BLOCK_ROWS = "block bigint, doc_id bigint, entries binary, symbol_score double, dictionary string"
-_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, count_score double, symbol_score double"
+_BLOCK_ROWS = "block bigint, doc_id bigint, entries binary, dictionary string, counts array<int>"
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, count_score double, score double"
 
 
 @dataclass(frozen=True)
-class Symbols:
-    """The frequent tokens, then the frequent endings of the others, then one for all the rest."""
+class Groups:
+    """Which tokens are neighbours in the classes, so that what is learnt of one helps the others.
+
+    Each frequent token is a group, then each frequent ending of the others, then all the rest.
+    """
 
     tokens: pa.Array
     endings: pa.Array
-    masses: np.ndarray
 
     def of(self, tokens: pa.Array) -> np.ndarray:
-        """The symbol of each token."""
+        """The group of each token."""
         ending = pc.index_in(pc.utf8_slice_codeunits(tokens, -_ENDING_CHARS), self.endings)
         by_ending = pc.add(ending.fill_null(len(self.endings)), len(self.tokens))
-        return pc.coalesce(pc.index_in(tokens, self.tokens), by_ending).to_numpy().astype(np.int16)
-
-    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of all tokens of the texts, and how many each text has."""
-        words, end = Words(texts, LOWER_CASE), self.of(pa.array([_END], pa.large_string()))
-        return np.insert(self.of(words.as_array()), words.bounds[1:], end), words.counts + 1
+        return pc.coalesce(pc.index_in(tokens, self.tokens), by_ending).to_numpy()
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``counts`` has the ``count`` of each of ``n_types`` tokens; they sum to ``n_tokens``."""
+    """``counts`` has the ``id`` and ``count`` of ``n_types`` tokens, ``n_tokens`` in all."""
 
     counts: DataFrame
     n_tokens: int
     n_types: int
-    symbols: Symbols
+    groups: Groups
     weights: MaxentWeights
 
 
 def fit_language_model(
-    docs: DataFrame, *, steps: int = 4, rate: float = 0.4, damping: float = 8.0, hash_bits: int = 13
+    docs: DataFrame, *, steps: int = 4, rate: float = 0.4, damping: float = 8.0, hash_bits: int = 16
 ) -> LanguageModel:
     """Count the tokens of all documents, then pass over them once in ``steps`` gradient updates.
 
@@ -83,19 +81,27 @@ def fit_language_model(
     tasks, so the model does not depend on the partitioning. A null or empty text is just an end
     token. Repeated rows count as often as they occur. Without rows, the model knows no token.
     """
-    texts = docs.select("doc_id", "text")
-    by_block = map_partitions(texts.select("text"), _token_counts, "token string, count bigint")
-    counts = materialize(by_block.groupBy("token").agg(F.sum("count").alias("count")))
-    n_tokens, n_types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-
-    symbols = _choose_symbols(counts, n_tokens + PSEUDO_COUNT * n_types)
-    weights = MaxentWeights.untrained(symbols.masses, hash_bits)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    for step in range(steps if n_tokens else 0):
-        n_tasks = max(cores, ceil(n_tokens / steps / _TOKENS_PER_GRADIENT))
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step).coalesce(n_tasks)
-        weights = weights.updated(_feature_counts(share, symbols, weights), rate, damping)
-    return LanguageModel(counts, n_tokens, n_types, symbols, weights)
+    spark = docs.sparkSession
+    with scratch_tables(spark) as store:
+        with scratch_tables(spark) as store_briefly:
+            blocks = store_briefly(_blocks(docs))
+            listed = F.inline(F.arrays_zip(F.split("dictionary", " "), "counts"))
+            by_token = blocks.select(listed.alias("token", "count")).groupBy("token")
+            counts = store_briefly(by_token.agg(F.sum("count").alias("count")))
+            total = F.coalesce(F.sum("count"), F.lit(0))
+            n_tokens, n_types = counts.agg(total, F.count("*")).first()
+
+            groups = _choose_groups(counts)
+            vocabulary, tree = _number_tokens(counts, groups)
+            texts = store(_as_ids(blocks, vocabulary, tree.id_type))
+
+        weights = MaxentWeights.untrained(tree, hash_bits)
+        cores = spark.sparkContext.defaultParallelism
+        for step in range(steps if n_tokens else 0):
+            n_tasks = max(cores, ceil(n_tokens / steps / _TOKENS_PER_GRADIENT))
+            share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
+            weights = _updated(weights, share.coalesce(n_tasks), rate, damping)
+    return LanguageModel(vocabulary, n_tokens, n_types, groups, weights)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -107,16 +113,16 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     No rows give no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.symbols, model.weights))
+    shared = spark.sparkContext.broadcast((model.groups, model.weights))
+
+    def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        return _score_block(documents, answers, *shared.value)
+
     with scratch_tables(spark) as store:
-        texts = docs.select("doc_id", "text")
-        rows = store(map_partitions(texts, partial(_score_symbols, shared=shared), _BLOCK_ROWS))
-        listed = F.posexplode(F.split("dictionary", " ")).alias("entry", "token")
-        answers = rows.select("block", listed).join(model.counts.hint("shuffle_hash"), "token")
-        encoded = rows.where(F.isnotnull("entries")).drop("dictionary")
-        by_block = answers.select(F.col("block").alias("asker"), "entry", "count").groupBy("asker")
-        blocks = encoded.groupBy("block").cogroup(by_block)
-        scores = materialize(blocks.applyInArrow(_score_counts, _SCORES))
+        blocks = store(_blocks(docs).drop("counts"))
+        unseen = F.when(F.isnull("id"), F.col("token")).alias("unseen")
+        answers = _look_up(blocks, model.counts).select("asker", "entry", "id", "count", unseen)
+        scores = materialize(_map_blocks(blocks, answers, score, _SCORES))
 
     unigram_mass = log10(model.n_tokens + PSEUDO_COUNT * (model.n_types + 1))
     return scores.select(
@@ -124,116 +130,161 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         "n_known",
         (F.col("count_score") - F.col("n_tokens") * unigram_mass).alias("base_score"),
-        (F.col("count_score") + F.col("symbol_score")).alias("score"),
+        "score",
     )
 
 
-class _Block:
-    """The tokens of some texts, as ``entries`` into the ``dictionary`` of the distinct ones."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        words = Words(texts, LOWER_CASE)
-        encoded = words.as_array().dictionary_encode()
-        end = pa.array([_END], encoded.dictionary.type)
-        self.dictionary = pa.concat_arrays([encoded.dictionary, end])
-        self.entries = np.insert(encoded.indices, words.bounds[1:], len(encoded.dictionary))
-        self.bounds = running_total(words.counts + 1)
+def _blocks(docs: DataFrame) -> DataFrame:
+    return map_partitions(docs.select("doc_id", "text"), _block_rows, _BLOCK_ROWS)
 
 
-def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in text_slices(batches, _BLOCK_BYTES):
-        block = _Block(batch["text"])
-        yield {"token": block.dictionary, "count": np.bincount(block.entries)}
+def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Per block, each document's ``entries`` into a ``dictionary``, which has a row of its own."""
+    for number, batch in enumerate(text_slices(batches, _BLOCK_BYTES)):
+        block = TaskContext.get().partitionId() << 32 | number
+        words = Words(batch["text"], LOWER_CASE)
+        encoded = words.as_array().dictionary_encode()
+        tokens = pa.concat_arrays([encoded.dictionary.cast("string"), pa.array([_END])])
+        entries = np.insert(encoded.indices, words.bounds[1:], len(encoded.dictionary))
+        by_document = np.split(entries, running_total(words.counts + 1)[1:-1])
+        del words, encoded
+        yield {
+            "block": pa.repeat(block, len(batch)),
+            "doc_id": batch["doc_id"],
+            "entries": [own.tobytes() for own in by_document],
+        }
+        as_row = partial(pa.ListArray.from_arrays, [0, len(tokens)])
+        yield {
+            "block": [block],
+            "dictionary": pc.binary_join(as_row(tokens), " "),
+            "counts": as_row(pa.array(np.bincount(entries), pa.int32())),
+        }
 
 
-def _choose_symbols(counts: DataFrame, total_mass: float) -> Symbols:
-    def heaviest(rows: DataFrame, limit: int) -> dict[str, float]:
-        return dict(rows.orderBy(F.desc("mass"), "token").limit(limit).collect())
+def _choose_groups(counts: DataFrame) -> Groups:
+    def heaviest(rows: DataFrame, limit: int) -> list[str]:
+        return [row.token for row in rows.orderBy(F.desc("mass"), "token").limit(limit).collect()]
 
     smoothed = counts.select("token", (F.col("count") + PSEUDO_COUNT).alias("mass"))
-    tokens = heaviest(smoothed, _N_FREQUENT)
-    others = smoothed.where(~F.col("token").isin(list(tokens)))
+    tokens = heaviest(smoothed, _N_SINGLE_GROUPS)
+    others = smoothed.where(~F.col("token").isin(tokens))
     by_ending = others.groupBy(F.right("token", F.lit(_ENDING_CHARS)).alias("token"))
-    endings = heaviest(by_ending.agg(F.sum("mass").alias("mass")), _N_ENDINGS)
-
-    masses = np.array([*tokens.values(), *endings.values(), 0.0])
-    masses[-1] = total_mass - masses.sum()
-    masses[len(tokens) :] += PSEUDO_COUNT
-    return Symbols(
-        pa.array(list(tokens), pa.large_string()),
-        pa.array(list(endings), pa.large_string()),
-        np.pad(masses, (0, N_SYMBOLS - len(masses))),
-    )
+    endings = heaviest(by_ending.agg(F.sum("mass").alias("mass")), _N_ENDING_GROUPS)
+    return Groups(pa.array(tokens, pa.large_string()), pa.array(endings, pa.large_string()))
 
 
-def _feature_counts(texts: DataFrame, symbols: Symbols, weights: MaxentWeights) -> np.ndarray:
-    """The two terms of the gradient. Tasks sum them by part, so only one copy is collected."""
-    shared = texts.sparkSession.sparkContext.broadcast((symbols, weights))
-    shape, schema = (2, *weights.hashed.shape), "part int, counts binary"
+def _number_tokens(counts: DataFrame, groups: Groups) -> tuple[DataFrame, ClassTree]:
+    """Give every token an ``id``. The first id of each ending stands for its unseen tokens."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        known, current = shared.value
-        totals = np.zeros(shape)
-        for some in batched(text_slices(batches), _BLOCK_BYTES // SLICE_BYTES):
-            sequence, sizes = map(np.concatenate, zip(*(known.of_texts(b["text"]) for b in some)))
-            current.add_counts(totals, sequence, running_total(sizes))
-        yield _as_parts(totals)
-
-    by_task = map_partitions(texts.select("text"), count, schema).repartition("part")
-    summed = map_partitions(
-        by_task, lambda batches: [_as_parts(_sum_parts(batches, shape))], schema
+    def with_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for tokens, own_counts in (batch.columns for batch in batches):
+            yield {"group": groups.of(tokens), "count": own_counts, "token": tokens}
+
+    seen = map_partitions(counts, with_group, "group bigint, count bigint, token string")
+    endings = counts.sparkSession.range(len(groups.endings) + 1, numPartitions=1)
+    unseen = endings.select(F.col("id") + len(groups.tokens), F.lit(0), F.lit(None))
+    numbered = number_rows(seen.union(unseen), seen.columns, "number")
+
+    runs = numbered.groupBy("group", "count").agg(F.count("*").alias("size")).toArrow()
+    runs = runs.sort_by([("group", "ascending"), ("count", "ascending")])
+    run_groups, run_counts, sizes = (column.to_numpy() for column in runs.columns)
+    vocabulary = numbered.where(F.isnotnull("token")).select(
+        "token", (F.col("number") - 1).alias("id"), "count"
     )
-    try:
-        return _sum_parts(summed.toArrow().to_batches(), shape)
-    finally:
-        shared.destroy()
+    return vocabulary, ClassTree.of_runs(run_groups, run_counts + PSEUDO_COUNT, sizes)
 
 
-def _as_parts(counts: np.ndarray) -> Columns:
-    parts = counts.reshape(_GRADIENT_PARTS, -1)
-    used = np.flatnonzero(parts.any(axis=1))
-    return {"part": used, "counts": [parts[part].astype(np.float32).tobytes() for part in used]}
+def _look_up(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """What the vocabulary has for each ``entry`` in the dictionary of the block ``asker``."""
+    listed = F.posexplode(F.split("dictionary", " ")).alias("entry", "token")
+    asked = blocks.select(F.col("block").alias("asker"), listed)
+    return asked.join(vocabulary.hint("shuffle_hash"), "token", "left")
 
 
-def _sum_parts(batches: Iterator[pa.RecordBatch], shape: tuple[int, ...]) -> np.ndarray:
-    totals = np.zeros(shape).reshape(_GRADIENT_PARTS, -1)
-    for batch in batches:
-        for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-            totals[part] += np.frombuffer(counts.as_buffer(), np.float32)
-    return totals.reshape(shape)
+def _map_blocks(
+    blocks: DataFrame,
+    answers: DataFrame,
+    compute: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    documents = blocks.where(F.isnotnull("entries")).select("block", "doc_id", "entries")
+    paired = documents.groupBy("block").cogroup(answers.groupBy("asker"))
+    return paired.applyInArrow(compute, schema)
 
 
-def _score_symbols(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[Columns]:
-    """Per block, a row for each document with all that needs no count, and one of its tokens."""
-    symbols, weights = shared.value
-    for number, batch in enumerate(text_slices(batches, _BLOCK_BYTES)):
-        block, block_id = _Block(batch["text"]), TaskContext.get().partitionId() << 32 | number
-        sequence = symbols.of(block.dictionary)[block.entries]
-        scores = weights.log10_probabilities(sequence, block.bounds)
-        scores -= np.log10(np.maximum(symbols.masses, PSEUDO_COUNT))[sequence]
-        yield {
-            "block": pa.repeat(block_id, len(batch)),
-            "doc_id": batch["doc_id"],
-            "entries": [own.tobytes() for own in np.split(block.entries, block.bounds[1:-1])],
-            "symbol_score": np.add.reduceat(scores, block.bounds[:-1]),
-        }
-        tokens = pa.ListArray.from_arrays(
-            [0, len(block.dictionary)], block.dictionary.cast("string")
-        )
-        yield {"block": [block_id], "dictionary": pc.binary_join(tokens, " ")}
+def _as_ids(blocks: DataFrame, vocabulary: DataFrame, id_type: np.dtype) -> DataFrame:
+    """The ``ids`` of each document, all of whose tokens must be in the vocabulary."""
+
+    def encode(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        entries, bounds = _unpack(documents["entries"], np.int32)
+        ids = answers.sort_by("entry")["id"].to_numpy().astype(id_type)[entries]
+        by_document = [own.tobytes() for own in np.split(ids, bounds[1:-1])]
+        return pa.table({"doc_id": documents["doc_id"], "ids": by_document})
+
+    answers = _look_up(blocks, vocabulary).select("asker", "entry", "id")
+    return _map_blocks(blocks, answers, encode, "doc_id bigint, ids binary")
+
+
+def _unpack(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in all of these byte strings, and the bounds of each one's."""
+    by_document = [np.frombuffer(own, dtype) for own in packed.to_pylist()]
+    return np.concatenate(by_document), running_total(list(map(len, by_document)))
+
+
+def _updated(
+    weights: MaxentWeights, texts: DataFrame, rate: float, damping: float
+) -> MaxentWeights:
+    """The weights after one step. Tasks sum the gradient by part; only the step is collected."""
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        current = shared.value
+        totals = np.zeros((2, *current.hashed.shape))
+        for batch in batches:
+            for some in slices(batch["ids"], _BLOCK_BYTES):
+                current.add_counts(totals, *_unpack(batch["ids"][some], current.prior.id_type))
+        for part, counts in enumerate(totals.reshape(2, _GRADIENT_PARTS, -1).swapaxes(0, 1)):
+            if counts.any():
+                yield {"part": [part], "counts": [counts.astype(np.float32).tobytes()]}
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = defaultdict(float)
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
+                totals[part] += np.frombuffer(counts.as_buffer(), np.float32).astype(float)
+        for part, counts in totals.items():
+            change = weight_steps(counts.reshape(2, -1), rate, damping)
+            yield {"part": [part], "change": [change.tobytes()]}
+
+    by_task = map_partitions(texts.select("ids"), count, "part int, counts binary")
+    by_part = map_partitions(by_task.repartition("part"), step, "part int, change binary")
+    try:
+        # Storing the step frees the far larger shuffle files of the gradients.
+        with scratch_tables(texts.sparkSession) as store:
+            changes = store(by_part).toArrow()
+    finally:
+        shared.destroy()
+
+    parts = weights.hashed.reshape(_GRADIENT_PARTS, -1).copy()
+    for part, change in zip(changes["part"].to_pylist(), changes["change"]):
+        parts[part] += np.frombuffer(change.as_buffer(), np.float32)
+    return replace(weights, hashed=parts.reshape(weights.hashed.shape))
 
 
-def _score_counts(documents: pa.Table, answers: pa.Table) -> pa.Table:
-    by_document = [np.frombuffer(own.as_buffer(), np.int32) for own in documents["entries"]]
-    entries, bounds = np.concatenate(by_document), running_total(list(map(len, by_document)))
-    counts = np.zeros(entries.max() + 1)
-    counts[answers["entry"].to_numpy()] = answers["count"].to_numpy()
+def _score_block(
+    documents: pa.Table, answers: pa.Table, groups: Groups, weights: MaxentWeights
+) -> pa.Table:
+    entries, bounds = _unpack(documents["entries"], np.int32)
+    answers = answers.sort_by("entry")
+    ids, counts = (answers[name].fill_null(0).to_numpy().copy() for name in ("id", "count"))
+    ids[counts == 0] = weights.prior.group_starts[groups.of(answers["unseen"].drop_null())]
+    scores = weights.log10_probabilities(ids[entries], bounds)
     return pa.table(
         {
             "doc_id": documents["doc_id"],
             "n_tokens": np.diff(bounds),
             "n_known": np.add.reduceat((counts > 0)[entries], bounds[:-1], dtype=np.int64),
             "count_score": np.add.reduceat(np.log10(counts + PSEUDO_COUNT)[entries], bounds[:-1]),
-            "symbol_score": documents["symbol_score"],
+            "score": np.add.reduceat(scores, bounds[:-1]),
         }
     )

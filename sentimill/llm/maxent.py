@@ -1,167 +1,227 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax.
 
-Symbol ``s`` is member ``s % WIDTH`` of class ``s // WIDTH``, and its probability is that of the
-class times that of the member, so a prediction normalises two short softmaxes and not a long one.
-Each feature of the context is hashed to one row of weights per softmax, and the rows are added to
-the log of the symbols' unigram shares (Goodman, 2001; Mikolov et al., 2011).
+The vocabulary is divided into ``WIDTH`` classes, and each class again until every token stands
+alone. A token's probability is the product of the choices that lead to it, so a prediction
+normalises a few short softmaxes and not a long one. Each feature of the context is hashed to one
+row of weights per softmax, and the rows are added to the log of the classes' unigram shares
+(Goodman, 2001; Mikolov et al., 2011).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from sentimill.llm.words import run_bounds, runs
+from sentimill.llm.words import run_bounds, running_total
 
-WIDTH = 32
-N_SYMBOLS = WIDTH * WIDTH
+WIDTH = 8
 
-# How far back the symbols of each feature lie: a bigram, a trigram and two skip-grams. Only the
-# last one looks as far as ``_REACH``.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# How far back the tokens of each feature lie: a bigram, a trigram and two skip-grams.
+TOKEN_FEATURES = ((1,), (1, 2), (2,), (3,))
+# Features of the tokens' groups, which still say something after a rare or unseen token.
+GROUP_FEATURES = ((1,), (2,))
+N_FEATURES = len(TOKEN_FEATURES) + len(GROUP_FEATURES)
 
 _REACH = 3
-_BEFORE_TEXT = N_SYMBOLS
-_SYMBOL_BITS = _BEFORE_TEXT.bit_length()
-_POSITION_BITS = 22
-_CONTEXTS_PER_BATCH = 1 << 12
+_BEFORE_TEXT = -1
+_POSITIONS_PER_BATCH = 1 << 13
+_CACHE_LINE_BYTES = 64
 _FIBONACCI_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_IMPOSSIBLE = 1e-20
 
 
-class _Batch(NamedTuple):
-    """Distinct contexts in sorted order, with their unnormalised probabilities ``odds``.
+class _Level(NamedTuple):
+    """The classes at one depth, each with an odd hash key and the ``shares`` of its parts.
 
-    Each of the ``positions`` has one of the ``contexts``. Contexts that differ only in their
-    furthest symbol share a ``stem``, and all features but the last have their rows by stem.
+    A token's choice is its place in the flattened ``shares``, or -1 if it already stands alone.
     """
 
-    softmax: int
+    keys: np.ndarray
+    shares: np.ndarray
+    choices: np.ndarray
+
+
+class _Batch(NamedTuple):
+    """One softmax for each of the ``positions``, with the row of weights of every feature."""
+
     positions: np.ndarray
-    contexts: np.ndarray
     outcomes: np.ndarray
-    odds: np.ndarray
-    stems: np.ndarray
-    feature_rows: list[np.ndarray]
+    probabilities: np.ndarray
+    feature_rows: np.ndarray
 
 
 @dataclass(frozen=True)
-class MaxentWeights:
-    """The fixed log shares and the learnt weights.
+class ClassTree:
+    """Nested frequency classes over tokens that are numbered by group, and within it by mass.
 
-    ``prior`` has a row for the classes, then one for the members of each class. ``hashed`` has a
-    table of rows for each softmax and feature.
+    A class is a range of ids. Only the runs of tokens with equal group and mass are stored, so the
+    tree is far smaller than the vocabulary. Each array ends with its total.
     """
 
-    prior: np.ndarray
+    run_starts: np.ndarray
+    mass_before: np.ndarray
+    group_starts: np.ndarray
+
+    @classmethod
+    def of_runs(cls, groups: np.ndarray, masses: np.ndarray, sizes: np.ndarray) -> ClassTree:
+        """From runs of ``sizes[i]`` tokens that are in ``groups[i]`` and have ``masses[i]``."""
+        starts, (firsts, _) = running_total(sizes), run_bounds(groups)
+        return cls(starts, np.append(0, np.cumsum(masses * sizes)), starts[np.append(firsts, -1)])
+
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest type that holds every id."""
+        return np.min_scalar_type(self.run_starts[-1])
+
+    def levels(self, ids: np.ndarray) -> Iterator[_Level]:
+        """The classes that hold these tokens, from the whole vocabulary down."""
+        active = np.argsort(ids)
+        low, high = np.zeros(len(ids), np.int64), np.full(len(ids), self.run_starts[-1])
+        while (shared := high - low > 1).any():
+            active, low, high = active[shared], low[shared], high[shared]
+            firsts, _ = run_bounds(low)
+            cuts = self._cuts(low[firsts, None], high[firsts, None])
+            masses = np.diff(self._mass_below(cuts)).astype(np.float32)
+
+            starts, ends = cuts[:, :-1].ravel(), cuts[:, 1:].ravel()
+            chosen = np.searchsorted(starts, ids[active], "right") - 1
+            choices = np.full(len(ids), -1)
+            choices[active] = chosen
+            keys = _hash([cuts[:, 0], cuts[:, -1]]) | 1
+            yield _Level(keys, masses / _row_sums(masses)[:, None], choices)
+            low, high = starts[chosen], ends[chosen]
+
+    def _mass_below(self, ids: np.ndarray) -> np.ndarray:
+        return np.interp(ids, self.run_starts, self.mass_before)
+
+    def _cuts(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The bounds of each class's parts, of about equal mass. Some parts may be empty."""
+        below, through = self._mass_below(low), self._mass_below(high)
+        marks = below + (through - below) * (np.arange(1, WIDTH) / WIDTH)
+        exact = np.interp(marks, self.mass_before, self.run_starts)
+        cuts = np.rint(exact).astype(np.int64).clip(low + 1, high - 1)
+
+        # A class of several groups is only cut between groups.
+        first = np.searchsorted(self.group_starts, low, "right")
+        last = np.searchsorted(self.group_starts, high) - 1
+        mixed = np.flatnonzero(first <= last)
+        borders = self._mass_below(self.group_starts)
+        nearest = np.rint(np.interp(marks[mixed], borders, np.arange(len(borders))))
+        cuts[mixed] = self.group_starts[nearest.astype(np.int64).clip(first[mixed], last[mixed])]
+        return np.hstack([low, cuts, high])
+
+
+@dataclass(frozen=True)
+class MaxentWeights:
+    """The fixed unigram shares and the learnt weights, a table of rows for each feature."""
+
+    prior: ClassTree
     hashed: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, hash_bits: int) -> MaxentWeights:
-        """The model that gives each symbol its share of the masses, whatever the context."""
-        shares = np.maximum(masses / masses.sum(), _IMPOSSIBLE).reshape(WIDTH, WIDTH)
-        of_class = shares.sum(1, keepdims=True)
-        prior = np.log(np.vstack([of_class.T, shares / of_class])).astype(np.float32)
-        return cls(prior, np.zeros((2, len(FEATURES), 1 << hash_bits, WIDTH), np.float32))
-
-    def log10_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each symbol, given those before it in its text ``bounds[i]:bounds[i + 1]``."""
-        result = np.zeros(len(symbols))
-        for batch in self._batches(symbols, bounds):
-            own = batch.odds.take(batch.contexts * WIDTH + batch.outcomes)
-            result[batch.positions] += np.log10(own / _row_sums(batch.odds)[batch.contexts])
+    def untrained(cls, prior: ClassTree, hash_bits: int) -> MaxentWeights:
+        """The model that gives each token its share of the masses, whatever the context."""
+        return cls(prior, np.zeros((N_FEATURES, 1 << hash_bits, WIDTH), np.float32))
+
+    def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each token, given those before it in its text ``bounds[i]:bounds[i + 1]``."""
+        result = np.zeros(len(ids))
+        for batch in self._batches(ids, bounds):
+            own = batch.probabilities.take(np.arange(len(batch.outcomes)) * WIDTH + batch.outcomes)
+            result[batch.positions] += np.log10(own)
         return result
 
-    def add_counts(self, counts: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> None:
+    def zero_counts(self) -> np.ndarray:
+        """Where ``add_counts`` starts from."""
+        return _aligned_zeros((2, *self.hashed.shape), np.float64)
+
+    def add_counts(self, counts: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
         """Add how often each weight's outcome was observed and expected to ``counts[0]``, ``[1]``.
 
         The difference of the two is the gradient of the log-likelihood.
         """
-        observed, expected = counts[0], np.zeros_like(self.hashed)
-        for batch in self._batches(symbols, bounds):
-            *stem_rows, last_rows = batch.feature_rows
-            by_context = [*(rows[batch.stems] for rows in stem_rows), last_rows]
-            for table, rows in zip(observed[batch.softmax], by_context):
-                np.add.at(table.ravel(), rows[batch.contexts] * WIDTH + batch.outcomes, 1.0)
-
-            scale = np.bincount(batch.contexts).astype(np.float32) / _row_sums(batch.odds)
-            shares = batch.odds * scale[:, None]
-            by_stem = np.zeros((len(stem_rows[0]), WIDTH), np.float32)
-            _add_rows(by_stem, batch.stems, shares)
-            _add_rows(expected[batch.softmax, -1], last_rows, shares)
-            for table, rows in zip(expected[batch.softmax], stem_rows):
-                _add_rows(table, rows, by_stem)
-        counts[1] += expected
-
-    def updated(self, counts: np.ndarray, rate: float, damping: float) -> MaxentWeights:
-        """One step up the gradient, divided per weight by an estimate of the curvature.
-
-        ``damping`` is the number of events at which a weight gets half of its step.
-        """
-        observed, expected = counts
-        step = rate * (observed - expected) / ((observed + expected) / 2 + damping)
-        return replace(self, hashed=self.hashed + step.astype(np.float32))
-
-    def _batches(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[_Batch]:
-        """Both softmaxes for every position. Equal contexts are worked out once."""
-        history = _histories(symbols, bounds)
-        factors, prior = np.exp(self.hashed), np.exp(self.prior)
-        classes, members = np.divmod(symbols, WIDTH)
-        for softmax, outcomes in enumerate([classes, members]):
-            # The row of the prior leads the key, so that a member's weights depend on its class.
-            given = softmax * (classes.astype(np.int64) + 1) << _REACH * _SYMBOL_BITS
-            for keys, positions, contexts in _distinct(given | history):
-                firsts, lasts = run_bounds(keys >> _SYMBOL_BITS)
-                stems = np.repeat(np.arange(len(firsts)), lasts - firsts + 1)
-                rows = [self._hash(keys[firsts], feature) for feature in FEATURES[:-1]]
-                odds = prior.take(keys[firsts] >> _REACH * _SYMBOL_BITS, axis=0)
-                for table, own_rows in zip(factors[softmax], rows):
-                    odds *= table.take(own_rows, axis=0)
-
-                rows.append(self._hash(keys, FEATURES[-1]))
-                odds = odds.take(stems, axis=0)
-                odds *= factors[softmax, -1].take(rows[-1], axis=0)
-                yield _Batch(softmax, positions, contexts, outcomes[positions], odds, stems, rows)
-
-    def _hash(self, keys: np.ndarray, feature: tuple[int, ...]) -> np.ndarray:
-        unused = set(range(1, _REACH + 1)) - set(feature)
-        ignored = sum((1 << _SYMBOL_BITS) - 1 << (_REACH - back) * _SYMBOL_BITS for back in unused)
-        hash_bits = self.hashed.shape[2].bit_length() - 1
-        mixed = (keys & ~ignored).view(np.uint64) * _FIBONACCI_MULTIPLIER
-        return ((mixed ^ mixed >> 32) * _FIBONACCI_MULTIPLIER >> 64 - hash_bits).view(np.int64)
-
-
-def _histories(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The symbols before each position as one number, the nearest in the highest bits."""
-    _, places = runs(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds))
-    history = np.zeros(len(symbols), np.int64)
-    for back in range(1, _REACH + 1):
-        history <<= _SYMBOL_BITS
-        history |= np.where(places >= back, np.roll(symbols, back), _BEFORE_TEXT)
-    return history
-
-
-def _distinct(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of sorted distinct keys, with the positions that have them and which one each has."""
-    for start in range(0, len(keys), 1 << _POSITION_BITS):
-        packed = keys[start : start + (1 << _POSITION_BITS)] << _POSITION_BITS
-        packed |= np.arange(len(packed))
-        packed.sort()
-        firsts, _ = run_bounds(packed >> _POSITION_BITS)
-        for batch in np.split(packed, firsts[_CONTEXTS_PER_BATCH::_CONTEXTS_PER_BATCH]):
-            own_keys, positions = batch >> _POSITION_BITS, batch & (1 << _POSITION_BITS) - 1
-            is_new = np.diff(own_keys, prepend=-1) != 0
-            yield own_keys[is_new], start + positions, np.cumsum(is_new) - 1
+        for batch in self._batches(ids, bounds):
+            # As complex numbers, two columns are added in one step.
+            pairs = batch.probabilities.view(np.complex64).T.astype(np.complex128, order="C")
+            for observed, expected, rows in zip(*counts, batch.feature_rows):
+                np.add.at(observed.ravel(), rows * WIDTH + batch.outcomes, 1.0)
+                for column, added in zip(expected.view(np.complex128).T, pairs):
+                    np.add.at(column, rows, added)
+
+    def _batches(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[_Batch]:
+        """Every softmax on the way to the token of every position."""
+        encoded = pa.array(ids).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy().astype(np.int64)
+        entries, levels = encoded.indices.to_numpy(), list(self.prior.levels(distinct))
+        groups = np.searchsorted(self.prior.group_starts, distinct, "right")
+        hash_bits = self.hashed.shape[1].bit_length() - 1
+        tables = _aligned_zeros(self.hashed.shape, np.float32)
+        tables[:] = self.hashed
+
+        for start in range(0, len(ids), _POSITIONS_PER_BATCH):
+            positions = np.arange(start, min(start + _POSITIONS_PER_BATCH, len(ids)))
+            places = positions - bounds[np.searchsorted(bounds, positions, "right") - 1]
+            window = entries.take(np.arange(start - _REACH, positions[-1] + 1), mode="clip")
+            by_token = _contexts(distinct[window], places, TOKEN_FEATURES)
+            contexts = np.array(by_token + _contexts(groups[window], places, GROUP_FEATURES))
+            for level in levels:
+                choices = level.choices.take(entries.take(positions))
+                if len(kept := np.flatnonzero(choices >= 0)) < len(choices):
+                    positions, choices = positions[kept], choices[kept]
+                    contexts = contexts.take(kept, axis=1)
+                classes = choices // WIDTH
+                rows = (contexts * level.keys.take(classes) >> 64 - hash_bits).view(np.int64)
+                probabilities = _softmax(level.shares.take(classes, axis=0), tables, rows)
+                yield _Batch(positions, choices - classes * WIDTH, probabilities, rows)
+
+
+def weight_steps(counts: np.ndarray, rate: float, damping: float) -> np.ndarray:
+    """One step up the gradient, divided per weight by an estimate of the curvature.
+
+    ``damping`` is the number of events at which a weight gets half of its step.
+    """
+    observed, expected = counts
+    return (rate * (observed - expected) / ((observed + expected) / 2 + damping)).astype(np.float32)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    return values @ np.ones(WIDTH, np.float32)
+def _softmax(shares: np.ndarray, tables: np.ndarray, feature_rows: np.ndarray) -> np.ndarray:
+    odds = np.zeros_like(shares)
+    for table, rows in zip(tables, feature_rows):
+        odds += table.take(rows, axis=0)
+    np.exp(odds, out=odds)
+    odds *= shares
+    odds /= _row_sums(odds)[:, None]
+    return odds
+
+
+def _contexts(
+    window: np.ndarray, places: np.ndarray, features: tuple[tuple[int, ...], ...]
+) -> list[np.ndarray]:
+    """Each feature's hash at these places in their texts. ``window`` starts ``_REACH`` earlier."""
+    before = {
+        back: np.where(places >= back, window[_REACH - back : -back], _BEFORE_TEXT)
+        for back in set().union(*features)
+    }
+    return [_hash([before[back] for back in feature]) for feature in features]
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values`` where rows may repeat. As complex numbers, two go in one step."""
-    for column, added in zip(table.view(np.complex64).T, values.view(np.complex64).T):
-        np.add.at(column, rows, added)
+def _hash(columns: list[np.ndarray]) -> np.ndarray:
+    mixed = _FIBONACCI_MULTIPLIER
+    for column in columns:
+        mixed = (mixed ^ column.view(np.uint64)) * _FIBONACCI_MULTIPLIER
+        mixed = (mixed ^ mixed >> 32) * _FIBONACCI_MULTIPLIER
+    return mixed
+
+
+def _aligned_zeros(shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """Zeros in which no row lies across two cache lines, as rows are visited at random."""
+    n_bytes = np.prod(shape) * np.dtype(dtype).itemsize
+    raw = np.zeros(n_bytes + _CACHE_LINE_BYTES, np.uint8)
+    return raw[-raw.ctypes.data % _CACHE_LINE_BYTES :][:n_bytes].view(dtype).reshape(shape)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return values @ np.ones(WIDTH, np.float32)

@@ -7,19 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from sentimill.llm.language_model import fit_language_model, score_documents
-from sentimill.llm.maxent import N_SYMBOLS, MaxentWeights
+from sentimill.llm.maxent import ClassTree, MaxentWeights
 from sentimill.llm.queries import language_model_scores
 from tests.llm import brute_force
 from tests.llm.rows import ODD_DOCS, documents, load_documents, prose, with_clashing_columns
 from tests.support.comparison import assert_same_rows, rows_of
 
 COUNTED = ["doc_id", "n_tokens", "n_known", "base_score"]
+N_SYMBOLS = 5_000
 
 
 @pytest.fixture
 def random_weights():
     generator = np.random.default_rng(1)
-    weights = MaxentWeights.untrained(generator.random(N_SYMBOLS), hash_bits=6)
+    groups, sizes = np.sort(generator.integers(0, 40, N_SYMBOLS // 2)), [1, 3] * (N_SYMBOLS // 4)
+    tree = ClassTree.of_runs(groups, 0.5 + generator.pareto(1, len(groups)), np.array(sizes))
+    weights = MaxentWeights.untrained(tree, hash_bits=6)
     weights.hashed[:] = generator.normal(0, 0.5, weights.hashed.shape)
     return weights
 
@@ -31,6 +34,14 @@ def test_the_probabilities_after_a_context_sum_to_one(random_weights):
     assert np.ptp(scores[0::4]) == 0, "a text's beginning must not depend on the text before"
 
 
+def test_untrained_weights_give_every_token_its_unigram_share():
+    masses, sizes = np.array([1e6, 0.5, 1.5, 90.5, 0.5, 2.5]), np.array([1, 1, 70_000, 3, 1, 9])
+    tree = ClassTree.of_runs(np.array([0, 1, 1, 1, 2, 2]), masses, sizes)
+    ids, bounds = np.arange(sizes.sum()), np.array([0, sizes.sum()])
+    scores = MaxentWeights.untrained(tree, hash_bits=6).log10_probabilities(ids, bounds)
+    np.testing.assert_allclose(10**scores, np.repeat(masses, sizes) / (masses @ sizes), rtol=1e-5)
+
+
 def test_observed_minus_expected_counts_are_the_gradient(random_weights):
     generator = np.random.default_rng(2)
     symbols, bounds = generator.integers(0, N_SYMBOLS, 60, np.int16), np.array([0, 25, 60])
@@ -77,6 +88,17 @@ def test_word_order_and_skipped_words_are_learnt_in_any_partitioning(spark):
     assert scores(5) == pytest.approx(found, abs=1e-4)
 
 
+def test_rare_words_with_one_ending_are_told_apart_as_outcome_and_as_context(spark):
+    # Made-up words. Each filler word is more frequent than those of the phrases.
+    filler = " ".join(f"w{number}" for number in range(1_100))
+    phrases = ["balon firon", "celon guron"]
+    docs = list(enumerate([filler] * 50 + phrases * 40))
+    trials = documents(spark, enumerate([*phrases, "balon guron", "celon firon"]))
+    result = score_documents(trials, fit_language_model(documents(spark, docs), steps=2))
+    scores = [score for _, score in sorted(rows_of(result["doc_id", "score"]))]
+    assert min(scores[:2]) > max(scores[2:]) + 0.3
+
+
 @pytest.mark.parametrize("training", [ODD_DOCS[::2], []], ids=["odd rows", "no rows"])
 def test_odd_rows_are_counted_exactly(spark, many_partitions, training):
     model = fit_language_model(with_clashing_columns(documents(spark, training)), steps=1)
