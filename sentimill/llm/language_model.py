@@ -20,15 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentimill.execution import materialize
-from sentimill.llm.maxent import ClassTree, MaxentWeights, weight_steps
-from sentimill.llm.scratch import scratch_tables
-from sentimill.llm.words import LOWER_CASE, Words, running_total
+from sentimill.llm.maxent import BYTES_PER_ROW, ClassTree, MaxentWeights, weight_steps
+from sentimill.llm.scratch import Store, scratch_tables
+from sentimill.llm.words import LOWER_CASE, Words, run_bounds, running_total
 from sentimill.llm.workers import Columns, map_partitions, slices, text_slices
-from sentimill.operators.ordering import number_rows
 
 # Every token, and one unseen token per ending, counts half an occurrence more than it has.
 PSEUDO_COUNT = 0.5
+# Every worker holds the broadcast weights, and in training a gradient of four times their size.
+MAX_WEIGHT_BYTES = 64 << 20
 
+_MIN_HASH_BITS = 13
 _END = ""
 _ENDING_CHARS = 2
 _N_ENDING_GROUPS = 383
@@ -37,10 +39,12 @@ _N_SINGLE_GROUPS = 640
 # Counts are sent and ids fetched once per distinct token of a block of text, not per occurrence.
 _BLOCK_BYTES = 16 << 20
 # A gradient is as large as the weights, so each task should have enough text to be worth it.
-_TOKENS_PER_GRADIENT = 16_000_000
+_MIN_TOKENS_PER_GRADIENT = 2_000_000
+_MAX_TOKENS_PER_GRADIENT = 16_000_000
 _GRADIENT_PARTS = 64
 
 _BLOCK_ROWS = "block bigint, doc_id bigint, entries binary, dictionary string, counts array<int>"
+_RUNS = "group bigint, count bigint, size bigint, tokens string"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, count_score double, score double"
 
 
@@ -73,13 +77,21 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, *, steps: int = 4, rate: float = 0.4, damping: float = 8.0, hash_bits: int = 16
+    docs: DataFrame,
+    *,
+    steps: int = 4,
+    rate: float = 0.4,
+    damping: float = 8.0,
+    hash_bits: int | None = None,
 ) -> LanguageModel:
     """Count the tokens of all documents, then pass over them once in ``steps`` gradient updates.
 
     A hash of ``doc_id`` assigns each document to a step, and a step sums the gradients of all its
     tasks, so the model does not depend on the partitioning. A null or empty text is just an end
     token. Repeated rows count as often as they occur. Without rows, the model knows no token.
+
+    Unless ``hash_bits`` is given, each feature has at least one row of weights per counted
+    occurrence of a token, as far as ``MAX_WEIGHT_BYTES`` allows.
     """
     spark = docs.sparkSession
     with scratch_tables(spark) as store:
@@ -92,13 +104,14 @@ def fit_language_model(
             n_tokens, n_types = counts.agg(total, F.count("*")).first()
 
             groups = _choose_groups(counts)
-            vocabulary, tree = _number_tokens(counts, groups)
+            vocabulary, tree = _number_tokens(counts, groups, store_briefly)
             texts = store(_as_ids(blocks, vocabulary, tree.id_type))
 
+        if hash_bits is None:
+            hash_bits = _hash_bits_for(n_tokens)
         weights = MaxentWeights.untrained(tree, hash_bits)
-        cores = spark.sparkContext.defaultParallelism
+        n_tasks = _gradient_tasks(n_tokens // max(steps, 1), spark.sparkContext.defaultParallelism)
         for step in range(steps if n_tokens else 0):
-            n_tasks = max(cores, ceil(n_tokens / steps / _TOKENS_PER_GRADIENT))
             share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step)
             weights = _updated(weights, share.coalesce(n_tasks), rate, damping)
     return LanguageModel(vocabulary, n_tokens, n_types, groups, weights)
@@ -134,6 +147,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _hash_bits_for(n_tokens: int) -> int:
+    most = (MAX_WEIGHT_BYTES // BYTES_PER_ROW).bit_length() - 1
+    return min(max(n_tokens.bit_length(), _MIN_HASH_BITS), most)
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     return map_partitions(docs.select("doc_id", "text"), _block_rows, _BLOCK_ROWS)
 
@@ -173,7 +191,7 @@ def _choose_groups(counts: DataFrame) -> Groups:
     return Groups(pa.array(tokens, pa.large_string()), pa.array(endings, pa.large_string()))
 
 
-def _number_tokens(counts: DataFrame, groups: Groups) -> tuple[DataFrame, ClassTree]:
+def _number_tokens(counts: DataFrame, groups: Groups, store: Store) -> tuple[DataFrame, ClassTree]:
     """Give every token an ``id``. The first id of each ending stands for its unseen tokens."""
 
     def with_group(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -183,15 +201,33 @@ def _number_tokens(counts: DataFrame, groups: Groups) -> tuple[DataFrame, ClassT
     seen = map_partitions(counts, with_group, "group bigint, count bigint, token string")
     endings = counts.sparkSession.range(len(groups.endings) + 1, numPartitions=1)
     unseen = endings.select(F.col("id") + len(groups.tokens), F.lit(0), F.lit(None))
-    numbered = number_rows(seen.union(unseen), seen.columns, "number")
-
-    runs = numbered.groupBy("group", "count").agg(F.count("*").alias("size")).toArrow()
-    runs = runs.sort_by([("group", "ascending"), ("count", "ascending")])
-    run_groups, run_counts, sizes = (column.to_numpy() for column in runs.columns)
-    vocabulary = numbered.where(F.isnotnull("token")).select(
-        "token", (F.col("number") - 1).alias("id"), "count"
-    )
-    return vocabulary, ClassTree.of_runs(run_groups, run_counts + PSEUDO_COUNT, sizes)
+    packed = map_partitions(seen.union(unseen).orderBy(seen.columns), _pack_runs, _RUNS)
+    runs = store(packed.withColumn("run", F.monotonically_increasing_id()))
+
+    outline = runs.select("run", "group", "count", "size").toArrow().sort_by("run")
+    numbers, run_groups, run_counts, sizes = (column.to_numpy() for column in outline.columns)
+    starts = pa.table({"run": numbers, "start": running_total(sizes)[:-1]})
+    placed = materialize(runs.join(F.broadcast(counts.sparkSession.createDataFrame(starts)), "run"))
+    listed = placed.select("*", F.posexplode(F.split("tokens", " ")).alias("place", "token"))
+    vocabulary = listed.select("token", (F.col("start") + F.col("place")).alias("id"), "count")
+
+    firsts, _ = run_bounds(run_groups, run_counts)
+    masses, whole_sizes = run_counts[firsts] + PSEUDO_COUNT, np.add.reduceat(sizes, firsts)
+    return vocabulary, ClassTree.of_runs(run_groups[firsts], masses, whole_sizes)
+
+
+def _pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """One row for adjacent tokens of equal group and count, which is far less to store."""
+    for batch in batches:
+        groups, counts = batch["group"].to_numpy(), batch["count"].to_numpy()
+        firsts, lasts = run_bounds(groups, counts)
+        tokens = pa.ListArray.from_arrays(np.append(firsts, len(batch)), batch["token"])
+        yield {
+            "group": groups[firsts],
+            "count": counts[firsts],
+            "size": lasts - firsts + 1,
+            "tokens": pc.binary_join(tokens, " "),
+        }
 
 
 def _look_up(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -231,6 +267,11 @@ def _unpack(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(by_document), running_total(list(map(len, by_document)))
 
 
+def _gradient_tasks(n_tokens: int, cores: int) -> int:
+    worthwhile = min(cores, n_tokens // _MIN_TOKENS_PER_GRADIENT)
+    return max(1, worthwhile, ceil(n_tokens / _MAX_TOKENS_PER_GRADIENT))
+
+
 def _updated(
     weights: MaxentWeights, texts: DataFrame, rate: float, damping: float
 ) -> MaxentWeights:

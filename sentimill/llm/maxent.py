@@ -25,6 +25,7 @@ TOKEN_FEATURES = ((1,), (1, 2), (2,), (3,))
 # Features of the tokens' groups, which still say something after a rare or unseen token.
 GROUP_FEATURES = ((1,), (2,))
 N_FEATURES = len(TOKEN_FEATURES) + len(GROUP_FEATURES)
+BYTES_PER_ROW = N_FEATURES * WIDTH * np.dtype(np.float32).itemsize
 
 _REACH = 3
 _BEFORE_TEXT = -1

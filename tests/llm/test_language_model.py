@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sentimill.llm.language_model import fit_language_model, score_documents
+from sentimill.llm.language_model import MAX_WEIGHT_BYTES, fit_language_model, score_documents
 from sentimill.llm.maxent import ClassTree, MaxentWeights
 from sentimill.llm.queries import language_model_scores
 from tests.llm import brute_force
@@ -69,7 +69,11 @@ def test_held_out_documents_score_better_than_by_unigrams(spark, sample_data):
     assert 10 ** ((base - score) / n_held_out) < 0.6, "the perplexity should fall by over 40%"
 
 
-def test_word_order_and_skipped_words_are_learnt_in_any_partitioning(spark):
+def test_word_order_and_skipped_words_are_learnt_in_any_partitioning(
+    spark, many_partitions, monkeypatch
+):
+    # Even so little text is to have its gradient summed over several tasks.
+    monkeypatch.setattr("sentimill.llm.language_model._MIN_TOKENS_PER_GRADIENT", 1)
     pairs = [("open", "close"), ("start", "stop")]
     docs = [
         (n, " ".join(f"{a} {prose(9 * n + k, 1, 400)} {b}" for k, (a, b) in enumerate(pairs * 4)))
@@ -99,6 +103,15 @@ def test_rare_words_with_one_ending_are_told_apart_as_outcome_and_as_context(spa
     assert min(scores[:2]) > max(scores[2:]) + 0.3
 
 
+def test_the_weights_grow_with_the_corpus_up_to_the_broadcast_bound(spark):
+    small, larger, largest = (
+        fit_language_model(documents(spark, [(1, prose(1, n_words))]), steps=0).weights.hashed
+        for n_words in (10_000, 80_000, 640_000)
+    )
+    assert larger.nbytes == 8 * small.nbytes
+    assert MAX_WEIGHT_BYTES / 2 < largest.nbytes <= MAX_WEIGHT_BYTES
+
+
 @pytest.mark.parametrize("training", [ODD_DOCS[::2], []], ids=["odd rows", "no rows"])
 def test_odd_rows_are_counted_exactly(spark, many_partitions, training):
     model = fit_language_model(with_clashing_columns(documents(spark, training)), steps=1)
