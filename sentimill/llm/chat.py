@@ -41,7 +41,8 @@ def format_conversations(
 
     ``loss_spans`` are the code point offsets in ``formatted`` of the texts of the ``loss_roles``. A
     conversation of over ``turns_per_piece`` turns is never gathered in one task: it ``is_split``
-    into rows of so many turns, whose ``piece`` counts from 0.
+    into rows of so many turns, whose ``piece`` counts from 0. Joined, the pieces are the text
+    of the unsplit conversation: one that begins inside a block has that block's ``open_role``.
 
     A null role or text is empty. A null turn number comes first, and equal numbers are ordered by
     role and text; repeated rows are repeated turns. Rows without ``conv_id`` are one conversation.
@@ -57,18 +58,27 @@ def format_conversations(
         long_ones = F.broadcast(long_ones)
 
     short = rows.join(long_ones, "key", "left_anti").withColumn("piece", F.lit(0).cast("bigint"))
-    whole = _format_pieces(short, loss_roles).withColumn("is_split", F.lit(False))
+    whole = _format_pieces(_gather_blocks(short), loss_roles, F.lit(None), F.lit(False))
+    whole = whole.withColumn("is_split", F.lit(False))
     if not n_long:
         return whole
-    pieces = _cut_into_pieces(rows.join(long_ones, "key", "left_semi"), turns_per_piece)
-    return whole.union(_format_pieces(pieces, loss_roles).withColumn("is_split", F.lit(True)))
+    cut = _cut_into_pieces(rows.join(long_ones, "key", "left_semi"), turns_per_piece)
+    pieces = _gather_blocks(cut).join(_roles_around(cut, turns_per_piece), ["key", "piece"], "left")
+    first, last = (F.element_at("blocks", end)["role"] for end in (1, -1))
+    open_role, stays_open = F.when(first == F.col("before"), first), last.eqNullSafe(F.col("after"))
+    split = _format_pieces(pieces, loss_roles, open_role, stays_open)
+    return whole.union(split.withColumn("is_split", F.lit(True)))
 
 
-def parse_turns(formatted: Column | str) -> Column:
-    """The ``role`` and ``text`` of each turn in a formatted conversation, as they were given."""
+def parse_turns(formatted: Column | str, open_role: Column | None = None) -> Column:
+    """The ``role`` and ``text`` of each turn in a formatted conversation, as they were given.
+
+    In a piece, the turns before the first heading get the ``open_role``.
+    """
 
     def turns_of(fields: Column) -> Column:
-        role = _unescape(F.left(fields[0], F.length(fields[0]) - len(_AFTER_ROLE)))
+        named = _unescape(F.left(fields[0], F.length(fields[0]) - len(_AFTER_ROLE)))
+        role = F.when(fields[0] != "", named).otherwise(open_role)
 
         def turn(field: Column) -> Column:
             text = _unescape(F.substring_index(field, _CLOSE_TEXT, 1))
@@ -76,7 +86,7 @@ def parse_turns(formatted: Column | str) -> Column:
 
         return F.transform(_after_first(fields), turn)
 
-    blocks = let(F.split(formatted, _OPEN_BLOCK), _after_first)
+    blocks = F.split(formatted, _OPEN_BLOCK)
     return F.flatten(F.transform(blocks, lambda block: let(F.split(block, _OPEN_TEXT), turns_of)))
 
 
@@ -92,18 +102,43 @@ def masked_text(formatted: Column | str, loss_spans: Column | str) -> Column:
 def _cut_into_pieces(rows: DataFrame, turns_per_piece: int) -> DataFrame:
     numbered = number_rows(rows, ["key", "turn"], "number")
     firsts = materialize(numbered.groupBy("key").agg(F.min("number").alias("first")))
-    piece = F.floor((F.col("number") - F.col("first")) / turns_per_piece)
-    return numbered.join(firsts, "key").withColumn("piece", piece)
+    placed = numbered.join(firsts, "key").withColumn("place", F.col("number") - F.col("first"))
+    return placed.withColumn("piece", F.floor(F.col("place") / turns_per_piece))
+
+
+def _roles_around(rows: DataFrame, turns_per_piece: int) -> DataFrame:
+    """The roles of the turns just ``before`` and ``after`` each piece."""
+    place, role = F.col("place") % turns_per_piece, F.col("turn.role")
+
+    def passed_on(at: int, step: int, name: str) -> DataFrame:
+        neighbour = (F.col("piece") + step).alias("piece")
+        return rows.where(place == at).select("key", neighbour, role.alias(name))
 
+    lasts, firsts = passed_on(turns_per_piece - 1, 1, "before"), passed_on(0, -1, "after")
+    by_piece = lasts.unionByName(firsts, allowMissingColumns=True).groupBy("key", "piece")
+    return by_piece.agg(F.max("before").alias("before"), F.max("after").alias("after"))
 
-def _format_pieces(rows: DataFrame, loss_roles: Sequence[str]) -> DataFrame:
+
+def _gather_blocks(rows: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list("turn"))
     blocks = F.aggregate(ordered, F.array().cast(_BLOCKS), _add_turn)
-    return rows.groupBy("key", "piece").agg(blocks.alias("blocks")).select(
+    return rows.groupBy("key", "piece").agg(blocks.alias("blocks"))
+
+
+def _format_pieces(
+    pieces: DataFrame, loss_roles: Sequence[str], open_role: Column, stays_open: Column
+) -> DataFrame:
+    def render(block: Column, index: Column) -> Column:
+        opens = open_role.isNull() | (index > 0)
+        return _render(block, opens, ~stays_open | (index < F.size("blocks") - 1))
+
+    start = F.when(open_role.isNull(), 0).otherwise(-F.length(_heading(F.col("blocks")[0])))
+    return pieces.select(
         "key.conv_id",
         "piece",
-        F.array_join(F.transform("blocks", _render), "").alias("formatted"),
-        _loss_spans(F.col("blocks"), loss_roles).alias("loss_spans"),
+        F.array_join(F.transform("blocks", render), "").alias("formatted"),
+        _loss_spans(F.col("blocks"), loss_roles, start).alias("loss_spans"),
+        open_role.cast("string").alias("open_role"),
     )
 
 
@@ -119,12 +154,13 @@ def _heading(block: Column) -> Column:
     return F.concat(F.lit(_OPEN_BLOCK), _escape(block["role"]), F.lit(_AFTER_ROLE))
 
 
-def _render(block: Column) -> Column:
+def _render(block: Column, opens: Column, closes: Column) -> Column:
     texts = F.array_join(block["texts"], _CLOSE_TEXT + _OPEN_TEXT)
-    return F.concat(_heading(block), F.lit(_OPEN_TEXT), texts, F.lit(_CLOSE_TEXT + _CLOSE_BLOCK))
+    heading, closing = F.when(opens, _heading(block)), F.when(closes, _CLOSE_BLOCK)
+    return F.concat_ws("", heading, F.lit(_OPEN_TEXT), texts, F.lit(_CLOSE_TEXT), closing)
 
 
-def _loss_spans(blocks: Column, loss_roles: Sequence[str]) -> Column:
+def _loss_spans(blocks: Column, loss_roles: Sequence[str], first_offset: Column) -> Column:
     """Walk through the blocks as ``_render`` lays them out, keeping the offset reached."""
 
     def state(offset: Column, spans: Column) -> Column:
@@ -145,7 +181,7 @@ def _loss_spans(blocks: Column, loss_roles: Sequence[str]) -> Column:
             lambda after: state(after["offset"] + len(_CLOSE_BLOCK), after["spans"]),
         )
 
-    nothing_yet = state(F.lit(0), F.array().cast(_SPANS))
+    nothing_yet = state(first_offset, F.array().cast(_SPANS))
     return F.aggregate(blocks, nothing_yet, pass_block, lambda after: after["spans"])
 
 

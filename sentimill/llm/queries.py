@@ -155,31 +155,38 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and describe each from the turns and the loss mask of the output.
 
-    A digest cannot be computed in pieces, so here a conversation must fit into one row.
+    Each piece is read back on its own. Spark cannot compute a digest in pieces, so the two texts
+    that are digested must fit into one row per conversation.
     """
 
     def spell_out(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    def under_mask(piece: Column) -> Column:
-        return chat.masked_text(piece["formatted"], piece["loss_spans"])
+    def in_order(name: str) -> Column:
+        return F.concat_ws("", F.sort_array(F.collect_list(F.struct("piece", name)))[name])
 
-    rows, piece = chat.format_conversations(turns), F.struct("piece", "formatted", "loss_spans")
-    rejoined = rows.where("is_split").groupBy("conv_id").agg(F.sort_array(F.collect_list(piece)))
-    unsplit = rows.where("NOT is_split").select("conv_id", F.array(piece).alias("pieces"))
-
-    formatted = F.concat_ws("", "pieces.formatted")
-    read_back = unsplit.union(rejoined).select(
-        "conv_id",
-        chat.parse_turns(formatted).alias("turns"),
-        F.concat_ws("", F.transform("pieces", under_mask)).alias("loss"),
-        F.length(formatted).cast("bigint").alias("formatted_chars"),
+    read_back = chat.format_conversations(turns).withColumns(
+        {
+            "turns": chat.parse_turns("formatted", F.col("open_role")),
+            "loss": chat.masked_text("formatted", "loss_spans"),
+        }
+    )
+    counts = {
+        "n_turns": F.size("turns").cast("bigint"),
+        "loss_chars": F.length("loss").cast("bigint"),
+        "formatted_chars": F.length("formatted").cast("bigint"),
+    }
+    spelled_out = F.concat_ws("", F.transform("turns", spell_out))
+    pieces = read_back.withColumns({**counts, "spelled_out": spelled_out})
+    rejoined = pieces.where("is_split").groupBy("conv_id").agg(
+        *[F.sum(name).alias(name) for name in counts],
+        *[in_order(name).alias(name) for name in ("spelled_out", "loss")],
     )
-    return read_back.select(
+    return pieces.where("NOT is_split").select(rejoined.columns).union(rejoined).select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        _digest(F.transform("turns", spell_out), "").alias("turns_sha256"),
-        F.length("loss").cast("bigint").alias("loss_chars"),
+        "n_turns",
+        F.sha2("spelled_out", 256).alias("turns_sha256"),
+        "loss_chars",
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )

@@ -91,6 +91,21 @@ def test_an_endless_conversation_is_continued_in_bounded_pieces(spark):
     assert_same_rows(result.drop("formatted_chars"), expected_digests(turns))
 
 
+def test_a_block_continues_across_the_borders_of_pieces(spark):
+    roles = ["user"] * 1_000 + ["assistant"] * 2_072 + [""] * 1_030
+    turns = [(1, turn, role, f"<{turn}") for turn, role in enumerate(roles)]
+    expected = "".join(
+        f"<turn>{role}\n" + "".join(f"<text>&lt;{turn[1]}</text>\n" for turn in own) + "</turn>\n"
+        for role, own in groupby(turns, key=lambda turn: turn[2])
+    )
+    result = conversation_digests(conversations(spark, turns))
+    assert_same_rows(result, [(*row, len(expected)) for row in expected_digests(turns)])
+
+    pieces = sorted(format_conversations(conversations(spark, turns)).collect())
+    assert "".join(piece.formatted for piece in pieces) == expected
+    assert [piece.open_role for piece in pieces] == [None, "assistant", "assistant", None, ""]
+
+
 def test_a_flood_of_rows_with_one_turn_number_and_no_id_is_split_too(spark, many_partitions):
     turns = [*[(None, 0, "user", "again")] * 250, (1, -5, "user", "a"), (1, 10**12, "user", "b")]
     rows = format_conversations(conversations(spark, turns), turns_per_piece=100)
