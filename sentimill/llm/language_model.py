@@ -9,8 +9,9 @@ joined with it. Only the weights and the outline of the classes are broadcast.
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from itertools import pairwise
 from math import ceil, log10
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +39,22 @@ _N_SINGLE_GROUPS = 640
 
 # Counts are sent and ids fetched once per distinct token of a block of text, not per occurrence.
 _BLOCK_BYTES = 16 << 20
+# Those tokens are shuffled as one row per block and hash bucket, which costs far less than a row
+# each. The number of buckets grows with the corpus, so that each fits in a task's memory.
+_MAX_TOKENS_PER_BUCKET = 250_000
+_MIN_BUCKETS_PER_PARTITION = 4
+# The more ids are counted together, the more rows of weights they share.
+_GRADIENT_SLICE_BYTES = 32 << 20
 # A gradient is as large as the weights, so each task should have enough text to be worth it.
 _MIN_TOKENS_PER_GRADIENT = 2_000_000
 _MAX_TOKENS_PER_GRADIENT = 16_000_000
 _GRADIENT_PARTS = 64
 
-_BLOCK_ROWS = "block bigint, doc_id bigint, entries binary, dictionary string, counts array<int>"
+_BLOCK_ROWS = """block bigint, doc_id bigint, entries binary,
+    dictionary string, counts binary, size int"""
+_BUCKET_ROWS = "asker bigint, bucket bigint, tokens string, entries binary, counts binary"
+_ANSWER = np.dtype([("entry", np.int32), ("id", np.int64), ("count", np.int64)])
+_GRADIENT_ROWS = "part int, observed binary, expected binary"
 _RUNS = "group bigint, count bigint, size bigint, tokens string"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, count_score double, score double"
 
@@ -97,15 +108,14 @@ def fit_language_model(
     with scratch_tables(spark) as store:
         with scratch_tables(spark) as store_briefly:
             blocks = store_briefly(_blocks(docs))
-            listed = F.inline(F.arrays_zip(F.split("dictionary", " "), "counts"))
-            by_token = blocks.select(listed.alias("token", "count")).groupBy("token")
-            counts = store_briefly(by_token.agg(F.sum("count").alias("count")))
+            counts = store_briefly(_count_tokens(blocks))
             total = F.coalesce(F.sum("count"), F.lit(0))
             n_tokens, n_types = counts.agg(total, F.count("*")).first()
 
             groups = _choose_groups(counts)
             vocabulary, tree = _number_tokens(counts, groups, store_briefly)
-            texts = store(_as_ids(blocks, vocabulary, tree.id_type))
+            answers = _look_up(blocks, vocabulary, n_types, groups, tree.group_starts)
+            texts = store(_as_ids(blocks, answers, tree.id_type))
 
         if hash_bits is None:
             hash_bits = _hash_bits_for(n_tokens)
@@ -126,15 +136,14 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     No rows give no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.groups, model.weights))
+    shared = spark.sparkContext.broadcast(model.weights)
 
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score_block(documents, answers, *shared.value)
+        return _score_block(documents, answers, shared.value)
 
     with scratch_tables(spark) as store:
-        blocks = store(_blocks(docs).drop("counts"))
-        unseen = F.when(F.isnull("id"), F.col("token")).alias("unseen")
-        answers = _look_up(blocks, model.counts).select("asker", "entry", "id", "count", unseen)
+        blocks, unseen_ids = store(_blocks(docs)), model.weights.prior.group_starts
+        answers = _look_up(blocks, model.counts, model.n_types, model.groups, unseen_ids)
         scores = materialize(_map_blocks(blocks, answers, score, _SCORES))
 
     unigram_mass = log10(model.n_tokens + PSEUDO_COUNT * (model.n_types + 1))
@@ -164,21 +173,62 @@ def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoded = words.as_array().dictionary_encode()
         tokens = pa.concat_arrays([encoded.dictionary.cast("string"), pa.array([_END])])
         entries = np.insert(encoded.indices, words.bounds[1:], len(encoded.dictionary))
-        by_document = np.split(entries, running_total(words.counts + 1)[1:-1])
+        bounds = running_total(words.counts + 1)
         del words, encoded
         yield {
             "block": pa.repeat(block, len(batch)),
             "doc_id": batch["doc_id"],
-            "entries": [own.tobytes() for own in by_document],
+            "entries": _pack(entries, bounds),
         }
-        as_row = partial(pa.ListArray.from_arrays, [0, len(tokens)])
         yield {
             "block": [block],
-            "dictionary": pc.binary_join(as_row(tokens), " "),
-            "counts": as_row(pa.array(np.bincount(entries), pa.int32())),
+            "dictionary": _joined(tokens, [0, len(tokens)]),
+            "counts": [np.bincount(entries).astype(np.int32).tobytes()],
+            "size": [len(tokens)],
         }
 
 
+def _n_buckets(blocks: DataFrame, n_types: int = 0) -> int:
+    n_listed = blocks.agg(F.sum("size")).first()[0] or 0
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = ceil((n_listed + n_types) / _MAX_TOKENS_PER_BUCKET)
+    return max(needed, _MIN_BUCKETS_PER_PARTITION * partitions)
+
+
+def _in_buckets(blocks: DataFrame, n_buckets: int) -> DataFrame:
+    """Per block (``asker``) and ``bucket``: its ``tokens``, their ``entries`` and ``counts``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block, dictionary, counts in (row for batch in batches for row in zip(*batch.columns)):
+            tokens = dictionary.as_buffer().to_pybytes().split(b" ")
+            buckets = np.fromiter(map(crc32, tokens), np.int64, len(tokens)) % n_buckets
+            entries = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+            firsts, _ = run_bounds(buckets[entries])
+            bounds = np.append(firsts, len(tokens))
+            yield {
+                "asker": pa.repeat(block, len(firsts)),
+                "bucket": buckets[entries[firsts]],
+                "tokens": _joined(_split(pa.repeat(dictionary, 1)).take(entries), bounds),
+                "entries": _pack(entries.astype(np.int32), bounds),
+                "counts": _pack(np.frombuffer(counts.as_buffer(), np.int32)[entries], bounds),
+            }
+
+    dictionaries = blocks.where(F.isnotnull("size"))
+    valid = dictionaries.select("block", F.make_valid_utf8("dictionary").alias("tokens"), "counts")
+    return map_partitions(valid, deal, _BUCKET_ROWS)
+
+
+def _count_tokens(blocks: DataFrame) -> DataFrame:
+    def add_up(rows: pa.Table) -> pa.Table:
+        counts, _ = _unpack(rows["counts"], np.int32)
+        listed = pa.table({"token": _split(rows["tokens"]), "count": counts})
+        totals = listed.group_by("token", use_threads=False).aggregate([("count", "sum")])
+        return pa.table({"token": totals["token"], "count": totals["count_sum"]})
+
+    dealt = _in_buckets(blocks, _n_buckets(blocks)).select("bucket", "tokens", "counts")
+    return dealt.groupBy("bucket").applyInArrow(add_up, "token string, count bigint")
+
+
 def _choose_groups(counts: DataFrame) -> Groups:
     def heaviest(rows: DataFrame, limit: int) -> list[str]:
         return [row.token for row in rows.orderBy(F.desc("mass"), "token").limit(limit).collect()]
@@ -221,20 +271,49 @@ def _pack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         groups, counts = batch["group"].to_numpy(), batch["count"].to_numpy()
         firsts, lasts = run_bounds(groups, counts)
-        tokens = pa.ListArray.from_arrays(np.append(firsts, len(batch)), batch["token"])
         yield {
             "group": groups[firsts],
             "count": counts[firsts],
             "size": lasts - firsts + 1,
-            "tokens": pc.binary_join(tokens, " "),
+            "tokens": _joined(batch["token"], np.append(firsts, len(batch))),
         }
 
 
-def _look_up(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """What the vocabulary has for each ``entry`` in the dictionary of the block ``asker``."""
-    listed = F.posexplode(F.split("dictionary", " ")).alias("entry", "token")
-    asked = blocks.select(F.col("block").alias("asker"), listed)
-    return asked.join(vocabulary.hint("shuffle_hash"), "token", "left")
+def _look_up(
+    blocks: DataFrame, vocabulary: DataFrame, n_types: int, groups: Groups, unseen_ids: np.ndarray
+) -> DataFrame:
+    """Packed ``answers`` for the block ``asker``, one for each entry in its dictionary.
+
+    A token that the vocabulary lacks has the count 0 and the one of ``unseen_ids`` for its group.
+    """
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        packed = []
+        if len(asked):
+            tokens, (entries, bounds) = _split(asked["tokens"]), _unpack(asked["entries"], np.int32)
+            places = pc.index_in(tokens, known["token"].combine_chunks())
+            answers = np.empty(len(entries), _ANSWER)
+            answers["entry"] = entries
+            for name in ("id", "count"):
+                answers[name] = known[name].take(places).fill_null(0).to_numpy()
+            unseen = np.flatnonzero(answers["count"] == 0)
+            answers["id"][unseen] = unseen_ids[groups.of(tokens.take(unseen))]
+            packed = _pack(answers, bounds)
+        return pa.table({"asker": asked["asker"], "answers": pa.array(packed, pa.binary())})
+
+    n_buckets = _n_buckets(blocks, n_types)
+    asked = _in_buckets(blocks, n_buckets).drop("counts")
+    known = vocabulary.withColumn("bucket", F.crc32(F.col("token").cast("binary")) % n_buckets)
+    paired = asked.groupBy("bucket").cogroup(known.groupBy("bucket"))
+    return paired.applyInArrow(answer, "asker bigint, answers binary")
+
+
+def _by_entry(answers: pa.Table, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The id and the count of each entry in a block's dictionary."""
+    found, _ = _unpack(answers["answers"], _ANSWER)
+    ids, counts = np.empty(len(found), id_type), np.empty(len(found), np.int64)
+    ids[found["entry"]], counts[found["entry"]] = found["id"], found["count"]
+    return ids, counts
 
 
 def _map_blocks(
@@ -248,23 +327,35 @@ def _map_blocks(
     return paired.applyInArrow(compute, schema)
 
 
-def _as_ids(blocks: DataFrame, vocabulary: DataFrame, id_type: np.dtype) -> DataFrame:
-    """The ``ids`` of each document, all of whose tokens must be in the vocabulary."""
+def _as_ids(blocks: DataFrame, answers: DataFrame, id_type: np.dtype) -> DataFrame:
+    """The ``ids`` of each document."""
 
     def encode(documents: pa.Table, answers: pa.Table) -> pa.Table:
         entries, bounds = _unpack(documents["entries"], np.int32)
-        ids = answers.sort_by("entry")["id"].to_numpy().astype(id_type)[entries]
-        by_document = [own.tobytes() for own in np.split(ids, bounds[1:-1])]
-        return pa.table({"doc_id": documents["doc_id"], "ids": by_document})
+        ids, _ = _by_entry(answers, id_type)
+        return pa.table({"doc_id": documents["doc_id"], "ids": _pack(ids.take(entries), bounds)})
 
-    answers = _look_up(blocks, vocabulary).select("asker", "entry", "id")
     return _map_blocks(blocks, answers, encode, "doc_id bigint, ids binary")
 
 
+def _joined(tokens: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens), " ")
+
+
+def _split(joined: pa.Array) -> pa.Array:
+    return pc.list_flatten(pc.split_pattern(joined, " "))
+
+
+def _pack(numbers: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The numbers between each two bounds as a byte string."""
+    raw, byte_bounds = numbers.view(np.uint8), (bounds * numbers.itemsize).tolist()
+    return [raw[start:end].tobytes() for start, end in pairwise(byte_bounds)]
+
+
 def _unpack(packed: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in all of these byte strings, and the bounds of each one's."""
-    by_document = [np.frombuffer(own, dtype) for own in packed.to_pylist()]
-    return np.concatenate(by_document), running_total(list(map(len, by_document)))
+    sizes = pc.binary_length(packed).to_numpy() // np.dtype(dtype).itemsize
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype), running_total(sizes)
 
 
 def _gradient_tasks(n_tokens: int, cores: int) -> int:
@@ -277,27 +368,32 @@ def _updated(
 ) -> MaxentWeights:
     """The weights after one step. Tasks sum the gradient by part; only the step is collected."""
     shared = texts.sparkSession.sparkContext.broadcast(weights)
+    part_size = weights.hashed.size // _GRADIENT_PARTS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         current = shared.value
-        totals = np.zeros((2, *current.hashed.shape))
+        totals = current.zero_counts()
         for batch in batches:
-            for some in slices(batch["ids"], _BLOCK_BYTES):
+            for some in slices(batch["ids"], _GRADIENT_SLICE_BYTES):
                 current.add_counts(totals, *_unpack(batch["ids"][some], current.prior.id_type))
-        for part, counts in enumerate(totals.reshape(2, _GRADIENT_PARTS, -1).swapaxes(0, 1)):
-            if counts.any():
-                yield {"part": [part], "counts": [counts.astype(np.float32).tobytes()]}
+        for part, (observed, expected) in enumerate(zip(*totals.reshape(2, _GRADIENT_PARTS, -1))):
+            if (most := int(observed.max())) or expected.any():
+                yield {
+                    "part": [part],
+                    "observed": [observed.astype(np.min_scalar_type(most)).tobytes()],
+                    "expected": [expected.astype(np.float32).tobytes()],
+                }
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = defaultdict(float)
-        for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-                totals[part] += np.frombuffer(counts.as_buffer(), np.float32).astype(float)
+        totals = defaultdict(lambda: np.zeros((2, part_size)))
+        for part, observed, expected in (row for batch in batches for row in zip(*batch.columns)):
+            counts, whole_numbers = totals[part.as_py()], observed.as_buffer()
+            counts[0] += np.frombuffer(whole_numbers, f"u{len(whole_numbers) // part_size}")
+            counts[1] += np.frombuffer(expected.as_buffer(), np.float32)
         for part, counts in totals.items():
-            change = weight_steps(counts.reshape(2, -1), rate, damping)
-            yield {"part": [part], "change": [change.tobytes()]}
+            yield {"part": [part], "change": [weight_steps(counts, rate, damping).tobytes()]}
 
-    by_task = map_partitions(texts.select("ids"), count, "part int, counts binary")
+    by_task = map_partitions(texts.select("ids"), count, _GRADIENT_ROWS)
     by_part = map_partitions(by_task.repartition("part"), step, "part int, change binary")
     try:
         # Storing the step frees the far larger shuffle files of the gradients.
@@ -312,14 +408,10 @@ def _updated(
     return replace(weights, hashed=parts.reshape(weights.hashed.shape))
 
 
-def _score_block(
-    documents: pa.Table, answers: pa.Table, groups: Groups, weights: MaxentWeights
-) -> pa.Table:
+def _score_block(documents: pa.Table, answers: pa.Table, weights: MaxentWeights) -> pa.Table:
     entries, bounds = _unpack(documents["entries"], np.int32)
-    answers = answers.sort_by("entry")
-    ids, counts = (answers[name].fill_null(0).to_numpy().copy() for name in ("id", "count"))
-    ids[counts == 0] = weights.prior.group_starts[groups.of(answers["unseen"].drop_null())]
-    scores = weights.log10_probabilities(ids[entries], bounds)
+    ids, counts = _by_entry(answers, weights.prior.id_type)
+    scores = weights.log10_probabilities(ids.take(entries), bounds)
     return pa.table(
         {
             "doc_id": documents["doc_id"],

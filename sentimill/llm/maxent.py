@@ -5,6 +5,9 @@ alone. A token's probability is the product of the choices that lead to it, so a
 normalises a few short softmaxes and not a long one. Each feature of the context is hashed to one
 row of weights per softmax, and the rows are added to the log of the classes' unigram shares
 (Goodman, 2001; Mikolov et al., 2011).
+
+Most of the time goes into fetching those rows from memory. So tokens are not worked through in the
+order of the text but by id: neighbours then share their classes, and with them many of their rows.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from sentimill.llm.words import run_bounds, running_total
 
@@ -28,8 +30,10 @@ N_FEATURES = len(TOKEN_FEATURES) + len(GROUP_FEATURES)
 BYTES_PER_ROW = N_FEATURES * WIDTH * np.dtype(np.float32).itemsize
 
 _REACH = 3
+_GROUP_REACH = max(map(max, GROUP_FEATURES))
 _BEFORE_TEXT = -1
-_POSITIONS_PER_BATCH = 1 << 13
+_POSITIONS_PER_BATCH = 1 << 14
+_PREVIOUS_TOKEN_BITS = 9
 _CACHE_LINE_BYTES = 64
 _FIBONACCI_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -46,11 +50,25 @@ class _Level(NamedTuple):
 
 
 class _Batch(NamedTuple):
-    """One softmax for each of the ``positions``, with the row of weights of every feature."""
+    """Events, each a token after a context, with the hash of every feature of that context.
+
+    Event ``i`` occurs at the next ``repeats[i]`` of the ``positions``. Its token has the choice
+    ``entries[i]`` in each of the ``levels``.
+    """
 
     positions: np.ndarray
+    repeats: np.ndarray
+    contexts: np.ndarray
+    entries: np.ndarray
+    levels: list[_Level]
+
+
+class _Softmaxes(NamedTuple):
+    """One softmax for each of the ``events``, not yet normalised, and its rows of weights."""
+
+    events: np.ndarray
     outcomes: np.ndarray
-    probabilities: np.ndarray
+    odds: np.ndarray
     feature_rows: np.ndarray
 
 
@@ -129,10 +147,13 @@ class MaxentWeights:
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token, given those before it in its text ``bounds[i]:bounds[i + 1]``."""
-        result = np.zeros(len(ids))
-        for batch in self._batches(ids, bounds):
-            own = batch.probabilities.take(np.arange(len(batch.outcomes)) * WIDTH + batch.outcomes)
-            result[batch.positions] += np.log10(own)
+        result, tables = np.zeros(len(ids)), self._aligned_tables()
+        for batch in _batches(self.prior, ids, bounds):
+            scores = np.zeros(len(batch.repeats))
+            for events, outcomes, odds, _ in self._softmaxes(batch, tables):
+                own = odds.take(np.arange(0, odds.size, WIDTH) + outcomes)
+                np.add.at(scores, events, np.log10(own / _row_sums(odds)).astype(float))
+            result[batch.positions] = np.repeat(scores, batch.repeats)
         return result
 
     def zero_counts(self) -> np.ndarray:
@@ -144,39 +165,44 @@ class MaxentWeights:
 
         The difference of the two is the gradient of the log-likelihood.
         """
-        for batch in self._batches(ids, bounds):
-            # As complex numbers, two columns are added in one step.
-            pairs = batch.probabilities.view(np.complex64).T.astype(np.complex128, order="C")
-            for observed, expected, rows in zip(*counts, batch.feature_rows):
-                np.add.at(observed.ravel(), rows * WIDTH + batch.outcomes, 1.0)
-                for column, added in zip(expected.view(np.complex128).T, pairs):
-                    np.add.at(column, rows, added)
-
-    def _batches(self, ids: np.ndarray, bounds: np.ndarray) -> Iterator[_Batch]:
-        """Every softmax on the way to the token of every position."""
-        encoded = pa.array(ids).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy().astype(np.int64)
-        entries, levels = encoded.indices.to_numpy(), list(self.prior.levels(distinct))
-        groups = np.searchsorted(self.prior.group_starts, distinct, "right")
-        hash_bits = self.hashed.shape[1].bit_length() - 1
+        tables = self._aligned_tables()
+        for batch in _batches(self.prior, ids, bounds):
+            for events, outcomes, odds, feature_rows in self._softmaxes(batch, tables):
+                repeats = batch.repeats.take(events).astype(float)
+                odds /= _row_sums(odds)[:, None]
+                # As complex numbers, two columns are added in one step.
+                pairs = odds.view(np.complex64).T.astype(np.complex128, order="C")
+                pairs *= repeats.astype(np.complex128)
+                for observed, expected, rows in zip(*counts, feature_rows):
+                    np.add.at(observed.ravel(), rows * WIDTH + outcomes, repeats)
+                    for column, added in zip(expected.view(np.complex128).T, pairs):
+                        np.add.at(column, rows, added)
+
+    def _aligned_tables(self) -> np.ndarray | None:
+        """The weights as they are best fetched, or None while all are zero and change nothing."""
+        if not self.hashed.any():
+            return None
         tables = _aligned_zeros(self.hashed.shape, np.float32)
         tables[:] = self.hashed
+        return tables
 
-        for start in range(0, len(ids), _POSITIONS_PER_BATCH):
-            positions = np.arange(start, min(start + _POSITIONS_PER_BATCH, len(ids)))
-            places = positions - bounds[np.searchsorted(bounds, positions, "right") - 1]
-            window = entries.take(np.arange(start - _REACH, positions[-1] + 1), mode="clip")
-            by_token = _contexts(distinct[window], places, TOKEN_FEATURES)
-            contexts = np.array(by_token + _contexts(groups[window], places, GROUP_FEATURES))
-            for level in levels:
-                choices = level.choices.take(entries.take(positions))
-                if len(kept := np.flatnonzero(choices >= 0)) < len(choices):
-                    positions, choices = positions[kept], choices[kept]
-                    contexts = contexts.take(kept, axis=1)
-                classes = choices // WIDTH
-                rows = (contexts * level.keys.take(classes) >> 64 - hash_bits).view(np.int64)
-                probabilities = _softmax(level.shares.take(classes, axis=0), tables, rows)
-                yield _Batch(positions, choices - classes * WIDTH, probabilities, rows)
+    def _softmaxes(self, batch: _Batch, tables: np.ndarray | None) -> Iterator[_Softmaxes]:
+        """Every softmax on the way to the token of every event, level by level."""
+        hash_bits = self.hashed.shape[1].bit_length() - 1
+        events, entries, contexts = np.arange(len(batch.entries)), batch.entries, batch.contexts
+        for level in batch.levels:
+            choices = level.choices.take(entries)
+            if choices.min() < 0:
+                if not len(kept := np.flatnonzero(choices >= 0)):
+                    return
+                events, entries, choices = events[kept], entries[kept], choices[kept]
+                contexts = contexts.take(kept, axis=1)
+            classes = choices // WIDTH
+            hashes = contexts * level.keys.take(classes)
+            hashes >>= 64 - hash_bits
+            rows, shares = hashes.view(np.int64), level.shares.take(classes, axis=0)
+            odds = shares if tables is None else _odds(shares, tables, rows)
+            yield _Softmaxes(events, choices - classes * WIDTH, odds, rows)
 
 
 def weight_steps(counts: np.ndarray, rate: float, damping: float) -> np.ndarray:
@@ -188,24 +214,77 @@ def weight_steps(counts: np.ndarray, rate: float, damping: float) -> np.ndarray:
     return (rate * (observed - expected) / ((observed + expected) / 2 + damping)).astype(np.float32)
 
 
-def _softmax(shares: np.ndarray, tables: np.ndarray, feature_rows: np.ndarray) -> np.ndarray:
-    odds = np.zeros_like(shares)
-    for table, rows in zip(tables, feature_rows):
-        odds += table.take(rows, axis=0)
+def _batches(tree: ClassTree, ids: np.ndarray, bounds: np.ndarray) -> Iterator[_Batch]:
+    """The events at all positions, in the order of their tokens."""
+    order, lengths = _by_token(ids), np.diff(bounds)
+    in_order = ids.take(order)
+    firsts, lasts = run_bounds(in_order)
+    distinct, sizes = in_order[firsts].astype(np.int64), lasts - firsts + 1
+    del in_order
+    levels = list(tree.levels(distinct))
+    entries = np.repeat(np.arange(len(distinct), dtype=np.int32), sizes)
+
+    # Each position's group and how far its context reaches lie side by side, to be fetched at once.
+    groups, reaches = np.full((len(ids), 2), _REACH, np.min_scalar_type(len(tree.group_starts))).T
+    own_groups = np.searchsorted(tree.group_starts, distinct, "right").astype(groups.dtype)
+    groups[order] = np.repeat(own_groups, sizes)
+    for place in range(_REACH):
+        reaches[bounds[:-1][lengths > place] + place] = place
+
+    for start in range(0, len(ids), _POSITIONS_PER_BATCH):
+        some = slice(start, start + _POSITIONS_PER_BATCH)
+        positions = order[some]
+        reach = reaches[positions]
+        tokens = _before(ids, positions, reach, _REACH)
+        firsts, lasts = run_bounds(entries[some], *tokens.values())
+        tokens = {back: column[firsts] for back, column in tokens.items()}
+        coarse = _before(groups, positions[firsts], reach[firsts], _GROUP_REACH)
+        contexts = np.array(_contexts(tokens, TOKEN_FEATURES) + _contexts(coarse, GROUP_FEATURES))
+        own_entries = entries[some][firsts].astype(np.intp)
+        yield _Batch(positions, lasts - firsts + 1, contexts, own_entries, levels)
+
+
+def _by_token(ids: np.ndarray) -> np.ndarray:
+    """The positions by token, then by hashes of the tokens before, so that equal events meet."""
+    id_bits, position_bits = int(ids.max(initial=1)).bit_length(), len(ids).bit_length()
+    keys = np.arange(len(ids), dtype=np.uint64)
+    for start in range(0, len(ids), _POSITIONS_PER_BATCH):
+        end = min(start + _POSITIONS_PER_BATCH, len(ids))
+        window = ids.take(np.arange(start - _REACH, end), mode="clip").astype(np.uint64)
+        earlier = [window[_REACH - back : -back] for back in range(1, _REACH + 1)]
+        before = _hash(earlier[:1]) ^ _hash(earlier[1:]) >> _PREVIOUS_TOKEN_BITS
+        event = window[_REACH:] << 64 - id_bits | before >> id_bits
+        keys[start:end] |= event >> position_bits << position_bits
+    # Sorting keys that end in their position is several times as fast as an indirect sort.
+    keys.sort()
+    keys &= (1 << position_bits) - 1
+    return keys.view(np.int64)
+
+
+def _odds(shares: np.ndarray, tables: np.ndarray, feature_rows: np.ndarray) -> np.ndarray:
+    # No row is out of range, and "wrap" is the mode that spends least on finding that out.
+    odds = tables[0].take(feature_rows[0], axis=0, mode="wrap")
+    for table, rows in zip(tables[1:], feature_rows[1:]):
+        odds += table.take(rows, axis=0, mode="wrap")
     np.exp(odds, out=odds)
     odds *= shares
-    odds /= _row_sums(odds)[:, None]
     return odds
 
 
+def _before(
+    symbols: np.ndarray, positions: np.ndarray, reach: np.ndarray, farthest: int
+) -> dict[int, np.ndarray]:
+    """By distance, the symbols before these positions, whose texts ``reach`` only so far back."""
+    before = {}
+    for back in range(1, farthest + 1):
+        before[back] = symbols[np.maximum(positions - back, 0)].astype(np.int64)
+        before[back][reach < back] = _BEFORE_TEXT
+    return before
+
+
 def _contexts(
-    window: np.ndarray, places: np.ndarray, features: tuple[tuple[int, ...], ...]
+    before: dict[int, np.ndarray], features: tuple[tuple[int, ...], ...]
 ) -> list[np.ndarray]:
-    """Each feature's hash at these places in their texts. ``window`` starts ``_REACH`` earlier."""
-    before = {
-        back: np.where(places >= back, window[_REACH - back : -back], _BEFORE_TEXT)
-        for back in set().union(*features)
-    }
     return [_hash([before[back] for back in feature]) for feature in features]
 
 

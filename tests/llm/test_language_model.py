@@ -6,12 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from sentimill.llm import maxent
 from sentimill.llm.language_model import MAX_WEIGHT_BYTES, fit_language_model, score_documents
 from sentimill.llm.maxent import ClassTree, MaxentWeights
 from sentimill.llm.queries import language_model_scores
 from tests.llm import brute_force
 from tests.llm.rows import ODD_DOCS, documents, load_documents, prose, with_clashing_columns
 from tests.support.comparison import assert_same_rows, rows_of
+from tests.support.work import recorded_work
 
 COUNTED = ["doc_id", "n_tokens", "n_known", "base_score"]
 N_SYMBOLS = 5_000
@@ -57,6 +59,48 @@ def test_observed_minus_expected_counts_are_the_gradient(random_weights):
     assert slope == pytest.approx(((counts[0] - counts[1]) * direction).sum(), rel=0.01)
 
 
+def test_texts_count_and_score_together_as_they_do_alone(random_weights, monkeypatch):
+    monkeypatch.setattr(maxent, "_POSITIONS_PER_BATCH", 50)
+    generator = np.random.default_rng(3)
+    texts = [generator.choice([0, 7, N_SYMBOLS - 1], 1 + n % 9) for n in range(60)]
+    alone, together, scores = random_weights.zero_counts(), random_weights.zero_counts(), []
+    for text in texts:
+        random_weights.add_counts(alone, text, np.array([0, len(text)]))
+        scores.extend(random_weights.log10_probabilities(text, np.array([0, len(text)])))
+
+    ids, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+    random_weights.add_counts(together, ids, bounds)
+    np.testing.assert_allclose(together, alone, rtol=1e-6)
+    np.testing.assert_allclose(random_weights.log10_probabilities(ids, bounds), scores, rtol=1e-6)
+
+
+def test_a_token_after_the_same_context_is_worked_out_once(random_weights, monkeypatch):
+    row_sums, normalised = maxent._row_sums, []
+
+    def recording(values):
+        normalised.append(len(values))
+        return row_sums(values)
+
+    def work(copies):
+        normalised.clear()
+        ids, bounds = np.tile([5, 900, 33, 71, 4_000], copies), np.array([0, 5 * copies])
+        random_weights.add_counts(random_weights.zero_counts(), ids, bounds)
+        random_weights.log10_probabilities(ids, bounds)
+        return sum(normalised)
+
+    monkeypatch.setattr(maxent, "_row_sums", recording)
+    assert work(500) == work(2)
+
+
+def test_the_tokens_of_a_block_do_not_become_a_row_each(spark):
+    n_words, docs = 2_000, [(n, " ".join(map(str, range(2_000)))) for n in range(16)]
+    rows = documents(spark, docs).repartitionByRange(len(docs), "doc_id")
+    with recorded_work(spark) as work:
+        result = score_documents(rows, fit_language_model(rows, steps=0))
+    assert max(n_rows for _, n_rows in work.operators("Generate")) <= n_words + 1
+    assert_same_rows(result[COUNTED], brute_force.unigram_scores(docs, docs))
+
+
 def test_held_out_documents_score_better_than_by_unigrams(spark, sample_data):
     docs = load_documents(sample_data)
     training = [doc for doc in docs if zlib.crc32(str(doc[0]).encode()) % 5 != 1]
