@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # ``recorded_work`` reads every stage. Beyond this limit Spark drops skipped ones at once.
+        "spark.ui.retainedStages": "100000",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
