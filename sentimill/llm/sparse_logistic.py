@@ -85,6 +85,12 @@ class SparseLogistic:
         return _sigmoid(scores + self.intercept)
 
 
+def can_get_weight(sparse: SparseRows, positive: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """The features that count in a fit on the ``used`` rows. It is the same without the others."""
+    exclusive = _exclusiveness(sparse, positive & used, ~positive & used) > 0
+    return exclusive & (positive & used).any()
+
+
 def _minimise(
     design: SparseRows, is_sparse: np.ndarray, positive: np.ndarray, used: np.ndarray
 ) -> np.ndarray:

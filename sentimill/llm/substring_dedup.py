@@ -107,10 +107,9 @@ def repeated_spans(
 
             later = routed.where(~is_reference)
             if automata.agg(F.sum("n_bytes")).first()[0] <= max_broadcast_bytes:
-                streamed = _stream_in_place(later, automata, window)
+                outcomes.append(_stream_in_place(later, automata, window, store))
             else:
-                streamed = _stream_in_lanes(later, automata, window, shard_words, store)
-            outcomes.append(store(streamed))
+                outcomes.append(_stream_in_lanes(later, automata, window, shard_words, store))
             passages = distinct = outcomes[-1].where(F.isnotnull("text")).drop("end")
             if passages.isEmpty():
                 break
@@ -144,10 +143,11 @@ def _build_automata(references: DataFrame) -> DataFrame:
     return shards.applyInArrow(build, "shard bigint, automaton binary, n_bytes bigint")
 
 
-def _stream_in_place(passages: DataFrame, automata: DataFrame, window: int) -> DataFrame:
-    """Broadcast all automata to all tasks, which leaves the passages where they are."""
-    by_shard = dict(automata.select("shard", "automaton").collect())
-    shared = passages.sparkSession.sparkContext.broadcast(by_shard)
+def _stream_in_place(
+    passages: DataFrame, automata: DataFrame, window: int, store: Store
+) -> DataFrame:
+    """Broadcast all automata for the length of one pass, which leaves the passages in place."""
+    shared = passages.sparkSession.sparkContext.broadcast(_by_shard(automata))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in text_slices(batches):
@@ -155,7 +155,16 @@ def _stream_in_place(passages: DataFrame, automata: DataFrame, window: int) -> D
             for first, last in zip(*run_bounds(shards)):
                 yield _match(batch[first : last + 1], shared.value[shards[first]], window)
 
-    return map_partitions(passages.sortWithinPartitions("shard"), stream, _OUTCOMES)
+    try:
+        return store(map_partitions(passages.sortWithinPartitions("shard"), stream, _OUTCOMES))
+    finally:
+        shared.destroy()
+
+
+def _by_shard(automata: DataFrame) -> dict[int, pa.Buffer]:
+    # Collected as rows, the bytes would be copied several times and recoded as text on the way.
+    table = automata.select("shard", "automaton").toArrow()
+    return dict(zip(table["shard"].to_pylist(), (each.as_buffer() for each in table["automaton"])))
 
 
 def _stream_in_lanes(
@@ -177,7 +186,7 @@ def _stream_in_lanes(
         return pa.Table.from_batches(map(as_batch, outcomes or [{"doc_id": []}]))
 
     lanes = dealt.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane"))
-    return lanes.applyInArrow(stream, _OUTCOMES)
+    return store(lanes.applyInArrow(stream, _OUTCOMES))
 
 
 def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -223,7 +232,7 @@ def _cut_by_owner(passages: pa.RecordBatch, window: int) -> Columns:
     }
 
 
-def _match(passages: pa.RecordBatch, automaton: bytes, window: int) -> Columns:
+def _match(passages: pa.RecordBatch, automaton: bytes | pa.Buffer, window: int) -> Columns:
     """The maximal matches, without ``text``, and the runs of windows that were not found."""
     words = Words(passages["text"])
     statistics = SuffixAutomaton.load(automaton).matching_statistics(words)

@@ -45,7 +45,7 @@ class SuffixAutomaton:
         return _pack({"vocabulary": encoded.dictionary, **arrays})
 
     @classmethod
-    def load(cls, serialised: bytes) -> SuffixAutomaton:
+    def load(cls, serialised: bytes | pa.Buffer) -> SuffixAutomaton:
         """The automaton that ``serialise`` built."""
         stored = pa.ipc.open_stream(serialised).read_all()
         vocabulary = stored["vocabulary"][0].values

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from sentimill.execution import materialize
 from sentimill.llm.expressions import or_empty
-from sentimill.llm.sparse_logistic import SparseLogistic, SparseRows
+from sentimill.llm.sparse_logistic import SparseLogistic, SparseRows, can_get_weight
 from sentimill.llm.words import LOWER_ALPHANUMERIC, Words, run_bounds
-from sentimill.llm.workers import Columns, map_slices, text_function
+from sentimill.llm.workers import Columns, map_partitions, map_slices, text_function
 
 MAX_EXAMPLES = 20_000
 
@@ -96,10 +96,10 @@ def fit_chain(
     """
     labels = F.array(*[F.coalesce(F.col(name).cast("int"), F.lit(-1)) for name in categories])
     examples = examples.select("text", labels.alias("labels"))
-    terms = _candidate_terms(examples, len(categories))
-    features, labels = _collect_features(examples, terms, len(categories), max_examples)
+    candidates = _candidate_terms(examples, len(categories))
+    terms, features, labels = _collect_features(examples, candidates, len(categories), max_examples)
 
-    folds = np.arange(len(labels)) % _FOLDS
+    folds = _folds(len(labels))
     models, earlier = {}, np.zeros((len(labels), 0))
     for category, target in zip(categories, labels.T):
         fit = partial(SparseLogistic.fit, features, earlier, target > 0)
@@ -205,26 +205,63 @@ def _candidate_terms(examples: DataFrame, n_categories: int) -> pa.Array:
 
 def _collect_features(
     examples: DataFrame, terms: pa.Array, n_categories: int, max_examples: int
-) -> tuple[SparseRows, np.ndarray]:
-    """The examples' features and labels, in the order of a hash of their text."""
+) -> tuple[pa.Array, SparseRows, np.ndarray]:
+    """The terms that can get weight, their features and the labels, by a hash of the text.
+
+    Most values belong to common terms that no model would use. Those never leave the executors.
+    """
 
     def describe(batch: pa.RecordBatch) -> Columns:
         features = _features(batch["text"], terms)
-        order = np.argsort(features.rows, kind="stable")
-        bounds = features.rows[order].searchsorted(np.arange(len(batch) + 1))
-        return {
-            "key": batch["key"],
-            "labels": batch["labels"],
-            "columns": pa.ListArray.from_arrays(bounds, features.columns[order].astype(np.int32)),
-            "values": pa.ListArray.from_arrays(bounds, features.values[order]),
-        }
-
-    schema = "key bigint, labels array<int>, columns array<int>, values array<double>"
-    described = map_slices(examples.withColumn("key", F.xxhash64("text")), describe, schema)
-    table = described.orderBy("key").limit(max_examples).toArrow()
-    rows = pc.list_parent_indices(table["columns"]).to_numpy()
-    labels, columns, values = (
-        pc.list_flatten(table[name]).to_numpy() for name in ("labels", "columns", "values")
-    )
-    features = SparseRows(rows, columns, values, (len(table), len(terms)))
-    return features, labels.reshape(-1, n_categories)
+        return {"key": batch["key"], "labels": batch["labels"], **_as_lists(features)}
+
+    def unpack(table: pa.Table | pa.RecordBatch) -> tuple[SparseRows, np.ndarray]:
+        rows = pc.list_parent_indices(table["columns"]).to_numpy()
+        labels, columns, values = (
+            pc.list_flatten(table[name]).to_numpy() for name in ("labels", "columns", "values")
+        )
+        features = SparseRows(rows, columns, values, (len(table), len(terms)))
+        return features, labels.reshape(-1, n_categories)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # The limit leaves the sample in one partition, so its folds are those of the fit.
+        if parts := list(batches):
+            sample = pa.concat_batches(parts)
+            features, labels = unpack(sample)
+            usable = _usable_terms(features, labels)
+            yield {"usable": [np.flatnonzero(usable)]}
+            yield {"labels": sample["labels"], **_as_lists(features.only(usable))}
+
+    lists = "labels array<int>, columns array<int>, values array<double>"
+    keyed = examples.withColumn("key", F.xxhash64("text"))
+    chosen = map_slices(keyed, describe, f"key bigint, {lists}").orderBy("key").limit(max_examples)
+    table = map_partitions(chosen, screen, f"usable array<bigint>, {lists}").toArrow()
+
+    usable = pc.list_flatten(table["usable"]).to_numpy()
+    features, labels = unpack(table.filter(table["labels"].is_valid()))
+    columns, shape = usable.searchsorted(features.columns), (len(labels), len(usable))
+    return terms.take(usable), replace(features, columns=columns, shape=shape), labels
+
+
+def _usable_terms(features: SparseRows, labels: np.ndarray) -> np.ndarray:
+    """Which terms can get weight for some category, on all rows or with one fold left out."""
+    folds, usable = _folds(len(labels)), np.zeros(features.shape[1], bool)
+    for target in labels.T:
+        usable |= can_get_weight(features, target > 0, target >= 0)
+        for fold in range(_FOLDS):
+            usable |= can_get_weight(features, target > 0, (target >= 0) & (folds != fold))
+    return usable
+
+
+def _folds(n_examples: int) -> np.ndarray:
+    return np.arange(n_examples) % _FOLDS
+
+
+def _as_lists(features: SparseRows) -> Columns:
+    """The ``columns`` and ``values`` of each row."""
+    order = np.argsort(features.rows, kind="stable")
+    bounds = features.rows[order].searchsorted(np.arange(features.shape[0] + 1))
+    return {
+        "columns": pa.ListArray.from_arrays(bounds, features.columns[order].astype(np.int32)),
+        "values": pa.ListArray.from_arrays(bounds, features.values[order]),
+    }

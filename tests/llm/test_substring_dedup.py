@@ -112,3 +112,16 @@ def test_the_search_moves_the_texts_once(spark, data, configure):
     with recorded_work(spark) as work:
         assert repeated_spans(docs).count() == docs.count() - 1
     assert work.shuffled_bytes() < 1.5 * n_bytes
+
+
+def test_broadcast_automata_are_released_when_the_search_ends(spark, monkeypatch):
+    broadcast, made = spark.sparkContext.broadcast, []
+
+    def recording(value):
+        made.append(broadcast(value))
+        return made[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", recording)
+    spans = repeated_spans(documents(spark, [(1, prose(1, 60)), (2, prose(1, 55))]))
+    assert made and not any(shared._jbroadcast.isValid() for shared in made)
+    assert_same_rows(spans["doc_id", "spans"], [(2, [{"start": 0, "end": 55}])])

@@ -40,6 +40,11 @@ class Work:
         stages = self._spark.sparkContext._jsc.sc().statusStore()
         return sum(stages.lastStageAttempt(stage).shuffleWriteBytes() for stage in self._stages)
 
+    def largest_result_bytes(self):
+        """The most bytes that the tasks of one stage sent back."""
+        stages = self._spark.sparkContext._jsc.sc().statusStore()
+        return max(stages.lastStageAttempt(stage).resultSize() for stage in self._stages)
+
     def _next_stage(self):
         return self._spark.sparkContext._jsc.sc().dagScheduler().nextStageId()
 
